@@ -2,7 +2,7 @@
 
 from dimledger.operators.merge import merge, scd1, scd2, scd3
 from dimledger.plans.load import RejectedRowsError, apply_scd, create_or_merge, load_log
-from dimledger.plans.series import apply_loads
+from dimledger.plans.series import apply_loads, undo_loads
 from dimledger.session import build_session
 from dimledger.sources.table import ConcurrentWriteError, VersionedTable
 from dimledger.spec import Dimension, Feed, MergeSpec, Mode
@@ -24,4 +24,5 @@ __all__ = [
     "scd1",
     "scd2",
     "scd3",
+    "undo_loads",
 ]

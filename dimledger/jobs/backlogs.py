@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimledger.jobs.warehouse import AGE_JUMP, PERSON, output_table
 from dimledger.operators import backfill
+from dimledger.operators.profiling import screen_loads
 from dimledger.operators.records import mergeable_batches
 from dimledger.plans.load import load_log
 from dimledger.plans.series import abandon_midway, apply_loads
@@ -89,6 +90,19 @@ def scd2_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return output_table(spark, out_dir).replace(*outcome)
 
 
+def scd2_screened_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Catch the Type 2 history up, but set aside any load whose rates show it to be faulty.
+
+    Such a load would open a false version for many persons, and the next load yet another.
+    """
+    screening = screen_loads(read_table(spark, data_dir, "person_feed"), PERSON)
+    history = read_table(spark, data_dir, "person_type2")
+    rows, rejected = backfill.backfill_history(history, screening.released, PERSON_HISTORY)
+    return output_table(spark, out_dir).replace(rows, rejected.unionByName(screening.held))
+
+
 def scd3_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch the Type 3 table up in one pass, ending with the city before each person's last move."""
     outcome = backfill.backfill_overwrites(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimledger.jobs.warehouse import PAYMENTS, PERSON, adopted_table, output_table, person_history
 from dimledger.operators import keys, repair, retention, views
+from dimledger.plans.series import undo_loads
 from dimledger.sources.catalog import read_table
 from dimledger.sources.table import CLOSED, ROWS
 
@@ -59,8 +60,7 @@ def scd2_rollback(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime = ROLLBACK_TO
 ) -> DataFrame:
     """Undo all loads after ``at``, so that they can be run again with corrected input."""
-    table = adopted_table(spark, data_dir, "person_type2", out_dir)
-    return table.replace(retention.roll_back(table.read(), PERSON, at))
+    return undo_loads(adopted_table(spark, data_dir, "person_type2", out_dir), PERSON, at)
 
 
 def scd2_archive_closed_versions(

@@ -22,9 +22,10 @@ from dimledger.jobs.warehouse import (
     output_table,
     person_batch,
 )
+from dimledger.operators.records import REASON
 from dimledger.plans.load import apply_scd
 from dimledger.sources.catalog import read_table
-from dimledger.sources.table import CHANGE_ROWS, VersionedTable
+from dimledger.sources.table import CHANGE_ROWS, REJECTED, VersionedTable
 
 # When the feed loader runs, after the feed's last load.
 FEED_RUN = datetime(2024, 10, 1)
@@ -54,12 +55,8 @@ def scd1_partial_update(
 def merge_change_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type 1, returning what a consumer needs to follow it: inserts, and before and after images."""
     table = adopted_table(spark, data_dir, "person_type1", out_dir)
-    batch, before = person_batch(spark, data_dir), table.state().version
-    _merge_persons(table, batch, scd_type=1, change_rows=True)
-    if table.state().version == before:
-        # The batch was empty, so it is its own list of changes.
-        return batch.select(F.lit("insert").alias("change_type"), "*")
-    return table.dataset(CHANGE_ROWS).select("change_type", *batch.columns)
+    batch = person_batch(spark, data_dir)
+    return _side_output(table, batch, CHANGE_ROWS, "change_type", scd_type=1, change_rows=True)
 
 
 def audit_actor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,6 +107,14 @@ def scd2_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _merge_persons(table, person_batch(spark, data_dir), scd_type=2)
 
 
+def merge_rejected_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Type 2, returning what the sender has to fix: the batch rows set aside, with the reason."""
+    table = adopted_table(spark, data_dir, "person_type2", out_dir)
+    return _side_output(table, person_batch(spark, data_dir), REJECTED, REASON, scd_type=2)
+
+
 def scd2_custom_condition(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -203,6 +208,17 @@ def _merge_persons(table: VersionedTable, batch: DataFrame, **options: Any) -> D
     return apply_scd(table.spark, batch, table.path, PERSON.keys, **options)
 
 
+def _side_output(
+    table: VersionedTable, batch: DataFrame, dataset: str, label: str, **options: Any
+) -> DataFrame:
+    """Merge the batch, and read the person columns and the ``label`` of a dataset that this writes."""
+    before = table.state().version
+    _merge_persons(table, batch, **options)
+    skipped = table.state().version == before
+    rows = batch.withColumn(label, F.lit("")) if skipped else table.dataset(dataset)
+    return rows.select(label, *batch.columns)
+
+
 def _merge_accounts(table: VersionedTable, batch: DataFrame, **options: Any) -> DataFrame:
     options = {"update_columns": ACCOUNT.tracked, "as_of": BATCH_DUE} | options
     return apply_scd(table.spark, batch, table.path, ACCOUNT.keys, **options)

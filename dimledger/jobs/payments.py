@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimledger.jobs.warehouse import ACCOUNT, PAYMENTS, PERSON, TERRITORY, person_history
-from dimledger.operators import facts
+from dimledger.operators import facts, keys
 from dimledger.operators.temporal import overlap_join
+from dimledger.session import materialize
 from dimledger.sources.catalog import read_table
 
 
@@ -19,6 +20,37 @@ def fact_point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.point_in_time_join(payments, PAYMENTS, person_history(spark, data_dir), PERSON)
 
 
+def fact_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every payment the surrogate key of its payer's version, so later joins need no times."""
+    payments, history = read_table(spark, data_dir, "payments"), person_history(spark, data_dir)
+    key_map = keys.surrogate_keys(history, PERSON)
+    return facts.with_version_keys(payments, PAYMENTS, history, PERSON, key_map)
+
+
+def fact_totals_by_durable_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each payer's payments under the surviving id, over all the ids that the payer has had.
+
+    Payments without a payer form one group.
+    """
+    per_id = (
+        read_table(spark, data_dir, "payments")
+        .groupBy("person_id")
+        .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("total_amount"))
+    )
+    links = read_table(spark, data_dir, "id_changes")
+    resolved = keys.resolve_durable_keys(links, "old_id", "new_id")
+    total = F.coalesce(F.sum("total_amount"), F.lit(0))
+    return (
+        keys.with_durable_key(materialize(per_id), "person_id", resolved, "old_id")
+        .groupBy("durable_id")
+        .agg(
+            F.count("person_id").alias("ids_used"),
+            F.sum("payment_count").alias("payment_count"),
+            total.cast(per_id.schema["total_amount"].dataType).alias("total_amount"),
+        )
+    )
+
+
 def fact_totals_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the payments by the payer's city at the time and by the payer's city today."""
     payments, history = read_table(spark, data_dir, "payments"), person_history(spark, data_dir)

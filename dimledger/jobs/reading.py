@@ -26,6 +26,11 @@ def scd2_as_of(spark: SparkSession, data_dir: str, at: datetime = PERIOD_START)
     return views.as_of(person_history(spark, data_dir), PERSON, at)
 
 
+def scd2_with_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version beside the person's values today, so a report can group by either."""
+    return views.with_current_values(person_history(spark, data_dir), PERSON)
+
+
 def scd2_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net change over the reporting period: who was added, removed or changed, and how."""
     return views.period_diff(person_history(spark, data_dir), PERSON, PERIOD_START, PERIOD_END)

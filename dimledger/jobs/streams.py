@@ -11,7 +11,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dimledger.jobs.warehouse import PAYMENTS, PERSON, output_table, person_history
+from dimledger.operators.repair import infer_members
 from dimledger.operators.temporal import VersionIndex
+from dimledger.session import materialize
 from dimledger.sources.catalog import read_table
 from dimledger.sources.table import VersionedTable
 from dimledger.spec import MergeSpec
@@ -66,8 +68,29 @@ def stream_change_counts(
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag a stream of payments with the payer's version, holding back those that have none yet."""
+    return _payment_outcomes(_stream_payments(spark, data_dir, out_dir))
+
+
+def stream_release_held_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Tag the stream of payments, then give its unknown payers placeholders and release their facts.
+
+    Only the quarantine is looked up again; the payments that matched are not rewritten.
+    """
+    table = _stream_payments(spark, data_dir, out_dir)
+    held = table.dataset(intake.QUARANTINE)
+    extended = infer_members(person_history(spark, data_dir), PERSON, held, PAYMENTS.keys)
+    intake.release_held_facts(table, PAYMENTS, VersionIndex(materialize(extended), PERSON))
+    return _payment_outcomes(table)
+
+
+def _stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None) -> VersionedTable:
     sink = intake.tagged_facts(PAYMENTS, VersionIndex(person_history(spark, data_dir), PERSON))
-    table = _stream_unordered(read_table(spark, data_dir, "payments"), sink, out_dir)
+    return _stream_unordered(read_table(spark, data_dir, "payments"), sink, out_dir)
+
+
+def _payment_outcomes(table: VersionedTable) -> DataFrame:
     tagged = _with_quarantine(table).replace("unknown_key", "unknown_person", "outcome")
     return tagged.select("payment_id", "person_id", "outcome", "effective_date", "city")
 

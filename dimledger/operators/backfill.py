@@ -112,7 +112,7 @@ def backfill_history(
 
     closings = opened.groupBy(cols(spec.keys)).agg(F.min(load).alias("__next_load"))
     open_rows = target.where(spec.is_current())
-    stored = KeyJoin.salted(spec.keys, open_rows)(open_rows, closings, "left")
+    stored = KeyJoin.salted(open_rows, spec.keys)(open_rows, closings, "left")
     versions = conform(opened, stored.schema, bookkeeping.opening_stamps(spec, load))
     ends = col("__next_load")
     rows = assign(stored.union(versions), ends.isNotNull(), bookkeeping.closing_stamps(spec, ends))

@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, none_null
+from dimledger.functions.columns import col, cols, none_null, record
 from dimledger.operators.records import is_placeable
+from dimledger.operators.skew import Lookup
 from dimledger.operators.temporal import KEY_KNOWN, VERSION, VersionIndex, as_of_join
 from dimledger.operators.views import current_view
 from dimledger.session import materialize
 from dimledger.spec import Dimension, Feed
 
-MATCHED = "matched"
+OUTCOME, MATCHED = "outcome", "matched"
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,23 @@ def point_in_time_join(
     )
 
 
+def with_version_keys(
+    rows: DataFrame, facts: Facts, history: DataFrame, dimension: Dimension, key_map: DataFrame
+) -> DataFrame:
+    """Each fact with the ``version_key`` of the version valid at its time; null if there is none.
+
+    ``key_map`` comes from ``surrogate_keys``. It is joined to the history rather than to the facts,
+    which then pass through one lookup only.
+    """
+    # A struct lets the null start of a version take part in the join.
+    identity = record([*dimension.keys, dimension.start]).alias("__version")
+    numbers = Lookup(key_map.select(identity, "version_key"), ["__version"])
+    intervals = history.select(identity, *cols([*dimension.keys, dimension.start, dimension.end]))
+    numbered = Dimension(dimension.keys, ["version_key"], dimension.start, dimension.end)
+    found = point_in_time_join(rows, facts, numbers.join(intervals, "inner"), numbered, numbered.tracked)
+    return found.drop("has_version")
+
+
 def tag_facts(rows: DataFrame, facts: Facts, index: VersionIndex) -> DataFrame:
     """Each fact with the ``outcome`` of its lookup and, if "matched", its version's columns.
 
@@ -59,7 +77,7 @@ def tag_facts(rows: DataFrame, facts: Facts, index: VersionIndex) -> DataFrame:
         .otherwise(MATCHED)
     )
     found = index.attach(rows, facts.keys, facts.time)
-    return found.select(*cols(rows.columns), outcome.alias("outcome"), f"{VERSION}.*")
+    return found.select(*cols(rows.columns), outcome.alias(OUTCOME), f"{VERSION}.*")
 
 
 def totals_then_and_now(

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols, record
 from dimledger.functions.compare import comparable_record
 from dimledger.operators.records import Outcome, greatest_per_key, is_placeable, unplaceable
-from dimledger.operators.skew import HotKeys, KeyJoin, Lookup
+from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.operators.timeline import Timeline, following, previous, row_number
+from dimledger.session import materialize
 from dimledger.spec import Dimension, Feed
 
+KNOWN_FROM, KNOWN_TO = "known_from", "known_to"
+
 
 def event_time_history(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> Outcome:
     """One version for each change in a key's tracked values, in the order of ``feed.time``.
@@ -21,11 +24,15 @@ def event_time_history(records: DataFrame, dimension: Dimension, feed: Feed = Fe
     Of several records for the same moment the last sent counts. A version also has its
     ``version_no`` within the key and the sequence number of the record that opened it.
     """
-    points = _points(records, dimension, feed)
-    hot = HotKeys.find(dimension.keys, points)
-    points = greatest_per_key(points, [*dimension.keys, dimension.start], record([feed.sequence]))
-    versions = _versions(points, dimension, dimension.keys, hot).select(
-        cols([*dimension.keys, "version_no", feed.sequence, *dimension.tracked, *dimension.validity])
+    keys, start = dimension.keys, dimension.start
+    last_sent = partial(greatest_per_key, keys=[*keys, start], order=col(feed.sequence))
+    timeline = Timeline.of(_points(records, dimension, feed), keys, [start], last_sent)
+    versions = (
+        _changes(timeline, dimension)
+        .add({dimension.end: following(col(start)), "version_no": row_number()})
+        .rows()
+        .withColumn(dimension.flag, col(dimension.end).isNull())
+        .select(cols([*keys, "version_no", feed.sequence, *dimension.tracked, *dimension.validity]))
     )
     return Outcome(versions, unplaceable(records, dimension, feed))
 
@@ -39,18 +46,29 @@ def splice_late_changes(
     the same moment a record beats a stored version. The result has the key, the tracked and the
     validity columns.
     """
-    keys = dimension.keys
-    history = history.select(cols(dimension.history_columns))
+    keys, start, columns = dimension.keys, dimension.start, cols(dimension.history_columns)
     fresh = _points(records, dimension, feed)
-    touched = Lookup(fresh.select(cols(keys)).distinct(), keys)
-    join = KeyJoin.choose(keys, touched.bytes, history)
-
-    stored = join(history, touched.rows, "left_semi").drop(dimension.end, dimension.flag)
-    points = fresh.withColumn("__fresh", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    precedence = record(["__fresh", feed.sequence, *dimension.tracked])
-    points = greatest_per_key(points, [*keys, dimension.start], precedence)
-    rebuilt = _versions(points, dimension, keys, HotKeys.find(keys, fresh, history))
-    rows = rebuilt.select(cols(history.columns)).unionByName(join(history, touched.rows, "left_anti"))
+    touched = Lookup(fresh.select(*cols(keys), F.lit(True).alias("__touched")).distinct(), keys)
+    history = history.select(columns)
+    join = KeyJoin.choose(history, keys, touched.bytes)
+    stored = join(history, touched.rows, "left")
+    if not join.broadcast:
+        stored = materialize(stored)
+
+    # A stored version has no sequence number, and so ranks below every record.
+    points = fresh.unionByName(
+        stored.where("__touched").select(cols([*keys, *dimension.tracked, start])),
+        allowMissingColumns=True,
+    )
+    rank = record([feed.sequence, *dimension.tracked])
+    winners = partial(greatest_per_key, keys=[*keys, start], order=rank)
+    rebuilt = (
+        _changes(Timeline.of(points, keys, [start], winners), dimension)
+        .add({dimension.end: following(col(start))})
+        .rows()
+        .withColumn(dimension.flag, col(dimension.end).isNull())
+    )
+    rows = rebuilt.select(columns).union(stored.where(col("__touched").isNull()).select(columns))
     return Outcome(rows, unplaceable(records, dimension, feed))
 
 
@@ -61,30 +79,30 @@ def bitemporal_history(records: DataFrame, dimension: Dimension, feed: Feed = Fe
     while it still holds. What is known of a key changes only with the loads that mention it, so a
     record is evaluated once for each such load from its own onwards.
     """
-    keys, load = dimension.keys, col(feed.load)
+    keys, start, load = dimension.keys, dimension.start, col(feed.load)
     points = _points(records, dimension, feed, feed.load)
-    hot = HotKeys.find(keys, points)
-    loads = points.groupBy(cols(keys)).agg(F.sort_array(F.collect_set(load)).alias("__loads"))
-    periods = F.transform(
-        "__loads", lambda at, i: F.struct(at.alias("__from"), F.get("__loads", i + 1).alias("__to"))
-    )
-    known = KeyJoin(keys, hot=hot)(points, loads.withColumn("__loads", periods), "inner").select(
-        *cols([*keys, dimension.start, feed.sequence, *dimension.tracked]),
-        F.inline(F.filter("__loads", lambda period: period["__from"] >= load)),
+    loads = (
+        points.select(*cols(keys), load)
+        .distinct()
+        .groupBy(cols(keys))
+        .agg(F.sort_array(F.collect_list(load)).alias("__loads"))
     )
-    belief = [*keys, "__from"]
-    known = greatest_per_key(known, [*belief, dimension.start], record([feed.sequence]))
 
-    # Periods that follow one another fuse: a run starts at a "from" that is no period's "to".
-    starts = F.sort_array(F.array_except("__froms", "__tos")).alias("known_from")
-    ends = F.sort_array(F.array_except("__tos", "__froms")).alias("known_to")
-    version = cols([*keys, *dimension.tracked, dimension.start, dimension.end])
+    def beliefs(rows: DataFrame) -> DataFrame:
+        """After each of a key's loads, the record that stood for each moment."""
+        positions = F.sequence(F.array_position("__loads", load).cast("int"), F.size("__loads"))
+        known = rows.withColumn("__position", F.explode(positions)).select(
+            *cols([*keys, start, feed.sequence, *dimension.tracked]),
+            F.get("__loads", col("__position") - 1).alias(KNOWN_FROM),
+            F.get("__loads", "__position").alias(KNOWN_TO),
+        )
+        return greatest_per_key(known, [*keys, KNOWN_FROM, start], col(feed.sequence))
+
+    points = materialize(Lookup(loads, keys).join(points, "inner"))
     history = (
-        _versions(known, dimension, belief, hot)
-        .groupBy(version)
-        .agg(F.collect_list("__from").alias("__froms"), F.collect_list("__to").alias("__tos"))
-        .select(*version, starts, ends)
-        .select(*version, F.inline(F.arrays_zip("known_from", "known_to")))
+        _changes(Timeline.of(points, keys, [start], beliefs, within=[KNOWN_FROM]), dimension)
+        .add({dimension.end: following(col(start))})
+        .rows(partial(_fuse_beliefs, dimension=dimension))
     )
     return Outcome(history, unplaceable(records, dimension, feed))
 
@@ -97,16 +115,32 @@ def _points(records: DataFrame, dimension: Dimension, feed: Feed, *more: str) ->
     )
 
 
-def _versions(
-    points: DataFrame, dimension: Dimension, group: Sequence[str], hot: HotKeys | None
-) -> DataFrame:
-    """Keep the points that change something, and let each last until the next of its group."""
-    values = comparable_record(points.schema, dimension.tracked)
+def _changes(timeline: Timeline, dimension: Dimension) -> Timeline:
+    """Keep each group's first point, and those that differ from the one before."""
+    values = comparable_record(timeline.whole.schema, dimension.tracked)
+    return timeline.add({"__before": previous(values)}).where(~values.eqNullSafe(col("__before")))
+
+
+def _fuse_beliefs(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Join the consecutive periods in which a version was known with the same values and end."""
+    by_load = Window.partitionBy(cols([*dimension.keys, dimension.start])).orderBy(KNOWN_FROM)
+    content = comparable_record(versions.schema, [*dimension.tracked, dimension.end])
+    # One period continues another if it takes over the same content at the same load.
+    taken_over, handed_on = (F.struct(content, col(at).alias("at")) for at in (KNOWN_FROM, KNOWN_TO))
+    known_to = F.when(col("__ends"), col(KNOWN_TO)).otherwise(F.lead(KNOWN_TO).over(by_load))
     return (
-        Timeline.of(points, group, [dimension.start], hot)
-        .add({"__before": previous(values)})
-        .where(~values.eqNullSafe(col("__before")))
-        .add({dimension.end: following(col(dimension.start)), "version_no": row_number()})
-        .rows()
-        .withColumn(dimension.flag, col(dimension.end).isNull())
+        versions.withColumns(
+            {
+                "__begins": ~taken_over.eqNullSafe(F.lag(handed_on).over(by_load)),
+                "__ends": ~handed_on.eqNullSafe(F.lead(taken_over).over(by_load)),
+            }
+        )
+        .where(col("__begins") | col("__ends"))
+        .withColumn(KNOWN_TO, known_to)
+        .where("__begins")
+        .select(
+            *cols([*dimension.keys, *dimension.tracked, dimension.start, dimension.end]),
+            KNOWN_FROM,
+            KNOWN_TO,
+        )
     )

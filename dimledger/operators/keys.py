@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols
-from dimledger.operators.skew import HotKeys, KeyJoin, row_bytes
+from dimledger.functions.sizes import row_bytes
+from dimledger.operators.skew import Lookup, sized_join
 from dimledger.operators.timeline import Timeline, previous, row_number
-from dimledger.session import materialize
+from dimledger.session import materialize, materialize_and_measure
 from dimledger.spec import Dimension
 
 logger = logging.getLogger(__name__)
@@ -27,7 +29,7 @@ def surrogate_keys(history: DataFrame, dimension: Dimension) -> DataFrame:
     versions = keyed.select(cols([*keys, dimension.start])).distinct()
     numbered = number_rows(versions, [dimension.start, *keys], "version_key")
     return (
-        Timeline.of(numbered, keys, [dimension.start], HotKeys.find(keys, keyed))
+        Timeline.of(numbered, keys, [dimension.start])
         .add({"version_no": row_number(), "previous_key": previous(col("version_key"))})
         .rows()
     )
@@ -74,26 +76,30 @@ def resolve_durable_keys(links: DataFrame, old: str, new: str) -> DataFrame:
         col(new).isNotNull().cast("bigint").alias("hops"),
         col(new).isNotNull().alias("__open"),
     )
-    pointers, unsettled, size = _store_pointers(start)
-    settled: list[DataFrame] = []
+    count_open = F.count_if("__open")
+    pointers, total = materialize_and_measure(
+        start, open=count_open, bytes=F.sum(row_bytes(start.schema))
+    )
+    unsettled, size, settled = total["open"], total["bytes"], []
     while unsettled:
         following = pointers.where("__open")
-        ahead = _union(pointers, settled).toDF("final_id", "__next", "__more_hops", "__still_open")
-        settled.append(pointers.where(~col("__open")))
-        jumped = KeyJoin.choose(["final_id"], size, following)(following, ahead, "left").select(
+        ahead = reduce(DataFrame.union, settled, pointers)
+        ahead = ahead.toDF("final_id", "__next", "__more_hops", "__still_open")
+        jumped = sized_join(following, ahead, ["final_id"], "left", size).select(
             "__key",
             F.coalesce("__next", "final_id").alias("final_id"),
             (col("hops") + F.coalesce("__more_hops", F.lit(0))).alias("hops"),
             col("__still_open").eqNullSafe(True).alias("__open"),
         )
-        before = unsettled
-        pointers, unsettled, _ = _store_pointers(jumped)
-        logger.info("%d key(s) settled in this pass, %d left", before - unsettled, unsettled)
-        if unsettled == before:
+        settled.append(pointers.where(~col("__open")))
+        pointers, total = materialize_and_measure(jumped, open=count_open)
+        logger.info("%d of %d key(s) are still unsettled", total["open"], unsettled)
+        if total["open"] == unsettled:
             break
+        unsettled = total["open"]
 
     ended = ~col("__open")
-    return _union(pointers, settled).select(
+    return reduce(DataFrame.union, settled, pointers).select(
         col("__key").alias(old),
         F.when(ended, col("final_id")).alias("final_id"),
         F.when(ended, col("hops")).alias("hops"),
@@ -101,18 +107,11 @@ def resolve_durable_keys(links: DataFrame, old: str, new: str) -> DataFrame:
     )
 
 
-def _store_pointers(pointers: DataFrame) -> tuple[DataFrame, int, int]:
-    """Cut the lineage, and learn on the way how many pointers are open and how large all are."""
-    seen = Observation()
-    stored = materialize(
-        pointers.observe(
-            seen, F.count_if("__open").alias("open"), F.sum(row_bytes(pointers.schema)).alias("bytes")
-        )
-    )
-    return stored, seen.get["open"], seen.get["bytes"] or 0
-
+def with_durable_key(rows: DataFrame, key: str, resolved: DataFrame, old: str) -> DataFrame:
+    """Add ``durable_id``: what ``key`` finally became. A live key, or one in a loop, is its own.
 
-def _union(rows: DataFrame, more: Sequence[DataFrame]) -> DataFrame:
-    for other in more:
-        rows = rows.union(other)
-    return rows
+    ``resolved`` comes from ``resolve_durable_keys``, with the retired key in column ``old``.
+    """
+    survivors = resolved.where(col("hops") > 0).select(col(old).alias(key), col("final_id").alias("durable_id"))
+    joined = Lookup(survivors, [key]).join(rows, "left")
+    return joined.withColumn("durable_id", F.coalesce(col("durable_id"), col(key)))

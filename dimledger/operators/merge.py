@@ -1,23 +1,25 @@
 """The keyed merge behind all three SCD types.
 
-It works in two steps. ``Merge.classify`` decides what becomes of each batch row, reading only the
-key and the compared columns of the table. ``Merge.apply`` then joins the table to just the rows
-that change something. A side that is measured as small is broadcast, so that a routine load does
-not shuffle the table at all; beyond that, both joins shuffle and spread their hot keys.
+It works in three steps. The batch is first reduced to one row per key, stored and measured.
+``Merge.classify`` decides what becomes of each batch row, reading only the key and the compared
+columns of the table. ``Merge.apply`` then joins the table to just the rows that change something.
+A side that was measured as small is broadcast, so that a routine load does not shuffle the table
+at all; beyond that, the joins shuffle and spread their hot keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
-from typing import Any
+from functools import cached_property, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, none_null, record, type_of
+from dimledger.functions.columns import col, cols, none_null, record, type_of, without
 from dimledger.functions.compare import least
+from dimledger.functions.sizes import row_bytes
 from dimledger.functions.times import moment, time_type
 from dimledger.operators import bookkeeping, schemas
 from dimledger.operators.records import (
@@ -28,10 +30,11 @@ from dimledger.operators.records import (
     STALE,
     Outcome,
     greatest_per_key,
+    reject,
 )
 from dimledger.operators.rules import SOURCE, TARGET, UpdateRule
-from dimledger.operators.skew import KeyJoin, row_bytes
-from dimledger.session import materialize
+from dimledger.operators.skew import KeyJoin, sized_join
+from dimledger.session import materialize_and_measure
 from dimledger.spec import MergeSpec
 
 # The columns that ``Merge.classify`` adds to the batch, beside ``reject_reason``.
@@ -44,6 +47,24 @@ _COPIES = "__copies"
 _TOO_NEW = "__too_new"
 
 
+class Batch(NamedTuple):
+    """A batch reduced to one row per key, and what was learned about it on the way.
+
+    Attributes:
+        per_key: For each key its greatest usable row, and the number of its usable rows.
+        rows: All rows of the batch.
+        usable_rows: Those that have a key and, where one is asked for, a sequence.
+        bytes: The size of ``per_key``.
+        repeated_bytes: The size of its part for the keys that have several rows.
+    """
+
+    per_key: DataFrame
+    rows: int
+    usable_rows: int
+    bytes: int
+    repeated_bytes: int
+
+
 class Merge:
     """One batch on its way into one table. Creating it checks the schemas and starts no job.
 
@@ -66,12 +87,28 @@ class Merge:
         self.target, self.source, self.spec = target, source, spec
         self.rule = UpdateRule(self.schema, spec, moment(as_of))
 
-    def measure(self) -> tuple[int, int]:
-        """The number of rows in the batch and their size in bytes."""
-        rows, size = self.source.agg(F.count("*"), F.sum(row_bytes(self.source.schema))).first()
-        return rows, size or 0
+    @cached_property
+    def batch(self) -> Batch:
+        """The reduced batch. Whatever is compared and merged comes from this one reading of it."""
+        keys, usable = self.spec.keys, self._is_usable()
+        per_key = greatest_per_key(
+            self.source,
+            keys,
+            F.when(usable, record(self.spec.sequence)),
+            F.count("*").alias("__rows"),
+            F.count_if(usable).alias(_COPIES),
+        )
+        size = row_bytes(self.source.schema)
+        stored, total = materialize_and_measure(
+            per_key,
+            all_rows=F.sum("__rows"),
+            usable_rows=F.sum(_COPIES),
+            bytes=F.sum(size),
+            repeated_bytes=F.sum(F.when(col(_COPIES) > 1, size)),
+        )
+        return Batch(stored.drop("__rows"), total.pop("all_rows"), **total)
 
-    def classify(self, batch_bytes: int) -> DataFrame:
+    def classify(self) -> DataFrame:
         """The batch rows with their ``merge_action`` and, if that is "reject", ``reject_reason``.
 
         ``merge_rows_updated`` counts the stored rows that a batch row updates or closes. A Type 2
@@ -79,22 +116,17 @@ class Merge:
         it closes. Keys that a full extract lacks are added with the action "close". Records that a
         later one of the same key supersedes are left out.
         """
-        spec = self.spec
-        keyed = self.source.where(spec.has_key())
-        frames = [keyed] if self.target is None else [keyed, self._candidates()]
-        join = KeyJoin.choose(spec.keys, batch_bytes, *frames)
-
-        complete = none_null([*spec.keys, *spec.sequence])
-        parts = [self._classify_incomplete(self.source.where(~complete))]
-        if spec.sequence:
-            unique = greatest_per_key(self.source.where(complete), spec.keys, record(spec.sequence))
-        else:
-            unique = single_rows(keyed, spec.keys)
-            parts.append(self._classify_repeated(keyed, join))
-        parts.append(self._classify_unique(unique, join))
+        spec, batch = self.spec, self.batch
+        decides = col(_COPIES) > 0 if spec.sequence else col(_COPIES) == 1
+        parts = [self._classify_unique(batch.per_key.where(decides).drop(_COPIES))]
+        if batch.repeated_bytes and not spec.sequence:
+            parts.append(self._classify_repeated())
+        if batch.usable_rows < batch.rows:
+            parts.append(self._classify_unusable())
         if spec.close_missing and self.target is not None:
-            parts.append(self._missing_keys(keyed, join))
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            parts.append(self._missing_keys())
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return rows.select(cols([*self.source.columns, *without(rows.columns, self.source.columns)]))
 
     def takes_effect(self) -> Column:
         """Whether ``apply`` needs a classified row."""
@@ -105,7 +137,7 @@ class Merge:
         """The whole table after the classified rows that ``takes_effect`` selects."""
         if self.target is None:
             return self.first_rows(accepted)
-        join = KeyJoin.choose(self.spec.keys, accepted_bytes, self.target)
+        join = KeyJoin.choose(self.target, self.spec.keys, accepted_bytes)
         reachable, parts = self.target, [self._inserts(accepted)]
         if self.spec.scd_type == 2 and not self.spec.overwritten and not join.broadcast:
             # Closed versions cannot change, so they bypass the shuffle.
@@ -128,7 +160,7 @@ class Merge:
             F.struct(F.lit("update_before").alias("change_type"), *before),
             F.struct(F.lit("update_after").alias("change_type"), *self._row_after()),
         )
-        join = KeyJoin.choose(self.spec.keys, accepted_bytes, self.target)
+        join = KeyJoin.choose(self.target, self.spec.keys, accepted_bytes)
         changed = self._pair(self.target, accepted, join, "inner").where(
             self._is_updated() | self._is_corrected()
         )
@@ -145,32 +177,33 @@ class Merge:
         keyed = self.target.where(self.spec.has_key())
         return keyed.where(self.spec.is_current()) if self.spec.keeps_history else keyed
 
-    def _classify_incomplete(self, rows: DataFrame) -> DataFrame:
+    def _is_usable(self) -> Column:
+        return none_null([*self.spec.keys, *self.spec.sequence])
+
+    def _classify_unusable(self) -> DataFrame:
         """Reject rows that lack a key or a sequence. The classic modes insert those without a key."""
         keyless = NULL_KEY if self.spec.is_standard else None
-        return _rejected_or_new(rows, F.when(self.spec.has_key(), NULL_SEQUENCE).otherwise(keyless))
+        reason = F.when(self.spec.has_key(), NULL_SEQUENCE).otherwise(keyless)
+        return _rejected_or_new(self.source.where(~self._is_usable()), reason)
 
-    def _classify_repeated(self, keyed: DataFrame, join: KeyJoin) -> DataFrame:
+    def _classify_repeated(self) -> DataFrame:
         """Reject every row of a repeated key. The classic modes insert them if the key is new."""
-        keys = cols(self.spec.keys)
-        counts = keyed.groupBy(keys).agg(F.count("*").alias(_COPIES))
-        repeated = counts.where(col(_COPIES) > 1).drop(_COPIES)
-        if self.spec.is_standard:
-            return _decided(join(keyed, repeated, "left_semi"), REJECT, DUPLICATE_KEY)
-        if self.target is None:
-            return _decided(join(keyed, repeated, "left_semi"), INSERT)
-        stored = join(self._candidates().select(keys), repeated, "left_semi").distinct()
-        reasons = repeated.join(
-            stored.withColumn(REASON, F.lit(DUPLICATE_KEY)), list(self.spec.keys), "left"
-        )
-        return _rejected_or_new(join(keyed, reasons, "inner"), col(REASON))
-
-    def _classify_unique(self, unique: DataFrame, join: KeyJoin) -> DataFrame:
+        keys, size = self.spec.keys, self.batch.repeated_bytes
+        repeated = self.batch.per_key.where(col(_COPIES) > 1).select(cols(keys))
+        if self.spec.is_standard or self.target is None:
+            rows = sized_join(self.source, repeated, keys, "left_semi", size)
+            return _rejected_or_new(rows, F.lit(DUPLICATE_KEY if self.spec.is_standard else None))
+        stored = sized_join(self._candidates().select(cols(keys)), repeated, keys, "left_semi", size)
+        reasons = repeated.join(reject(stored.distinct(), DUPLICATE_KEY), list(keys), "left")
+        return _rejected_or_new(sized_join(self.source, reasons, keys, "inner", size), col(REASON))
+
+    def _classify_unique(self, unique: DataFrame) -> DataFrame:
         """Compare rows whose key is unique in the batch with the stored rows of that key."""
         if self.target is None:
             return _decided(unique, INSERT).withColumn(ROWS_UPDATED, F.lit(None).cast("bigint"))
+        stored = self._candidates().alias(TARGET)
         matches = (
-            join(self._candidates().alias(TARGET), unique.alias(SOURCE), "inner")
+            sized_join(stored, unique.alias(SOURCE), self.spec.keys, "inner", self.batch.bytes)
             .groupBy([col(TARGET, key) for key in self.spec.keys])
             .agg(F.count_if(self.rule.fires).alias(ROWS_UPDATED), self._too_new(), *self._carried())
         )
@@ -185,12 +218,13 @@ class Merge:
         compared = unique.join(matches, list(self.spec.keys), "left")
         return _decided(compared, action, F.when(stale, STALE)).drop(_TOO_NEW)
 
-    def _missing_keys(self, keyed: DataFrame, join: KeyJoin) -> DataFrame:
+    def _missing_keys(self) -> DataFrame:
         """The current keys that are not in the batch, not even among its rejected rows."""
-        keys = cols(self.spec.keys)
+        keys, stored = self.spec.keys, self._candidates().alias(TARGET)
+        present = self.batch.per_key.select(cols(keys))
         missing = (
-            join(self._candidates().alias(TARGET), keyed.select(keys).distinct(), "left_anti")
-            .groupBy(keys)
+            sized_join(stored, present, keys, "left_anti", self.batch.bytes)
+            .groupBy(cols(keys))
             .agg(F.count("*").alias(ROWS_UPDATED), self._too_new())
         )
         return _decided(missing.where(~col(_TOO_NEW)), CLOSE).drop(_TOO_NEW)
@@ -239,12 +273,6 @@ class Merge:
         return bookkeeping.conform(rows, self.schema, self.rule.insert_stamps)
 
 
-def single_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs exactly once."""
-    counted = greatest_per_key(rows, keys, F.lit(0), F.count("*").alias(_COPIES))
-    return counted.where(col(_COPIES) == 1).drop(_COPIES)
-
-
 def merge(
     target: DataFrame | None, source: DataFrame, spec: MergeSpec, as_of: datetime | None = None
 ) -> Outcome:
@@ -253,11 +281,11 @@ def merge(
     The batch is classified at once, into the shared folder. The merged table is lazy.
     """
     plan = Merge(target, source, spec, as_of or datetime.now(timezone.utc))
-    classified = materialize(plan.classify(plan.measure()[1]))
-    accepted = classified.where(plan.takes_effect())
-    (size,) = accepted.agg(F.sum(row_bytes(accepted.schema))).first()
+    classified, accepted = plan.classify(), plan.takes_effect()
+    size = F.sum(F.when(accepted, row_bytes(classified.schema)))
+    classified, total = materialize_and_measure(classified, bytes=size)
     rejected = classified.where(col(ACTION) == REJECT).select(*cols(source.columns), REASON)
-    return Outcome(plan.apply(accepted, size or 0), rejected)
+    return Outcome(plan.apply(classified.where(accepted), total["bytes"]), rejected)
 
 
 def scd1(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.columns import any_of, col, cols, require_columns, type_of
 from dimledger.functions.compare import comparable_record, differs, differs_ignoring_nulls
-from dimledger.operators.merge import single_rows
+from dimledger.operators.records import single_rows
 from dimledger.operators.rules import SOURCE, TARGET
 from dimledger.operators.skew import KeyJoin
 from dimledger.spec import Dimension
@@ -32,7 +32,7 @@ def detect_changes(target: DataFrame, source: DataFrame, dimension: Dimension) -
 
     changed = each_column(differs)
     unique = single_rows(batch.where(dimension.has_key()), dimension.keys)
-    join = KeyJoin.salted(dimension.keys, stored)
+    join = KeyJoin.salted(stored, dimension.keys)
     return (
         join(stored.alias(TARGET), unique.alias(SOURCE), "inner")
         .where(any_of(changed))

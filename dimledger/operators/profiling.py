@@ -93,7 +93,7 @@ def screen_loads(
 
 def _counted(records: DataFrame, dimension: Dimension, feed: Feed) -> DataFrame:
     """Each key's last record in each load. The null key stays, so that no load goes missing."""
-    group = [feed.load, *dimension.keys]
+    group = [*dimension.keys, feed.load]
     narrow = records.select(cols([feed.sequence, *group, *dimension.tracked]))
     return greatest_per_key(narrow, group, record([feed.sequence])).drop(feed.sequence)
 

@@ -44,6 +44,12 @@ def greatest_per_key(
     return winners.select(*row, *cols(winners.columns[len(keys) + 1 :]))
 
 
+def single_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs exactly once."""
+    counted = greatest_per_key(rows, keys, F.lit(0), F.count("*").alias("__copies"))
+    return counted.where(col("__copies") == 1).drop("__copies")
+
+
 def reject(rows: DataFrame, reason: str | Column) -> DataFrame:
     return rows.withColumn(REASON, F.lit(reason))
 
@@ -77,7 +83,7 @@ def one_per_load(
     makes a plain window over the key safe afterwards.
     """
     keyed = records.where(dimension.has_key())
-    group = [feed.load, *dimension.keys]
+    group = [*dimension.keys, feed.load]
     return greatest_per_key(keyed, group, record([feed.sequence]), *aggregates)
 
 

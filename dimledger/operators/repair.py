@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols, record, type_of, without
@@ -12,7 +12,6 @@ from dimledger.functions.compare import is_orderable
 from dimledger.functions.times import lower_bound, upper_bound
 from dimledger.operators.bookkeeping import conform
 from dimledger.operators.records import NULL_KEY, Outcome, greatest_per_key, keyless, reject
-from dimledger.operators.skew import HotKeys
 from dimledger.operators.timeline import Timeline, following, highest_before, latest
 from dimledger.session import materialize
 from dimledger.spec import Dimension
@@ -41,17 +40,12 @@ def integrity_problems(history: DataFrame, dimension: Dimension) -> DataFrame:
         ).alias("__problems")
     )
     start, reach = lower_bound(col(dimension.start)), col("__reach")
-    of_intervals = (
-        _sweep(history, dimension, dimension.keys)
-        .rows()
-        .groupBy(keys)
-        .agg(
-            F.array(
-                F.when(F.bool_or((col("__rows") > 1) | (start < reach)), "overlap"),
-                F.when(F.bool_or(start > reach), "gap"),
-            ).alias("__problems")
-        )
+    found = F.array(
+        F.when(F.bool_or((col("__rows") > 1) | (start < reach)), "overlap"),
+        F.when(F.bool_or(start > reach), "gap"),
     )
+    sweep = _sweep(history, dimension)
+    of_intervals = sweep.rows(lambda starts: starts.groupBy(keys).agg(found.alias("__problems")))
     problems = of_rows.union(of_intervals).select(*keys, F.explode("__problems").alias("problem"))
     return problems.where(col("problem").isNotNull())
 
@@ -64,17 +58,19 @@ def compact_versions(history: DataFrame, dimension: Dimension) -> Outcome:
     """
     group = [*dimension.keys, *dimension.tracked]
     start, reach = lower_bound(col(dimension.start)), col("__reach")
-    end = F.max("__end")["time"]
-    stretches = (
-        _sweep(history, dimension, group)
-        .add({"__stretch": latest(F.when(reach.isNull() | (start > reach), start))})
-        .rows()
-        .groupBy(*cols(group), col("__stretch", "time").alias(dimension.start))
-        .agg(
+    end = _latest_end(col(dimension.end))
+
+    def join_up(starts: DataFrame) -> DataFrame:
+        return starts.groupBy(*cols(group), col("__stretch", "time").alias(dimension.start)).agg(
             end.alias(dimension.end),
             end.isNull().alias(dimension.flag),
             F.sum("__rows").alias("source_rows"),
         )
+
+    stretches = (
+        _sweep(history, dimension, within=dimension.tracked)
+        .add({"__stretch": latest(F.when(reach.isNull() | (start > reach), start))})
+        .rows(join_up)
     )
     unusable = history.where(~dimension.has_key() | dimension.covers_nothing())
     reason = F.when(dimension.has_key(), EMPTY_INTERVAL).otherwise(NULL_KEY)
@@ -85,34 +81,25 @@ def repair_intervals(history: DataFrame, dimension: Dimension) -> Outcome:
     """Let each version end where the next begins, and set the flags to match.
 
     Of rows with the same start, the one with the latest end and then the greatest tracked values is
-    kept. A key's last version keeps its end, unless that would leave it empty. The rejected rows
-    come with the number of ``copies`` that were dropped.
+    kept, and the others are rejected. A key's last version keeps its end, unless that would leave
+    it empty.
     """
-    keys, start, end = dimension.keys, col(dimension.start), col(dimension.end)
-    keyed = history.where(dimension.has_key())
-    distinct = keyed.groupBy(cols(history.columns)).agg(F.count("*").alias("copies"))
-    untracked = without(history.columns, [*keys, *dimension.tracked, dimension.start, dimension.end])
+    keys, end = dimension.keys, col(dimension.end)
     order = [dimension.start, "__end", *dimension.tracked]
-    order += [name for name in untracked if is_orderable(type_of(history.schema, name))]
-    ordered = materialize(
-        Timeline.of(distinct.withColumn("__end", upper_bound(end)), keys, order, HotKeys.find(keys, keyed))
-        .add({"__next": following(record([dimension.start]))})
-        .rows()
-        .withColumn("__kept", ~col("__next").eqNullSafe(record([dimension.start])))
-    )
+    others = without(history.columns, [*keys, *order, dimension.end])
+    order += [name for name in others if is_orderable(type_of(history.schema, name))]
+    keyed = history.where(dimension.has_key()).withColumn("__end", upper_bound(end))
+    start = record([dimension.start])
+    ordered = materialize(Timeline.of(keyed, keys, order).add({"__next": following(start)}).rows())
+    outranked = col("__next").eqNullSafe(start)
 
     new_end = F.coalesce(col("__next", dimension.start), F.when(~dimension.covers_nothing(), end))
-    repaired = ordered.where("__kept").withColumns(
+    repaired = ordered.where(~outranked).withColumns(
         {dimension.end: new_end, dimension.flag: new_end.isNull()}
     )
-    dropped = (
-        ordered.select(*cols(history.columns), (col("copies") - col("__kept").cast("int")).alias("copies"))
-        .where(col("copies") > 0)
-    )
-    rejected = reject(dropped, SAME_START).unionByName(
-        keyless(history.withColumn("copies", F.lit(1)), dimension)
-    )
-    return Outcome(repaired.select(cols(history.columns)), rejected)
+    columns = cols(history.columns)
+    dropped = reject(ordered.where(outranked).select(columns), SAME_START)
+    return Outcome(repaired.select(columns), dropped.union(keyless(history, dimension)))
 
 
 def reopen_frozen_keys(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -148,17 +135,24 @@ def infer_members(
     return history.union(conform(unknown, history.schema, stamps))
 
 
-def _sweep(history: DataFrame, dimension: Dimension, group: Sequence[str]) -> Timeline:
-    """Each group's distinct starts in order, for the rows that have a key and cover something.
+def _sweep(history: DataFrame, dimension: Dimension, within: Sequence[str] = ()) -> Timeline:
+    """Each key's distinct starts in order, for the rows that have a key and cover something.
 
-    ``__rows`` counts the rows with that start, ``__end`` is the latest of their ends, and
-    ``__reach`` is the latest end of all rows that start earlier.
+    Each start has the number of its ``__rows`` and the latest of their ends. ``__reach`` is the
+    latest end of all rows that start earlier and agree in the columns ``within``.
     """
-    end = col(dimension.end)
+    keys, end = dimension.keys, col(dimension.end)
+
+    def per_start(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(cols([*keys, *within, dimension.start])).agg(
+            F.count("*").alias("__rows"), _latest_end(end).alias(dimension.end)
+        )
+
     usable = history.where(dimension.has_key() & ~dimension.covers_nothing())
-    latest_end = F.when(F.count(end) == F.count("*"), F.max(end))
-    starts = usable.groupBy(cols([*group, dimension.start])).agg(
-        F.count("*").alias("__rows"), upper_bound(latest_end).alias("__end")
-    )
-    timeline = Timeline.of(starts, group, [dimension.start], HotKeys.find(dimension.keys, usable))
-    return timeline.add({"__reach": highest_before(col("__end"))})
+    timeline = Timeline.of(usable, keys, [dimension.start], per_start, within)
+    return timeline.add({"__reach": highest_before(upper_bound(end))})
+
+
+def _latest_end(end: Column) -> Column:
+    """The aggregate maximum of ends, among which null is the latest."""
+    return F.when(F.count(end) == F.count("*"), F.max(end))

@@ -84,6 +84,8 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({quoted(key)}, {tracked})").alias("__sketch"),
             F.count("*").alias("__rows"),
         )
+        # Unlike a global aggregate, a constant group is absent when there is no sketch to combine.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(__sketch, {tracked})").alias("__sketch"),
             F.sum("__rows").alias("__rows"),

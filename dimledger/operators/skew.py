@@ -10,18 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dimledger import settings
-from dimledger.functions.columns import all_of, col, cols, quoted
-from dimledger.session import materialize
+from dimledger.functions.columns import all_of, col, cols, record
+from dimledger.functions.sizes import row_bytes
+from dimledger.session import materialize, materialize_and_measure
 
 _HOT_KEY = "__hot_key"
-_HOT_ROWS = "__hot_rows"
 _PIECES = "__pieces"
 _SALT = "__salt"
 _REPLICA = "__replica"
@@ -29,20 +27,8 @@ STORED = "__stored"
 
 # How often a key that is just hot appears in the sample, which puts its count within about 5%.
 _SAMPLE_HITS = 400
-# Several pieces per task even out the collisions of hash partitioning.
-_PIECES_PER_TASK = 4
-
-
-def row_bytes(schema: T.StructType) -> Column:
-    """A generous estimate of the memory that a row takes in a broadcast."""
-    terms = [f"{32 + 16 * len(schema)}L"]
-    for field in schema:
-        name = quoted(field.name)
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            terms.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
-            terms.append(f"coalesce(3L * octet_length(cast({name} as string)), 0)")
-    return F.expr(" + ".join(terms))
+# Several pieces per shuffle partition even out the collisions of hash partitioning.
+_PIECES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -59,39 +45,33 @@ class HotKeys:
     pieces: int
 
     @classmethod
-    def find(
-        cls, keys: Sequence[str], *frames: DataFrame, threshold: int | None = None
-    ) -> HotKeys | None:
-        """The keys with more than ``threshold`` rows in ``frames`` together; None if there are none.
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """The keys that hold more than one piece of ``rows``; None if there are none.
 
-        A large threshold is judged from a sample of the key columns. That only steers the
-        partitioning: a key that is misjudged either way is still processed whole and exactly.
+        A piece is a quarter of an average shuffle partition, but at least ``HOT_KEY_ROWS``. So at
+        any size there are at most four hot keys per partition, and their list can be broadcast.
+
+        The counts come from a sample of the key columns. They only steer the partitioning: a key
+        that is misjudged either way is still processed whole and exactly.
         """
-        spark = frames[0].sparkSession
-        threshold = threshold or settings.HOT_KEY_ROWS.get(spark)
-        fraction = min(1.0, _SAMPLE_HITS / threshold)
-        hot = (
-            reduce(DataFrame.union, (frame.select(cols(keys)) for frame in frames))
-            .sample(fraction, seed=0)
-            .groupBy(cols(keys))
-            .agg((F.count("*") / fraction).alias(_HOT_ROWS))
-            .where(col(_HOT_ROWS) > threshold)
+        least = settings.HOT_KEY_ROWS.get(rows.sparkSession)
+        most_pieces = _PIECES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(rows.sparkSession)
+        fraction, count = min(1.0, _SAMPLE_HITS / least), col("__rows")
+        counts = rows.select(cols(keys)).sample(fraction, seed=0).groupBy(cols(keys))
+        candidates, total = materialize_and_measure(
+            counts.agg((F.count("*") / fraction).alias("__rows")),
+            keep=count > least,
+            everything=F.sum(count),
+            candidates=F.sum(F.when(count > least, count)),
+            largest=F.max(count),
         )
-        rows, size = hot.agg(F.sum(_HOT_ROWS), F.sum(row_bytes(hot.schema))).first()
-        if rows is None:
+        piece = max(least, total["everything"] / most_pieces)
+        if total["largest"] <= piece:
             return None
-
-        most = _PIECES_PER_TASK * settings.SHUFFLE_PARTITIONS.get(spark)
-        per_row = _PIECES_PER_TASK / settings.HOT_KEY_ROWS.get(spark)
-        table = materialize(
-            hot.select(
-                F.struct(*cols(keys)).alias(_HOT_KEY),
-                F.least(F.ceil(col(_HOT_ROWS) * per_row), F.lit(most)).cast("int").alias(_PIECES),
-            )
+        table = candidates.where(count > piece).select(
+            record(keys).alias(_HOT_KEY), F.ceil(count / piece).alias(_PIECES)
         )
-        if size <= settings.BROADCAST_BYTES.get(spark):
-            table = F.broadcast(table)
-        return cls(keys, table, min(math.ceil(rows * per_row), most))
+        return cls(keys, F.broadcast(table), math.ceil(total["candidates"] / piece))
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
@@ -133,16 +113,16 @@ class KeyJoin:
     hot: HotKeys | None = None
 
     @classmethod
-    def salted(cls, keys: Sequence[str], *frames: DataFrame) -> KeyJoin:
-        """A shuffle join that spreads the keys which are hot in ``frames``."""
-        return cls(keys, hot=HotKeys.find(keys, *frames))
+    def salted(cls, rows: DataFrame, keys: Sequence[str]) -> KeyJoin:
+        """A shuffle join that spreads the keys which are hot in ``rows``."""
+        return cls(keys, hot=HotKeys.find(rows, keys))
 
     @classmethod
-    def choose(cls, keys: Sequence[str], lookup_bytes: int, *frames: DataFrame) -> KeyJoin:
+    def choose(cls, rows: DataFrame, keys: Sequence[str], lookup_bytes: int) -> KeyJoin:
         """Broadcast a lookup that was measured as small; beyond that, shuffle with salt."""
-        if lookup_bytes <= settings.BROADCAST_BYTES.get(frames[0].sparkSession):
+        if lookup_bytes <= settings.BROADCAST_BYTES.get(rows.sparkSession):
             return cls(keys, broadcast=True)
-        return cls.salted(keys, *frames)
+        return cls.salted(rows, keys)
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join. Null keys never match."""
@@ -153,23 +133,34 @@ class KeyJoin:
         return joined.drop(_SALT, _REPLICA)
 
 
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_bytes: int
+) -> DataFrame:
+    """Join ``rows`` to a lookup of at most ``lookup_bytes``, in the way that this size allows."""
+    return KeyJoin.choose(rows, keys, lookup_bytes)(rows, lookup, how)
+
+
 class Lookup:
     """A table with one row per key, computed and measured once and then joined at will."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        size = Observation()
         self.keys = keys
-        self.rows = materialize(rows.observe(size, F.sum(row_bytes(rows.schema)).alias("bytes")))
-        self.bytes = size.get["bytes"] or 0
+        self.rows, total = materialize_and_measure(rows, bytes=F.sum(row_bytes(rows.schema)))
+        self.bytes = total["bytes"]
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows``, as the left side, to this table."""
-        return KeyJoin.choose(self.keys, self.bytes, rows)(rows, self.rows, how)
+        return sized_join(rows, self.rows, self.keys, how, self.bytes)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose key is in this table, stored for repeated use, and all the others."""
+        join = KeyJoin.choose(rows, self.keys, self.bytes)
+        return materialize(join(rows, self.rows, "left_semi")), join(rows, self.rows, "left_anti")
 
 
 def outer_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full outer join to a lookup with one row per key; ``STORED`` marks the rows of ``rows``."""
-    hot = HotKeys.find(keys, rows)
+    hot = HotKeys.find(rows, keys)
     rows = rows.withColumn(STORED, F.lit(True))
     if hot is None:
         joined = rows.join(lookup, list(keys), "full")

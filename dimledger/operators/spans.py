@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols
-from dimledger.functions.times import lower_bound, upper_bound
-from dimledger.operators.skew import HotKeys, Lookup
+from dimledger.operators.skew import Lookup
 from dimledger.operators.timeline import Timeline, row_number
 
 # Intervals come in with these two columns: a null start means always, a null end means open.
@@ -27,22 +26,33 @@ BOUND, TICK = "__bound", "__tick"
 START_TICK, END_TICK = "__start_tick", "__end_tick"
 BLOCK = "__block"
 
+# The first and the last year that a Spark timestamp can hold in full.
+_ENDS_OF_TIME = ("-290307-01-01", "+294246-12-31")
+
 _LEVEL = "__level"
 # More than a bigint has levels, so that a level and a position pack into one number.
 _LEVELS = 64
 
 
+def bounds(intervals: DataFrame) -> tuple[Column, Column]:
+    """The start and the end, with the ends of time in place of null so that they can be joined on."""
+    earliest, latest = (F.lit(day).cast(intervals.schema[START].dataType) for day in _ENDS_OF_TIME)
+    return F.coalesce(col(START), earliest), F.coalesce(col(END), latest)
+
+
 def number_bounds(keys: Sequence[str], *intervals: DataFrame) -> Lookup:
     """The ``TICK``, from 1 within its key, of each distinct ``BOUND`` of the intervals."""
-    both = F.explode(F.array(lower_bound(col(START)), upper_bound(col(END)))).alias(BOUND)
-    bounds = reduce(DataFrame.union, (rows.select(*cols(keys), both) for rows in intervals))
-    timeline = Timeline.of(bounds.distinct(), keys, [BOUND], HotKeys.find(keys, bounds))
-    return Lookup(timeline.add({TICK: row_number()}).rows(), [*keys, BOUND])
+    parts = (
+        rows.select(*cols(keys), F.explode(F.array(*bounds(rows))).alias(BOUND))
+        for rows in intervals
+    )
+    timeline = Timeline.of(reduce(DataFrame.union, parts), keys, [BOUND], DataFrame.distinct)
+    return Lookup(timeline.add({TICK: row_number()}).rows(), [BOUND, *keys])
 
 
 def with_ticks(intervals: DataFrame, ticks: Lookup) -> DataFrame:
     """Add ``START_TICK`` and ``END_TICK``."""
-    for name, bound in ((START_TICK, lower_bound(col(START))), (END_TICK, upper_bound(col(END)))):
+    for name, bound in zip((START_TICK, END_TICK), bounds(intervals)):
         numbered = ticks.join(intervals.withColumn(BOUND, bound), "inner")
         intervals = numbered.withColumnRenamed(TICK, name).drop(BOUND)
     return intervals

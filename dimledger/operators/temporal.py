@@ -9,6 +9,7 @@ whose work grows with rows plus versions instead of rows times versions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from dimledger import settings
 from dimledger.functions.columns import col, cols, none_null, record, without
 from dimledger.operators import spans
-from dimledger.operators.skew import HotKeys, KeyJoin, Lookup
+from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.operators.spans import BLOCK, END, END_TICK, START, START_TICK
 from dimledger.operators.timeline import Timeline, latest
 from dimledger.session import materialize
@@ -36,8 +37,8 @@ class VersionIndex:
         self._long = _long_histories(self._keys, intervals)
         short = intervals
         if self._long is not None:
-            short = self._long.others(intervals)
-            self._steps = materialize(_steps(materialize(self._long.only(intervals)), self._keys))
+            long, short = self._long.split(intervals)
+            self._steps = materialize(_steps(long, self._keys))
         versions = F.collect_list(record([START, END, VERSION])).alias("__versions")
         self._short = Lookup(short.groupBy(self._keys).agg(versions), self._keys)
 
@@ -54,15 +55,15 @@ class VersionIndex:
         def covers(interval: Column) -> Column:
             return at.isNotNull() & _not_false(interval[START] <= at) & _not_false(at < interval[END])
 
-        short = facts if self._long is None else self._long.others(facts)
+        long, short = (None, facts) if self._long is None else self._long.split(facts)
         found = self._short.join(short, "left").select(
             *cols(columns),
             F.array_max(F.filter("__versions", covers)[VERSION]).alias(VERSION),
             col("__versions").isNotNull().alias(KEY_KNOWN),
         )
-        if self._long is None:
+        if long is None:
             return found
-        stepped = as_of_join(self._long.only(facts), self._steps, self._keys, time, START, "__step")
+        stepped = as_of_join(long, self._steps, self._keys, time, START, "__step")
         return found.union(stepped.select(*cols(columns), col("__step", VERSION), F.lit(True)))
 
 
@@ -91,7 +92,7 @@ def as_of_join(
     marked_facts = facts.withColumns({"__time": col(fact_time), "__is_fact": F.lit(True)})
     both = marked_facts.unionByName(marked_events, allowMissingColumns=True)
     return (
-        Timeline.of(both, keys, ["__time", "__is_fact", "__rank"], HotKeys.find(keys, both))
+        Timeline.of(both, keys, ["__time", "__is_fact", "__rank"])
         .add({"__latest": latest(col(name))})
         .where(col("__is_fact"))
         .rows()
@@ -118,37 +119,31 @@ def overlap_join(
         parent_dimension.values(),
         "__parent",
     )
-    long = _long_histories(keys, right)
-    if long is None:
-        pairs = [_pair_by_key(left, right, keys)]
-    else:
-        pairs = [
-            _pair_by_key(long.others(left), long.others(right), keys),
-            *_pair_by_block(materialize(long.only(left)), materialize(long.only(right)), keys),
-        ]
+    long, pairs = _long_histories(keys, right), []
+    if long is not None:
+        (long_left, left), (long_right, right) = long.split(left), long.split(right)
+        pairs = _pair_by_block(long_left, long_right, keys)
+    pairs.append(_pair_by_key(left, right, keys))
     columns = [
         *[col("__own", name) for name in own],
         *[col("__parent", name) for name in parent_dimension.tracked],
         F.greatest(col("l", START), col("r", START)).alias(dimension.start),
         F.least(col("l", END), col("r", END)).alias(dimension.end),
     ]
-    joined = pairs[0].select(columns)
-    for more in pairs[1:]:
-        joined = joined.union(more.select(columns))
-    return joined
+    return reduce(DataFrame.union, (part.select(columns) for part in pairs))
 
 
 def _pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overlapping pairs, where ``right`` has few rows for each key."""
     overlap = _not_false(col("l", START) < col("r", END)) & _not_false(col("r", START) < col("l", END))
-    return KeyJoin.salted(keys, left)(left.alias("l"), right.alias("r"), "inner").where(overlap)
+    return KeyJoin.salted(left, keys)(left.alias("l"), right.alias("r"), "inner").where(overlap)
 
 
 def _pair_by_block(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """Overlapping pairs: those in which the left starts within the right, and the other way round."""
     ticks = spans.number_bounds(keys, left, right)
     left, right = (materialize(spans.with_ticks(side, ticks)) for side in (left, right))
-    start, end, on = col(START_TICK), col(END_TICK), [*keys, BLOCK]
+    start, end, on = col(START_TICK), col(END_TICK), [BLOCK, *keys]
 
     def starts_within(inner: DataFrame, outer: DataFrame, since: Column) -> DataFrame:
         return spans.enclosing_blocks(inner, start).join(spans.tiling_blocks(outer, since, end), on)
@@ -162,18 +157,21 @@ def _pair_by_block(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> li
 
 def _steps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each bound of a key's intervals, the version that wins from then until the next bound."""
+    intervals = materialize(
+        intervals.where(_not_false(col(START) < col(END)))
+        .groupBy(START, END, *keys)
+        .agg(F.max(VERSION).alias(VERSION))
+    )
     ticks = spans.number_bounds(keys, intervals)
-    covering = spans.with_ticks(intervals, ticks).where(col(START_TICK) < col(END_TICK))
     best_per_block = (
-        spans.tiling_blocks(covering, col(START_TICK), col(END_TICK))
-        .groupBy(*keys, BLOCK)
+        spans.tiling_blocks(spans.with_ticks(intervals, ticks), col(START_TICK), col(END_TICK))
+        .groupBy(BLOCK, *keys)
         .agg(F.max(VERSION).alias(VERSION))
     )
-    beginnings = ticks.rows.where(col(spans.BOUND, "side") <= 0)
     return (
-        Lookup(best_per_block, [*keys, BLOCK])
-        .join(spans.enclosing_blocks(beginnings, col(spans.TICK)), "left")
-        .groupBy(*keys, col(spans.BOUND, "time").alias(START))
+        Lookup(best_per_block, [BLOCK, *keys])
+        .join(spans.enclosing_blocks(ticks.rows, col(spans.TICK)), "left")
+        .groupBy(col(spans.BOUND).alias(START), *keys)
         .agg(F.max(VERSION).alias(VERSION))
     )
 
@@ -190,9 +188,11 @@ def _intervals(
     )
 
 
-def _long_histories(keys: Sequence[str], intervals: DataFrame) -> HotKeys | None:
+def _long_histories(keys: Sequence[str], intervals: DataFrame) -> Lookup | None:
+    """The keys with more than ``LONG_HISTORY_VERSIONS`` rows, counted exactly; None if there are none."""
     most = settings.LONG_HISTORY_VERSIONS.get(intervals.sparkSession)
-    return HotKeys.find(keys, intervals, threshold=most)
+    long = Lookup(intervals.groupBy(keys).count().where(col("count") > most).drop("count"), keys)
+    return long if long.bytes else None
 
 
 def _join_keys(keys: Sequence[str]) -> list[str]:

@@ -1,6 +1,6 @@
 """Window functions over each key's rows in order, without giving a hot key to one task.
 
-Ordinary keys go through a plain window. The rows of hot keys are cut into consecutive slices, and
+Ordinary keys are shuffled once, to a plain window. Hot keys are cut into consecutive slices, and
 each slice has a window of its own. What a slice needs to know of the others (the row just before
 it, a running count) is aggregated to one row per slice and joined back.
 """
@@ -20,6 +20,8 @@ from dimledger.session import materialize
 _SLICE = "__slice"
 _CARRY = "__carry"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -89,50 +91,68 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ascending ``order``, nulls first, within each value of ``keys``."""
+    """Rows in ascending ``order``, nulls first, within each value of ``group``."""
 
-    keys: Sequence[str]
+    group: Sequence[str]
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        prepare: Step = _unchanged,
+        within: Sequence[str] = (),
     ) -> Timeline:
-        """Arrange ``rows``, slicing the ``hot`` keys. The result does not depend on which those are.
-
-        Rows that tie in ``order`` follow one another in no particular order.
+        """Arrange ``rows``. They are read more than once, so they should be cheap to read.
+
+        Args:
+            keys: The columns by which rows are counted to find the hot keys, and then grouped.
+            order: The order within a group. Rows that tie follow in no particular order.
+            prepare: A step that treats each key on its own, such as removing its copies. Giving it
+                here saves the ordinary keys a shuffle; the hot keys go through it before slicing.
+            within: Columns of the prepared rows that divide a key into several groups.
         """
+        group, hot = [*keys, *within], HotKeys.find(rows, keys)
+        ordinary = rows if hot is None else hot.others(rows)
+        whole = prepare(ordinary.repartition(*cols(keys)))
         if hot is None:
-            return cls(keys, order, rows)
+            return cls(group, order, whole)
         # The input partition comes last in the range, so that even a mass of tied rows is cut up.
         # Range bounds are drawn anew for each query, hence the slices are stored once.
         number = F.spark_partition_id()
         sliced = (
-            hot.only(rows)
+            prepare(hot.only(rows))
             .withColumn(_SLICE, number)
-            .repartitionByRange(hot.pieces, *cols([*keys, *order, _SLICE]))
-            .withColumn(_SLICE, F.struct(number.alias("number"), record(keys).alias("key")))
+            .repartitionByRange(hot.pieces, *cols([*group, *order, _SLICE]))
+            .withColumn(_SLICE, F.struct(number.alias("number"), record(group).alias("group")))
         )
-        return cls(keys, order, hot.others(rows), materialize(sliced))
+        return cls(group, order, whole, materialize(sliced))
 
     def add(self, columns: dict[str, Running]) -> Timeline:
         """Add window function results as columns."""
         sliced = None if self.sliced is None else self._add_by_slice(columns)
-        return replace(self, whole=self._add_within(self.whole, self.keys, columns), sliced=sliced)
+        return replace(self, whole=self._add_within(self.whole, self.group, columns), sliced=sliced)
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Later windows see only those, and need no new shuffle."""
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
-    def rows(self) -> DataFrame:
+    def rows(self, finish: Step = _unchanged) -> DataFrame:
+        """All rows, after a last step that treats each key on its own; see ``prepare``."""
         if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(_SLICE))
+            return finish(self.whole)
+        return finish(self.whole).unionByName(finish(self.sliced.drop(_SLICE)))
 
     def _add_within(
         self, rows: DataFrame, group: Sequence[str], columns: dict[str, Running]
@@ -142,7 +162,7 @@ class Timeline:
 
     def _add_by_slice(self, columns: dict[str, Running]) -> DataFrame:
         position = record(self.order)
-        slices = Window.partitionBy(col(_SLICE, "key")).orderBy(col(_SLICE, "number"))
+        slices = Window.partitionBy(col(_SLICE, "group")).orderBy(col(_SLICE, "number"))
         totals = [running.total(position).alias(name) for name, running in columns.items()]
         carry = [running.carry(col(name), slices).alias(name) for name, running in columns.items()]
         carries = (

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from dimledger.functions.columns import col, cols, record
 from dimledger.functions.times import moment
 from dimledger.operators.bookkeeping import CREATED_AT, UPDATED_AT
 from dimledger.operators.records import greatest_per_key
-from dimledger.operators.skew import HotKeys
+from dimledger.operators.skew import Lookup
 from dimledger.operators.timeline import Timeline, previous
 from dimledger.spec import PREVIOUS_PREFIX, Dimension
 
@@ -35,6 +36,18 @@ def as_of(history: DataFrame, dimension: Dimension, at: datetime) -> DataFrame:
     return greatest_per_key(covering, dimension.keys, dimension.version())
 
 
+def with_current_values(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """Every stored row with ``current_<column>``: its key's tracked values today.
+
+    This is the Type 6 reading of a history. As a view it spares each load from rewriting all old
+    versions of the keys that it changes.
+    """
+    today = current_view(history, dimension).select(
+        *cols(dimension.keys), *[col(name).alias(f"current_{name}") for name in dimension.tracked]
+    )
+    return Lookup(today, dimension.keys).join(history, "left")
+
+
 def period_diff(
     history: DataFrame, dimension: Dimension, since: datetime, until: datetime
 ) -> DataFrame:
@@ -70,8 +83,8 @@ def net_changes(
 
 def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per version and column that differs from the version before, with both as text."""
-    keys, versions = dimension.keys, _versions(history, dimension)
-    per_start = greatest_per_key(versions, [*keys, dimension.start], dimension.values())
+    keys = dimension.keys
+    per_start = partial(greatest_per_key, keys=[*keys, dimension.start], order=dimension.values())
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -82,7 +95,7 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
         for name in dimension.tracked
     ]
     return (
-        Timeline.of(per_start, keys, [dimension.start], HotKeys.find(keys, versions))
+        Timeline.of(_versions(history, dimension), keys, [dimension.start], per_start)
         .add({"__before": previous(dimension.values())})
         .where(col("__before").isNotNull())
         .rows()
@@ -97,27 +110,25 @@ def to_type3(history: DataFrame, dimension: Dimension, kept: Sequence[str]) -> D
 
     That value is in ``prev_<column>``, and the time it was replaced in ``<column>_changed_at``.
     """
-    keys, versions = dimension.keys, _versions(history, dimension)
-    order = [dimension.start, *dimension.tracked]
+    keys, order = dimension.keys, [dimension.start, *dimension.tracked]
 
     def last_move(name: str) -> Column:
         old = col("__before", name)
         moved = col("__before").isNotNull() & ~old.eqNullSafe(col(name))
         move = F.struct(old.alias("old"), col(dimension.start).alias("at"))
-        return F.max_by(move, F.when(moved, dimension.version())).alias(name)
+        return F.max_by(move, F.when(moved, dimension.version()))
+
+    def one_per_key(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(cols(keys)).agg(
+            *[F.max(dimension.version())[name].alias(name) for name in dimension.tracked],
+            *[last_move(name)["old"].alias(PREVIOUS_PREFIX + name) for name in kept],
+            *[last_move(name)["at"].alias(f"{name}_changed_at") for name in kept],
+        )
 
     return (
-        Timeline.of(versions.distinct(), keys, order, HotKeys.find(keys, versions))
+        Timeline.of(_versions(history, dimension), keys, order)
         .add({"__before": previous(record(kept))})
-        .rows()
-        .groupBy(cols(keys))
-        .agg(F.max(dimension.version()).alias("__last"), F.struct(*map(last_move, kept)).alias("__moves"))
-        .select(
-            *cols(keys),
-            *[col("__last", name) for name in dimension.tracked],
-            *[col("__moves", name, "old").alias(PREVIOUS_PREFIX + name) for name in kept],
-            *[col("__moves", name, "at").alias(f"{name}_changed_at") for name in kept],
-        )
+        .rows(one_per_key)
     )
 
 

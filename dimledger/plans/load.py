@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col
+from dimledger.functions.sizes import row_bytes
+from dimledger.functions.times import time_type
 from dimledger.operators import merge as merging
+from dimledger.operators.bookkeeping import ensure_columns
 from dimledger.operators.merge import ACTION, ROWS_UPDATED, Merge
-from dimledger.operators.skew import row_bytes
 from dimledger.sources.table import (
     ACCEPTED,
     CHANGE_ROWS,
@@ -91,7 +92,7 @@ def apply_scd(
         strict: Fail instead of setting rows aside.
 
     Returns:
-        The whole table, read back.
+        The whole table, read back. It has the same columns whether or not the batch was empty.
 
     Raises:
         ValueError: The arguments contradict each other or the batch does not fit the table.
@@ -114,9 +115,9 @@ def apply_scd(
         overwritten=overwrite_columns,
         close_missing=close_missing,
     )
-    table = VersionedTable(spark, path)
+    table, as_of = VersionedTable(spark, path), as_of or datetime.now(timezone.utc)
     create_or_merge(table, source_df, spec, as_of, change_rows=change_rows, strict=strict)
-    return table.read()
+    return ensure_columns(table.read(), spec, time_type(as_of))
 
 
 def create_or_merge(
@@ -163,16 +164,13 @@ def stage_batch(
         accepted, size = source, 0
         _write_rows(draft, merge.first_rows(source), spec)
         draft.state.log |= dict.fromkeys(["batch_rows", "inserted"], draft.row_count(ROWS))
+    elif merge.batch.rows == 0 and merge.target is not None:
+        logger.warning("%s: the batch is empty; skipping the merge", table.path)
+        return None
     else:
-        with cached(source):
-            batch_rows, batch_bytes = merge.measure()
-            if batch_rows == 0 and merge.target is not None:
-                logger.warning("%s: the batch is empty; skipping the merge", table.path)
-                return None
-            draft.state.log["batch_rows"] = batch_rows
-            size = _write_classified(draft, merge, batch_bytes)
+        size = _write_classified(draft, merge)
         rejected = draft.row_count(REJECTED)
-        logger.info("%s: %d batch rows classified, %d rejected", table.path, batch_rows, rejected)
+        logger.info("%s: %d rows classified, %d rejected", table.path, merge.batch.rows, rejected)
         if strict and rejected:
             (folder,) = draft.state.datasets[REJECTED].folders
             raise RejectedRowsError(f"{rejected} row(s) were rejected; see {table.path}/{folder}.")
@@ -193,19 +191,6 @@ def load_log(table: VersionedTable) -> DataFrame:
     return table.log(_LOG_FIELDS).where(F.col("operation").isin("create", "merge")).fillna(0)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several passes, unless their owner has cached them already."""
-    level = rows.storageLevel
-    if level.useMemory or level.useDisk:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _rows_to_rewrite(draft: Draft, spec: MergeSpec) -> DataFrame | None:
     """The stored rows that the merge replaces. Type 2 leaves those it closed before in place."""
     if not draft.has(ROWS):
@@ -217,9 +202,9 @@ def _rows_to_rewrite(draft: Draft, spec: MergeSpec) -> DataFrame | None:
     return rows
 
 
-def _write_classified(draft: Draft, merge: Merge, batch_bytes: int) -> int:
+def _write_classified(draft: Draft, merge: Merge) -> int:
     """Write rejected and accepted rows in one pass, log their counts, return the accepted bytes."""
-    classified, counts = merge.classify(batch_bytes), Observation()
+    classified, counts = merge.classify(), Observation()
     action, accepted = col(ACTION), merge.takes_effect()
     rejected = action == merging.REJECT
     observed = classified.observe(
@@ -232,6 +217,7 @@ def _write_classified(draft: Draft, merge: Merge, batch_bytes: int) -> int:
         F.sum(F.when(accepted, row_bytes(classified.schema))).alias("accepted_bytes"),
     )
     draft.write_split(observed.where(rejected | accepted), rejected, REJECTED, ACCEPTED)
+    draft.state.log["batch_rows"] = merge.batch.rows
     draft.state.log |= {name: count or 0 for name, count in counts.get.items()}
     return draft.state.log["accepted_bytes"]
 

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 
 from dimledger.functions.columns import col, type_of, without
 from dimledger.functions.times import collected, moment
+from dimledger.operators.retention import roll_back
 from dimledger.plans.load import create_or_merge, stage_batch
 from dimledger.session import new_folder
 from dimledger.sources.table import VersionedTable
-from dimledger.spec import Feed, MergeSpec
+from dimledger.spec import Dimension, Feed, MergeSpec
 
 logger = logging.getLogger(__name__)
 
+_ROLLBACK = "rollback"
+
 
 def apply_loads(
     table: VersionedTable, records: DataFrame, spec: MergeSpec, feed: Feed = Feed()
@@ -33,6 +36,12 @@ def apply_loads(
         create_or_merge(table, _batch(records, spec, feed), spec, now)
 
 
+def undo_loads(table: VersionedTable, dimension: Dimension, after: datetime) -> DataFrame:
+    """Roll a Type 2 table back, so that ``apply_loads`` takes the loads after that time as pending."""
+    rows = roll_back(table.read(), dimension, after)
+    return table.replace(rows, operation=_ROLLBACK, as_of=after.isoformat(" "))
+
+
 def abandon_midway(
     table: VersionedTable,
     records: DataFrame,
@@ -87,8 +96,15 @@ def load_times(records: DataFrame, feed: Feed = Feed()) -> list[datetime]:
 
 
 def _applied_loads(table: VersionedTable) -> set[datetime]:
-    entries = (table.state(version).log for version in range(1, table.state().version + 1))
-    return {datetime.fromisoformat(entry["as_of"]) for entry in entries if entry.get("batch_rows")}
+    """The times of the batches that the log lists and no later entry has undone."""
+    applied: set[datetime] = set()
+    for version in range(1, table.state().version + 1):
+        entry = table.state(version).log
+        if entry.get("operation") == _ROLLBACK:
+            applied = {time for time in applied if time <= datetime.fromisoformat(entry["as_of"])}
+        elif entry.get("batch_rows"):
+            applied.add(datetime.fromisoformat(entry["as_of"]))
+    return applied
 
 
 def _batch(records: DataFrame, spec: MergeSpec, feed: Feed) -> DataFrame:

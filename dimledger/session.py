@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -49,3 +50,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(
+    rows: DataFrame, keep: Column | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` the rows, or those to ``keep``, and aggregate all of them in the same pass.
+
+    A total that is null comes back as zero.
+    """
+    seen = Observation()
+    rows = rows.observe(seen, *[value.alias(name) for name, value in totals.items()])
+    stored = materialize(rows if keep is None else rows.where(keep))
+    return stored, {name: value or 0 for name, value in seen.get.items()}

@@ -21,7 +21,7 @@ class Setting:
 # A join side is broadcast only when it has been measured at no more than this many bytes.
 BROADCAST_BYTES = Setting("spark.dimledger.broadcastBytes", 64 * 1024 * 1024)
 
-# A key with more rows than this is spread over several tasks.
+# A key with no more rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.dimledger.hotKeyRows", 50_000)
 
 # A key with more versions than this is searched by time instead of version by version.

@@ -34,7 +34,6 @@ CHANGE_ROWS = "change_rows"
 _PER_RUN = (REJECTED, ACCEPTED, CHANGE_ROWS)
 
 _COMMITS, _DATA, _STREAM = "commits", "data", "stream"
-_DATASET = "dimledger_dataset"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -103,7 +102,7 @@ class VersionedTable:
             raise FileNotFoundError(f"Version {state.version} of {self.path} has no {name}.")
         first = state.datasets[name]
         folders = [
-            f"{self.path}/{folder}" if folder.startswith(f"{_DATA}/") else folder
+            f"{self.path}/{folder}" if _is_own(folder) else folder
             for part in (name, *more)
             if part in state.datasets
             for folder in state.datasets[part].folders
@@ -141,14 +140,29 @@ class VersionedTable:
         draft.state.datasets[ROWS] = Dataset(schema.jsonValue(), [files], row_count=None)
         draft.commit(operation="adopt")
 
-    def replace(self, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, rejected: DataFrame | None = None, **log: Any) -> DataFrame:
         """Make ``rows`` the whole of the next state, and return them as read back."""
         draft = self.begin()
         draft.drop(CLOSED)
-        draft.write(ROWS, rows)
+        stored = draft.write(ROWS, rows)
         if rejected is not None:
             draft.write(REJECTED, rejected)
-        return self.scan(draft.commit(operation="replace"), ROWS)
+        draft.commit(**{"operation": "replace"} | log)
+        return stored
+
+    def expired_folders(self, keep: int) -> list[str]:
+        """The folders that only states before the newest ``keep`` need, for an operator to remove.
+
+        Age is no guide: a state goes on using the closed versions that much older runs wrote.
+        """
+        if keep < 1:
+            raise ValueError("The newest state has to be kept.")
+        needs = [
+            {folder for data in self.state(version).datasets.values() for folder in data.folders}
+            for version in range(1, self.state().version + 1)
+        ]
+        expired = set().union(*needs[:-keep]).difference(*needs[-keep:])
+        return sorted(f"{self.path}/{folder}" for folder in expired if _is_own(folder))
 
 
 class Draft:
@@ -191,13 +205,15 @@ class Draft:
         append: Collection[str] = (),
     ) -> None:
         """Write two datasets in one pass: the rows that meet ``condition``, and all others."""
-        folder, counted = f"{self._folder}/{matching}+{others}", Observation()
-        counts = [F.count_if(F.col(_DATASET) == name).alias(name) for name in (matching, others)]
-        labelled = rows.withColumn(_DATASET, F.when(condition, matching).otherwise(others))
-        observed = labelled.observe(counted, *counts)
-        observed.write.parquet(f"{self.table.path}/{folder}", partitionBy=_DATASET)
-        for name, count in counted.get.items():
-            self._record(name, rows.schema, f"{folder}/{_DATASET}={name}", count, name in append)
+        folder, label = f"{self._folder}/{matching}+{others}", f"dimledger_{matching}"
+        counted, meets = Observation(), F.col(label)
+        observed = rows.withColumn(label, condition.eqNullSafe(True)).observe(
+            counted, F.count_if(meets).alias("true"), F.count_if(~meets).alias("false")
+        )
+        observed.write.parquet(f"{self.table.path}/{folder}", partitionBy=label)
+        counts = counted.get
+        for name, side in ((matching, "true"), (others, "false")):
+            self._record(name, rows.schema, f"{folder}/{label}={side}", counts[side], name in append)
 
     def drop(self, name: str) -> None:
         """Leave a dataset out of the new state. Its files stay, for the states before."""
@@ -238,3 +254,8 @@ class Draft:
 
 def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
+
+
+def _is_own(folder: str) -> bool:
+    """Whether the table wrote this folder itself, as opposed to adopting it."""
+    return folder.startswith(f"{_DATA}/")

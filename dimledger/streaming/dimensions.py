@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from dimledger.functions.columns import cols
@@ -10,6 +12,7 @@ from dimledger.operators.history import event_time_history
 from dimledger.operators.records import is_placeable, record_fault, reject
 from dimledger.operators.skew import Lookup
 from dimledger.plans.load import stage_batch
+from dimledger.plans.series import load_times
 from dimledger.sources.table import REJECTED, ROWS, Draft, VersionedTable
 from dimledger.spec import Dimension, Feed, MergeSpec
 from dimledger.streaming.runner import Sink
@@ -17,6 +20,8 @@ from dimledger.streaming.runner import Sink
 # The dataset in which a Type 2 stream keeps every usable record that it has received.
 RECORDS = "records"
 
+_LAST_LOAD = "last_load"
+
 
 def latest_values(dimension: Dimension, feed: Feed = Feed()) -> Sink:
     """Type 1, in any arrival order: each key holds its record with the latest change time.
@@ -62,11 +67,15 @@ def event_time_versions(dimension: Dimension, feed: Feed = Feed()) -> Sink:
 
 
 def load_by_load(spec: MergeSpec, feed: Feed = Feed(), moved_at: str | None = None) -> Sink:
-    """Type 1 or 3 from whole loads that arrive in order. An increment may hold several loads."""
+    """Type 1 or 3 from whole loads that arrive in order. An increment may hold several loads.
+
+    The stream fails on a load that is not newer than the last, which would corrupt previous values.
+    """
     stored = [*spec.keys, *spec.compared]
 
     def sink(table: VersionedTable, increment: DataFrame) -> Draft:
         draft = table.begin()
+        _advance(draft, load_times(increment, feed))
         target = draft.read(ROWS) if draft.has(ROWS) else None
         records = increment.select(cols([feed.sequence, feed.load, *stored]))
         outcome = backfill_overwrites(target, records, spec, feed, moved_at)
@@ -75,3 +84,13 @@ def load_by_load(spec: MergeSpec, feed: Feed = Feed(), moved_at: str | None = No
         return draft
 
     return sink
+
+
+def _advance(draft: Draft, loads: list[datetime]) -> None:
+    """Check that ``loads`` follow those that the table has had, and note the last of them."""
+    if not loads:
+        return
+    last = draft.state.marks.get(_LAST_LOAD)
+    if last and loads[0] <= datetime.fromisoformat(last):
+        raise ValueError(f"The load of {loads[0]} has arrived after that of {last}.")
+    draft.state.marks[_LAST_LOAD] = loads[-1].isoformat(" ")

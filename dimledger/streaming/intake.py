@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols
-from dimledger.operators.facts import MATCHED, Facts, tag_facts
+from dimledger.operators.facts import MATCHED, OUTCOME, Facts, tag_facts
 from dimledger.operators.records import is_placeable, record_fault
 from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.operators.temporal import VersionIndex
@@ -35,7 +35,7 @@ def screened_records(dimension: Dimension, feed: Feed = Feed()) -> Sink:
         fresh = increment.dropDuplicates([feed.sequence])
         if draft.has(ROWS):
             fresh = _unseen(fresh, draft.read(ROWS, QUARANTINE), [feed.sequence])
-        routed = fresh.select(*cols(increment.columns), outcome.alias("outcome"))
+        routed = fresh.select(*cols(increment.columns), outcome.alias(OUTCOME))
         usable = is_placeable(dimension, feed)
         draft.write_split(routed, usable, ROWS, QUARANTINE, append=[ROWS, QUARANTINE])
         return draft
@@ -88,13 +88,23 @@ def tagged_facts(facts: Facts, index: VersionIndex) -> Sink:
 
     def sink(table: VersionedTable, increment: DataFrame) -> Draft:
         draft = table.begin()
-        tagged, matched = tag_facts(increment, facts, index), col("outcome") == MATCHED
-        draft.write_split(tagged, matched, ROWS, QUARANTINE, append=[ROWS, QUARANTINE])
+        tagged = tag_facts(increment, facts, index)
+        draft.write_split(tagged, col(OUTCOME) == MATCHED, ROWS, QUARANTINE, [ROWS, QUARANTINE])
         return draft
 
     return sink
 
 
+def release_held_facts(table: VersionedTable, facts: Facts, index: VersionIndex) -> None:
+    """Look the quarantined facts up again in a newer history, and move those that now match."""
+    draft = table.begin()
+    held = draft.read(QUARANTINE)
+    as_delivered = held.select(cols(held.columns[: held.columns.index(OUTCOME)]))
+    tagged = tag_facts(as_delivered, facts, index)
+    draft.write_split(tagged, col(OUTCOME) == MATCHED, ROWS, QUARANTINE, append=[ROWS])
+    draft.commit(operation="release")
+
+
 def _unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, one per key, whose key is not in ``seen``.
 
@@ -103,5 +113,5 @@ def _unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     fresh = Lookup(rows, keys)
     past, fresh_keys = seen.select(cols(keys)), fresh.rows.select(cols(keys))
-    join = KeyJoin.choose(keys, fresh.bytes, past)
+    join = KeyJoin.choose(past, keys, fresh.bytes)
     return join(fresh.rows, join(past, fresh_keys, "left_semi").distinct(), "left_anti")
