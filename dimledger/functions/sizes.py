@@ -15,7 +15,7 @@ _ROW_BYTES = 32
 
 
 def row_bytes(schema: T.StructType) -> Column:
-    """The size of a row with this schema, going by the actual length of every text and collection."""
+    """The size of a row, going by the actual length of every text and collection in it."""
     sizes = [_value_bytes(quoted(field.name), field.dataType) for field in schema]
     return F.expr(" + ".join([f"{_ROW_BYTES}L", *sizes]))
 

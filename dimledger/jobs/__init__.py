@@ -4,8 +4,8 @@ Every job takes a session and the folder of the input tables (see ``sources.cata
 DataFrame. A job that writes also takes ``out_dir``; without one it writes to a new folder under
 ``spark.checkpoint.dir``. The input tables are never changed.
 
-Where plain SQL can state a job's result, ``sql/<job>.sql`` does so for DuckDB, and the tests compare
-the two.
+Where plain SQL can state a job's result, ``sql/<job>.sql`` does so for DuckDB, and the tests
+compare the two.
 """
 
 from __future__ import annotations

@@ -7,16 +7,17 @@ time of their load, and records without an id are set aside.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimledger.jobs.warehouse import AGE_JUMP, PERSON, output_table
+from dimledger.jobs.warehouse import AGE_JUMP, PERSON, adopted_table, output_table
 from dimledger.operators import backfill
 from dimledger.operators.profiling import screen_loads
 from dimledger.operators.records import mergeable_batches
 from dimledger.plans.load import load_log
-from dimledger.plans.series import abandon_midway, apply_loads
+from dimledger.plans.series import abandon_midway, apply_loads, backfill_loads
 from dimledger.sources.catalog import read_table
 from dimledger.sources.table import REJECTED, ROWS, VersionedTable
 from dimledger.spec import MergeSpec
@@ -72,22 +73,13 @@ def scd_restart_after_stop(
 
 def scd1_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch the Type 1 table up in one pass, with the stamps that load-by-load merging gives."""
-    outcome = backfill.backfill_overwrites(
-        read_table(spark, data_dir, "person_type1"),
-        read_table(spark, data_dir, "person_feed"),
-        MergeSpec(PERSON.keys, PERSON.tracked, scd_type=1),
-    )
-    return output_table(spark, out_dir).replace(*outcome)
+    spec = replace(PERSON_HISTORY, scd_type=1)
+    return _catch_up(spark, data_dir, "person_type1", out_dir, spec)
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch the Type 2 history up in one pass, keeping every intermediate version."""
-    outcome = backfill.backfill_history(
-        read_table(spark, data_dir, "person_type2"),
-        read_table(spark, data_dir, "person_feed"),
-        PERSON_HISTORY,
-    )
-    return output_table(spark, out_dir).replace(*outcome)
+    return _catch_up(spark, data_dir, "person_type2", out_dir, PERSON_HISTORY)
 
 
 def scd2_screened_backfill(
@@ -98,19 +90,15 @@ def scd2_screened_backfill(
     Such a load would open a false version for many persons, and the next load yet another.
     """
     screening = screen_loads(read_table(spark, data_dir, "person_feed"), PERSON)
-    history = read_table(spark, data_dir, "person_type2")
-    rows, rejected = backfill.backfill_history(history, screening.released, PERSON_HISTORY)
-    return output_table(spark, out_dir).replace(rows, rejected.unionByName(screening.held))
+    table = adopted_table(spark, data_dir, "person_type2", out_dir)
+    backfill_loads(table, screening.released, PERSON_HISTORY, held=screening.held)
+    return table.read()
 
 
 def scd3_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Catch the Type 3 table up in one pass, ending with the city before each person's last move."""
-    outcome = backfill.backfill_overwrites(
-        read_table(spark, data_dir, "person_type3"),
-        read_table(spark, data_dir, "person_feed"),
-        MergeSpec(PERSON.keys, PERSON.tracked, scd_type=3, previous=["city"], audit=False),
-    )
-    return output_table(spark, out_dir).replace(*outcome)
+    """Catch the Type 3 table up in one pass, ending with the city before each last move."""
+    spec = replace(PERSON_HISTORY, scd_type=3, previous=["city"], audit=False)
+    return _catch_up(spark, data_dir, "person_type3", out_dir, spec)
 
 
 def scd2_in_place_replay(
@@ -131,3 +119,11 @@ def scd2_conditional_replay(
     feed = read_table(spark, data_dir, "person_feed").drop("note", "changed_at")
     outcome = backfill.replay_conditionally(feed, PERSON, AGE_JUMP)
     return output_table(spark, out_dir).replace(*outcome)
+
+
+def _catch_up(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str | None, spec: MergeSpec
+) -> DataFrame:
+    table = adopted_table(spark, data_dir, name, out_dir)
+    backfill_loads(table, read_table(spark, data_dir, "person_feed"), spec)
+    return table.read()

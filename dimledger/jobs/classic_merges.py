@@ -50,7 +50,7 @@ def scd2_audited(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def scd3_row_shift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """On any tracked change, overwrite the row and move its city to ``prev_city``, changed or not."""
+    """On any tracked change, overwrite the row and shift its city, changed or not."""
     table = adopted_table(spark, data_dir, "person_type3", out_dir)
     batch = person_batch(spark, data_dir, "prev_city")
     return _merge(table, batch, Mode.CLASSIC, scd_type=3, prev_value_columns=["city"])
@@ -66,7 +66,7 @@ def scd3_listed_only(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def scd3_add_missing_prev(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn the Type 1 table into Type 3 while merging: it gains a previous age and city, as text."""
+    """Turn the Type 1 table into Type 3 while merging, with a previous age and city as text."""
     table = adopted_table(spark, data_dir, "person_type1", out_dir)
     batch = person_batch(spark, data_dir)
     return _merge(table, batch, Mode.CLASSIC, scd_type=3, prev_value_columns=["age", "city"])

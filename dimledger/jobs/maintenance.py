@@ -95,7 +95,8 @@ def durable_key_resolution(
 ) -> DataFrame:
     """Map each retired person id to the id that finally replaced it, and mark those in loops."""
     links = read_table(spark, data_dir, "id_changes")
-    return output_table(spark, out_dir).replace(keys.resolve_durable_keys(links, "old_id", "new_id"))
+    key_map = keys.resolve_durable_keys(links, "old_id", "new_id")
+    return output_table(spark, out_dir).replace(key_map)
 
 
 def scd2_to_scd3(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

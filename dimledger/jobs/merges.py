@@ -22,6 +22,7 @@ from dimledger.jobs.warehouse import (
     output_table,
     person_batch,
 )
+from dimledger.operators.merge import CHANGE_TYPE
 from dimledger.operators.records import REASON
 from dimledger.plans.load import apply_scd
 from dimledger.sources.catalog import read_table
@@ -53,10 +54,10 @@ def scd1_partial_update(
 
 
 def merge_change_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type 1, returning what a consumer needs to follow it: inserts, and before and after images."""
+    """Type 1, returning what a consumer needs to follow it: inserts, before and after images."""
     table = adopted_table(spark, data_dir, "person_type1", out_dir)
     batch = person_batch(spark, data_dir)
-    return _side_output(table, batch, CHANGE_ROWS, "change_type", scd_type=1, change_rows=True)
+    return _side_output(table, batch, CHANGE_ROWS, CHANGE_TYPE, scd_type=1, change_rows=True)
 
 
 def audit_actor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -211,12 +212,12 @@ def _merge_persons(table: VersionedTable, batch: DataFrame, **options: Any) -> D
 def _side_output(
     table: VersionedTable, batch: DataFrame, dataset: str, label: str, **options: Any
 ) -> DataFrame:
-    """Merge the batch, and read the person columns and the ``label`` of a dataset that this writes."""
+    """Merge the batch, and read the ``label`` and the person columns of a dataset it writes."""
     before = table.state().version
     _merge_persons(table, batch, **options)
     skipped = table.state().version == before
     rows = batch.withColumn(label, F.lit("")) if skipped else table.dataset(dataset)
-    return rows.select(label, *batch.columns)
+    return rows.select(F.col(label).alias(label.lstrip("_")), *batch.columns)
 
 
 def _merge_accounts(table: VersionedTable, batch: DataFrame, **options: Any) -> DataFrame:

@@ -49,7 +49,7 @@ def scd2_monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd3_move_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many persons moved from each city to each other, and what share of its leavers that is."""
+    """How many persons moved from each city to each other, also as a share of its leavers."""
     moves = reports.move_matrix(read_table(spark, data_dir, "person_type3"), PERSON, "city")
     return moves.withColumnRenamed("members", "persons")
 

@@ -1,7 +1,8 @@
 -- The good lines, typed. A time is good if it prints as the text it was read from.
 WITH parsed AS (
     SELECT *,
-           CASE WHEN strftime(try_cast(effective_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = effective_date
+           CASE WHEN strftime(try_cast(effective_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+                     = effective_date
                  AND length(effective_date) = 19 AND effective_date >= '0001'
                 THEN try_cast(effective_date AS TIMESTAMP) END AS starts,
            CASE WHEN strftime(try_cast(end_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = end_date

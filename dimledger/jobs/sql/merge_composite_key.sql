@@ -1,6 +1,7 @@
 -- Unmatched active accounts, overwritten ones, and new keys.
 WITH stored AS (
-    SELECT person_id, product, tier, points, credit_limit, opened_on FROM account_dim WHERE is_active
+    SELECT person_id, product, tier, points, credit_limit, opened_on
+    FROM account_dim WHERE is_active
 ),
 accepted AS (
     SELECT * FROM account_batch WHERE person_id IS NOT NULL AND product IS NOT NULL

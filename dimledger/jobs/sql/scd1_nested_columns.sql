@@ -8,10 +8,12 @@ accepted AS (
     QUALIFY count(*) OVER (PARTITION BY person_id, product) = 1
 ),
 merged AS (
-    SELECT t.* FROM stored t ANTI JOIN accepted b ON t.person_id = b.person_id AND t.product = b.product
+    SELECT t.* FROM stored t ANTI JOIN accepted b
+        ON t.person_id = b.person_id AND t.product = b.product
         AND (t.score IS DISTINCT FROM b.score OR t.tags IS DISTINCT FROM b.tags
              OR t.address IS DISTINCT FROM b.address OR t.badge IS DISTINCT FROM b.badge
-             OR list_sort(map_entries(t.settings)) IS DISTINCT FROM list_sort(map_entries(b.settings)))
+             OR list_sort(map_entries(t.settings))
+                IS DISTINCT FROM list_sort(map_entries(b.settings)))
     UNION ALL BY NAME
     SELECT t.* REPLACE (
         b.tags AS tags, b.address AS address, TIMESTAMP '2024-02-01' AS updated_at
@@ -19,7 +21,8 @@ merged AS (
     FROM stored t JOIN accepted b ON t.person_id = b.person_id AND t.product = b.product
         AND (t.score IS DISTINCT FROM b.score OR t.tags IS DISTINCT FROM b.tags
              OR t.address IS DISTINCT FROM b.address OR t.badge IS DISTINCT FROM b.badge
-             OR list_sort(map_entries(t.settings)) IS DISTINCT FROM list_sort(map_entries(b.settings)))
+             OR list_sort(map_entries(t.settings))
+                IS DISTINCT FROM list_sort(map_entries(b.settings)))
     UNION ALL BY NAME
     SELECT person_id, product, tags, address,
            TIMESTAMP '2024-02-01' AS created_at, TIMESTAMP '2024-02-01' AS updated_at

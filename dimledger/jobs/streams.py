@@ -34,7 +34,7 @@ def stream_scd1_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_scd2_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a history by ``changed_at`` from a stream, revising it when records come out of order."""
+    """Keep a history by ``changed_at`` from a stream, revising it when records come late."""
     feed = read_table(spark, data_dir, "person_feed")
     return _stream_unordered(feed, dimensions.event_time_versions(PERSON), out_dir).read()
 
@@ -51,7 +51,7 @@ def stream_scd3_previous_city(
 
 
 def stream_feed_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop redeliveries from the change stream, and send each record to the merge or to quarantine."""
+    """Drop redeliveries from the change stream, and accept or quarantine each record."""
     feed = read_table(spark, data_dir, "person_feed")
     routed = _with_quarantine(_stream_unordered(feed, intake.screened_records(PERSON), out_dir))
     return routed.select("change_id", "id", "load_at", "changed_at", "outcome")
@@ -74,7 +74,7 @@ def stream_fact_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_release_held_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Tag the stream of payments, then give its unknown payers placeholders and release their facts.
+    """Tag the stream of payments, then give unknown payers placeholders and release their facts.
 
     Only the quarantine is looked up again; the payments that matched are not rewritten.
     """

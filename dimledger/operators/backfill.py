@@ -42,7 +42,7 @@ def backfill_overwrites(
     rows = outer_join(target, _net_changes(records, spec, feed), spec.keys)
     first_load = col("__first", feed.load)
 
-    # A new key enters the table with its first record, and is a stored row like any other from then.
+    # A new key enters the table with its first record, and is then a stored row like any other.
     supplied = {name: col("__first", name) for name in _payload(records, spec, feed)}
     rows = assign(rows, ~col(STORED), supplied | bookkeeping.insert_stamps(table, spec, first_load))
 
@@ -181,7 +181,7 @@ def replay_conditionally(
         )"""
 
     def load_order(a: Column, b: Column) -> Column:
-        return F.when(a[feed.load] < b[feed.load], -1).when(a[feed.load] > b[feed.load], 1).otherwise(0)
+        return (a[feed.load] > b[feed.load]).cast("int") - (a[feed.load] < b[feed.load]).cast("int")
 
     def version(opening: Column, index: Column) -> Column:
         end = F.get("__versions", index + 1)[feed.load]

@@ -49,14 +49,14 @@ def ensure_columns(target: DataFrame, spec: MergeSpec, time: DataType) -> DataFr
 
 
 def carried_columns(table: StructType, supplied: Iterable[str], spec: MergeSpec) -> list[str]:
-    """What a new Type 2 version inherits from those it closes: the data that is not ``supplied``."""
+    """What a new Type 2 version inherits from those it closes: all data not ``supplied``."""
     if not spec.keeps_history:
         return []
     return without(table.names, [*supplied, *spec.validity, *AUDIT_COLUMNS])
 
 
 def only_current_rows(table: StructType, spec: MergeSpec) -> bool:
-    """Whether updates are confined to current rows. A Type 3 table without a flag is all current."""
+    """Whether updates are confined to current rows. Type 3 without a flag is all current."""
     if spec.scd_type == 3:
         return spec.mode is not Mode.CLASSIC and type_of(table, spec.flag) is not None
     return spec.scd_type == 2
@@ -106,15 +106,15 @@ def assign(rows: DataFrame, condition: Column, values: Mapping[str, Column]) ->
 
 def conform(rows: DataFrame, table: StructType, stamps: Mapping[str, Column]) -> DataFrame:
     """``rows`` in the table's shape: stamped, with wider types, and null in columns they lack."""
-    supplied = {name: col(name) for name in rows.columns}
-    lacking = {name: F.lit(None) for name in without(table.names, [*supplied, *stamps])}
+    lacking = {name: F.lit(None) for name in without(table.names, [*rows.columns, *stamps])}
     narrower = {
-        name: value
-        for name, value in supplied.items()
-        if type_of(table, name) not in (None, rows.schema[name].dataType)
+        field.name: col(field.name)
+        for field in rows.schema
+        if type_of(table, field.name) not in (None, field.dataType)
     }
     values = typed(table, lacking | narrower | dict(stamps))
-    return rows.select([values.get(name, col(name)).alias(name) for name in table.names])
+    row = [values[name] if name in values else col(name) for name in table.names]
+    return rows.select(row).toDF(*table.names)
 
 
 def _touch(spec: MergeSpec, now: Column, by: str, at: str) -> dict[str, Column]:

@@ -61,8 +61,8 @@ def with_version_keys(
     numbers = Lookup(key_map.select(identity, "version_key"), ["__version"])
     intervals = history.select(identity, *cols([*dimension.keys, dimension.start, dimension.end]))
     numbered = Dimension(dimension.keys, ["version_key"], dimension.start, dimension.end)
-    found = point_in_time_join(rows, facts, numbers.join(intervals, "inner"), numbered, numbered.tracked)
-    return found.drop("has_version")
+    versions = numbers.join(intervals, "inner")
+    return point_in_time_join(rows, facts, versions, numbered, ["version_key"]).drop("has_version")
 
 
 def tag_facts(rows: DataFrame, facts: Facts, index: VersionIndex) -> DataFrame:
@@ -92,7 +92,8 @@ def totals_then_and_now(
     sums = [F.count("*").alias("facts"), F.sum(col(amount)).alias("amount")]
     then = point_in_time_join(rows, facts, history, dimension, [by]).groupBy(col(by)).agg(*sums)
     # Today's attribute depends on the key alone, so the facts are summed before they are joined.
-    today = current_view(history, dimension).select(cols([*dimension.keys, by])).toDF(*facts.keys, by)
+    today = current_view(history, dimension).select(cols([*dimension.keys, by]))
+    today = today.toDF(*facts.keys, by)
     now = rows.groupBy(cols(facts.keys)).agg(*sums).join(today, list(facts.keys), "left")
 
     def total(measure: str, role: str) -> Column:
@@ -125,7 +126,9 @@ def restatements(
         *[col(key).alias(alias) for key, alias in zip(dimension.keys, facts.keys)],
         *cols([feed.time, feed.sequence, attribute]),
     )
-    preceded = as_of_join(rows, events, facts.keys, facts.time, feed.time, "__record", [feed.sequence])
+    preceded = as_of_join(
+        rows, events, facts.keys, facts.time, feed.time, "__record", tiebreak=[feed.sequence]
+    )
     booked, corrected = col(VERSION, attribute), col("__record", attribute)
     start = col(VERSION, dimension.start)
     return (

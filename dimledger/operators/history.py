@@ -126,7 +126,8 @@ def _fuse_beliefs(versions: DataFrame, dimension: Dimension) -> DataFrame:
     by_load = Window.partitionBy(cols([*dimension.keys, dimension.start])).orderBy(KNOWN_FROM)
     content = comparable_record(versions.schema, [*dimension.tracked, dimension.end])
     # One period continues another if it takes over the same content at the same load.
-    taken_over, handed_on = (F.struct(content, col(at).alias("at")) for at in (KNOWN_FROM, KNOWN_TO))
+    taken_over = F.struct(content, col(KNOWN_FROM).alias("at"))
+    handed_on = F.struct(content, col(KNOWN_TO).alias("at"))
     known_to = F.when(col("__ends"), col(KNOWN_TO)).otherwise(F.lead(KNOWN_TO).over(by_load))
     return (
         versions.withColumns(

@@ -112,6 +112,6 @@ def with_durable_key(rows: DataFrame, key: str, resolved: DataFrame, old: str) -
 
     ``resolved`` comes from ``resolve_durable_keys``, with the retired key in column ``old``.
     """
-    survivors = resolved.where(col("hops") > 0).select(col(old).alias(key), col("final_id").alias("durable_id"))
+    survivors = resolved.where(col("hops") > 0).select(col(old), "final_id").toDF(key, "durable_id")
     joined = Lookup(survivors, [key]).join(rows, "left")
     return joined.withColumn("durable_id", F.coalesce(col("durable_id"), col(key)))

@@ -1,6 +1,6 @@
 """The keyed merge behind all three SCD types.
 
-It works in three steps. The batch is first reduced to one row per key, stored and measured.
+It works in three steps. ``Batch`` first reduces the batch to one row per key and measures it.
 ``Merge.classify`` decides what becomes of each batch row, reading only the key and the compared
 columns of the table. ``Merge.apply`` then joins the table to just the rows that change something.
 A side that was measured as small is broadcast, so that a routine load does not shuffle the table
@@ -9,62 +9,40 @@ at all; beyond that, the joins shuffle and spread their hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import cached_property, reduce
-from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StringType
 
-from dimledger.functions.columns import col, cols, none_null, record, type_of, without
+from dimledger.functions.columns import col, cols, type_of, without
 from dimledger.functions.compare import least
-from dimledger.functions.sizes import row_bytes
 from dimledger.functions.times import moment, time_type
 from dimledger.operators import bookkeeping, schemas
+from dimledger.operators.batch import Batch
 from dimledger.operators.records import (
     DUPLICATE_KEY,
     NULL_KEY,
     NULL_SEQUENCE,
     REASON,
     STALE,
-    Outcome,
-    greatest_per_key,
     reject,
 )
 from dimledger.operators.rules import SOURCE, TARGET, UpdateRule
 from dimledger.operators.skew import KeyJoin, sized_join
-from dimledger.session import materialize_and_measure
 from dimledger.spec import MergeSpec
 
-# The columns that ``Merge.classify`` adds to the batch, beside ``reject_reason``.
-ACTION = "merge_action"
-ROWS_UPDATED = "merge_rows_updated"
+# The columns that a merge adds to the rows it reports on, beside ``REASON``.
+ACTION = "_merge_action"
+ROWS_UPDATED = "_rows_updated"
+CHANGE_TYPE = "_change_type"
 
 INSERT, UPDATE, UNCHANGED, CLOSE, REJECT = "insert", "update", "unchanged", "close", "reject"
 
-_COPIES = "__copies"
 _TOO_NEW = "__too_new"
 
 
-class Batch(NamedTuple):
-    """A batch reduced to one row per key, and what was learned about it on the way.
-
-    Attributes:
-        per_key: For each key its greatest usable row, and the number of its usable rows.
-        rows: All rows of the batch.
-        usable_rows: Those that have a key and, where one is asked for, a sequence.
-        bytes: The size of ``per_key``.
-        repeated_bytes: The size of its part for the keys that have several rows.
-    """
-
-    per_key: DataFrame
-    rows: int
-    usable_rows: int
-    bytes: int
-    repeated_bytes: int
-
-
 class Merge:
     """One batch on its way into one table. Creating it checks the schemas and starts no job.
 
@@ -77,6 +55,10 @@ class Merge:
     def __init__(
         self, target: DataFrame | None, source: DataFrame, spec: MergeSpec, as_of: datetime
     ) -> None:
+        names = [*source.columns, *([] if target is None else target.columns)]
+        if taken := {name.lower() for name in names} & {ACTION, ROWS_UPDATED, REASON}:
+            raise ValueError(f"The column name(s) {', '.join(sorted(taken))} are reserved.")
+        source = _with_typed_nulls(source, target)
         if target is None:
             schemas.check_batch(source.schema, spec)
             self.schema = bookkeeping.new_table_schema(source.schema, spec, time_type(as_of))
@@ -89,44 +71,29 @@ class Merge:
 
     @cached_property
     def batch(self) -> Batch:
-        """The reduced batch. Whatever is compared and merged comes from this one reading of it."""
-        keys, usable = self.spec.keys, self._is_usable()
-        per_key = greatest_per_key(
-            self.source,
-            keys,
-            F.when(usable, record(self.spec.sequence)),
-            F.count("*").alias("__rows"),
-            F.count_if(usable).alias(_COPIES),
-        )
-        size = row_bytes(self.source.schema)
-        stored, total = materialize_and_measure(
-            per_key,
-            all_rows=F.sum("__rows"),
-            usable_rows=F.sum(_COPIES),
-            bytes=F.sum(size),
-            repeated_bytes=F.sum(F.when(col(_COPIES) > 1, size)),
-        )
-        return Batch(stored.drop("__rows"), total.pop("all_rows"), **total)
+        return Batch(self.source, self.spec)
 
     def classify(self) -> DataFrame:
-        """The batch rows with their ``merge_action`` and, if that is "reject", ``reject_reason``.
+        """The batch rows with their ``ACTION`` and, if that is to reject them, the ``REASON``.
 
-        ``merge_rows_updated`` counts the stored rows that a batch row updates or closes. A Type 2
-        row also gains the table's columns that the batch lacks, carried forward from the versions
-        it closes. Keys that a full extract lacks are added with the action "close". Records that a
-        later one of the same key supersedes are left out.
+        ``ROWS_UPDATED`` counts the stored rows that a batch row updates or closes. A Type 2 row
+        also gains the table's columns that the batch lacks, carried forward from the versions it
+        closes. Keys that a full extract lacks are added, with the action to close them. Records
+        that a later one of the same key supersedes are left out.
         """
-        spec, batch = self.spec, self.batch
-        decides = col(_COPIES) > 0 if spec.sequence else col(_COPIES) == 1
-        parts = [self._classify_unique(batch.per_key.where(decides).drop(_COPIES))]
-        if batch.repeated_bytes and not spec.sequence:
+        parts = [self._classify_unique()]
+        if self.batch.repeated_bytes:
             parts.append(self._classify_repeated())
-        if batch.usable_rows < batch.rows:
+        if self.batch.unusable_rows:
             parts.append(self._classify_unusable())
-        if spec.close_missing and self.target is not None:
+        if self.spec.close_missing and self.target is not None:
             parts.append(self._missing_keys())
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return rows.select(cols([*self.source.columns, *without(rows.columns, self.source.columns)]))
+        delivered = self.source.columns
+        return rows.select(cols([*delivered, *without(rows.columns, delivered)]))
+
+    def is_rejected(self) -> Column:
+        return col(ACTION) == REJECT
 
     def takes_effect(self) -> Column:
         """Whether ``apply`` needs a classified row."""
@@ -147,18 +114,18 @@ class Merge:
         return reduce(DataFrame.union, parts, updated)
 
     def change_rows(self, accepted: DataFrame, accepted_bytes: int) -> DataFrame:
-        """The effects of ``apply``, as rows of the table with a ``change_type``.
+        """The effects of ``apply``, as rows of the table with a ``CHANGE_TYPE``.
 
         Each changed row appears as "update_before" and "update_after", each new row as "insert".
         """
         new = self.first_rows(accepted) if self.target is None else self._inserts(accepted)
-        inserts = new.select(F.lit("insert").alias("change_type"), "*")
+        inserts = new.select(F.lit("insert").alias(CHANGE_TYPE), "*")
         if self.target is None:
             return inserts
         before = [col(TARGET, name) for name in self.schema.names]
         images = F.array(
-            F.struct(F.lit("update_before").alias("change_type"), *before),
-            F.struct(F.lit("update_after").alias("change_type"), *self._row_after()),
+            F.struct(F.lit("update_before").alias(CHANGE_TYPE), *before),
+            F.struct(F.lit("update_after").alias(CHANGE_TYPE), *self._row_after()),
         )
         join = KeyJoin.choose(self.target, self.spec.keys, accepted_bytes)
         changed = self._pair(self.target, accepted, join, "inner").where(
@@ -177,28 +144,26 @@ class Merge:
         keyed = self.target.where(self.spec.has_key())
         return keyed.where(self.spec.is_current()) if self.spec.keeps_history else keyed
 
-    def _is_usable(self) -> Column:
-        return none_null([*self.spec.keys, *self.spec.sequence])
-
     def _classify_unusable(self) -> DataFrame:
-        """Reject rows that lack a key or a sequence. The classic modes insert those without a key."""
+        """Reject rows that lack a key or a sequence. The classic modes insert the keyless ones."""
         keyless = NULL_KEY if self.spec.is_standard else None
         reason = F.when(self.spec.has_key(), NULL_SEQUENCE).otherwise(keyless)
-        return _rejected_or_new(self.source.where(~self._is_usable()), reason)
+        return _rejected_or_new(self.batch.unusable(), reason)
 
     def _classify_repeated(self) -> DataFrame:
         """Reject every row of a repeated key. The classic modes insert them if the key is new."""
-        keys, size = self.spec.keys, self.batch.repeated_bytes
-        repeated = self.batch.per_key.where(col(_COPIES) > 1).select(cols(keys))
+        keys, repeated, size = self.spec.keys, self.batch.repeated_keys(), self.batch.repeated_bytes
         if self.spec.is_standard or self.target is None:
             rows = sized_join(self.source, repeated, keys, "left_semi", size)
             return _rejected_or_new(rows, F.lit(DUPLICATE_KEY if self.spec.is_standard else None))
-        stored = sized_join(self._candidates().select(cols(keys)), repeated, keys, "left_semi", size)
-        reasons = repeated.join(reject(stored.distinct(), DUPLICATE_KEY), list(keys), "left")
+        stored_keys = self._candidates().select(cols(keys))
+        clashing = sized_join(stored_keys, repeated, keys, "left_semi", size).distinct()
+        reasons = repeated.join(reject(clashing, DUPLICATE_KEY), list(keys), "left")
         return _rejected_or_new(sized_join(self.source, reasons, keys, "inner", size), col(REASON))
 
-    def _classify_unique(self, unique: DataFrame) -> DataFrame:
-        """Compare rows whose key is unique in the batch with the stored rows of that key."""
+    def _classify_unique(self) -> DataFrame:
+        """Compare the row that counts for each key with the stored rows of that key."""
+        unique = self.batch.unique()
         if self.target is None:
             return _decided(unique, INSERT).withColumn(ROWS_UPDATED, F.lit(None).cast("bigint"))
         stored = self._candidates().alias(TARGET)
@@ -221,9 +186,8 @@ class Merge:
     def _missing_keys(self) -> DataFrame:
         """The current keys that are not in the batch, not even among its rejected rows."""
         keys, stored = self.spec.keys, self._candidates().alias(TARGET)
-        present = self.batch.per_key.select(cols(keys))
         missing = (
-            sized_join(stored, present, keys, "left_anti", self.batch.bytes)
+            sized_join(stored, self.batch.all_keys(), keys, "left_anti", self.batch.bytes)
             .groupBy(cols(keys))
             .agg(F.count("*").alias(ROWS_UPDATED), self._too_new())
         )
@@ -270,63 +234,20 @@ class Merge:
     def _inserts(self, accepted: DataFrame) -> DataFrame:
         opening = [INSERT, UPDATE] if self.spec.keeps_history else [INSERT]
         rows = accepted.where(col(ACTION).isin(opening))
-        return bookkeeping.conform(rows, self.schema, self.rule.insert_stamps)
+        stamps = bookkeeping.insert_stamps(self.schema, self.spec, self.rule.now)
+        return bookkeeping.conform(rows, self.schema, stamps)
 
 
-def merge(
-    target: DataFrame | None, source: DataFrame, spec: MergeSpec, as_of: datetime | None = None
-) -> Outcome:
-    """Merge two DataFrames, for callers who store the table themselves.
+def _with_typed_nulls(source: DataFrame, target: DataFrame | None) -> DataFrame:
+    """Give each bare ``lit(None)`` column the table's type, or else that of text."""
+    for field in source.schema:
+        if isinstance(field.dataType, NullType):
+            stored = None if target is None else type_of(target.schema, field.name)
+            source = source.withColumn(field.name, F.lit(None).cast(stored or StringType()))
+    return source
 
-    The batch is classified at once, into the shared folder. The merged table is lazy.
-    """
-    plan = Merge(target, source, spec, as_of or datetime.now(timezone.utc))
-    classified, accepted = plan.classify(), plan.takes_effect()
-    size = F.sum(F.when(accepted, row_bytes(classified.schema)))
-    classified, total = materialize_and_measure(classified, bytes=size)
-    rejected = classified.where(col(ACTION) == REJECT).select(*cols(source.columns), REASON)
-    return Outcome(plan.apply(classified.where(accepted), total["bytes"]), rejected)
-
-
-def scd1(
-    target: DataFrame | None,
-    source: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    as_of: datetime | None = None,
-    **options: Any,
-) -> DataFrame:
-    """The table after a Type 1 merge. ``options`` are further fields of ``MergeSpec``."""
-    return merge(target, source, MergeSpec(keys, tracked, scd_type=1, **options), as_of).rows
-
-
-def scd2(
-    target: DataFrame | None,
-    source: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    as_of: datetime | None = None,
-    **options: Any,
-) -> DataFrame:
-    """The table after a Type 2 merge. ``options`` are further fields of ``MergeSpec``."""
-    return merge(target, source, MergeSpec(keys, tracked, scd_type=2, **options), as_of).rows
-
-
-def scd3(
-    target: DataFrame | None,
-    source: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    previous: Sequence[str],
-    as_of: datetime | None = None,
-    **options: Any,
-) -> DataFrame:
-    """The table after a Type 3 merge. ``options`` are further fields of ``MergeSpec``."""
-    spec = MergeSpec(keys, tracked, scd_type=3, previous=previous, **options)
-    return merge(target, source, spec, as_of).rows
-
-
-def _decided(rows: DataFrame, action: str | Column, reason: str | Column | None = None) -> DataFrame:
+
+def _decided(rows: DataFrame, action: str | Column, reason: Column | None = None) -> DataFrame:
     return rows.withColumns({ACTION: F.lit(action), REASON: F.lit(reason).cast("string")})
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ def detect_changes(target: DataFrame, source: DataFrame, dimension: Dimension) -
     stored, batch = _compared(target, dimension, "table"), _compared(source, dimension, "batch")
     stored = stored.where(dimension.has_key())
 
-    def each_column(compare) -> list[Column]:
+    def each_column(compare: Callable[..., Column]) -> list[Column]:
         return [
             compare(col(TARGET, name), col(SOURCE, name), type_of(target.schema, name))
             for name in dimension.tracked
         ]
 
-    changed = each_column(differs)
+    changed, seen_by_classic = each_column(differs), any_of(each_column(differs_ignoring_nulls))
     unique = single_rows(batch.where(dimension.has_key()), dimension.keys)
     join = KeyJoin.salted(stored, dimension.keys)
     return (
@@ -39,7 +41,7 @@ def detect_changes(target: DataFrame, source: DataFrame, dimension: Dimension) -
         .select(
             *cols(dimension.keys),
             *[flag.alias(f"{name}_changed") for name, flag in zip(dimension.tracked, changed)],
-            (~any_of(each_column(differs_ignoring_nulls)).eqNullSafe(True)).alias("null_blind_miss"),
+            (~seen_by_classic.eqNullSafe(True)).alias("null_blind_miss"),
         )
     )
 

@@ -47,7 +47,9 @@ class Screening(NamedTuple):
     held: DataFrame
 
 
-def column_change_profile(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> DataFrame:
+def column_change_profile(
+    records: DataFrame, dimension: Dimension, feed: Feed = Feed()
+) -> DataFrame:
     """One row per load and tracked column, counting keys.
 
     ``keys`` are in the load and ``nulls`` of them have no value. ``compared`` were in an earlier

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import col, cols, record, without
 from dimledger.spec import Dimension, Feed
 
-REASON = "reject_reason"
+# The column that says why a row was set aside, and its most common values.
+REASON = "_reject_reason"
 NULL_KEY = "null_key"
 NULL_TIME = "null_time"
 NULL_SEQUENCE = "null_sequence"
@@ -21,8 +22,12 @@ STALE = "stale"
 _WINNER = "__winner"
 
 
+class RejectedRowsError(ValueError):
+    """A strict merge met rows that it cannot use. Nothing was changed."""
+
+
 class Outcome(NamedTuple):
-    """A result, and the input rows that were left out of it, each with its ``reject_reason``."""
+    """A result, and the input rows that were left out of it, each with its ``REASON``."""
 
     rows: DataFrame
     rejected: DataFrame
@@ -34,7 +39,7 @@ def greatest_per_key(
     """For each key, the whole row with the greatest ``order``, and further ``aggregates``.
 
     This is an aggregate rather than a ranking window, so a hot key has shrunk to one row per task
-    before it is shuffled. ``order`` must not be null; a struct never is.
+    before it is shuffled. Rows whose ``order`` is null never win; a struct is never null.
     """
     others = without(rows.columns, keys)
     winners = rows.groupBy(cols(keys)).agg(
@@ -88,7 +93,7 @@ def one_per_load(
 
 
 def mergeable_batches(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> Outcome:
-    """``one_per_load`` with the number of ``raw_rows`` behind each row and of ``superseded`` records."""
+    """``one_per_load``, counting the ``raw_rows`` and ``superseded`` records behind each row."""
     batches = one_per_load(
         records,
         dimension,

@@ -48,9 +48,10 @@ def monthly_headcount(
         .agg(F.bit_or(months_below("__until") - months_below("__since")).alias("__months"))
         .groupBy(cols([by, "__word", "__months"]))
         .agg(F.count("*").alias("members"))
-        .withColumn("__bit", F.explode(F.sequence(F.lit(0), F.lit(min(months, _MONTHS_PER_WORD) - 1))))
+        .withColumn("__bit", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_PER_WORD - 1))))
         .where(F.bit_get("__months", "__bit") == 1)
-        .groupBy(F.add_months(F.lit(first), col("__word") + col("__bit")).alias("month_start"), col(by))
+        .withColumn("month_start", F.add_months(F.lit(first), col("__word") + col("__bit")))
+        .groupBy("month_start", col(by))
         .agg(F.sum("members").alias("members"))
     )
 

@@ -41,7 +41,7 @@ def change_risk(
 ) -> DataFrame:
     """For each key known before ``cutoff``, its ``risk`` of a new version within ``horizon``.
 
-    The model is trained on the same question one horizon earlier, so nothing from ``cutoff`` onwards
+    The model is trained on the same question one horizon earlier, so nothing from ``cutoff`` on
     affects a risk. Ends and flags are never read, because later loads rewrite them. The result also
     has ``prior_versions`` and ``changed``, which says what really happened.
 
@@ -55,7 +55,7 @@ def change_risk(
         "__undated": col("__always"),
         **(attributes or {}),
     }
-    numeric = {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
+    numeric = {name: F.coalesce(x.cast("double"), F.lit(0.0)) for name, x in features.items()}
     training = _keys_at(history, dimension, cutoff - horizon, cutoff).withColumns(numeric)
     model = fit(training, list(features), "changed")
     return (
@@ -71,7 +71,8 @@ def fit(examples: DataFrame, features: list[str], label: str) -> RiskModel:
     Equal examples are first counted into one weighted row. The fit is the same, but its iterations
     run over a grid of feature values instead of over every key.
     """
-    cells = examples.groupBy(F.array(cols(features)).alias("x"), col(label).cast("double").alias("y"))
+    x, y = F.array(cols(features)).alias("x"), col(label).cast("double").alias("y")
+    cells = examples.groupBy(x, y)
     # Half an example of each outcome keeps the fit defined where one outcome, or both, never occur.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.lit([0.0] * len(features)), col("id").cast("double"), F.lit(0.5)
@@ -88,8 +89,11 @@ def fit(examples: DataFrame, features: list[str], label: str) -> RiskModel:
 
 
 def ranking_quality(scored: DataFrame, scores: list[str], label: str) -> DataFrame:
-    """For each of the ``scores``, the exact area under its ROC curve (``auc``), ties counting half."""
-    named = [F.struct(F.lit(n).alias("score"), col(n).cast("double").alias("value")) for n in scores]
+    """For each of the ``scores``, the exact area under its ROC curve; ties count half."""
+    named = [
+        F.struct(F.lit(name).alias("score"), col(name).cast("double").alias("value"))
+        for name in scores
+    ]
     # The window has one row per distinct score, not per key.
     upwards = Window.partitionBy("score").orderBy("value")
     beaten = F.sum("negatives").over(upwards) - col("negatives") / 2
@@ -108,7 +112,9 @@ def ranking_quality(scored: DataFrame, scores: list[str], label: str) -> DataFra
     )
 
 
-def _keys_at(history: DataFrame, dimension: Dimension, cutoff: datetime, until: datetime) -> DataFrame:
+def _keys_at(
+    history: DataFrame, dimension: Dimension, cutoff: datetime, until: datetime
+) -> DataFrame:
     """What was known of each key before ``cutoff``, and whether it ``changed`` before ``until``."""
     start = col(dimension.start)
     prior = start.isNull() | (start < moment(cutoff))

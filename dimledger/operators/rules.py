@@ -61,8 +61,8 @@ class UpdateRule:
         return values | bookkeeping.update_stamps(self.spec, self.now)
 
     @cached_property
-    def insert_stamps(self) -> dict[str, Column]:
-        return bookkeeping.insert_stamps(self.table, self.spec, self.now)
+    def _opening_stamps(self) -> dict[str, Column]:
+        return bookkeeping.opening_stamps(self.spec, self.now)
 
     @property
     def _is_unconditional(self) -> bool:
@@ -81,10 +81,9 @@ class UpdateRule:
         return compare(col(TARGET, name), self._incoming(name), type_of(self.table, name))
 
     def _incoming(self, name: str) -> Column:
-        """The batch's value; for a tracked audit column, the stamp that replaces it."""
-        if self.spec.audit and name.lower() in (bookkeeping.CREATED_AT, bookkeeping.UPDATED_AT):
-            return self.now
-        return col(SOURCE, name)
+        """The batch's value; for a tracked column that the library maintains, its new stamp."""
+        stamps = {stamped.lower(): value for stamped, value in self._opening_stamps.items()}
+        return stamps.get(name.lower(), col(SOURCE, name))
 
     def _shift(self, name: str, kept: str) -> Column:
         (old,) = bookkeeping.typed(self.table, {kept: col(TARGET, name)}).values()

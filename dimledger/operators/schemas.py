@@ -111,4 +111,4 @@ def _widens(source: T.DataType, target: T.DataType) -> bool:
     if isinstance(source, T.DecimalType) and isinstance(target, T.DecimalType):
         whole_digits_fit = target.precision - target.scale >= source.precision - source.scale
         return whole_digits_fit and target.scale >= source.scale
-    return any(source in family and target in family[family.index(source) :] for family in _WIDENING)
+    return any(source in types and target in types[types.index(source) :] for types in _WIDENING)

@@ -1,7 +1,7 @@
 """Turn "which intervals hold this instant" into an equi-join, for keys with very many intervals.
 
 The distinct bounds of a key's intervals are numbered in order; call the numbers ticks. A block is
-an aligned run of 1, 2, 4, 8, ... ticks. An interval of n ticks is tiled by at most 2 log2(n) blocks,
+an aligned run of 1, 2, 4, ... ticks. An interval of n ticks is tiled by about 2 log2(n) blocks,
 and a tick lies in one block of each size. So an interval holds a tick exactly when they share a
 block, and they never share two. This is a segment tree (Bentley, 1977) laid out as rows; joining on
 its blocks yields the matching pairs and no others.
@@ -35,7 +35,7 @@ _LEVELS = 64
 
 
 def bounds(intervals: DataFrame) -> tuple[Column, Column]:
-    """The start and the end, with the ends of time in place of null so that they can be joined on."""
+    """The start and the end, with the ends of time in place of null, to be joined on."""
     earliest, latest = (F.lit(day).cast(intervals.schema[START].dataType) for day in _ENDS_OF_TIME)
     return F.coalesce(col(START), earliest), F.coalesce(col(END), latest)
 
@@ -59,7 +59,7 @@ def with_ticks(intervals: DataFrame, ticks: Lookup) -> DataFrame:
 
 
 def tiling_blocks(rows: DataFrame, since: Column, until: Column) -> DataFrame:
-    """Repeat each row for every ``BLOCK`` that tiles the ticks from ``since`` to before ``until``."""
+    """Repeat each row for every ``BLOCK`` that tiles the ticks in [``since``, ``until``)."""
     first, past = _position(since - 1) + 1, _position(until)
     # Of the blocks of one size that fit, only an end block without its sibling is not part of a
     # larger one that fits too.
@@ -75,7 +75,8 @@ def tiling_blocks(rows: DataFrame, since: Column, until: Column) -> DataFrame:
 
 def enclosing_blocks(rows: DataFrame, tick: Column) -> DataFrame:
     """Repeat each row for every ``BLOCK`` that holds ``tick`` and could tile an interval."""
-    return rows.withColumn(_LEVEL, _levels(tick)).withColumn(BLOCK, _block(_position(tick))).drop(_LEVEL)
+    levels = rows.withColumn(_LEVEL, _levels(tick))
+    return levels.withColumn(BLOCK, _block(_position(tick))).drop(_LEVEL)
 
 
 def _levels(largest: Column) -> Column:

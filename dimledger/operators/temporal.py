@@ -1,7 +1,7 @@
 """Joins on a key and on time.
 
 The plain way, an equi-join on the key with a filter on time, compares every row of a key with every
-version of it. That is right for the usual handful of versions and hopeless for a key that is busy on
+version of it. That suits the usual handful of versions, but is hopeless for a key that is busy on
 both sides. So the keys are divided by a count of their versions, and long histories take a route
 whose work grows with rows plus versions instead of rows times versions.
 """
@@ -53,7 +53,8 @@ class VersionIndex:
         columns = without(facts.columns, self._keys)
 
         def covers(interval: Column) -> Column:
-            return at.isNotNull() & _not_false(interval[START] <= at) & _not_false(at < interval[END])
+            within = _not_false(interval[START] <= at) & _not_false(at < interval[END])
+            return at.isNotNull() & within
 
         long, short = (None, facts) if self._long is None else self._long.split(facts)
         found = self._short.join(short, "left").select(
@@ -96,12 +97,17 @@ def as_of_join(
         .add({"__latest": latest(col(name))})
         .where(col("__is_fact"))
         .rows()
-        .select(*cols(facts.columns), F.when(col("__time").isNotNull(), col("__latest")).alias(name))
+        .withColumn(name, F.when(col("__time").isNotNull(), col("__latest")))
+        .select(cols([*facts.columns, name]))
     )
 
 
 def overlap_join(
-    history: DataFrame, dimension: Dimension, parent: DataFrame, parent_dimension: Dimension, on: Sequence[str]
+    history: DataFrame,
+    dimension: Dimension,
+    parent: DataFrame,
+    parent_dimension: Dimension,
+    on: Sequence[str],
 ) -> DataFrame:
     """Combine each row of ``history`` with every row of its ``parent`` that shares an instant.
 
@@ -111,7 +117,9 @@ def overlap_join(
     """
     keys = _join_keys(on)
     own = [*dimension.keys, *dimension.tracked]
-    left = _intervals(history.where(~dimension.covers_nothing()), dimension, on, record(own), "__own")
+    left = _intervals(
+        history.where(~dimension.covers_nothing()), dimension, on, record(own), "__own"
+    )
     right = _intervals(
         parent.where(~parent_dimension.covers_nothing()),
         parent_dimension,
@@ -135,12 +143,14 @@ def overlap_join(
 
 def _pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overlapping pairs, where ``right`` has few rows for each key."""
-    overlap = _not_false(col("l", START) < col("r", END)) & _not_false(col("r", START) < col("l", END))
-    return KeyJoin.salted(left, keys)(left.alias("l"), right.alias("r"), "inner").where(overlap)
+    pairs = KeyJoin.salted(left, keys)(left.alias("l"), right.alias("r"), "inner")
+    return pairs.where(
+        _not_false(col("l", START) < col("r", END)) & _not_false(col("r", START) < col("l", END))
+    )
 
 
 def _pair_by_block(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Overlapping pairs: those in which the left starts within the right, and the other way round."""
+    """Overlapping pairs: those in which the left starts within the right, and the reverse."""
     ticks = spans.number_bounds(keys, left, right)
     left, right = (materialize(spans.with_ticks(side, ticks)) for side in (left, right))
     start, end, on = col(START_TICK), col(END_TICK), [BLOCK, *keys]
@@ -189,7 +199,7 @@ def _intervals(
 
 
 def _long_histories(keys: Sequence[str], intervals: DataFrame) -> Lookup | None:
-    """The keys with more than ``LONG_HISTORY_VERSIONS`` rows, counted exactly; None if there are none."""
+    """The keys with a long history, by an exact count; None if there are none."""
     most = settings.LONG_HISTORY_VERSIONS.get(intervals.sparkSession)
     long = Lookup(intervals.groupBy(keys).count().where(col("count") > most).drop("count"), keys)
     return long if long.bytes else None

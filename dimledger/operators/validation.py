@@ -45,7 +45,7 @@ def date_violations(rows: DataFrame, start: str, end: str, fmt: str | None = Non
         if isinstance(dtype, TIMESTAMP_TYPES):
             return col(name)
         if not isinstance(dtype, StringType):
-            raise ValueError(f"Column {name} must be a timestamp or text, not {dtype.simpleString()}.")
+            raise ValueError(f"{name} must be a timestamp or text, not {dtype.simpleString()}.")
         return F.try_to_timestamp(col(name), F.lit(fmt)) if fmt else parse_timestamp(col(name))
 
     problems = F.array(
@@ -65,22 +65,23 @@ def import_text_history(
 ) -> Outcome:
     """Type a Type 2 history that was exported as text.
 
-    ``parsers`` reads the data columns that are not to stay text; the validity columns are read here.
+    ``parsers`` reads the data columns that are not to stay text; the validity columns need none.
     A line is rejected as "bad_<column>" for the first value that does not parse, or is null though
     it is part of the key or the flag, and as "end_before_start".
     """
     validity = zip(dimension.validity, (parse_timestamp, parse_timestamp, parse_flag))
-    values = {name: parse(col(name)) for name, parse in [*parsers.items(), *validity]}
-    require_columns(lines.schema, [*dimension.keys, *values], "export")
-    required = [*dimension.keys, dimension.flag]
+    values = {key: col(key) for key in dimension.keys}
+    values |= {name: parse(col(name)) for name, parse in [*parsers.items(), *validity]}
+    require_columns(lines.schema, values, "export")
 
     def is_bad(name: str) -> Column:
-        missing = values.get(name, col(name)).isNull()
-        return missing if name in required else missing & col(name).isNotNull()
+        required = name in (*dimension.keys, dimension.flag)
+        return values[name].isNull() if required else col(name).isNotNull() & values[name].isNull()
 
+    # Once both times are known to be well formed, their texts sort as they do.
     reason = F.coalesce(
-        *[F.when(is_bad(name), f"bad_{name}") for name in dict.fromkeys([*dimension.keys, *values])],
-        F.when(values[dimension.end] < values[dimension.start], END_BEFORE_START),
+        *[F.when(is_bad(name), f"bad_{name}") for name in values],
+        F.when(col(dimension.end) < col(dimension.start), END_BEFORE_START),
     )
     rejected = reject(lines, reason).where(col(REASON).isNotNull())
     return Outcome(lines.where(reason.isNull()).withColumns(values), rejected)
@@ -98,10 +99,13 @@ def reconcile(tables: Mapping[str, DataFrame], dimension: Dimension) -> DataFram
 
     def side(rows: DataFrame, is_first: bool) -> DataFrame:
         values = comparable_record(rows.schema, dimension.tracked).alias("__values")
-        return rows.where(dimension.has_key()).select(*keys, values, F.lit(is_first).alias("__first"))
+        keyed = rows.where(dimension.has_key())
+        return keyed.select(*keys, values, F.lit(is_first).alias("__first"))
 
     status = (
-        F.when(in_second == 0, f"only_{first}").when(in_first == 0, f"only_{second}").otherwise("different")
+        F.when(in_second == 0, f"only_{first}")
+        .when(in_first == 0, f"only_{second}")
+        .otherwise("different")
     )
     return (
         side(first_rows, True)

@@ -133,7 +133,7 @@ def to_type3(history: DataFrame, dimension: Dimension, kept: Sequence[str]) -> D
 
 
 def written_since(rows: DataFrame, last_pull: datetime) -> DataFrame:
-    """The rows whose audit stamps are after ``last_pull``, with ``touched_at`` and ``change_type``."""
+    """The rows stamped after ``last_pull``, with their ``touched_at`` and ``change_type``."""
     created, updated, mark = col(CREATED_AT), col(UPDATED_AT), moment(last_pull)
     # Two plain comparisons reach the Parquet scan; one on their maximum would not.
     return rows.where((created > mark) | (updated > mark)).withColumns(

@@ -15,7 +15,9 @@ from dimledger.sources.table import ROWS, VersionedTable
 _LAST_PULL = "last_pull"
 
 
-def export_since_last_pull(rows: DataFrame, outbox: VersionedTable, first_pull: datetime) -> DataFrame:
+def export_since_last_pull(
+    rows: DataFrame, outbox: VersionedTable, first_pull: datetime
+) -> DataFrame:
     """Write the ``rows`` stamped since the last pull as the outbox's next state, and return them.
 
     Their greatest stamp is committed with them and is where the next pull starts, so a pull that

@@ -15,6 +15,7 @@ from dimledger.functions.times import time_type
 from dimledger.operators import merge as merging
 from dimledger.operators.bookkeeping import ensure_columns
 from dimledger.operators.merge import ACTION, ROWS_UPDATED, Merge
+from dimledger.operators.records import RejectedRowsError
 from dimledger.sources.table import (
     ACCEPTED,
     CHANGE_ROWS,
@@ -35,10 +36,6 @@ _LOG_FIELDS = (
 )
 
 
-class RejectedRowsError(ValueError):
-    """A strict load met rows that it cannot merge. The table is unchanged."""
-
-
 def apply_scd(
     spark: SparkSession,
     source_df: DataFrame,
@@ -148,9 +145,9 @@ def stage_batch(
     """Write the table's next state but leave the commit to the caller. None for an empty batch."""
     as_of = as_of or datetime.now(timezone.utc)
     draft = table.begin()
-    merge = Merge(_rows_to_rewrite(draft, spec), source, spec, as_of)
+    merge = Merge(rows_to_rewrite(draft, spec), source, spec, as_of)
     operation = "create" if merge.target is None else "merge"
-    logger.info("%s: schemas checked; Type %d %s as of %s", table.path, spec.scd_type, operation, as_of)
+    logger.info("%s: schemas fit; starting the %s as of %s", table.path, operation, as_of)
     draft.state.log |= {
         "operation": operation,
         "scd_type": spec.scd_type,
@@ -162,7 +159,7 @@ def stage_batch(
     if merge.target is None and not spec.is_standard and not spec.sequence:
         # A classic first load checks no keys, so there is nothing to classify.
         accepted, size = source, 0
-        _write_rows(draft, merge.first_rows(source), spec)
+        write_rows(draft, merge.first_rows(source), spec)
         draft.state.log |= dict.fromkeys(["batch_rows", "inserted"], draft.row_count(ROWS))
     elif merge.batch.rows == 0 and merge.target is not None:
         logger.warning("%s: the batch is empty; skipping the merge", table.path)
@@ -175,7 +172,7 @@ def stage_batch(
             (folder,) = draft.state.datasets[REJECTED].folders
             raise RejectedRowsError(f"{rejected} row(s) were rejected; see {table.path}/{folder}.")
         accepted = draft.read(ACCEPTED)
-        _write_rows(draft, merge.apply(accepted, size), spec)
+        write_rows(draft, merge.apply(accepted, size), spec)
 
     if change_rows:
         draft.write(CHANGE_ROWS, merge.change_rows(accepted, size))
@@ -191,7 +188,7 @@ def load_log(table: VersionedTable) -> DataFrame:
     return table.log(_LOG_FIELDS).where(F.col("operation").isin("create", "merge")).fillna(0)
 
 
-def _rows_to_rewrite(draft: Draft, spec: MergeSpec) -> DataFrame | None:
+def rows_to_rewrite(draft: Draft, spec: MergeSpec) -> DataFrame | None:
     """The stored rows that the merge replaces. Type 2 leaves those it closed before in place."""
     if not draft.has(ROWS):
         return None
@@ -205,8 +202,7 @@ def _rows_to_rewrite(draft: Draft, spec: MergeSpec) -> DataFrame | None:
 def _write_classified(draft: Draft, merge: Merge) -> int:
     """Write rejected and accepted rows in one pass, log their counts, return the accepted bytes."""
     classified, counts = merge.classify(), Observation()
-    action, accepted = col(ACTION), merge.takes_effect()
-    rejected = action == merging.REJECT
+    action, accepted, rejected = col(ACTION), merge.takes_effect(), merge.is_rejected()
     observed = classified.observe(
         counts,
         F.count_if(action == merging.INSERT).alias("inserted"),
@@ -222,7 +218,8 @@ def _write_classified(draft: Draft, merge: Merge) -> int:
     return draft.state.log["accepted_bytes"]
 
 
-def _write_rows(draft: Draft, rows: DataFrame, spec: MergeSpec) -> None:
+def write_rows(draft: Draft, rows: DataFrame, spec: MergeSpec) -> None:
+    """Store what has become of ``rows_to_rewrite``."""
     if spec.keeps_history:
         draft.write_split(rows, spec.is_current(), ROWS, CLOSED, append=[CLOSED])
     else:

@@ -1,4 +1,4 @@
-"""Apply the loads of a feed one after another, each exactly once.
+"""Apply the loads of a feed in order, each exactly once.
 
 A load's rows and its log entry are committed together, and the log is the only record of progress.
 So a run may stop anywhere, and the next run goes on with the first load that the log lacks.
@@ -7,37 +7,61 @@ So a run may stop anywhere, and the next run goes on with the first load that th
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from dimledger.functions.columns import col, type_of, without
+from dimledger.functions.columns import col, cols, type_of, without
 from dimledger.functions.times import collected, moment
+from dimledger.operators.backfill import backfill_history, backfill_overwrites
 from dimledger.operators.retention import roll_back
-from dimledger.plans.load import create_or_merge, stage_batch
+from dimledger.plans.load import create_or_merge, rows_to_rewrite, stage_batch, write_rows
 from dimledger.session import new_folder
-from dimledger.sources.table import VersionedTable
+from dimledger.sources.table import REJECTED, VersionedTable
 from dimledger.spec import Dimension, Feed, MergeSpec
 
 logger = logging.getLogger(__name__)
 
-_ROLLBACK = "rollback"
+_BACKFILL, _ROLLBACK = "backfill", "rollback"
 
 
 def apply_loads(
     table: VersionedTable, records: DataFrame, spec: MergeSpec, feed: Feed = Feed()
 ) -> None:
-    """Merge, in order and as of its own time, every load of ``records`` that the table lacks."""
-    for load_at, batch in pending_loads(table, records, spec, feed):
+    """Merge every load of ``records`` that the table lacks, each as a state of its own."""
+    for load_at, batch in _pending_batches(table, records, spec, feed):
         create_or_merge(table, batch, spec, load_at)
     if not table.exists():
         now = collected(datetime.now(), type_of(records.schema, feed.load))
         create_or_merge(table, _batch(records, spec, feed), spec, now)
 
 
+def backfill_loads(
+    table: VersionedTable,
+    records: DataFrame,
+    spec: MergeSpec,
+    feed: Feed = Feed(),
+    held: DataFrame | None = None,
+) -> None:
+    """Reach the rows that ``apply_loads`` would, in one pass over the table and as one state.
+
+    ``held`` are records that the caller has rejected already; they are stored with the others.
+    """
+    pending = pending_loads(table, records, feed)
+    if pending:
+        records = records.where(col(feed.load) >= moment(pending[0]))
+    elif table.exists():
+        return
+    draft = table.begin()
+    one_pass = backfill_history if spec.scd_type == 2 else backfill_overwrites
+    rows, rejected = one_pass(rows_to_rewrite(draft, spec), records, spec, feed)
+    write_rows(draft, rows, spec)
+    draft.write(REJECTED, rejected if held is None else rejected.unionByName(held))
+    draft.commit(operation=_BACKFILL, loads=[load_at.isoformat(" ") for load_at in pending])
+
+
 def undo_loads(table: VersionedTable, dimension: Dimension, after: datetime) -> DataFrame:
-    """Roll a Type 2 table back, so that ``apply_loads`` takes the loads after that time as pending."""
+    """Roll a Type 2 table back and return it. The loads after that time are then pending again."""
     rows = roll_back(table.read(), dimension, after)
     return table.replace(rows, operation=_ROLLBACK, as_of=after.isoformat(" "))
 
@@ -53,38 +77,26 @@ def abandon_midway(
 
     ``completed`` loads are applied, by default half of them. The next is written but not committed.
     """
-    loads = list(pending_loads(table, records, spec, feed))
-    completed = len(loads) // 2 if completed is None else completed
-    for load_at, batch in loads[:completed]:
+    batches = _pending_batches(table, records, spec, feed)
+    completed = len(batches) // 2 if completed is None else completed
+    for load_at, batch in batches[:completed]:
         create_or_merge(table, batch, spec, load_at)
-    if completed < len(loads):
-        load_at, batch = loads[completed]
+    if completed < len(batches):
+        load_at, batch = batches[completed]
         stage_batch(table, batch, spec, load_at)
         logger.warning("%s: stopped with the load of %s unfinished", table.path, load_at)
 
 
-def pending_loads(
-    table: VersionedTable, records: DataFrame, spec: MergeSpec, feed: Feed = Feed()
-) -> Iterator[tuple[datetime, DataFrame]]:
-    """Time and batch of each load that is not in the table's log, oldest first.
-
-    The pending records are first laid out in one folder per load, so that the feed is not scanned
-    again for every load.
-    """
+def pending_loads(table: VersionedTable, records: DataFrame, feed: Feed = Feed()) -> list[datetime]:
+    """The loads of ``records`` that are not in the table's log, oldest first."""
     applied = _applied_loads(table)
     pending = [load_at for load_at in load_times(records, feed) if load_at not in applied]
     logger.info("%s: %d load(s) applied before, %d pending", table.path, len(applied), len(pending))
-    if not pending:
-        return
-    if applied and pending[0] < max(applied):
+    if pending and applied and pending[0] < max(applied):
         raise ValueError(
             f"The load of {pending[0]} is older than that of {max(applied)}, which is applied."
         )
-    folder = new_folder(table.spark)
-    records.where(col(feed.load) >= moment(pending[0])).write.parquet(folder, partitionBy=feed.load)
-    by_load = table.spark.read.schema(records.schema).parquet(folder)
-    for load_at in pending:
-        yield load_at, _batch(by_load.where(col(feed.load) == moment(load_at)), spec, feed)
+    return pending
 
 
 def load_times(records: DataFrame, feed: Feed = Feed()) -> list[datetime]:
@@ -95,6 +107,21 @@ def load_times(records: DataFrame, feed: Feed = Feed()) -> list[datetime]:
     return sorted(collected(time, type_of(records.schema, feed.load)) for time in times)
 
 
+def _pending_batches(
+    table: VersionedTable, records: DataFrame, spec: MergeSpec, feed: Feed
+) -> list[tuple[datetime, DataFrame]]:
+    """Time and batch of each pending load.
+
+    Several loads are first laid out in a folder each, so that the feed is not scanned for each.
+    """
+    pending, load = pending_loads(table, records, feed), col(feed.load)
+    if len(pending) > 1:
+        folder, columns = new_folder(table.spark), cols(records.columns)
+        records.where(load >= moment(pending[0])).write.parquet(folder, partitionBy=feed.load)
+        records = table.spark.read.schema(records.schema).parquet(folder).select(columns)
+    return [(at, _batch(records.where(load == moment(at)), spec, feed)) for at in pending]
+
+
 def _applied_loads(table: VersionedTable) -> set[datetime]:
     """The times of the batches that the log lists and no later entry has undone."""
     applied: set[datetime] = set()
@@ -102,6 +129,8 @@ def _applied_loads(table: VersionedTable) -> set[datetime]:
         entry = table.state(version).log
         if entry.get("operation") == _ROLLBACK:
             applied = {time for time in applied if time <= datetime.fromisoformat(entry["as_of"])}
+        elif entry.get("operation") == _BACKFILL:
+            applied.update(map(datetime.fromisoformat, entry["loads"]))
         elif entry.get("batch_rows"):
             applied.add(datetime.fromisoformat(entry["as_of"]))
     return applied

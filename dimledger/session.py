@@ -12,6 +12,8 @@ _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A stream stores intermediate rows for every increment; let Spark drop those no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A merge fills two folders in one pass; with a writer open for each, no sort is needed.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every expression triples the time to build a plan.

@@ -213,7 +213,8 @@ class Draft:
         observed.write.parquet(f"{self.table.path}/{folder}", partitionBy=label)
         counts = counted.get
         for name, side in ((matching, "true"), (others, "false")):
-            self._record(name, rows.schema, f"{folder}/{label}={side}", counts[side], name in append)
+            part = f"{folder}/{label}={side}"
+            self._record(name, rows.schema, part, counts[side], name in append)
 
     def drop(self, name: str) -> None:
         """Leave a dataset out of the new state. Its files stay, for the states before."""

@@ -55,7 +55,8 @@ def event_time_versions(dimension: Dimension, feed: Feed = Feed()) -> Sink:
         draft.write_split(screened, usable, RECORDS, REJECTED, append=[RECORDS])
         if draft.has(ROWS):
             touched = Lookup(narrow.where(usable).select(cols(keys)).distinct(), keys)
-            rebuilt = event_time_history(touched.join(draft.read(RECORDS), "left_semi"), dimension, feed)
+            records = touched.join(draft.read(RECORDS), "left_semi")
+            rebuilt = event_time_history(records, dimension, feed)
             kept = touched.join(draft.read(ROWS), "left_anti")
             rows = kept.unionByName(rebuilt.rows.select(cols(dimension.history_columns)))
         else:

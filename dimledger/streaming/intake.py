@@ -71,9 +71,8 @@ def daily_counts(dimension: Dimension, late_after: timedelta, feed: Feed = Feed(
         visits = fresh.select(cols(visit)).distinct()
         if counted is not None:
             visits = _unseen(visits, counted, visit)
-        additions = fresh.select("change_day", F.lit(1), F.lit(0), col("is_late").cast("int")).union(
-            visits.select("change_day", F.lit(0), F.lit(1), F.lit(0))
-        )
+        additions = fresh.select("change_day", F.lit(1), F.lit(0), col("is_late").cast("int"))
+        additions = additions.union(visits.select("change_day", F.lit(0), F.lit(1), F.lit(0)))
         if draft.has(ROWS):
             additions = additions.union(draft.read(ROWS))
         by_day = additions.toDF("change_day", *measures).groupBy("change_day")

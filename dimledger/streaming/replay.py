@@ -31,7 +31,7 @@ def in_load_order(records: DataFrame, deliveries: int, feed: Feed = Feed()) -> C
 
 
 def replay(rows: DataFrame, delivery: Column, table: VersionedTable, sink: runner.Sink) -> None:
-    """Land ``rows`` as files, one ``delivery`` number after another, and stream them into a new table.
+    """Land ``rows`` as files, in the order of their ``delivery``, and stream them to a new table.
 
     The stream stops after each delivery and resumes from its checkpoint for the next, as it does
     when a scheduler runs it.
@@ -40,7 +40,8 @@ def replay(rows: DataFrame, delivery: Column, table: VersionedTable, sink: runne
         raise ValueError(f"A replay starts from nothing, but there is a table at {table.path}.")
     spark = table.spark
     zone = Folder(spark, new_folder(spark))
-    rows.withColumn(_DELIVERY, delivery).write.parquet(f"{zone.uri}/{_OUTBOX}", partitionBy=_DELIVERY)
+    dealt = rows.withColumn(_DELIVERY, delivery)
+    dealt.write.parquet(f"{zone.uri}/{_OUTBOX}", partitionBy=_DELIVERY)
     prefix = f"{_DELIVERY}="
     numbers = [int(name[len(prefix) :]) for name in zone.names(_OUTBOX) if name.startswith(prefix)]
     if not numbers:

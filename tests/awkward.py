@@ -36,7 +36,12 @@ TIMES = [
     datetime(2024, 4, 1),
     datetime(9999, 12, 31),
 ]
-LOADS = [datetime(2024, 2, 1), datetime(2024, 3, 10, 2, 30, 0, 5), datetime(2024, 4, 1), datetime(2024, 5, 1)]
+LOADS = [
+    datetime(2024, 2, 1),
+    datetime(2024, 3, 10, 2, 30, 0, 5),
+    datetime(2024, 4, 1),
+    datetime(2024, 5, 1),
+]
 TIME_TEXTS = [
     *[None, "2020-02-29 23:59:59", "2018-03-11 02:30:00", "0001-01-01 00:00:00"] * 5,
     "1582-10-10 12:00:00",
@@ -56,7 +61,7 @@ FLAG_TEXTS = [*["true", "FALSE"] * 8, None, "t", "1", " true", "falſe"]
 
 
 def write_warehouse(folder: Path, seed: int, size: int = 150) -> Path:
-    """Write all input tables to ``folder``, each in several files; with ``size`` 0 they are empty."""
+    """Write all input tables to ``folder``, each in several files; ``size`` 0 leaves them empty."""
     for name, rows in _tables(random.Random(seed), size).items():
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
@@ -109,6 +114,9 @@ def _tables(rng: random.Random, size: int) -> dict[str, list[tuple]]:
         start, end = pick(TIME_TEXTS), pick(TIME_TEXTS)
         return number, pick(ID_TEXTS), "Ann", pick(AGE_TEXTS), None, start, end, pick(FLAG_TEXTS)
 
+    def payment(number: int) -> tuple:
+        return number, some_id(), time(), pick([None, Decimal("-9.99"), Decimal(number)])
+
     def link(number: int) -> tuple:
         return number, pick([number + 1] * 12 + [some_id(), some_id(), number]), time()
 
@@ -128,7 +136,7 @@ def _tables(rng: random.Random, size: int) -> dict[str, list[tuple]]:
             rows(lambda n: (*account(), pick([None, date(2020, 1, 1 + n % 9)]), *validity()), 3)
         ),
         "account_batch": with_copies(rows(lambda _: (*account(), "web"))),
-        "payments": rows(lambda n: (n, some_id(), time(), pick([None, Decimal("-9.99"), Decimal(n)])), 3),
+        "payments": rows(payment, 3),
         "id_changes": rows(link),
         "city_territories": [
             (pick(CITIES[1:]), pick(["north", "south"]), *validity()) for _ in range(size // 10)

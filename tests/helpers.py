@@ -64,7 +64,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     found, wanted = bag(actual), bag(expected)
     surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
     )
 
 

@@ -34,7 +34,8 @@ def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory):
         else:
             assert_matches_sql(result, folder, sql)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["warehouse"], case["name"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -17,6 +17,7 @@ from dimledger import (
     VersionedTable,
     apply_loads,
     apply_scd,
+    backfill_loads,
     load_log,
     undo_loads,
 )
@@ -70,7 +71,7 @@ def test_each_load_is_logged_and_earlier_states_stay_readable(load, table):
         [("create", 3, 1, 2, 0, 0, 2), ("merge", 5, 2, 1, 1, 1, 4)],
     )
     assert first.count() == table.read(version=1).count() == 2
-    assert_same_rows(table.dataset(REJECTED, version=1).select("reject_reason"), [("null_key",)])
+    assert_same_rows(table.dataset(REJECTED, version=1).select("_reject_reason"), [("null_key",)])
     assert_same_rows(table.dataset(REJECTED).select("id", "city"), [(4, "a"), (4, "b")])
 
 
@@ -108,8 +109,9 @@ def test_change_rows_lead_from_one_state_to_the_next(load, table, scd_type):
     options = {"scd_type": scd_type, "prev_value_columns": ["city"], "change_rows": True}
     before = load([(1, "a"), (2, "a")], **options)
     after = load([(1, "b"), (2, "a"), (3, None)], T1, **options)
-    changes, is_before = table.dataset(CHANGE_ROWS), F.col("change_type") == "update_before"
-    removed, added = (bag(changes.where(side).drop("change_type")) for side in (is_before, ~is_before))
+    changes, is_before = table.dataset(CHANGE_ROWS), F.col("_change_type") == "update_before"
+    removed = bag(changes.where(is_before).drop("_change_type"))
+    added = bag(changes.where(~is_before).drop("_change_type"))
     assert removed.total() == 1
     assert bag(before) - removed + added == bag(after)
 
@@ -127,13 +129,14 @@ def test_an_empty_batch_creates_a_table_but_never_rewrites_one(load, tmp_path, c
 @pytest.mark.parametrize(
     ("row", "options", "message"),
     [
-        ((1, "b", "x"), {"schema": "id int, city string, extra string"}, "extra is missing_in_target"),
+        ((1, "b", 0), {"schema": "id int, city string, extra int"}, "extra is missing_in_target"),
         ((1, "b"), {"schema": "id bigint, city string"}, "id is incompatible"),
         ((1, 2), {"schema": "id int, city int"}, "city is incompatible"),
         ((1,), {"schema": "id int"}, "batch lacks .* city"),
         (("b",), {"schema": "city string"}, "batch lacks .* id"),
         ((1, "b"), {"effective_date_col": "since"}, "table lacks .* since"),
         ((1, "b"), {"end_date_col": "is_current"}, "must be a timestamp"),
+        ((1, "b", 0), {"schema": "id int, city string, _reject_reason int"}, "reserved"),
         ((1, "b"), {"tracked": []}, "columns to compare"),
         ((1, "b"), {"scd_type": 0}, "1, 2 or 3"),
     ],
@@ -163,7 +166,8 @@ def test_a_failed_write_leaves_the_state_before(load, table):
 
 def test_of_two_concurrent_loads_the_second_commit_fails(spark, load, table):
     load([(1, "a")])
-    slow = stage_batch(table, frame(spark, [(2, "b")], "id int, city string"), MergeSpec(["id"], ["city"]), T1)
+    batch = frame(spark, [(2, "b")], "id int, city string")
+    slow = stage_batch(table, batch, MergeSpec(["id"], ["city"]), T1)
     winner = load([(3, "c")], T1)
     with pytest.raises(ConcurrentWriteError):
         slow.commit()
@@ -205,6 +209,17 @@ def test_undone_loads_can_be_run_again_but_old_ones_cannot_slip_in(spark, table)
     assert_same_rows(table.read(), FEED_HISTORY)
 
 
+@pytest.mark.parametrize("steps", [(backfill_loads, apply_loads), (apply_loads, backfill_loads)])
+def test_both_ways_of_catching_up_share_one_log(spark, table, steps):
+    first, then = steps
+    first(table, feed(spark, FEED[:4]), SPEC)
+    then(table, feed(spark), SPEC)
+    version = table.state().version
+    first(table, feed(spark), SPEC)
+    assert table.state().version == version
+    assert_same_rows(table.read(), FEED_HISTORY)
+
+
 def test_load_times_may_have_a_time_zone(spark, table):
     records = feed(spark, FEED[:3]).withColumn("load_at", F.col("load_at").cast("timestamp"))
     for _ in range(2):

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from dimledger import MergeSpec, merge, scd1, scd2, scd3
+from dimledger import MergeSpec, RejectedRowsError, merge, scd1, scd2, scd3
 from tests.helpers import assert_same_rows, frame
 
 T0, T1, T2 = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 1)
@@ -91,7 +91,8 @@ def test_type3_when_only_another_column_changes(spark, persons, mode, age, prev_
 
 @pytest.mark.parametrize(("mode", "prev_age"), [("standard", 30), ("classic", "30")])
 def test_type_of_a_generated_previous_value(persons, mode, prev_age):
-    merged = scd3(persons(ALICE), persons(ALICE_MOVED), KEY, TRACKED, ["age"], mode=mode, audit=False)
+    stored, batch = persons(ALICE), persons(ALICE_MOVED)
+    merged = scd3(stored, batch, KEY, TRACKED, ["age"], mode=mode, audit=False)
     assert_same_rows(merged, [ALICE_MOVED + (prev_age,)])
 
 
@@ -159,7 +160,18 @@ def test_null_and_repeated_keys(persons, mode, ids, rejected):
     batch = persons(ALICE_MOVED, ALICE_MOVED, DAVID, DAVID, (None, "Eve", 22, "Austin"))
     outcome = merge(persons(ALICE), batch, MergeSpec(KEY, TRACKED, scd_type=1, mode=mode), T1)
     assert_same_rows(outcome.rows.select("id"), [(n,) for n in ids])
-    assert_same_rows(outcome.rejected.select("id", "reject_reason"), rejected)
+    assert_same_rows(outcome.rejected.select("id", "_reject_reason"), rejected)
+
+
+def test_the_short_forms_fail_rather_than_lose_a_row(persons):
+    with pytest.raises(RejectedRowsError, match="2 row.* duplicate_key"):
+        scd1(persons(ALICE), persons(DAVID, DAVID), KEY, TRACKED)
+
+
+def test_a_bare_null_column_takes_the_type_of_the_table(persons):
+    batch = persons(ALICE).withColumn("age", F.lit(None))
+    merged = scd1(persons(ALICE), batch, KEY, TRACKED, audit=False)
+    assert_same_rows(merged, [(1, "Alice", None, "New York")])
 
 
 def test_a_change_older_than_the_current_version_is_stale(spark, persons):
@@ -186,14 +198,16 @@ def test_awkward_column_names(spark, either_route):
     stored = frame(spark, [old + ALWAYS] * 7, f"{data}, {validity}")
     batch = frame(spark, [new], data.upper())
     names = {"start": "VALID FROM", "end": "valid.to", "flag": "is-live"}
-    merged = scd2(stored, batch, ["The.Id"], ["Home City", "a`b", "source"], T1, audit=False, **names)
+    tracked = ["Home City", "a`b", "source"]
+    merged = scd2(stored, batch, ["The.Id"], tracked, T1, audit=False, **names)
     assert merged.columns == stored.columns
     assert_same_rows(merged, [old + (None, T1, False)] * 7 + [new + (T1, None, True)])
 
 
 def test_maps_compare_by_content_at_any_depth(spark):
     def rows(*maps: str):
-        listed = ", ".join(f"({n}, array(named_struct('m', map('k', {m}))))" for n, m in enumerate(maps))
+        nested = [f"array(named_struct('m', map('k', {inner})))" for inner in maps]
+        listed = ", ".join(f"({number}, {value})" for number, value in enumerate(nested))
         return spark.sql(f"SELECT * FROM VALUES {listed} AS t(id, nested)")
 
     stored = rows("map('a', 1, 'b', 2)", "map('a', 1)", "null")
@@ -203,7 +217,7 @@ def test_maps_compare_by_content_at_any_depth(spark):
 
 
 def test_a_new_version_inherits_columns_of_any_type(persons, history):
-    stored = history.withColumns({"prefs": F.expr("map('a', 1)"), "raw": F.parse_json(F.lit("[1]"))})
+    stored = history.selectExpr("*", "map('a', 1) AS prefs", "parse_json('[1]') AS raw")
     merged = scd2(stored, persons(ALICE_MOVED), KEY, TRACKED, T1)
     opened = merged.where("city = 'Boston'").selectExpr("prefs['a']", "to_json(raw)")
     assert_same_rows(opened, [(1, "[1]")])

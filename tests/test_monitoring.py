@@ -17,7 +17,9 @@ from dimledger.sources.table import REJECTED
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, run_sql
 
 CITY = Dimension(["id"], ["city"])
-LOAD_WITH_FEWEST_CITIES = "SELECT load_at FROM person_feed GROUP BY 1 ORDER BY count(city) / count(*) LIMIT 1"
+LOAD_WITH_FEWEST_CITIES = (
+    "SELECT load_at FROM person_feed GROUP BY 1 ORDER BY count(city) / count(*) LIMIT 1"
+)
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,8 @@ def test_lifetime_quantiles_occur_and_are_close_in_rank(spark, sample):
         sample,
         """
         SELECT year(end_date) AS end_year,
-               list_sort(list((epoch_us(end_date) - epoch_us(effective_date)) // 1000000)) AS seconds
+               list_sort(list((epoch_us(end_date) - epoch_us(effective_date)) // 1000000))
+                   AS seconds
         FROM person_type2 WHERE end_date > effective_date GROUP BY 1 ORDER BY 1
         """,
     ).to_pylist()
@@ -77,7 +80,7 @@ def test_lifetime_quantiles_occur_and_are_close_in_rank(spark, sample):
 
 
 def test_hot_keys_of_the_sample_feed(spark, sample):
-    counts = run_sql(sample, "SELECT id, count(*) AS n FROM person_feed WHERE id IS NOT NULL GROUP BY 1")
+    counts = run_sql(sample, "SELECT id, count(*) FROM person_feed WHERE id IS NOT NULL GROUP BY 1")
     exact = dict(zip(*counts.to_pydict().values()))
     total, found = sum(exact.values()), dict(monitoring.approx_hot_keys(spark, sample).collect())
     assert found.keys() >= {key for key, n in exact.items() if n >= 0.002 * total} != set()
@@ -109,16 +112,19 @@ def test_a_screened_backfill_is_the_backfill_without_the_faulty_load(spark, data
 
 def test_the_load_that_undoes_a_fault_is_not_held(spark):
     faults = {3: "scrambled", 5: None}
-    records = monthly_feed(spark, lambda month, key: faults.get(month, "home") if key < 150 else "home")
+    records = monthly_feed(
+        spark, lambda month, key: faults.get(month, "home") if key < 150 else "home"
+    )
     screening = profiling.screen_loads(records, CITY)
     assert held_months(screening) == {3, 5}
-    assert_same_rows(screening.released.union(screening.held.drop("reject_reason")), records)
+    assert_same_rows(screening.released.union(screening.held.drop("_reject_reason")), records)
 
 
 def test_an_approved_load_becomes_the_new_normal(spark):
     records = monthly_feed(spark, lambda month, key: "old name" if month < 5 else "new name")
     assert held_months(profiling.screen_loads(records, CITY)) == {5, 6}
-    assert held_months(profiling.screen_loads(records, CITY, approved=[datetime(2024, 5, 1)])) == set()
+    approved = [datetime(2024, 5, 1)]
+    assert held_months(profiling.screen_loads(records, CITY, approved=approved)) == set()
 
 
 def test_chance_in_small_loads_raises_no_alarm(spark):
@@ -155,7 +161,7 @@ def test_risk_does_not_depend_on_later_rows(spark, data_root):
     history, cutoff = person_history(spark, str(data_root / "sf0.01")), monitoring.RISK_CUTOFF
     past = history.where(F.expr(f"(effective_date >= timestamp_ntz '{cutoff}') IS NOT TRUE"))
     with_future, without = (
-        dict(risk.change_risk(rows, PERSON, cutoff, monitoring.RISK_HORIZON).select("id", "risk").collect())
+        risk.change_risk(rows, PERSON, cutoff, monitoring.RISK_HORIZON).select("id", "risk")
         for rows in (history, past.drop("end_date", "is_current"))
     )
-    assert with_future == without
+    assert dict(with_future.collect()) == dict(without.collect())

@@ -37,7 +37,8 @@ def test_an_export_starts_where_the_last_one_ended(spark, awkward_dir, table):
 def test_archiving_twice_loses_no_row(spark, awkward_dir, table):
     history = read_table(spark, awkward_dir, "person_type2")
     for year in (2022, 2024):
-        both = maintenance.scd2_archive_closed_versions(spark, awkward_dir, table.path, datetime(year, 1, 1))
+        at = datetime(year, 1, 1)
+        both = maintenance.scd2_archive_closed_versions(spark, awkward_dir, table.path, at)
         assert_same_rows(both.select(history.columns), history)
     assert all("/archive_year=" in name for name in table.dataset(maintenance.ARCHIVE).inputFiles())
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from dimledger import MergeSpec, apply_loads, merge
 from dimledger.jobs.warehouse import PERSON
 from dimledger.operators import backfill, repair, retention
+from dimledger.operators.records import REASON
 from dimledger.session import materialize
 from dimledger.sources.catalog import read_table, table_path
 from dimledger.sources.table import REJECTED
@@ -37,10 +38,12 @@ def model_history(batches: list[dict]) -> list[tuple]:
 def test_merges_follow_the_model_and_a_repeat_changes_nothing(spark, batches):
     tables = {1: None, 2: None}
     for month, batch in enumerate([*batches, batches[-1]], 1):
-        source = frame(spark, [(k, *values) for k, values in batch.items()], "id int, x string, y string")
+        rows = [(key, *values) for key, values in batch.items()]
+        source = frame(spark, rows, "id int, x string, y string")
         for scd_type, stored in tables.items():
             spec = MergeSpec(["id"], ["x", "y"], scd_type=scd_type, audit=False)
-            tables[scd_type] = materialize(merge(stored, source, spec, datetime(2024, month, 1)).rows)
+            outcome = merge(stored, source, spec, datetime(2024, month, 1))
+            tables[scd_type] = materialize(outcome.rows)
     assert_same_rows(tables[2], model_history(batches))
     assert_same_rows(tables[2].where("is_current").select("id", "x", "y"), tables[1])
 
@@ -64,15 +67,16 @@ def test_a_one_pass_backfill_equals_merging_load_by_load(spark, awkward_dir, tab
     outcome = one_pass(read_table(spark, awkward_dir, name), records, spec)
     assert_same_rows(outcome.rows, table.read())
     rejected = [table.dataset(REJECTED, version) for version in range(2, table.state().version + 1)]
-    reasons = [row for rows in rejected for row in rows.select("change_id", "reject_reason").collect()]
-    assert_same_rows(outcome.rejected.select("change_id", "reject_reason"), reasons)
+    reasons = [(row.change_id, row[REASON]) for rows in rejected for row in rows.collect()]
+    assert_same_rows(outcome.rejected.select("change_id", REASON), reasons)
 
 
 def test_a_repaired_history_passes_the_audit(spark, awkward_dir):
     history = read_table(spark, awkward_dir, "person_type2")
     repaired, dropped = repair.repair_intervals(history, PERSON)
     assert repaired.count() + dropped.count() == history.count()
-    assert set(bag(repair.integrity_problems(repaired, PERSON).select("problem"))) == {("no_current",)}
+    problems = repair.integrity_problems(repaired, PERSON).select("problem").distinct()
+    assert_same_rows(problems, [("no_current",)])
 
 
 @pytest.mark.parametrize(

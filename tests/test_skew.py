@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -98,7 +97,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
 
 
 def test_row_size_counts_text_at_any_depth(spark):
-    rows = spark.sql("SELECT array(named_struct('m', map('k', array(repeat('é', 5000), null)))) AS a")
+    nested = "array(named_struct('m', map('k', array(repeat('é', 5000), null)))) AS a"
+    rows = spark.range(1).selectExpr(nested)
     assert 10_000 < rows.select(row_bytes(rows.schema)).first()[0] < 10_500
 
 
@@ -107,14 +107,15 @@ def test_a_small_batch_does_not_shuffle_the_table(spark, awkward_dir, scd_type):
     stored = read_table(spark, awkward_dir, f"person_type{scd_type}")
     spec = MergeSpec(PERSON.keys, PERSON.tracked, scd_type=scd_type, previous=["city"])
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(merge(stored, person_batch(spark, awkward_dir), spec, datetime(2025, 1, 1)).rows)
+        plan = plan_of(merge(stored, person_batch(spark, awkward_dir), spec).rows)
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize("job", [payments.fact_point_in_time_join, payments.scd2_temporal_join])
 def test_joins_on_time_need_no_nested_loop_and_no_python(spark, awkward_dir, job, either_route):
-    assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan_of(job(spark, awkward_dir)))
+    plan = plan_of(job(spark, awkward_dir))
+    assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
 
 
 def test_reads_push_filters_and_columns_to_the_scan(spark, awkward_dir):

@@ -31,7 +31,8 @@ def some_versions(seed: int, count: int) -> list[tuple]:
     for _ in range(count):
         start = some_time(rng)
         brief = start and start + timedelta(rng.randrange(5) * 9)
-        versions.append((*some_key(rng), rng.randrange(3), start, rng.choice([brief] * 9 + [some_time(rng)])))
+        end = rng.choice([brief] * 9 + [some_time(rng)])
+        versions.append((*some_key(rng), rng.randrange(3), start, end))
     return versions
 
 
@@ -46,7 +47,8 @@ def same_key(a: tuple, b: tuple) -> bool:
 
 def test_an_interval_and_a_tick_share_one_block_exactly_if_it_holds_the_tick(spark):
     pairs = [(a, b) for a in range(1, 36) for b in range(a, 36)]
-    intervals = spans.tiling_blocks(frame(spark, pairs, "a bigint, b bigint"), F.col("a"), F.col("b"))
+    intervals = frame(spark, pairs, "a bigint, b bigint")
+    intervals = spans.tiling_blocks(intervals, F.col("a"), F.col("b"))
     ticks = spans.enclosing_blocks(spark.range(1, 40), F.col("id"))
     found = intervals.join(ticks, spans.BLOCK).select("a", "b", "id")
     assert_same_rows(found, [(a, b, tick) for a, b in pairs for tick in range(a, b)])
@@ -90,7 +92,8 @@ def test_overlap_join_finds_each_pair_once(spark, either_route):
 
 
 def test_as_of_join_includes_the_moment_itself_and_breaks_ties(spark, either_route):
-    events = frame(spark, [(1, 5, "a"), (1, 5, "b"), (1, 9, "c"), (None, 0, "d")], "k int, t int, v string")
+    rows = [(1, 5, "a"), (1, 5, "b"), (1, 9, "c"), (None, 0, "d")]
+    events = frame(spark, rows, "k int, t int, v string")
     facts = frame(spark, [(1, 4), (1, 5), (1, 8), (1, None), (2, 9), (None, 9)], "k int, at int")
     joined = as_of_join(facts, events, ["k"], "at", "t", "event", tiebreak=["v"])
     assert_same_rows(
@@ -101,13 +104,15 @@ def test_as_of_join_includes_the_moment_itself_and_breaks_ties(spark, either_rou
 
 def test_headcount_over_more_months_than_a_number_has_bits(spark):
     versions = some_versions(seed=5, count=300)
+    keyed = [version for version in versions if None not in version[:2]]
     months = [datetime(year, month, 1) for year in range(2014, 2026) for month in range(1, 13)]
     expected = [
         (month.date(), value, len(keys))
         for month in months
         for value in range(3)
-        if (keys := {v[:2] for v in versions if same_key(v, v) and v[2] == value and covers(v, month)})
+        if (keys := {v[:2] for v in keyed if v[2] == value and covers(v, month)})
     ]
     history = frame(spark, versions, SCHEMA.format("value"))
-    counts = monthly_headcount(history, Dimension(KEYS), "value", months[0].date(), months[-1].date())
+    first, last = months[0].date(), months[-1].date()
+    counts = monthly_headcount(history, Dimension(KEYS), "value", first, last)
     assert_same_rows(counts, expected)

@@ -35,7 +35,8 @@ def test_type_fit(spark, source, target, status):
 
 def test_nullability_and_letter_case_do_not_matter(spark):
     assert schemas.type_fit(ArrayType(IntegerType(), True), ArrayType(IntegerType(), False)) == "ok"
-    report = schemas.schema_report(frame(spark, [], "ID int, a int"), frame(spark, [], "b int, Id int"))
+    target, source = frame(spark, [], "ID int, a int"), frame(spark, [], "b int, Id int")
+    report = schemas.schema_report(target, source)
     assert_same_rows(
         report,
         [
@@ -74,7 +75,8 @@ def test_checks_refuse_missing_and_mistyped_columns(spark):
 
 def test_dates_in_a_format_of_the_callers_choice(spark):
     rows = [("01/02/2020", None), ("31/02/2020", "2020-03-01"), ("02/01/2020", "01/01/2020")]
-    found = validation.date_violations(frame(spark, rows, "a string, b string"), "a", "b", "dd/MM/yyyy")
+    lines = frame(spark, rows, "a string, b string")
+    found = validation.date_violations(lines, "a", "b", "dd/MM/yyyy")
     assert_same_rows(
         found, [(*rows[1], "bad_start"), (*rows[1], "bad_end"), (*rows[2], "end_before_start")]
     )
@@ -90,7 +92,8 @@ def test_every_line_of_an_export_is_typed_or_set_aside_with_its_first_fault(spar
         ("1", late, early, "false", "end_before_start"),
     ]
     lines = [("007", None, None, "TRUE"), *[fault[:-1] for fault in faults]]
-    export = frame(spark, lines, "id string, effective_date string, end_date string, is_current string")
+    schema = "id string, effective_date string, end_date string, is_current string"
+    export = frame(spark, lines, schema)
     outcome = validation.import_text_history(export, Dimension(["id"]), {"id": parse_identifier})
     assert_same_rows(outcome.rows, [(7, None, None, True)])
     assert_same_rows(outcome.rejected, faults)
