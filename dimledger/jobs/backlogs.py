@@ -19,7 +19,7 @@ from dimledger.operators.records import mergeable_batches
 from dimledger.plans.load import load_log
 from dimledger.plans.series import abandon_midway, apply_loads, backfill_loads
 from dimledger.sources.catalog import read_table
-from dimledger.sources.table import REJECTED, ROWS, VersionedTable
+from dimledger.sources.table import ROWS, VersionedTable
 from dimledger.spec import MergeSpec
 
 logger = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def feed_one_row_per_key(
     table = output_table(spark, out_dir)
     draft = table.begin()
     draft.write(ROWS, batches, partition_by="load_at")
-    draft.write(REJECTED, rejected)
+    draft.set_aside(rejected)
     draft.commit(operation="replace")
     return table.read().select(
         "load_at", "id", "change_id", *PERSON.tracked, "note", "raw_rows", "superseded"

@@ -82,7 +82,7 @@ def scd_all_types_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     for scd_type in (1, 2, 3):
         name = f"person_type{scd_type}"
         table = adopted_table(spark, data_dir, name, f"{root}/{name}")
-        before = table.state().version
+        before = table.newest_version()
         merged = _merge(table, batch, Mode.CLASSIC, scd_type=scd_type, prev_value_columns=["city"])
         # An empty batch leaves no log entry; summing turns that into a row of zeros.
         report = load_log(table).where(F.col("version") > before).agg(

@@ -213,9 +213,9 @@ def _side_output(
     table: VersionedTable, batch: DataFrame, dataset: str, label: str, **options: Any
 ) -> DataFrame:
     """Merge the batch, and read the ``label`` and the person columns of a dataset it writes."""
-    before = table.state().version
+    before = table.newest_version()
     _merge_persons(table, batch, **options)
-    skipped = table.state().version == before
+    skipped = table.newest_version() == before
     rows = batch.withColumn(label, F.lit("")) if skipped else table.dataset(dataset)
     return rows.select(F.col(label).alias(label.lstrip("_")), *batch.columns)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from dimledger.operators import profiling, risk, sketches
 from dimledger.sources.catalog import read_table
 from dimledger.sources.table import ROWS
 
+logger = logging.getLogger(__name__)
+
 # A person on this share of the feed's records is flooding it.
 FLOOD_SHARE = 0.002
 
@@ -70,6 +73,8 @@ def change_risk_model(
     scores = risk.change_risk(person_history(spark, data_dir), PERSON, at, RISK_HORIZON, attributes)
     draft = output_table(spark, out_dir).begin()
     scores = draft.write(ROWS, scores)
-    draft.write(QUALITY, risk.ranking_quality(scores, ["risk", "prior_versions"], "changed"))
+    quality = risk.ranking_quality(scores, ["risk", "prior_versions"], "changed")
+    areas = dict(draft.write(QUALITY, quality).select("score", "auc").collect())
+    logger.info("Area under the ROC curve in the held-out year: %s", areas)
     draft.commit(operation="replace")
     return scores

@@ -10,10 +10,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimledger.jobs.warehouse import PAYMENTS, PERSON, output_table, person_history
+from dimledger.jobs.warehouse import PAYMENTS, PERSON, adopted_table, output_table, person_history
 from dimledger.operators.repair import infer_members
 from dimledger.operators.temporal import VersionIndex
-from dimledger.session import materialize
+from dimledger.session import new_folder
 from dimledger.sources.catalog import read_table
 from dimledger.sources.table import VersionedTable
 from dimledger.spec import MergeSpec
@@ -76,12 +76,15 @@ def stream_release_held_facts(
 ) -> DataFrame:
     """Tag the stream of payments, then give unknown payers placeholders and release their facts.
 
-    Only the quarantine is looked up again; the payments that matched are not rewritten.
+    Only the quarantine is looked up again; the payments that matched are not rewritten. Both the
+    payments and the extended history are stored under ``out_dir``.
     """
-    table = _stream_payments(spark, data_dir, out_dir)
+    root = out_dir or new_folder(spark)
+    table = _stream_payments(spark, data_dir, f"{root}/payments")
+    persons = adopted_table(spark, data_dir, "person_type2", f"{root}/person_type2")
     held = table.dataset(intake.QUARANTINE)
-    extended = infer_members(person_history(spark, data_dir), PERSON, held, PAYMENTS.keys)
-    intake.release_held_facts(table, PAYMENTS, VersionIndex(materialize(extended), PERSON))
+    extended = persons.replace(infer_members(persons.read(), PERSON, held, PAYMENTS.keys))
+    intake.release_held_facts(table, PAYMENTS, VersionIndex(extended, PERSON))
     return _payment_outcomes(table)
 
 

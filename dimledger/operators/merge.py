@@ -105,7 +105,7 @@ class Merge:
         if self.target is None:
             return self.first_rows(accepted)
         join = KeyJoin.choose(self.target, self.spec.keys, accepted_bytes)
-        reachable, parts = self.target, [self._inserts(accepted)]
+        reachable, parts = self.target, [self.inserts(accepted)]
         if self.spec.scd_type == 2 and not self.spec.overwritten and not join.broadcast:
             # Closed versions cannot change, so they bypass the shuffle.
             reachable = self.target.where(self.spec.is_current())
@@ -118,7 +118,7 @@ class Merge:
 
         Each changed row appears as "update_before" and "update_after", each new row as "insert".
         """
-        new = self.first_rows(accepted) if self.target is None else self._inserts(accepted)
+        new = self.first_rows(accepted) if self.target is None else self.inserts(accepted)
         inserts = new.select(F.lit("insert").alias(CHANGE_TYPE), "*")
         if self.target is None:
             return inserts
@@ -133,6 +133,13 @@ class Merge:
         )
         return changed.select(F.inline(images)).union(inserts)
 
+    def inserts(self, accepted: DataFrame) -> DataFrame:
+        """The rows that ``apply`` adds to an existing table."""
+        opening = [INSERT, UPDATE] if self.spec.keeps_history else [INSERT]
+        rows = accepted.where(col(ACTION).isin(opening))
+        stamps = bookkeeping.insert_stamps(self.schema, self.spec, self.rule.now)
+        return bookkeeping.conform(rows, self.schema, stamps)
+
     def first_rows(self, rows: DataFrame) -> DataFrame:
         """``rows`` as the content of a new table: stamped, and with no previous values."""
         blank = {name: F.lit(None) for name in self.spec.previous_columns.values()}
@@ -231,12 +238,6 @@ class Merge:
                 row[name] = F.when(condition, value).otherwise(row[name])
         return [value.alias(name) for name, value in row.items()]
 
-    def _inserts(self, accepted: DataFrame) -> DataFrame:
-        opening = [INSERT, UPDATE] if self.spec.keeps_history else [INSERT]
-        rows = accepted.where(col(ACTION).isin(opening))
-        stamps = bookkeeping.insert_stamps(self.schema, self.spec, self.rule.now)
-        return bookkeeping.conform(rows, self.schema, stamps)
-
 
 def _with_typed_nulls(source: DataFrame, target: DataFrame | None) -> DataFrame:
     """Give each bare ``lit(None)`` column the table's type, or else that of text."""

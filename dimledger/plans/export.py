@@ -26,7 +26,7 @@ def export_since_last_pull(
     draft = outbox.begin()
     mark = draft.state.marks.get(_LAST_PULL)
     last_pull = datetime.fromisoformat(mark) if mark else first_pull
-    exported = draft.write(ROWS, written_since(rows, last_pull))
+    exported = draft.write(ROWS, written_since(rows, last_pull).hint("rebalance"))
     (newest,) = exported.agg(F.max("touched_at")).first()
     if newest is not None:
         last_pull = collected(newest, type_of(exported.schema, "touched_at"))

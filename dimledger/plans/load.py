@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -125,10 +126,15 @@ def create_or_merge(
     *,
     change_rows: bool = False,
     strict: bool = False,
+    marks: Mapping[str, Any] | None = None,
 ) -> None:
-    """``apply_scd`` for callers who keep a table and a ``MergeSpec`` for many batches."""
+    """``apply_scd`` for callers who keep a table and a ``MergeSpec`` for many batches.
+
+    ``marks`` record the caller's progress, in the same commit as the rows.
+    """
     draft = stage_batch(table, source, spec, as_of, change_rows=change_rows, strict=strict)
     if draft is not None:
+        draft.state.marks |= marks or {}
         state = draft.commit()
         logger.info("%s: committed version %d: %s", table.path, state.version, state.log)
 
@@ -172,7 +178,10 @@ def stage_batch(
             (folder,) = draft.state.datasets[REJECTED].folders
             raise RejectedRowsError(f"{rejected} row(s) were rejected; see {table.path}/{folder}.")
         accepted = draft.read(ACCEPTED)
-        write_rows(draft, merge.apply(accepted, size), spec)
+        if _can_append(draft, spec):
+            draft.write(ROWS, merge.inserts(accepted), append=True)
+        else:
+            write_rows(draft, merge.apply(accepted, size), spec)
 
     if change_rows:
         draft.write(CHANGE_ROWS, merge.change_rows(accepted, size))
@@ -189,14 +198,24 @@ def load_log(table: VersionedTable) -> DataFrame:
 
 
 def rows_to_rewrite(draft: Draft, spec: MergeSpec) -> DataFrame | None:
-    """The stored rows that the merge replaces. Type 2 leaves those it closed before in place."""
+    """The stored rows that a merge may change; None if there is no table yet."""
     if not draft.has(ROWS):
         return None
-    if spec.keeps_history and not spec.overwritten:
-        return draft.read(ROWS)
-    rows = draft.read(ROWS, CLOSED)
-    draft.drop(CLOSED)
-    return rows
+    return draft.read(ROWS) if _spares_closed_versions(spec) else draft.read(ROWS, CLOSED)
+
+
+def write_rows(draft: Draft, rows: DataFrame, spec: MergeSpec) -> None:
+    """Store ``rows`` in place of ``rows_to_rewrite``."""
+    if not _spares_closed_versions(spec):
+        draft.drop(CLOSED)
+    if spec.keeps_history:
+        draft.write_split(rows, spec.is_current(), ROWS, CLOSED, append=[CLOSED])
+    else:
+        draft.write(ROWS, rows)
+
+
+def _spares_closed_versions(spec: MergeSpec) -> bool:
+    return spec.keeps_history and not spec.overwritten
 
 
 def _write_classified(draft: Draft, merge: Merge) -> int:
@@ -218,9 +237,7 @@ def _write_classified(draft: Draft, merge: Merge) -> int:
     return draft.state.log["accepted_bytes"]
 
 
-def write_rows(draft: Draft, rows: DataFrame, spec: MergeSpec) -> None:
-    """Store what has become of ``rows_to_rewrite``."""
-    if spec.keeps_history:
-        draft.write_split(rows, spec.is_current(), ROWS, CLOSED, append=[CLOSED])
-    else:
-        draft.write(ROWS, rows)
+def _can_append(draft: Draft, spec: MergeSpec) -> bool:
+    """Whether the stored rows can stay in their files: none changes, and the table owns them."""
+    unchanged = draft.state.log["rows_updated"] == 0 and not spec.overwritten
+    return unchanged and draft.has(ROWS) and not draft.state.datasets[ROWS].is_adopted

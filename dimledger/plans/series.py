@@ -1,7 +1,7 @@
 """Apply the loads of a feed in order, each exactly once.
 
-A load's rows and its log entry are committed together, and the log is the only record of progress.
-So a run may stop anywhere, and the next run goes on with the first load that the log lacks.
+A load's rows, its log entry and the list of loads applied so far are committed together. So a run
+may stop anywhere, and the next run goes on with the first load that the list lacks.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from dimledger.operators.backfill import backfill_history, backfill_overwrites
 from dimledger.operators.retention import roll_back
 from dimledger.plans.load import create_or_merge, rows_to_rewrite, stage_batch, write_rows
 from dimledger.session import new_folder
-from dimledger.sources.table import REJECTED, VersionedTable
+from dimledger.sources.table import CLOSED, ROWS, ConcurrentWriteError, VersionedTable
 from dimledger.spec import Dimension, Feed, MergeSpec
 
 logger = logging.getLogger(__name__)
 
-_BACKFILL, _ROLLBACK = "backfill", "rollback"
+_APPLIED = "applied_loads"
 
 
 def apply_loads(
@@ -30,7 +30,7 @@ def apply_loads(
 ) -> None:
     """Merge every load of ``records`` that the table lacks, each as a state of its own."""
     for load_at, batch in _pending_batches(table, records, spec, feed):
-        create_or_merge(table, batch, spec, load_at)
+        _apply_load(table, batch, spec, load_at)
     if not table.exists():
         now = collected(datetime.now(), type_of(records.schema, feed.load))
         create_or_merge(table, _batch(records, spec, feed), spec, now)
@@ -47,23 +47,27 @@ def backfill_loads(
 
     ``held`` are records that the caller has rejected already; they are stored with the others.
     """
-    pending = pending_loads(table, records, feed)
+    draft, pending = table.begin(), pending_loads(table, records, feed)
     if pending:
         records = records.where(col(feed.load) >= moment(pending[0]))
     elif table.exists():
         return
-    draft = table.begin()
     one_pass = backfill_history if spec.scd_type == 2 else backfill_overwrites
     rows, rejected = one_pass(rows_to_rewrite(draft, spec), records, spec, feed)
     write_rows(draft, rows, spec)
-    draft.write(REJECTED, rejected if held is None else rejected.unionByName(held))
-    draft.commit(operation=_BACKFILL, loads=[load_at.isoformat(" ") for load_at in pending])
+    draft.set_aside(rejected if held is None else rejected.unionByName(held))
+    draft.state.marks |= _as_marks([*applied_loads(table), *pending])
+    draft.commit(operation="backfill", loads=len(pending))
 
 
 def undo_loads(table: VersionedTable, dimension: Dimension, after: datetime) -> DataFrame:
     """Roll a Type 2 table back and return it. The loads after that time are then pending again."""
-    rows = roll_back(table.read(), dimension, after)
-    return table.replace(rows, operation=_ROLLBACK, as_of=after.isoformat(" "))
+    draft = table.begin()
+    rows = draft.write(ROWS, roll_back(draft.read(ROWS, CLOSED), dimension, after))
+    draft.drop(CLOSED)
+    draft.state.marks |= _as_marks([at for at in applied_loads(table) if at <= after])
+    draft.commit(operation="rollback", as_of=after.isoformat(" "))
+    return rows
 
 
 def abandon_midway(
@@ -80,16 +84,21 @@ def abandon_midway(
     batches = _pending_batches(table, records, spec, feed)
     completed = len(batches) // 2 if completed is None else completed
     for load_at, batch in batches[:completed]:
-        create_or_merge(table, batch, spec, load_at)
+        _apply_load(table, batch, spec, load_at)
     if completed < len(batches):
         load_at, batch = batches[completed]
         stage_batch(table, batch, spec, load_at)
         logger.warning("%s: stopped with the load of %s unfinished", table.path, load_at)
 
 
+def applied_loads(table: VersionedTable) -> list[datetime]:
+    """The loads that the table has had, oldest first."""
+    return [datetime.fromisoformat(text) for text in table.state().marks.get(_APPLIED, [])]
+
+
 def pending_loads(table: VersionedTable, records: DataFrame, feed: Feed = Feed()) -> list[datetime]:
-    """The loads of ``records`` that are not in the table's log, oldest first."""
-    applied = _applied_loads(table)
+    """The loads of ``records`` that the table has not had, oldest first."""
+    applied = set(applied_loads(table))
     pending = [load_at for load_at in load_times(records, feed) if load_at not in applied]
     logger.info("%s: %d load(s) applied before, %d pending", table.path, len(applied), len(pending))
     if pending and applied and pending[0] < max(applied):
@@ -122,18 +131,15 @@ def _pending_batches(
     return [(at, _batch(records.where(load == moment(at)), spec, feed)) for at in pending]
 
 
-def _applied_loads(table: VersionedTable) -> set[datetime]:
-    """The times of the batches that the log lists and no later entry has undone."""
-    applied: set[datetime] = set()
-    for version in range(1, table.state().version + 1):
-        entry = table.state(version).log
-        if entry.get("operation") == _ROLLBACK:
-            applied = {time for time in applied if time <= datetime.fromisoformat(entry["as_of"])}
-        elif entry.get("operation") == _BACKFILL:
-            applied.update(map(datetime.fromisoformat, entry["loads"]))
-        elif entry.get("batch_rows"):
-            applied.add(datetime.fromisoformat(entry["as_of"]))
-    return applied
+def _apply_load(table: VersionedTable, batch: DataFrame, spec: MergeSpec, at: datetime) -> None:
+    applied = applied_loads(table)
+    if at in applied:
+        raise ConcurrentWriteError(f"Another run has applied the load of {at} to {table.path}.")
+    create_or_merge(table, batch, spec, at, marks=_as_marks([*applied, at]))
+
+
+def _as_marks(applied: list[datetime]) -> dict[str, list[str]]:
+    return {_APPLIED: [at.isoformat(" ") for at in applied]}
 
 
 def _batch(records: DataFrame, spec: MergeSpec, feed: Feed) -> DataFrame:

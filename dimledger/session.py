@@ -16,7 +16,9 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A merge fills two folders in one pass; with a writer open for each, no sort is needed.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Spark renders the plan as text at every adaptive step; the long form is slow to make.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -64,4 +66,4 @@ def materialize_and_measure(
     seen = Observation()
     rows = rows.observe(seen, *[value.alias(name) for name, value in totals.items()])
     stored = materialize(rows if keep is None else rows.where(keep))
-    return stored, {name: value or 0 for name, value in seen.get.items()}
+    return stored, {name: 0 if value is None else value for name, value in seen.get.items()}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -49,6 +50,10 @@ class Dataset:
     row_count: int | None
     partitioned: bool = False
 
+    @property
+    def is_adopted(self) -> bool:
+        return not all(map(_is_own, self.folders))
+
 
 @dataclass
 class State:
@@ -72,16 +77,26 @@ class VersionedTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.uri
-        self.stream_checkpoint = f"{self.path}/{_STREAM}"
+        # Where a stream that feeds this table keeps its progress, so neither outlives the other.
+        self.stream_folder = f"{self.path}/{_STREAM}"
 
     def exists(self) -> bool:
         return self.folder.exists(_commit_file(1))
 
+    def newest_version(self) -> int:
+        """The number of states. They are numbered without gaps, so no listing is needed."""
+
+        def is_missing(version: int) -> bool:
+            return not self.folder.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def state(self, version: int | None = None) -> State:
         """The given or else the newest state; an empty version 0 if there is no table yet."""
-        if version is None:
-            commits = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
-            version = int(commits[-1].removesuffix(".json")) if commits else 0
+        version = self.newest_version() if version is None else version
         if version == 0:
             return State()
         stored = json.loads(self.folder.read_text(_commit_file(version)))
@@ -146,7 +161,7 @@ class VersionedTable:
         draft.drop(CLOSED)
         stored = draft.write(ROWS, rows)
         if rejected is not None:
-            draft.write(REJECTED, rejected)
+            draft.set_aside(rejected)
         draft.commit(**{"operation": "replace"} | log)
         return stored
 
@@ -159,7 +174,7 @@ class VersionedTable:
             raise ValueError("The newest state has to be kept.")
         needs = [
             {folder for data in self.state(version).datasets.values() for folder in data.folders}
-            for version in range(1, self.state().version + 1)
+            for version in range(1, self.newest_version() + 1)
         ]
         expired = set().union(*needs[:-keep]).difference(*needs[-keep:])
         return sorted(f"{self.path}/{folder}" for folder in expired if _is_own(folder))
@@ -196,6 +211,10 @@ class Draft:
         self._record(name, rows.schema, folder, counted.get[name], append, bool(partition_by))
         return self.table.spark.read.schema(rows.schema).parquet(f"{self.table.path}/{folder}")
 
+    def set_aside(self, rejected: DataFrame) -> None:
+        """Store the run's rejects, gathered so that not every task leaves a file of a few rows."""
+        self.write(REJECTED, rejected.hint("rebalance"))
+
     def write_split(
         self,
         rows: DataFrame,

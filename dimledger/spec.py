@@ -170,7 +170,7 @@ class Feed:
     """The bookkeeping columns of a change feed, whose records each hold a key's whole state.
 
     Attributes:
-        sequence: The sender's record number. Rows that share it are copies; the highest wins.
+        sequence: The sender's record number. Never null; rows that share it are copies.
         load: The load that delivered the record. Never null.
         time: When the change happened.
     """

@@ -81,7 +81,7 @@ def load_by_load(spec: MergeSpec, feed: Feed = Feed(), moved_at: str | None = No
         records = increment.select(cols([feed.sequence, feed.load, *stored]))
         outcome = backfill_overwrites(target, records, spec, feed, moved_at)
         draft.write(ROWS, outcome.rows)
-        draft.write(REJECTED, outcome.rejected)
+        draft.set_aside(outcome.rejected)
         return draft
 
     return sink

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols
+from dimledger.functions.sizes import row_bytes
 from dimledger.operators.facts import MATCHED, OUTCOME, Facts, tag_facts
 from dimledger.operators.records import is_placeable, record_fault
-from dimledger.operators.skew import KeyJoin, Lookup
+from dimledger.operators.skew import KeyJoin
 from dimledger.operators.temporal import VersionIndex
+from dimledger.session import materialize_and_measure
 from dimledger.sources.table import ROWS, Draft, VersionedTable
 from dimledger.spec import Dimension, Feed
 from dimledger.streaming.runner import Sink
@@ -107,10 +109,17 @@ def release_held_facts(table: VersionedTable, facts: Facts, index: VersionIndex)
 def _unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, one per key, whose key is not in ``seen``.
 
-    ``seen`` is all the stream's past. It is first cut down to the keys of this increment, so that a
-    small increment scans its key columns but never shuffles them.
+    ``seen`` is all the stream's past. Its files are skipped where they lie outside the increment's
+    range in the first key column, and the rest is cut down to the increment's keys. A small
+    increment thus never shuffles the past.
     """
-    fresh = Lookup(rows, keys)
-    past, fresh_keys = seen.select(cols(keys)), fresh.rows.select(cols(keys))
-    join = KeyJoin.choose(past, keys, fresh.bytes)
-    return join(fresh.rows, join(past, fresh_keys, "left_semi").distinct(), "left_anti")
+    first, key_bytes = col(keys[0]), row_bytes(rows.select(cols(keys)).schema)
+    fresh, total = materialize_and_measure(
+        rows, bytes=F.sum(key_bytes), lowest=F.min(first), highest=F.max(first)
+    )
+    if not total["bytes"]:
+        return fresh
+    past = seen.select(cols(keys)).where(first.between(total["lowest"], total["highest"]))
+    join = KeyJoin.choose(past, keys, total["bytes"])
+    repeats = join(past, fresh.select(cols(keys)), "left_semi").distinct()
+    return join(fresh, repeats, "left_anti")

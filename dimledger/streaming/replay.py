@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col
 from dimledger.functions.times import moment
 from dimledger.plans.series import load_times
-from dimledger.session import new_folder
 from dimledger.sources.files import Folder
 from dimledger.sources.table import VersionedTable
 from dimledger.spec import Feed
@@ -31,23 +32,32 @@ def in_load_order(records: DataFrame, deliveries: int, feed: Feed = Feed()) -> C
 
 
 def replay(rows: DataFrame, delivery: Column, table: VersionedTable, sink: runner.Sink) -> None:
-    """Land ``rows`` as files, in the order of their ``delivery``, and stream them to a new table.
+    """Land ``rows`` as files, in the order of their ``delivery``, and stream them into the table.
 
     The stream stops after each delivery and resumes from its checkpoint for the next, as it does
-    when a scheduler runs it.
+    when a scheduler runs it. A replay that was cut short goes on with the deliveries that are left.
     """
-    if table.exists():
-        raise ValueError(f"A replay starts from nothing, but there is a table at {table.path}.")
-    spark = table.spark
-    zone = Folder(spark, new_folder(spark))
-    dealt = rows.withColumn(_DELIVERY, delivery)
-    dealt.write.parquet(f"{zone.uri}/{_OUTBOX}", partitionBy=_DELIVERY)
-    prefix = f"{_DELIVERY}="
-    numbers = [int(name[len(prefix) :]) for name in zone.names(_OUTBOX) if name.startswith(prefix)]
-    if not numbers:
-        runner.deliver(table, sink, rows, 0)
+    zone = Folder(table.spark, table.stream_folder)
+    reader = table.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
 
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    for number in sorted(numbers):
-        zone.move(f"{_OUTBOX}/{prefix}{number}", f"{_LANDING}/{number}")
+    def work_off_arrivals() -> None:
         runner.start(reader.parquet(f"{zone.uri}/{_LANDING}"), table, sink).awaitTermination()
+
+    if not zone.exists(_OUTBOX):
+        if table.exists():
+            raise ValueError(f"A replay starts from nothing, but there is a table at {table.path}.")
+        attempt = f"{_OUTBOX}-{uuid.uuid4().hex}"
+        dealt = rows.withColumn(_DELIVERY, delivery)
+        dealt.write.parquet(f"{zone.uri}/{attempt}", partitionBy=_DELIVERY)
+        zone.move(attempt, _OUTBOX)
+    elif zone.names(_LANDING):
+        work_off_arrivals()
+
+    prefix = f"{_DELIVERY}="
+    waiting = [name.removeprefix(prefix) for name in zone.names(_OUTBOX) if name.startswith(prefix)]
+    for number in sorted(waiting, key=int):
+        zone.move(f"{_OUTBOX}/{prefix}{number}", f"{_LANDING}/{number}")
+        work_off_arrivals()
+    if not table.exists():
+        # Without a single row no file lands, but the table is still to be created.
+        runner.deliver(table, sink, rows, 0)

@@ -24,9 +24,9 @@ def start(
     """Start the stream, or resume it where it stopped.
 
     It works off what has arrived and then ends, unless ``every`` gives an interval such as
-    "5 minutes". Its checkpoint lies in the table's folder, so that neither outlives the other.
+    "5 minutes".
     """
-    writer = stream.writeStream.option("checkpointLocation", table.stream_checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", f"{table.stream_folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(lambda rows, number: deliver(table, sink, rows, number)).start()
 

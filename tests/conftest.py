@@ -14,6 +14,9 @@ from tests.helpers import AS_IF_HUGE, configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    # Thousands of tiny queries run faster without the JVM's optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_start)
     session = build_session(
         "dimledger tests",
         {

@@ -92,6 +92,20 @@ def test_closed_versions_are_written_once(load, table):
     assert not in_use & {Path(folder).parts[-3:] for folder in expired}
 
 
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_a_batch_that_changes_no_stored_row_rewrites_none(load, scd_type):
+    before = load([(1, "a")], scd_type=scd_type, audit_columns=False)
+    after = load([(1, "a"), (2, "b")], T1, scd_type=scd_type)
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert_same_rows(after.select("id", "city", "created_at"), [(1, "a", None), (2, "b", T1)])
+
+
+def test_the_newest_version_is_found_at_any_length_of_the_log(table):
+    for version in range(18):
+        assert table.newest_version() == version
+        table.begin().commit()
+
+
 def test_later_options_reach_versions_that_were_closed_before(load):
     options = {"schema": "id int, city string, name string", "audit_columns": False}
     load([(1, "a", "Jon"), (2, "a", "Eve")], **options)

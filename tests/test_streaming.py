@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from dimledger import Dimension, MergeSpec
 from dimledger.sources.table import REJECTED, Draft
 from dimledger.streaming import dimensions, intake, runner
+from dimledger.streaming.replay import replay
 from tests.helpers import assert_same_rows, frame
 
 CITY = Dimension(["id"], ["city"])
@@ -58,6 +59,22 @@ def test_a_stream_that_dies_around_a_commit_takes_each_increment_once(
     assert_same_rows(table.read(), spark.read.parquet(landing))
 
 
+def test_a_replay_that_was_cut_short_finishes_when_run_again(spark, table):
+    rows = frame(spark, [(number, T3, T1, number, "a") for number in (0, 1, 1, 2)], FEED)
+    sink, delivery = intake.screened_records(CITY), rows.change_id
+
+    def failing_sink(table, increment):
+        if table.exists():
+            raise OSError("power cut")
+        return sink(table, increment)
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replay(rows, delivery, table, failing_sink)
+    for _ in range(2):
+        replay(rows, delivery, table, sink)
+    assert_same_rows(table.read().select("change_id"), [(0,), (1,), (2,)])
+
+
 def test_a_late_record_does_not_overwrite_a_newer_one(send, table):
     first = [(2, T3, T2, 1, "new")]
     second = [(3, T3, T1, 1, "old"), (4, T3, None, 1, "undated"), (5, T3, T3, None, "nobody")]
