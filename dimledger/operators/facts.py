@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, none_null, record
+from dimledger.functions.columns import col, cols, none_null, record, without
 from dimledger.operators.records import is_placeable
 from dimledger.operators.skew import Lookup
 from dimledger.operators.temporal import KEY_KNOWN, VERSION, VersionIndex, as_of_join
@@ -39,6 +39,8 @@ def point_in_time_join(
     By default the attributes are the tracked columns and the version's start.
     """
     attributes = attributes or [*dimension.tracked, dimension.start]
+    if without(attributes, rows.columns) != list(attributes):
+        raise ValueError(f"The facts have a column named like one of {', '.join(attributes)}.")
     added = {name: col(VERSION, name) for name in attributes}
     return (
         VersionIndex(history, dimension)
@@ -57,8 +59,8 @@ def with_version_keys(
     which then pass through one lookup only.
     """
     # A struct lets the null start of a version take part in the join.
-    identity = record([*dimension.keys, dimension.start]).alias("__version")
-    numbers = Lookup(key_map.select(identity, "version_key"), ["__version"])
+    identity = record([*dimension.keys, dimension.start]).alias("__identity")
+    numbers = Lookup(key_map.select(identity, "version_key"), ["__identity"])
     intervals = history.select(identity, *cols([*dimension.keys, dimension.start, dimension.end]))
     numbered = Dimension(dimension.keys, ["version_key"], dimension.start, dimension.end)
     versions = numbers.join(intervals, "inner")

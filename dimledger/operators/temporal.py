@@ -24,8 +24,8 @@ from dimledger.session import materialize
 from dimledger.spec import Dimension
 
 # The columns that ``VersionIndex.attach`` adds.
-VERSION = "version"
-KEY_KNOWN = "key_known"
+VERSION = "_version"
+KEY_KNOWN = "_key_known"
 
 
 class VersionIndex:
@@ -43,10 +43,10 @@ class VersionIndex:
         self._short = Lookup(short.groupBy(self._keys).agg(versions), self._keys)
 
     def attach(self, facts: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-        """Each fact exactly once, with the ``version`` of its key that covers its ``time``.
+        """Each fact exactly once, with the ``VERSION`` of its key that covers its ``time``.
 
-        ``version`` is a struct of the start and the tracked columns; of several the greatest, and
-        null if there is none. ``key_known`` says whether the history has any row of that key.
+        ``VERSION`` is a struct of the start and the tracked columns; of several the greatest, and
+        null if there is none. ``KEY_KNOWN`` says whether the history has any row of that key.
         """
         at = col(time)
         facts = facts.withColumns(dict(zip(self._keys, cols(keys))))
@@ -156,7 +156,9 @@ def _pair_by_block(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> li
     start, end, on = col(START_TICK), col(END_TICK), [BLOCK, *keys]
 
     def starts_within(inner: DataFrame, outer: DataFrame, since: Column) -> DataFrame:
-        return spans.enclosing_blocks(inner, start).join(spans.tiling_blocks(outer, since, end), on)
+        # The largest block holds half of a key's starts.
+        starts = spans.enclosing_blocks(inner, start)
+        return KeyJoin.salted(starts, on)(starts, spans.tiling_blocks(outer, since, end), "inner")
 
     # A pair that starts together belongs to the first case only.
     return [

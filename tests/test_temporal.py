@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimledger import Dimension
@@ -72,6 +73,12 @@ def test_each_fact_gets_the_latest_begun_of_the_covering_versions(spark, either_
     assert_same_rows(joined, [fact + lookup(fact) for fact in facts])
 
 
+def test_an_attribute_never_overwrites_a_column_of_the_facts(spark):
+    history = frame(spark, [], SCHEMA.format("value"))
+    with pytest.raises(ValueError, match="named like"):
+        point_in_time_join(history, Facts(KEYS, "end_date"), history, Dimension(KEYS, ["value"]))
+
+
 def test_overlap_join_finds_each_pair_once(spark, either_route):
     own, parents = some_versions(seed=3, count=200), some_versions(seed=4, count=200)
     expected = []
