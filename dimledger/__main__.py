@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -26,8 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
+        sys.stdout.write("".join(f"{name}: {text}\n" for name, text in summaries.items()))
         return
 
     job = jobs[options.job]

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, none_null, record, without
+from dimledger.functions.columns import col, cols, none_null, record, type_of, without
+from dimledger.functions.times import collected, moment
 from dimledger.operators.records import is_placeable
 from dimledger.operators.skew import Lookup
 from dimledger.operators.temporal import KEY_KNOWN, VERSION, VersionIndex, as_of_join
@@ -124,6 +125,11 @@ def restatements(
     The record that counts is the latest between the start of the booked version and the fact. The
     facts gain ``booked_<attribute>``, ``corrected_<attribute>`` and that record's sequence number.
     """
+    # A record that is newer than every fact corrects none, so the scan can leave it out.
+    (newest,) = rows.agg(F.max(col(facts.time))).first()
+    if newest is not None:
+        newest = collected(newest, type_of(rows.schema, facts.time))
+        records = records.where(col(feed.time) <= moment(newest))
     events = records.where(is_placeable(dimension, feed)).select(
         *[col(key).alias(alias) for key, alias in zip(dimension.keys, facts.keys)],
         *cols([feed.time, feed.sequence, attribute]),

@@ -89,14 +89,25 @@ def bitemporal_history(records: DataFrame, dimension: Dimension, feed: Feed = Fe
     )
 
     def beliefs(rows: DataFrame) -> DataFrame:
-        """After each of a key's loads, the record that stood for each moment."""
-        positions = F.sequence(F.array_position("__loads", load).cast("int"), F.size("__loads"))
-        known = rows.withColumn("__position", F.explode(positions)).select(
-            *cols([*keys, start, feed.sequence, *dimension.tracked]),
-            F.get("__loads", col("__position") - 1).alias(KNOWN_FROM),
-            F.get("__loads", "__position").alias(KNOWN_TO),
+        """Each record once for every load after which it is the one that stands for its moment."""
+        sent_later = (
+            Window.partitionBy(cols([*keys, start]))
+            .orderBy(col(feed.sequence).desc())
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        replaced = F.array_position("__loads", F.min(load).over(sent_later))
+        return (
+            greatest_per_key(rows, [*keys, start, feed.load], col(feed.sequence))
+            .withColumn("__first", F.array_position("__loads", load).cast("int"))
+            .withColumn("__last", F.coalesce(replaced.cast("int") - 1, F.size("__loads")))
+            .where(col("__first") <= col("__last"))
+            .withColumn("__position", F.explode(F.sequence("__first", "__last")))
+            .select(
+                *cols([*keys, start, *dimension.tracked]),
+                F.get("__loads", col("__position") - 1).alias(KNOWN_FROM),
+                F.get("__loads", "__position").alias(KNOWN_TO),
+            )
         )
-        return greatest_per_key(known, [*keys, KNOWN_FROM, start], col(feed.sequence))
 
     points = materialize(Lookup(loads, keys).join(points, "inner"))
     history = (

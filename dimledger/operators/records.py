@@ -79,26 +79,23 @@ def unplaceable(records: DataFrame, dimension: Dimension, feed: Feed) -> DataFra
     return reject(records.where(~is_placeable(dimension, feed)), record_fault(dimension, feed))
 
 
-def one_per_load(
-    records: DataFrame, dimension: Dimension, feed: Feed, *aggregates: Column
-) -> DataFrame:
+def one_per_load(records: DataFrame, dimension: Dimension, feed: Feed) -> DataFrame:
     """Each key's last record in each load.
 
     However many records a key had, it is left with no more rows than there are loads. That is what
     makes a plain window over the key safe afterwards.
     """
     keyed = records.where(dimension.has_key())
-    group = [*dimension.keys, feed.load]
-    return greatest_per_key(keyed, group, record([feed.sequence]), *aggregates)
+    return greatest_per_key(keyed, [*dimension.keys, feed.load], col(feed.sequence))
 
 
 def mergeable_batches(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> Outcome:
     """``one_per_load``, counting the ``raw_rows`` and ``superseded`` records behind each row."""
-    batches = one_per_load(
-        records,
-        dimension,
-        feed,
+    group = [*dimension.keys, feed.load]
+    # A distinct count shuffles twice, so it is kept apart from the wide rows.
+    counts = records.groupBy(cols(group)).agg(
         F.count("*").alias("raw_rows"),
         (F.count_distinct(col(feed.sequence)) - 1).alias("superseded"),
     )
+    batches = one_per_load(records, dimension, feed).join(counts, group)
     return Outcome(batches, keyless(records, dimension))

@@ -141,7 +141,7 @@ def sized_join(
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once and then joined at will."""
+    """The right side of a join, computed and measured once and then joined at will."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = keys

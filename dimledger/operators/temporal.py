@@ -156,9 +156,9 @@ def _pair_by_block(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> li
     start, end, on = col(START_TICK), col(END_TICK), [BLOCK, *keys]
 
     def starts_within(inner: DataFrame, outer: DataFrame, since: Column) -> DataFrame:
-        # The largest block holds half of a key's starts.
-        starts = spans.enclosing_blocks(inner, start)
-        return KeyJoin.salted(starts, on)(starts, spans.tiling_blocks(outer, since, end), "inner")
+        # The largest block holds half of a key's starts, so this join is skewed by nature.
+        tiles = Lookup(spans.tiling_blocks(outer, since, end), on)
+        return tiles.join(spans.enclosing_blocks(inner, start), "inner")
 
     # A pair that starts together belongs to the first case only.
     return [

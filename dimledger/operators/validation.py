@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dimledger.functions.columns import col, cols, none_null, require_columns, type_of
+from dimledger.functions.columns import col, cols, none_null, record, require_columns, type_of
 from dimledger.functions.compare import comparable_record
 from dimledger.functions.parsing import parse_flag, parse_timestamp
 from dimledger.functions.times import TIMESTAMP_TYPES
 from dimledger.operators.records import DUPLICATE_KEY, NULL_KEY, REASON, Outcome, reject
+from dimledger.operators.skew import Lookup
 from dimledger.spec import Dimension
 
 END_BEFORE_START = "end_before_start"
@@ -24,12 +25,15 @@ def key_violations(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str]
     Given ``tracked`` columns, ``variants`` counts their distinct combinations: 1 means mere copies.
     """
     require_columns(rows.schema, [*keys, *tracked], "table")
-    counts = [F.count("*").alias("row_count")]
-    if tracked:
-        counts.append(F.count_distinct(comparable_record(rows.schema, tracked)).alias("variants"))
     problem = F.when(~none_null(keys), NULL_KEY).when(F.count("*") > 1, DUPLICATE_KEY)
-    found = rows.groupBy(cols(keys)).agg(problem.alias("problem"), *counts)
-    return found.where(col("problem").isNotNull())
+    findings = [problem.alias("problem"), F.count("*").alias("row_count")]
+    offenders = rows.groupBy(cols(keys)).agg(*findings).where(col("problem").isNotNull())
+    if not tracked:
+        return offenders
+    # Only the offenders' values are shuffled. As a struct, an incomplete key matches itself.
+    key, values = record(keys).alias("__key"), comparable_record(rows.schema, tracked)
+    suspects = Lookup(offenders.select(key), ["__key"]).join(rows.select("*", key), "left_semi")
+    return suspects.groupBy(cols(keys)).agg(*findings, F.count_distinct(values).alias("variants"))
 
 
 def date_violations(rows: DataFrame, start: str, end: str, fmt: str | None = None) -> DataFrame:
