@@ -34,7 +34,7 @@ def column_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_load_detection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge each load by the null and change rates of those before it, and hold back abnormal ones.
+    """Compare each load's null and change rates with earlier ones, and hold back abnormal loads.
 
     The report has one row per load and column, with the rates, the usual rates and whether the load
     is ``held``. The records of held loads are stored beside it for someone to look at.

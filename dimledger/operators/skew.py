@@ -52,7 +52,7 @@ class HotKeys:
         any size there are at most four hot keys per partition, and their list can be broadcast.
 
         The counts come from a sample of the key columns. They only steer the partitioning: a key
-        that is misjudged either way is still processed whole and exactly.
+        that is miscounted either way is still processed whole and exactly.
         """
         least = settings.HOT_KEY_ROWS.get(rows.sparkSession)
         most_pieces = _PIECES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(rows.sparkSession)

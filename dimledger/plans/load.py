@@ -132,7 +132,11 @@ def create_or_merge(
 
     ``marks`` record the caller's progress, in the same commit as the rows.
     """
-    draft = stage_batch(table, source, spec, as_of, change_rows=change_rows, strict=strict)
+    try:
+        draft = stage_batch(table, source, spec, as_of, change_rows=change_rows, strict=strict)
+    except Exception as error:
+        logger.error("%s: failed with %s; the table is unchanged", table.path, type(error).__name__)
+        raise
     if draft is not None:
         draft.state.marks |= marks or {}
         state = draft.commit()

@@ -16,7 +16,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -111,6 +111,17 @@ class VersionedTable:
         """One of the datasets kept beside the rows, such as a run's ``REJECTED`` rows."""
         return self.scan(self.state(version), name)
 
+    def all_rejected(self) -> DataFrame | None:
+        """The rows that any run has set aside, with the ``_version`` of that run; None if none."""
+        states = map(self.state, range(1, self.newest_version() + 1))
+        parts = [
+            self.scan(state, REJECTED).withColumn("_version", F.lit(state.version))
+            for state in states
+            if state.log["rejected_rows"]
+        ]
+        by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(by_name, parts) if parts else None
+
     def scan(self, state: State, name: str, *more: str) -> DataFrame:
         """Dataset ``name`` of ``state``, together with those of ``more`` that it has."""
         if name not in state.datasets:
@@ -166,18 +177,23 @@ class VersionedTable:
         return stored
 
     def expired_folders(self, keep: int) -> list[str]:
-        """The folders that only states before the newest ``keep`` need, for an operator to remove.
+        """The folders that the newest ``keep`` states do not need, for an operator to remove.
 
-        Age is no guide: a state goes on using the closed versions that much older runs wrote.
+        They include what failed runs have left, but nothing of a run that may yet commit. Age is no
+        guide: a state goes on using the closed versions that much older runs wrote.
         """
         if keep < 1:
             raise ValueError("The newest state has to be kept.")
+        newest = self.newest_version()
         needs = [
             {folder for data in self.state(version).datasets.values() for folder in data.folders}
-            for version in range(1, self.newest_version() + 1)
+            for version in range(1, newest + 1)
         ]
-        expired = set().union(*needs[:-keep]).difference(*needs[-keep:])
-        return sorted(f"{self.path}/{folder}" for folder in expired if _is_own(folder))
+        written = set(filter(_is_own, set().union(*needs)))
+        runs = {f"{_DATA}/{run}" for run in self.folder.names(_DATA) if _version_of(run) <= newest}
+        unused_runs = runs - {"/".join(folder.split("/")[:2]) for folder in written}
+        expired = written.difference(*needs[-keep:]) | unused_runs
+        return sorted(f"{self.path}/{folder}" for folder in expired)
 
 
 class Draft:
@@ -245,7 +261,8 @@ class Draft:
             "rejected_rows": self.row_count(REJECTED),
             "table_rows": self.row_count(ROWS, CLOSED),
         }
-        pending = f"{self._folder}/commit.json"
+        # Spark skips files that start with an underscore, so the log never shows half a commit.
+        pending = f"{_COMMITS}/_{uuid.uuid4().hex}"
         self.table.folder.write_text(pending, json.dumps(asdict(self.state)))
         try:
             self.table.folder.move(pending, _commit_file(self.state.version))
@@ -276,6 +293,10 @@ def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 
 
+def _version_of(run_folder: str) -> int:
+    return int(run_folder.partition("-")[0])
+
+
 def _is_own(folder: str) -> bool:
     """Whether the table wrote this folder itself, as opposed to adopting it."""
     return folder.startswith(f"{_DATA}/")

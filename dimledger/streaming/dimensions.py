@@ -1,4 +1,7 @@
-"""Sinks that maintain a dimension of Type 1, 2 or 3 from a stream of change records."""
+"""Sinks that maintain a dimension of Type 1, 2 or 3 from a stream of change records.
+
+They store a record's key and tracked columns, and leave out the rest.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,8 @@ from dimledger.operators.records import is_placeable, record_fault, reject
 from dimledger.operators.skew import Lookup
 from dimledger.plans.load import stage_batch
 from dimledger.plans.series import load_times
-from dimledger.sources.table import REJECTED, ROWS, Draft, VersionedTable
+from dimledger.session import materialize
+from dimledger.sources.table import CLOSED, REJECTED, ROWS, Draft, VersionedTable
 from dimledger.spec import Dimension, Feed, MergeSpec
 from dimledger.streaming.runner import Sink
 
@@ -49,19 +53,22 @@ def event_time_versions(dimension: Dimension, feed: Feed = Feed()) -> Sink:
 
     def sink(table: VersionedTable, increment: DataFrame) -> Draft:
         draft = table.begin()
+        if draft.has(ROWS) and not draft.has(RECORDS):
+            raise ValueError(f"The history at {table.path} has no records to be rebuilt from.")
         usable = is_placeable(dimension, feed)
         narrow = increment.select(cols([feed.sequence, feed.time, *keys, *dimension.tracked]))
         screened = reject(narrow, record_fault(dimension, feed))
         draft.write_split(screened, usable, RECORDS, REJECTED, append=[RECORDS])
         if draft.has(ROWS):
             touched = Lookup(narrow.where(usable).select(cols(keys)).distinct(), keys)
-            records = touched.join(draft.read(RECORDS), "left_semi")
+            records = materialize(touched.join(draft.read(RECORDS), "left_semi"))
             rebuilt = event_time_history(records, dimension, feed)
-            kept = touched.join(draft.read(ROWS), "left_anti")
+            kept = touched.join(draft.read(ROWS, CLOSED), "left_anti")
             rows = kept.unionByName(rebuilt.rows.select(cols(dimension.history_columns)))
         else:
             rows = event_time_history(draft.read(RECORDS), dimension, feed).rows
         draft.write(ROWS, rows.select(cols(dimension.history_columns)))
+        draft.drop(CLOSED)
         return draft
 
     return sink

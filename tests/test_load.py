@@ -23,7 +23,7 @@ from dimledger import (
 )
 from dimledger.plans.load import stage_batch
 from dimledger.plans.series import abandon_midway
-from dimledger.sources.table import CHANGE_ROWS, CLOSED, REJECTED
+from dimledger.sources.table import ACCEPTED, CHANGE_ROWS, CLOSED, REJECTED
 from tests.helpers import assert_same_rows, bag, frame
 
 T0, T1, T2 = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 1)
@@ -163,10 +163,12 @@ def test_a_misfit_is_refused_before_any_write(load, tmp_path, row, options, mess
     assert files(tmp_path) == before
 
 
-def test_a_strict_load_fails_on_rejects_and_changes_nothing(load, table):
+def test_a_strict_load_fails_on_rejects_and_changes_nothing(load, table, caplog):
     stored = load([(1, "a")])
     with pytest.raises(RejectedRowsError, match="1 row"):
         load([(1, "b"), (None, "b")], T1, strict=True)
+    assert "failed with RejectedRowsError" in caplog.text
+    assert table.all_rejected() is None
     assert_same_rows(table.read(), stored)
 
 
@@ -182,10 +184,21 @@ def test_of_two_concurrent_loads_the_second_commit_fails(spark, load, table):
     load([(1, "a")])
     batch = frame(spark, [(2, "b")], "id int, city string")
     slow = stage_batch(table, batch, MergeSpec(["id"], ["city"]), T1)
+    assert table.expired_folders(keep=2) == []
     winner = load([(3, "c")], T1)
     with pytest.raises(ConcurrentWriteError):
         slow.commit()
     assert_same_rows(table.read(), winner)
+    (left_over,) = table.expired_folders(keep=2)
+    assert Path(left_over).name in slow.read(ACCEPTED).inputFiles()[0]
+
+
+def test_a_path_may_hold_spaces_and_percent_signs(spark, tmp_path):
+    path = str(tmp_path / "my tables" / "100%20 é")
+    for city, at in (("a", T0), ("b", T1)):
+        batch = frame(spark, [(1, city)], "id int, city string")
+        history = apply_scd(spark, batch, path, ["id"], ["city"], as_of=at)
+    assert history.count() == load_log(VersionedTable(spark, path)).count() == 2
 
 
 def test_foreign_files_are_adopted_or_refused_but_never_touched(spark, load, table, tmp_path):

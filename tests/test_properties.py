@@ -14,7 +14,6 @@ from dimledger.operators import backfill, repair, retention
 from dimledger.operators.records import REASON
 from dimledger.session import materialize
 from dimledger.sources.catalog import read_table, table_path
-from dimledger.sources.table import REJECTED
 from tests.helpers import assert_same_rows, bag, frame
 
 VALUES = st.tuples(st.sampled_from([None, "a", ""]), st.sampled_from([None, "a"]))
@@ -66,8 +65,7 @@ def test_a_one_pass_backfill_equals_merging_load_by_load(spark, awkward_dir, tab
     one_pass = backfill.backfill_history if scd_type == 2 else backfill.backfill_overwrites
     outcome = one_pass(read_table(spark, awkward_dir, name), records, spec)
     assert_same_rows(outcome.rows, table.read())
-    rejected = [table.dataset(REJECTED, version) for version in range(2, table.state().version + 1)]
-    reasons = [(row.change_id, row[REASON]) for rows in rejected for row in rows.collect()]
+    reasons = table.all_rejected().select("change_id", REASON)
     assert_same_rows(outcome.rejected.select("change_id", REASON), reasons)
 
 

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dimledger import Dimension, MergeSpec
+from dimledger import Dimension, MergeSpec, apply_scd
 from dimledger.sources.table import REJECTED, Draft
 from dimledger.streaming import dimensions, intake, runner
 from dimledger.streaming.replay import replay
@@ -97,6 +97,12 @@ def test_a_late_record_can_make_an_idle_one_matter(send, table):
     )
 
 
+def test_a_history_that_the_stream_did_not_build_is_refused(spark, send, table):
+    apply_scd(spark, frame(spark, [(1, "home")], "id int, city string"), table.path, ["id"])
+    with pytest.raises(ValueError, match="no records"):
+        send(dimensions.event_time_versions(CITY), [(1, T3, T2, 1, "away")])
+
+
 def test_loads_out_of_order_stop_a_type3_stream(send, table):
     sink = dimensions.load_by_load(MergeSpec(["id"], scd_type=3, previous=["city"], audit=False))
     with pytest.raises(ValueError, match="has arrived after"):
