@@ -25,7 +25,7 @@ def scd2_reopen_frozen_keys(
 ) -> DataFrame:
     """Give each person whose versions have all expired a current one again."""
     table = adopted_table(spark, data_dir, "person_type2", out_dir)
-    reopened = table.replace(repair.reopen_frozen_keys(table.read(), PERSON))
+    reopened = table.rewrite(lambda rows: repair.reopen_frozen_keys(rows, PERSON))
     return reopened.select(PERSON.history_columns)
 
 
@@ -34,7 +34,7 @@ def scd2_repair_intervals(
 ) -> DataFrame:
     """Rebuild ends and flags, so that each person's versions follow without gap or overlap."""
     table = adopted_table(spark, data_dir, "person_type2", out_dir)
-    repaired = table.replace(*repair.repair_intervals(table.read(), PERSON))
+    repaired = table.rewrite(lambda rows: repair.repair_intervals(rows, PERSON))
     return repaired.select(PERSON.history_columns)
 
 
@@ -52,7 +52,9 @@ def scd2_inferred_members(
     """Add a placeholder for each payer whom the dimension has not heard of yet."""
     table = adopted_table(spark, data_dir, "person_type2", out_dir)
     payments = read_table(spark, data_dir, "payments")
-    extended = table.replace(repair.infer_members(table.read(), PERSON, payments, PAYMENTS.keys))
+    extended = table.rewrite(
+        lambda rows: repair.infer_members(rows, PERSON, payments, PAYMENTS.keys)
+    )
     return extended.select(*PERSON.history_columns, repair.INFERRED)
 
 

@@ -83,7 +83,7 @@ def stream_release_held_facts(
     table = _stream_payments(spark, data_dir, f"{root}/payments")
     persons = adopted_table(spark, data_dir, "person_type2", f"{root}/person_type2")
     held = table.dataset(intake.QUARANTINE)
-    extended = persons.replace(infer_members(persons.read(), PERSON, held, PAYMENTS.keys))
+    extended = persons.rewrite(lambda rows: infer_members(rows, PERSON, held, PAYMENTS.keys))
     intake.release_held_facts(table, PAYMENTS, VersionIndex(extended, PERSON))
     return _payment_outcomes(table)
 

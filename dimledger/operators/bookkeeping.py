@@ -14,6 +14,8 @@ from dimledger.spec import MergeSpec, Mode
 CREATED_BY, CREATED_AT = "created_by", "created_at"
 UPDATED_BY, UPDATED_AT = "updated_by", "updated_at"
 AUDIT_COLUMNS = (CREATED_BY, CREATED_AT, UPDATED_BY, UPDATED_AT)
+# Marks a placeholder for a key that only facts have mentioned so far.
+INFERRED = "is_inferred"
 
 
 def generated_columns(data: StructType, spec: MergeSpec, time: DataType) -> dict[str, DataType]:
@@ -52,7 +54,7 @@ def carried_columns(table: StructType, supplied: Iterable[str], spec: MergeSpec)
     """What a new Type 2 version inherits from those it closes: all data not ``supplied``."""
     if not spec.keeps_history:
         return []
-    return without(table.names, [*supplied, *spec.validity, *AUDIT_COLUMNS])
+    return without(table.names, [*supplied, *spec.validity, *AUDIT_COLUMNS, INFERRED])
 
 
 def only_current_rows(table: StructType, spec: MergeSpec) -> bool:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, record
+from dimledger.functions.columns import col, cols, record, without
 from dimledger.functions.compare import comparable_record
 from dimledger.operators.records import Outcome, greatest_per_key, is_placeable, unplaceable
 from dimledger.operators.skew import KeyJoin, Lookup
@@ -43,24 +43,24 @@ def splice_late_changes(
     """Insert change records into ``history`` at their own times, however far back those lie.
 
     Only keys that have a record are rebuilt, from their stored starts and the records' times. At
-    the same moment a record beats a stored version. The result has the key, the tracked and the
-    validity columns.
+    the same moment a record beats a stored version. A version takes its untracked columns from the
+    row that opens it; they are null where that is a record without them.
     """
-    keys, start, columns = dimension.keys, dimension.start, cols(dimension.history_columns)
-    fresh = _points(records, dimension, feed)
+    keys, start, columns = dimension.keys, dimension.start, cols(history.columns)
+    untracked = without(history.columns, [*dimension.history_columns, feed.sequence])
+    supplied = without(untracked, without(untracked, records.columns))
+    fresh = _points(records, dimension, feed, *supplied)
     touched = Lookup(fresh.select(*cols(keys), F.lit(True).alias("__touched")).distinct(), keys)
-    history = history.select(columns)
     join = KeyJoin.choose(history, keys, touched.bytes)
     stored = join(history, touched.rows, "left")
     if not join.broadcast:
         stored = materialize(stored)
 
-    # A stored version has no sequence number, and so ranks below every record.
-    points = fresh.unionByName(
-        stored.where("__touched").select(cols([*keys, *dimension.tracked, start])),
+    points = fresh.withColumn("__fresh", F.lit(True)).unionByName(
+        stored.where("__touched").drop("__touched", dimension.end, dimension.flag),
         allowMissingColumns=True,
     )
-    rank = record([feed.sequence, *dimension.tracked])
+    rank = record(["__fresh", feed.sequence, *dimension.tracked])
     winners = partial(greatest_per_key, keys=[*keys, start], order=rank)
     rebuilt = (
         _changes(Timeline.of(points, keys, [start], winners), dimension)

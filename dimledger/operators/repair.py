@@ -1,4 +1,7 @@
-"""Find and mend the damage that builds up in a Type 2 history."""
+"""Find and mend the damage that builds up in a Type 2 history.
+
+Repairs leave the audit stamps alone, so an incremental export does not pick them up.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import col, cols, record, type_of, without
 from dimledger.functions.compare import is_orderable
 from dimledger.functions.times import lower_bound, upper_bound
-from dimledger.operators.bookkeeping import conform
+from dimledger.operators.bookkeeping import INFERRED, conform
 from dimledger.operators.records import NULL_KEY, Outcome, greatest_per_key, keyless, reject
 from dimledger.operators.timeline import Timeline, following, highest_before, latest
 from dimledger.session import materialize
@@ -18,7 +21,6 @@ from dimledger.spec import Dimension
 
 EMPTY_INTERVAL = "empty_interval"
 SAME_START = "same_start"
-INFERRED = "is_inferred"
 
 
 def integrity_problems(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -120,8 +122,9 @@ def infer_members(
     history: DataFrame, dimension: Dimension, facts: DataFrame, fact_keys: Sequence[str]
 ) -> DataFrame:
     """Add a placeholder, always valid and marked ``is_inferred``, for each key only facts know."""
-    if type_of(history.schema, INFERRED) is None:
-        history = history.withColumn(INFERRED, F.lit(False))
+    marked = type_of(history.schema, INFERRED) is not None
+    inferred = col(INFERRED).eqNullSafe(True) if marked else F.lit(False)
+    history = history.withColumn(INFERRED, inferred)
     mentioned = facts.select(cols(fact_keys)).toDF(*dimension.keys)
     unknown = (
         mentioned.withColumn("__known", F.lit(False))

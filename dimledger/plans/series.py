@@ -63,11 +63,10 @@ def backfill_loads(
 def undo_loads(table: VersionedTable, dimension: Dimension, after: datetime) -> DataFrame:
     """Roll a Type 2 table back and return it. The loads after that time are then pending again."""
     draft = table.begin()
-    rows = draft.write(ROWS, roll_back(draft.read(ROWS, CLOSED), dimension, after))
-    draft.drop(CLOSED)
     draft.state.marks |= _as_marks([at for at in applied_loads(table) if at <= after])
-    draft.commit(operation="rollback", as_of=after.isoformat(" "))
-    return rows
+    draft.state.log["as_of"] = after.isoformat(" ")
+    rows = roll_back(draft.read(ROWS, CLOSED), dimension, after)
+    return draft.finish("rollback", rows, rejected=None)
 
 
 def abandon_midway(

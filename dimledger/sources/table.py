@@ -12,9 +12,10 @@ merge appends the versions it closes to the latter, and later merges neither rea
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Any
@@ -35,6 +36,7 @@ CHANGE_ROWS = "change_rows"
 _PER_RUN = (REJECTED, ACCEPTED, CHANGE_ROWS)
 
 _COMMITS, _DATA, _STREAM = "commits", "data", "stream"
+_RUN_FOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{12}")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -166,15 +168,21 @@ class VersionedTable:
         draft.state.datasets[ROWS] = Dataset(schema.jsonValue(), [files], row_count=None)
         draft.commit(operation="adopt")
 
-    def replace(self, rows: DataFrame, rejected: DataFrame | None = None, **log: Any) -> DataFrame:
+    def replace(self, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
         """Make ``rows`` the whole of the next state, and return them as read back."""
+        return self.begin().finish("replace", rows, rejected)
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame | tuple[DataFrame, DataFrame]]
+    ) -> DataFrame:
+        """``replace`` the rows by what ``change`` makes of them: new rows, or these and rejects.
+
+        Unlike reading and then replacing, this cannot undo a load that commits in between.
+        """
         draft = self.begin()
-        draft.drop(CLOSED)
-        stored = draft.write(ROWS, rows)
-        if rejected is not None:
-            draft.set_aside(rejected)
-        draft.commit(**{"operation": "replace"} | log)
-        return stored
+        result = change(draft.read(ROWS, CLOSED))
+        rows, rejected = result if isinstance(result, tuple) else (result, None)
+        return draft.finish("rewrite", rows, rejected)
 
     def expired_folders(self, keep: int) -> list[str]:
         """The folders that the newest ``keep`` states do not need, for an operator to remove.
@@ -190,7 +198,8 @@ class VersionedTable:
             for version in range(1, newest + 1)
         ]
         written = set(filter(_is_own, set().union(*needs)))
-        runs = {f"{_DATA}/{run}" for run in self.folder.names(_DATA) if _version_of(run) <= newest}
+        found = filter(None, map(_RUN_FOLDER.fullmatch, self.folder.names(_DATA)))
+        runs = {f"{_DATA}/{run[0]}" for run in found if int(run["version"]) <= newest}
         unused_runs = runs - {"/".join(folder.split("/")[:2]) for folder in written}
         expired = written.difference(*needs[-keep:]) | unused_runs
         return sorted(f"{self.path}/{folder}" for folder in expired)
@@ -255,6 +264,15 @@ class Draft:
         """Leave a dataset out of the new state. Its files stay, for the states before."""
         self.state.datasets.pop(name, None)
 
+    def finish(self, operation: str, rows: DataFrame, rejected: DataFrame | None) -> DataFrame:
+        """Commit with ``rows`` as all the table's rows, and return them as read back."""
+        self.drop(CLOSED)
+        stored = self.write(ROWS, rows)
+        if rejected is not None:
+            self.set_aside(rejected)
+        self.commit(operation=operation)
+        return stored
+
     def commit(self, **log: Any) -> State:
         """Make this the table's state, unless another run has added one since it began."""
         self.state.log |= log | {
@@ -293,10 +311,6 @@ def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 
 
-def _version_of(run_folder: str) -> int:
-    return int(run_folder.partition("-")[0])
-
-
 def _is_own(folder: str) -> bool:
     """Whether the table wrote this folder itself, as opposed to adopting it."""
     return folder.startswith(f"{_DATA}/")

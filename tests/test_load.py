@@ -193,6 +193,18 @@ def test_of_two_concurrent_loads_the_second_commit_fails(spark, load, table):
     assert Path(left_over).name in slow.read(ACCEPTED).inputFiles()[0]
 
 
+def test_a_rewrite_cannot_undo_a_load_that_overtakes_it(load, table):
+    load([(1, "a")])
+
+    def slow_repair(rows):
+        load([(2, "b")], T1)
+        return rows
+
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(slow_repair)
+    assert table.read().count() == 2
+
+
 def test_a_path_may_hold_spaces_and_percent_signs(spark, tmp_path):
     path = str(tmp_path / "my tables" / "100%20 é")
     for city, at in (("a", T0), ("b", T1)):
