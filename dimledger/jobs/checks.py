@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimledger.jobs.warehouse import ACCOUNT, PERSON, person_batch, person_history, stack
 from dimledger.operators import preview, repair, schemas, validation
-from dimledger.sources.catalog import read_table, table_path
+from dimledger.sources.catalog import read_as_delivered, read_table
 
 # Each incoming table, and the dimension that it is meant for.
 _DESTINATIONS = {
@@ -22,37 +22,31 @@ def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     The schemas are those of the files, not the declared ones. A merge makes the same comparison and
     refuses an incompatible or unknown column before it writes anything.
     """
-
-    def as_delivered(name: str) -> DataFrame:
-        return spark.read.parquet(table_path(data_dir, name))
-
     reports = {
-        source: schemas.schema_report(as_delivered(target), as_delivered(source))
+        source: schemas.schema_report(
+            read_as_delivered(spark, data_dir, target), read_as_delivered(spark, data_dir, source)
+        )
         for source, target in _DESTINATIONS.items()
     }
-    return stack("source_table", reports)
+    return stack("source_table", reports, schemas.ColumnFit._fields)
 
 
 def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find null and repeated ids in the person batch and among each dimension's current rows."""
     names = ["person_batch", "person_type1", "person_type2", "person_type3"]
-    tables = {name: read_table(spark, data_dir, name) for name in names}
+    tables = {name: read_as_delivered(spark, data_dir, name) for name in names}
     tables["person_type2"] = tables["person_type2"].where(PERSON.is_current())
-    found = {
-        name: validation.key_violations(rows, PERSON.keys, PERSON.tracked)
-        for name, rows in tables.items()
-    }
-    return stack("table_name", found)
+    rows = stack("table_name", tables, [*PERSON.keys, *PERSON.tracked])
+    return validation.key_violations(rows, ["table_name", *PERSON.keys], PERSON.tracked)
 
 
 def validate_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find incomplete and repeated account keys in the batch and among the active accounts."""
-    tables = {
-        "account_batch": read_table(spark, data_dir, "account_batch"),
-        "account_dim": read_table(spark, data_dir, "account_dim").where(ACCOUNT.is_current()),
-    }
-    found = {name: validation.key_violations(rows, ACCOUNT.keys) for name, rows in tables.items()}
-    return stack("table_name", found)
+    names = ["account_batch", "account_dim"]
+    tables = {name: read_as_delivered(spark, data_dir, name) for name in names}
+    tables["account_dim"] = tables["account_dim"].where(ACCOUNT.is_current())
+    rows = stack("table_name", tables, ACCOUNT.keys)
+    return validation.key_violations(rows, ["table_name", *ACCOUNT.keys])
 
 
 def validate_dates(spark: SparkSession, data_dir: str) -> DataFrame:

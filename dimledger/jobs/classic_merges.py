@@ -82,21 +82,25 @@ def scd_all_types_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     for scd_type in (1, 2, 3):
         name = f"person_type{scd_type}"
         table = adopted_table(spark, data_dir, name, f"{root}/{name}")
-        before = table.newest_version()
-        merged = _merge(table, batch, Mode.CLASSIC, scd_type=scd_type, prev_value_columns=["city"])
-        # An empty batch leaves no log entry; summing turns that into a row of zeros.
-        report = load_log(table).where(F.col("version") > before).agg(
-            F.lit(scd_type).alias("scd_type"),
-            F.lit(table.read(before).count()).cast("bigint").alias("rows_before"),
-            F.sum("inserted").alias("rows_inserted"),
-            F.sum("rejected_rows").alias("rows_rejected"),
-            F.sum("rows_updated").alias("rows_updated"),
-            F.lit(merged.count()).cast("bigint").alias("rows_after"),
-        )
-        reports.append(report.fillna(0))
+        reports.append(_merge_and_count(table, batch, scd_type))
     return reduce(DataFrame.union, reports)
 
 
+def _merge_and_count(table: VersionedTable, batch: DataFrame, scd_type: int) -> DataFrame:
+    before = table.newest_version()
+    merged = _merge(table, batch, Mode.CLASSIC, scd_type=scd_type, prev_value_columns=["city"])
+    # An empty batch leaves no log entry; summing turns that into a row of zeros.
+    entries = load_log(table).where(F.col("version") > before)
+    return entries.agg(
+        F.lit(scd_type).alias("scd_type"),
+        F.lit(table.read(before).count()).cast("bigint").alias("rows_before"),
+        F.sum("inserted").alias("rows_inserted"),
+        F.sum("rejected_rows").alias("rows_rejected"),
+        F.sum("rows_updated").alias("rows_updated"),
+        F.lit(merged.count()).cast("bigint").alias("rows_after"),
+    ).fillna(0)
+
+
 def _merge(table: VersionedTable, batch: DataFrame, mode: Mode, **options: Any) -> DataFrame:
     return apply_scd(
         table.spark,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimledger.functions.columns import require_columns
 from dimledger.operators.facts import Facts
 from dimledger.session import new_folder
 from dimledger.sources.catalog import SCHEMAS, read_table, table_path
@@ -59,7 +60,10 @@ def adopted_table(
     return table
 
 
-def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """The named ``frames`` as one, with each row's origin in a first column ``label``."""
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-    return reduce(DataFrame.unionByName, labelled)
+def stack(label: str, frames: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """The ``columns``, which all the named ``frames`` must have, after each row's origin."""
+    parts = []
+    for name, rows in frames.items():
+        require_columns(rows.schema, columns, f"table {name}")
+        parts.append(rows.select(F.lit(name).alias(label), *columns))
+    return reduce(DataFrame.union, parts)

@@ -45,3 +45,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with the schema of its files, in which a missing column shows."""
+    return spark.read.parquet(table_path(data_dir, name))
