@@ -54,6 +54,12 @@ def without(names: Iterable[str], unwanted: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() not in dropped]
 
 
+def among(names: Iterable[str], wanted: Iterable[str]) -> list[str]:
+    """``names`` in their order, but only the ``wanted`` ones in any letter case."""
+    kept = {name.lower() for name in wanted}
+    return [name for name in names if name.lower() in kept]
+
+
 def require_columns(schema: StructType, names: Iterable[str], side: str) -> None:
     if missing := without(names, schema.names):
         raise ValueError(f"The {side} lacks the column(s) {', '.join(missing)}.")

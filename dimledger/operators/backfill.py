@@ -204,8 +204,7 @@ def replay_conditionally(
 
 def _net_changes(records: DataFrame, spec: MergeSpec, feed: Feed) -> DataFrame:
     """Per key: its first and last record, its last change, and each kept column's last move."""
-    load, payload = col(feed.load), _payload(records, spec, feed)
-    state = record([feed.load, *without(payload, [feed.load])])
+    load, state = col(feed.load), record(dict.fromkeys([feed.load, *_payload(records, spec, feed)]))
 
     def changes(name: str) -> Column:
         changed = differs(col("__before", name), col(name), type_of(records.schema, name))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, none_null, record, type_of, without
+from dimledger.functions.columns import among, col, cols, none_null, record, type_of
 from dimledger.functions.times import collected, moment
 from dimledger.operators.records import is_placeable
 from dimledger.operators.skew import Lookup
@@ -40,8 +40,8 @@ def point_in_time_join(
     By default the attributes are the tracked columns and the version's start.
     """
     attributes = attributes or [*dimension.tracked, dimension.start]
-    if without(attributes, rows.columns) != list(attributes):
-        raise ValueError(f"The facts have a column named like one of {', '.join(attributes)}.")
+    if taken := among(attributes, rows.columns):
+        raise ValueError(f"The facts have columns named like the attributes {', '.join(taken)}.")
     added = {name: col(VERSION, name) for name in attributes}
     return (
         VersionIndex(history, dimension)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, record, without
+from dimledger.functions.columns import among, col, cols, record, without
 from dimledger.functions.compare import comparable_record
 from dimledger.operators.records import Outcome, greatest_per_key, is_placeable, unplaceable
 from dimledger.operators.skew import KeyJoin, Lookup
@@ -48,12 +48,12 @@ def splice_late_changes(
     """
     keys, start, columns = dimension.keys, dimension.start, cols(history.columns)
     untracked = without(history.columns, [*dimension.history_columns, feed.sequence])
-    supplied = without(untracked, without(untracked, records.columns))
-    fresh = _points(records, dimension, feed, *supplied)
+    fresh = _points(records, dimension, feed, *among(untracked, records.columns))
     touched = Lookup(fresh.select(*cols(keys), F.lit(True).alias("__touched")).distinct(), keys)
     join = KeyJoin.choose(history, keys, touched.bytes)
     stored = join(history, touched.rows, "left")
     if not join.broadcast:
+        # The join is read several times below, which is cheap only without a shuffle.
         stored = materialize(stored)
 
     points = fresh.withColumn("__fresh", F.lit(True)).unionByName(
@@ -81,6 +81,7 @@ def bitemporal_history(records: DataFrame, dimension: Dimension, feed: Feed = Fe
     """
     keys, start, load = dimension.keys, dimension.start, col(feed.load)
     points = _points(records, dimension, feed, feed.load)
+    # The array, like the window over one moment below, has at most one entry per load.
     loads = (
         points.select(*cols(keys), load)
         .distinct()

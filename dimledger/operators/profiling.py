@@ -30,12 +30,13 @@ class Tolerance:
 
     Attributes:
         z_score: Standard errors above the usual rate, which keeps small loads from false alarms.
-        factor: Times the usual rate, which keeps huge loads from alarms over a slight drift.
+        odds_ratio: Times the usual odds, which keeps huge loads from alarms over a slight drift.
+            Unlike a multiple of the rate, this can be reached however high the usual rate is.
         margin: The least rise, as a share of all keys, that is worth holding a load for.
     """
 
     z_score: float = 4.0
-    factor: float = 2.0
+    odds_ratio: float = 3.0
     margin: float = 0.02
 
 
@@ -147,7 +148,7 @@ def _score(profile: DataFrame, feed: Feed, tolerance: Tolerance) -> DataFrame:
         ]
         alarms.append(
             (z_score > tolerance.z_score)
-            & (rate > usual * tolerance.factor)
+            & (rate * (1 - usual) > tolerance.odds_ratio * usual * (1 - rate))
             & (rate > usual + tolerance.margin)
         )
     abnormal = any_of(alarms).eqNullSafe(True).alias("abnormal")

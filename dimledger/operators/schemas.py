@@ -84,13 +84,15 @@ def check_merge(target: T.StructType, source: T.StructType, spec: MergeSpec) ->
     if only_current_rows(target, spec):
         _require_type(target, spec.flag, (T.BooleanType,), "a boolean")
 
-    # A supplied previous value is stored on insert, so it has to fit. Supplied stamps are ignored.
-    kept = without(spec.previous_columns.values(), without(generated, target.names))
-    ignored = [*without(generated, kept), *without(spec.sequence, target.names)]
+    # Supplied stamps are replaced, so need not fit. The table may lack a previous-value column,
+    # which is then added, and a sequence column, which is then not stored.
+    stamps = without(generated, spec.previous_columns.values())
+    optional = without([*spec.previous_columns.values(), *spec.sequence], target.names)
+    exempt = {name.lower() for name in [*stamps, *optional]}
     misfits = [
         f"{fit.column_name} is {fit.status} (batch: {fit.source_type}, table: {fit.target_type})"
         for fit in compare_schemas(target, source)
-        if fit.status in (INCOMPATIBLE, MISSING_IN_TARGET) and without([fit.column_name], ignored)
+        if fit.status in (INCOMPATIBLE, MISSING_IN_TARGET) and fit.column_name not in exempt
     ]
     if misfits:
         raise ValueError(f"The batch does not fit the table: {'; '.join(misfits)}.")

@@ -59,29 +59,30 @@ def _sightings(snapshots: DataFrame, dimension: Dimension, taken_at: str) -> Dat
 
     Of a key's rows in one extract, the one with the greatest tracked values counts.
     """
-    calendar = snapshots.agg(F.sort_array(F.collect_set(col(taken_at))).alias("__extracts")).select(
-        F.inline(
-            F.transform(
-                "__extracts",
-                lambda at, i: F.struct(
-                    at.alias(taken_at),
-                    F.get("__extracts", i + 1).alias("__next_extract"),
-                    (i == 0).alias("__is_first"),
-                ),
-            )
-        )
-    )
     keyed = snapshots.where(dimension.has_key())
     keyed = keyed.select(cols([*dimension.keys, taken_at, *dimension.tracked]))
     cleaned = greatest_per_key(keyed, [*dimension.keys, taken_at], dimension.values())
     in_order = _in_order(dimension, taken_at)
     adjacent = F.lag("__next_extract").over(in_order) == col(taken_at)
     return (
-        Lookup(calendar, [taken_at])
+        Lookup(_calendar(snapshots, taken_at), [taken_at])
         .join(cleaned, "inner")
         .withColumn("__old", F.when(adjacent, F.lag(dimension.values()).over(in_order)))
     )
 
 
+def _calendar(snapshots: DataFrame, taken_at: str) -> DataFrame:
+    """One row per extract: its time, that of the ``__next_extract``, and whether it is first."""
+    return (
+        snapshots.agg(F.sort_array(F.collect_set(col(taken_at))).alias("times"))
+        .select("times", F.posexplode("times").alias("position", "time"))
+        .select(
+            col("time").alias(taken_at),
+            F.get("times", col("position") + 1).alias("__next_extract"),
+            (col("position") == 0).alias("__is_first"),
+        )
+    )
+
+
 def _in_order(dimension: Dimension, taken_at: str) -> WindowSpec:
     return Window.partitionBy(cols(dimension.keys)).orderBy(col(taken_at))

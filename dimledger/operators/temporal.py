@@ -39,6 +39,7 @@ class VersionIndex:
         if self._long is not None:
             long, short = self._long.split(intervals)
             self._steps = materialize(_steps(long, self._keys))
+        # No key that is left has more than LONG_HISTORY_VERSIONS rows, which bounds the array.
         versions = F.collect_list(record([START, END, VERSION])).alias("__versions")
         self._short = Lookup(short.groupBy(self._keys).agg(versions), self._keys)
 

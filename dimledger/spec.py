@@ -9,7 +9,7 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, none_null, record, without
+from dimledger.functions.columns import among, col, none_null, record, without
 
 PREVIOUS_PREFIX = "prev_"
 
@@ -138,7 +138,7 @@ class MergeSpec(Dimension):
             raise ValueError("A custom update condition applies to Types 2 and 3 only.")
         if (self.overwritten or self.close_missing) and not self.keeps_history:
             raise ValueError("Overwritten columns and closing missing keys need standard Type 2.")
-        if without(self.overwritten, [*self.keys, *self.tracked]) != list(self.overwritten):
+        if among(self.overwritten, [*self.keys, *self.tracked]):
             raise ValueError("An overwritten column can be neither a key nor tracked.")
 
     @property

@@ -20,7 +20,10 @@ _OUTBOX, _LANDING = "outbox", "landing"
 
 
 def in_any_order(deliveries: int) -> Column:
-    """Deal the rows out at random, which parts copies and scrambles all times."""
+    """Deal the rows out at random, which parts copies and scrambles all times.
+
+    Each row is written by the task that deals it, so a repeated task loses and doubles nothing.
+    """
     return F.floor(F.rand(seed=0) * deliveries)
 
 

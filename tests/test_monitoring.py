@@ -120,6 +120,13 @@ def test_the_load_that_undoes_a_fault_is_not_held(spark):
     assert_same_rows(screening.released.union(screening.held.drop("_reject_reason")), records)
 
 
+def test_a_fault_shows_even_in_a_column_that_mostly_changes(spark):
+    def city(month: int, key: int) -> str:
+        return f"stop {month}" if key < 300 or month == 4 else "home"
+
+    assert held_months(profiling.screen_loads(monthly_feed(spark, city), CITY)) == {4}
+
+
 def test_an_approved_load_becomes_the_new_normal(spark):
     records = monthly_feed(spark, lambda month, key: "old name" if month < 5 else "new name")
     assert held_months(profiling.screen_loads(records, CITY)) == {5, 6}
