@@ -13,7 +13,7 @@ from tests.helpers import AS_IF_HUGE, configured
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark() -> SparkSession:
     # Thousands of tiny queries run faster without the JVM's optimising compiler.
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_start)
@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "dimledger tests",
         {
             "spark.master": "local[*]",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             # A zone with daylight saving shows up any step that lets it touch a local time.

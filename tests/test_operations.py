@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime
-from types import SimpleNamespace
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -43,11 +44,20 @@ def test_archiving_twice_loses_no_row(spark, awkward_dir, table):
     assert all("/archive_year=" in name for name in table.dataset(maintenance.ARCHIVE).inputFiles())
 
 
-def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
-    assert session.new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
+def stand_in_session(master: str, conf: dict[str, str]) -> Mock:
+    spark = Mock(conf=conf)
+    spark.sparkContext.master = master
+    spark.sparkContext.getCheckpointDir.return_value = None
+    return spark
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_data_goes_to_the_folder_that_the_session_names():
+    spark = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert session.new_folder(spark).startswith("hdfs:///shared/")
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_only_a_local_master_may_do_without_a_shared_folder():
+    assert Path(session.shared_folder(stand_in_session("local[2]", {}))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        session.shared_folder(stand_in_session("yarn", {}))
