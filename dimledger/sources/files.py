@@ -31,9 +31,12 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file; it is an error if there is one already."""
         with closing(self._fs.create(self._inside(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder, so that it appears complete under a name not yet taken."""
