@@ -6,7 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
+
+from dimledger.functions.columns import quoted, type_of
 
 TIMESTAMP_TYPES = (TimestampType, TimestampNTZType)
 
@@ -29,6 +31,17 @@ def collected(value: datetime, dtype: DataType) -> datetime:
     return value.astimezone(timezone.utc) if isinstance(dtype, TimestampType) else value
 
 
+def month_number(schema: StructType, name: str) -> str:
+    """SQL for the month of a time column, as in 202403. The session's time zone plays no part."""
+    day = _calendar_day(schema, name)
+    return f"(year({day}) * 100L + month({day}))"
+
+
+def day_number(schema: StructType, name: str) -> str:
+    """Like ``month_number``, but for the day, as in 20240331."""
+    return f"({month_number(schema, name)} * 100 + day({_calendar_day(schema, name)}))"
+
+
 def lower_bound(start: Column) -> Column:
     """A start as a value that is never null and orders with ``upper_bound``; null comes first."""
     return _bound(start, unbounded=-1)
@@ -42,3 +55,9 @@ def upper_bound(end: Column) -> Column:
 def _bound(time: Column, unbounded: int) -> Column:
     side = F.when(time.isNull(), unbounded).otherwise(0)
     return F.struct(side.alias("side"), time.alias("time"))
+
+
+def _calendar_day(schema: StructType, name: str) -> str:
+    if isinstance(type_of(schema, name), TimestampType):
+        return f"date_from_unix_date(int(floor(unix_seconds({quoted(name)}) / 86400)))"
+    return f"date({quoted(name)})"

@@ -24,6 +24,7 @@ _MODULES = (
     "backlogs",
     "histories",
     "maintenance",
+    "runs",
     "checks",
     "monitoring",
     "reading",

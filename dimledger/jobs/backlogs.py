@@ -7,7 +7,9 @@ time of their load, and records without an id are set aside.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from dimledger.operators import backfill
 from dimledger.operators.profiling import screen_loads
 from dimledger.operators.records import mergeable_batches
 from dimledger.plans.load import load_log
-from dimledger.plans.series import abandon_midway, apply_loads, backfill_loads
+from dimledger.plans.series import abandon_midway, applied_loads, apply_loads, backfill_loads
 from dimledger.sources.catalog import read_table
 from dimledger.sources.table import ROWS, VersionedTable
 from dimledger.spec import MergeSpec
@@ -35,7 +37,7 @@ def feed_one_row_per_key(
     batches, rejected = mergeable_batches(feed, PERSON)
     table = output_table(spark, out_dir)
     draft = table.begin()
-    draft.write(ROWS, batches, partition_by="load_at")
+    draft.write(ROWS, batches, partition_by="load_at AS load")
     draft.set_aside(rejected)
     draft.commit(operation="replace")
     return table.read().select(
@@ -82,15 +84,32 @@ def scd2_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _catch_up(spark, data_dir, "person_type2", out_dir, PERSON_HISTORY)
 
 
+def scd2_conditional_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, condition: str = AGE_JUMP
+) -> DataFrame:
+    """Catch the Type 2 history up in one pass, with ``condition`` deciding what opens a version.
+
+    It is SQL over ``source.*``, a record, and ``target.*``, the version current at its load.
+    """
+    spec = replace(PERSON_HISTORY, condition=condition)
+    return _catch_up(spark, data_dir, "person_type2", out_dir, spec)
+
+
 def scd2_screened_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    approved: Collection[datetime] = (),
 ) -> DataFrame:
     """Catch the Type 2 history up, but set aside any load whose rates show it to be faulty.
 
-    Such a load would open a false version for many persons, and the next load yet another.
+    Such a load would open a false version for many persons, and the next load yet another. Its
+    records are stored once, however often the job runs. Loads in ``approved`` are applied whatever
+    their rates; if later loads have been applied meanwhile, roll those back first.
     """
-    screening = screen_loads(read_table(spark, data_dir, "person_feed"), PERSON)
     table = adopted_table(spark, data_dir, "person_type2", out_dir)
+    feed = read_table(spark, data_dir, "person_feed")
+    screening = screen_loads(feed, PERSON, approved=[*approved, *applied_loads(table)])
     backfill_loads(table, screening.released, PERSON_HISTORY, held=screening.held)
     return table.read()
 

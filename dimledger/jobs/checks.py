@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
 
-from dimledger.jobs.warehouse import ACCOUNT, PERSON, person_batch, person_history, stack
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dimledger.jobs.warehouse import (
+    ACCOUNT,
+    AGE_JUMP,
+    BATCH_DUE,
+    PERSON,
+    output_table,
+    person_batch,
+    person_history,
+    stack,
+)
 from dimledger.operators import preview, repair, schemas, validation
 from dimledger.sources.catalog import read_as_delivered, read_table
+from dimledger.spec import MergeSpec, Mode
 
 # Each incoming table, and the dimension that it is meant for.
 _DESTINATIONS = {
@@ -68,6 +81,32 @@ def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.merge_summary(stored, person_batch(spark, data_dir), PERSON)
 
 
+def scd2_merge_dry_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count what a Type 2 merge of the batch would do: with history, in place, under a condition.
+
+    If there is a table at ``out_dir``, the merges are tried on that. It is only read.
+    """
+    table, batch = output_table(spark, out_dir), person_batch(spark, data_dir)
+    stored = table.read() if table.exists() else read_table(spark, data_dir, "person_type2")
+    history = MergeSpec(PERSON.keys, PERSON.tracked, scd_type=2)
+    rules = {
+        "history": history,
+        "in_place": replace(history, mode=Mode.CLASSIC_AUDITED),
+        "condition": replace(history, condition=AGE_JUMP),
+    }
+    reports = {
+        name: preview.dry_run(stored, batch, spec, BATCH_DUE).select(
+            (F.col("rejected_rows") - F.col("stale")).alias("rejected_rows"),
+            F.col("stale").alias("stale_rows"),
+            F.col("rows_updated").alias("closed_rows"),
+            F.expr("inserted + updated" if spec.keeps_history else "inserted").alias("inserted_rows"),
+            F.col("unchanged").alias("unchanged_rows"),
+        )
+        for name, spec in rules.items()
+    }
+    return stack("merge_rule", reports, reports["history"].columns)
+
+
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the history for wrong numbers of current rows, bad flags, overlaps and gaps."""
     return repair.integrity_problems(person_history(spark, data_dir), PERSON)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimledger.jobs.warehouse import PERSON, output_table, person_history
+from dimledger.jobs.warehouse import PERSON, adopted_table, output_table
 from dimledger.operators import history, snapshots
+from dimledger.plans import upkeep
 from dimledger.sources.catalog import read_table
 
 
@@ -18,10 +19,14 @@ def scd2_event_time_history(
 
 
 def scd2_late_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Splice the feed into the stored history at its true times, rebuilding only those persons."""
+    """Splice the feed into the stored history at its true times, rebuilding only those persons.
+
+    A version that a record opens is stamped with the load that delivered the record.
+    """
+    table = adopted_table(spark, data_dir, "person_type2", out_dir)
     feed = read_table(spark, data_dir, "person_feed")
-    outcome = history.splice_late_changes(person_history(spark, data_dir), feed, PERSON)
-    return output_table(spark, out_dir).replace(*outcome)
+    stamped = feed.withColumns({"created_at": feed.load_at, "updated_at": feed.load_at})
+    return upkeep.splice_late_changes(table, stamped, PERSON).select(PERSON.history_columns)
 
 
 def scd2_bitemporal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,25 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimledger.jobs.warehouse import PAYMENTS, PERSON, adopted_table, output_table, person_history
-from dimledger.operators import keys, repair, retention, views
+from dimledger.operators import keys, repair, views
+from dimledger.plans import upkeep
 from dimledger.plans.series import undo_loads
 from dimledger.sources.catalog import read_table
-from dimledger.sources.table import CLOSED, ROWS
 
 ROLLBACK_TO = datetime(2023, 7, 1)
 ARCHIVE_CLOSED_BY = datetime(2023, 1, 1)
 
-# The dataset beside the live rows that holds the archived ones.
-ARCHIVE = "archive"
-
 
 def scd2_reopen_frozen_keys(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Give each person whose versions have all expired a current one again."""
     table = adopted_table(spark, data_dir, "person_type2", out_dir)
-    reopened = table.rewrite(lambda rows: repair.reopen_frozen_keys(rows, PERSON))
-    return reopened.select(PERSON.history_columns)
+    return upkeep.reopen_frozen_keys(table, PERSON).select(PERSON.history_columns)
 
 
 def scd2_repair_intervals(
@@ -34,7 +30,7 @@ def scd2_repair_intervals(
 ) -> DataFrame:
     """Rebuild ends and flags, so that each person's versions follow without gap or overlap."""
     table = adopted_table(spark, data_dir, "person_type2", out_dir)
-    repaired = table.rewrite(lambda rows: repair.repair_intervals(rows, PERSON))
+    repaired = upkeep.rewrite_history(table, PERSON, repair.repair_intervals)
     return repaired.select(PERSON.history_columns)
 
 
@@ -42,8 +38,9 @@ def scd2_compact_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Join versions that hold the same values and touch or overlap, to shrink the history."""
-    outcome = repair.compact_versions(read_table(spark, data_dir, "person_type2"), PERSON)
-    return output_table(spark, out_dir).replace(*outcome)
+    table = adopted_table(spark, data_dir, "person_type2", out_dir)
+    compacted = upkeep.rewrite_history(table, PERSON, repair.compact_versions)
+    return compacted.select(*PERSON.history_columns, repair.SOURCE_ROWS)
 
 
 def scd2_inferred_members(
@@ -52,9 +49,7 @@ def scd2_inferred_members(
     """Add a placeholder for each payer whom the dimension has not heard of yet."""
     table = adopted_table(spark, data_dir, "person_type2", out_dir)
     payments = read_table(spark, data_dir, "payments")
-    extended = table.rewrite(
-        lambda rows: repair.infer_members(rows, PERSON, payments, PAYMENTS.keys)
-    )
+    extended = upkeep.add_placeholders(table, PERSON, payments, PAYMENTS.keys)
     return extended.select(*PERSON.history_columns, repair.INFERRED)
 
 
@@ -73,15 +68,9 @@ def scd2_archive_closed_versions(
     One commit covers both, so no reader finds a row in neither or in both.
     """
     table = adopted_table(spark, data_dir, "person_type2", out_dir)
-    live, old = retention.split_archive(table.read(), PERSON, at)
-    draft = table.begin()
-    draft.write(ARCHIVE, old, append=True, partition_by=retention.ARCHIVE_YEAR)
-    draft.write(ROWS, live)
-    draft.drop(CLOSED)
-    draft.commit(operation="archive")
-    archived = table.dataset(ARCHIVE).withColumn("kept_in", F.lit("archive"))
-    remaining = table.read().withColumn("kept_in", F.lit("live"))
-    return remaining.unionByName(archived, allowMissingColumns=True)
+    upkeep.archive_versions(table, PERSON, at)
+    year = F.when(F.col(upkeep.KEPT_IN) == "archive", F.year(PERSON.end))
+    return upkeep.with_archive(table).withColumn(upkeep.ARCHIVE_YEAR, year)
 
 
 def scd2_surrogate_keys(
@@ -101,6 +90,20 @@ def durable_key_resolution(
     return output_table(spark, out_dir).replace(key_map)
 
 
+def scd2_merge_durable_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fold the histories of retired ids into that of the surviving id, whose own versions win.
+
+    ``source_id`` is the id under which a version was first stored.
+    """
+    table = adopted_table(spark, data_dir, "person_type2", out_dir)
+    links = read_table(spark, data_dir, "id_changes")
+    folded = upkeep.fold_retired_keys(table, PERSON, links, "old_id", "new_id")
+    source_id = F.coalesce("folded_from_id", "id").alias("source_id")
+    return folded.select("id", source_id, *PERSON.tracked, *PERSON.validity)
+
+
 def scd2_to_scd3(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive a Type 3 table from the history: latest values beside the last different city."""
     rows = views.to_type3(person_history(spark, data_dir), PERSON, ["city"])

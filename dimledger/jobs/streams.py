@@ -9,10 +9,12 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimledger.jobs.warehouse import PAYMENTS, PERSON, adopted_table, output_table, person_history
-from dimledger.operators.repair import infer_members
+from dimledger.operators.snapshots import departures
 from dimledger.operators.temporal import VersionIndex
+from dimledger.plans import upkeep
 from dimledger.session import new_folder
 from dimledger.sources.catalog import read_table
 from dimledger.sources.table import VersionedTable
@@ -39,6 +41,21 @@ def stream_scd2_history(
     return _stream_unordered(feed, dimensions.event_time_versions(PERSON), out_dir).read()
 
 
+def stream_apply_deletes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep a history from a stream that also deletes persons, whom a later record may bring back.
+
+    The feed has no deletes, so one is added wherever a person is missing from the next full extract.
+    """
+    gone = departures(read_table(spark, data_dir, "person_snapshots"), PERSON, "snapshot_at")
+    deletes = gone.toDF("id", "changed_at").withColumn("operation", F.lit("delete"))
+    upserts = read_table(spark, data_dir, "person_feed").withColumn("operation", F.lit("upsert"))
+    feed = upserts.unionByName(deletes, allowMissingColumns=True)
+    sink = dimensions.event_time_versions(PERSON, deletes_when="operation = 'delete'")
+    return _stream_unordered(feed, sink, out_dir).read()
+
+
 def stream_scd3_previous_city(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -83,8 +100,8 @@ def stream_release_held_facts(
     table = _stream_payments(spark, data_dir, f"{root}/payments")
     persons = adopted_table(spark, data_dir, "person_type2", f"{root}/person_type2")
     held = table.dataset(intake.QUARANTINE)
-    extended = persons.rewrite(lambda rows: infer_members(rows, PERSON, held, PAYMENTS.keys))
-    intake.release_held_facts(table, PAYMENTS, VersionIndex(extended, PERSON))
+    upkeep.add_placeholders(persons, PERSON, held, PAYMENTS.keys)
+    intake.release_held_facts(table, PAYMENTS, upkeep.with_archive(persons), PERSON)
     return _payment_outcomes(table)
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.columns import any_of, col, cols, record, type_of, without
 from dimledger.functions.compare import comparable_record, differs, differs_ignoring_nulls, least
+from dimledger.functions.sizes import row_bytes
 from dimledger.operators import bookkeeping, schemas
 from dimledger.operators.bookkeeping import assign, conform
 from dimledger.operators.records import STALE, Outcome, keyless, one_per_load, reject
-from dimledger.operators.skew import STORED, KeyJoin, outer_join
-from dimledger.session import materialize
+from dimledger.operators.skew import STORED, Lookup, outer_join, sized_join
+from dimledger.session import materialize_and_measure
 from dimledger.spec import Dimension, Feed, MergeSpec
 
 
@@ -35,6 +36,8 @@ def backfill_overwrites(
     """
     if spec.scd_type == 2:
         raise ValueError("Use backfill_history for Type 2.")
+    if spec.condition is not None:
+        raise ValueError("A Type 3 backlog under a condition needs apply_loads.")
     target = _checked_target(target, records, spec, feed)
     if moved_at and type_of(target.schema, moved_at) is None:
         target = target.withColumn(moved_at, F.lit(None).cast(type_of(records.schema, feed.load)))
@@ -78,41 +81,24 @@ def backfill_history(
     """A standard Type 2 table after all loads of ``records``, with every intermediate version.
 
     A change in a load that is not later than the start of the key's current version is rejected as
-    stale.
+    stale. A custom update condition has to be given as SQL text.
     """
     if spec.scd_type != 2:
         raise ValueError("Use backfill_overwrites for Types 1 and 3.")
     target = _checked_target(target, records, spec, feed)
     table, load = target.schema, col(feed.load)
-    values = comparable_record(table, spec.tracked)
-
-    carried = bookkeeping.carried_columns(table, _payload(records, spec, feed), spec)
-    current = (
-        target.where(spec.is_current() & spec.has_key())
-        .groupBy(cols(spec.keys))
-        .agg(
-            F.max(col(spec.start)).alias("__newest_start"),
-            # A record is no change only if all current rows agree with it, and so with each other.
-            F.when(F.min(values) == F.max(values), F.min(values)).alias("__stored_values"),
-            *[least(col(name), type_of(table, name)).alias(name) for name in carried],
-        )
+    find = _differing_records if spec.condition is None else _records_that_meet_the_condition
+    changes = find(target, records, spec, feed).withColumn(
+        "__next_load", F.lead(load).over(_by_load(spec, feed))
     )
-    early = F.coalesce(load <= col("__newest_start"), F.lit(False))
-    # Early loads come first and leave no trace, so what precedes the first other one is the table.
-    before = F.coalesce(F.lag(F.when(~early, values)).over(_by_load(spec, feed)), "__stored_values")
-    changes = materialize(
-        one_per_load(records, spec, feed)
-        .join(current, list(spec.keys), "left")
-        .withColumns({"__early": early, "__differs": ~values.eqNullSafe(before)})
-        .where("__differs")
-        .withColumn("__next_load", F.lead(load).over(_by_load(spec, feed)))
-        .drop("__newest_start", "__stored_values", "__differs")
+    closing_bytes = row_bytes(records.select(cols([*spec.keys, feed.load])).schema)
+    changes, total = materialize_and_measure(
+        changes, bytes=F.sum(F.when(col("__next_load").isNull(), closing_bytes))
     )
     opened = changes.where(~col("__early"))
 
     closings = opened.groupBy(cols(spec.keys)).agg(F.min(load).alias("__next_load"))
-    open_rows = target.where(spec.is_current())
-    stored = KeyJoin.salted(open_rows, spec.keys)(open_rows, closings, "left")
+    stored = sized_join(target.where(spec.is_current()), closings, spec.keys, "left", total["bytes"])
     versions = conform(opened, stored.schema, bookkeeping.opening_stamps(spec, load))
     ends = col("__next_load")
     rows = assign(stored.union(versions), ends.isNotNull(), bookkeeping.closing_stamps(spec, ends))
@@ -168,11 +154,7 @@ def replay_conditionally(
     each key's records are folded in load order instead.
     """
     payload = [name for name in records.columns if name != feed.sequence]
-    # Single-element arrays give the two records the names that the condition uses.
-    opens = (
-        "exists(array(element_at(__kept, -1)), target -> "
-        f"exists(array(__next), source -> ({condition})))"
-    )
+    opens = _applied(condition, target="element_at(__kept, -1)", source="__next")
     fold = f"""
         aggregate(
             slice(__records, 2, size(__records)),
@@ -180,9 +162,6 @@ def replay_conditionally(
             (__kept, __next) -> if({opens}, concat(__kept, array(__next)), __kept)
         )"""
 
-    def load_order(a: Column, b: Column) -> Column:
-        return (a[feed.load] > b[feed.load]).cast("int") - (a[feed.load] < b[feed.load]).cast("int")
-
     def version(opening: Column, index: Column) -> Column:
         end = F.get("__versions", index + 1)[feed.load]
         return F.struct(
@@ -195,13 +174,112 @@ def replay_conditionally(
     history = (
         one_per_load(records, dimension, feed)
         .groupBy(cols(dimension.keys))
-        .agg(F.array_sort(F.collect_list(record(payload)), load_order).alias("__records"))
+        .agg(_in_load_order(record(payload), feed.load).alias("__records"))
         .withColumn("__versions", F.expr(fold))
         .select(*cols(dimension.keys), F.inline(F.transform("__versions", version)))
     )
     return Outcome(history, keyless(records, dimension))
 
 
+def _differing_records(
+    target: DataFrame, records: DataFrame, spec: MergeSpec, feed: Feed
+) -> DataFrame:
+    """The records that differ from their key's state, with carried columns and whether too early."""
+    values = comparable_record(target.schema, spec.tracked)
+    # A record is no change only if all current rows agree with it, and so with each other.
+    agreed = F.when(F.min(values) == F.max(values), F.min(values)).alias("__stored_values")
+    # Early loads come first and leave no trace, so what precedes the first other one is the table.
+    timely = F.when(~col("__early"), values)
+    before = F.coalesce(F.lag(timely).over(_by_load(spec, feed)), "__stored_values")
+    return (
+        _beside_current(one_per_load(records, spec, feed), target, spec, feed, agreed)
+        .withColumn("__differs", ~values.eqNullSafe(before))
+        .where("__differs")
+        .drop("__stored_values", "__differs")
+    )
+
+
+def _records_that_meet_the_condition(
+    target: DataFrame, records: DataFrame, spec: MergeSpec, feed: Feed
+) -> DataFrame:
+    """The same under a custom condition.
+
+    Until a key's first change its records are judged against its stored rows, by a join. From then
+    on each is judged against the version accepted last, by a fold over the key's loads.
+    """
+    if not isinstance(spec.condition, str):
+        raise ValueError("A one-pass backfill needs its condition as SQL text; use apply_loads.")
+    counted, on = Lookup(one_per_load(records, spec, feed), spec.keys), [*spec.keys, feed.load]
+    current = target.where(spec.is_current() & spec.has_key()).alias("target")
+    firing = (
+        sized_join(current, counted.rows.alias("source"), spec.keys, "inner", counted.bytes)
+        .where(F.expr(spec.condition))
+        .groupBy([col("source", name) for name in on])
+        .agg(F.lit(True).alias("__fires"))
+    )
+    judged = _beside_current(counted.rows, target, spec, feed, F.lit(True).alias("__stored"))
+    row = record(without(judged.columns, ["__stored"]))
+    stamps = bookkeeping.opening_stamps(spec, col(feed.load))
+    entry = F.struct(
+        col(feed.load).alias("load"),
+        row.alias("row"),
+        F.struct(*bookkeeping.as_stored(judged.schema, target.schema, stamps)).alias("version"),
+        (col("__stored").isNull() | col("__fires")).alias("meets_stored"),
+    )
+    last, entry_at = "try_element_at(__entries, try_element_at(__kept, -1))", "__entries[__at - 1]"
+    meets_last = _applied(spec.condition, target=f"{last}.version", source=f"{entry_at}.row")
+    fold = f"""
+        aggregate(
+            sequence(1, size(__entries)),
+            cast(array() AS array<int>),
+            (__kept, __at) -> if(
+                if(NOT {last}.row.__early, {meets_last}, {entry_at}.meets_stored),
+                array_append(__kept, __at),
+                __kept
+            ),
+            __kept -> transform(__kept, __at -> {entry_at}.row)
+        )"""
+    return (
+        judged.join(firing, on, "left")
+        .groupBy(cols(spec.keys))
+        .agg(_in_load_order(entry, "load").alias("__entries"))
+        .select(F.inline(F.expr(fold)))
+    )
+
+
+def _beside_current(
+    counted: DataFrame, target: DataFrame, spec: MergeSpec, feed: Feed, aggregate: Column
+) -> DataFrame:
+    """Add an ``aggregate`` of each key's current rows, what they hand on, and ``__early``."""
+    table = target.schema
+    carried = bookkeeping.carried_columns(table, _payload(counted, spec, feed), spec)
+    current = (
+        target.where(spec.is_current() & spec.has_key())
+        .groupBy(cols(spec.keys))
+        .agg(
+            F.max(col(spec.start)).alias("__newest_start"),
+            aggregate,
+            *[least(col(name), type_of(table, name)).alias(name) for name in carried],
+        )
+    )
+    early = F.coalesce(col(feed.load) <= col("__newest_start"), F.lit(False))
+    joined = counted.join(current, list(spec.keys), "left")
+    return joined.withColumn("__early", early).drop("__newest_start")
+
+
+def _applied(condition: str, target: str, source: str) -> str:
+    """``condition`` over two structs. Single-element arrays give them the names that it uses."""
+    return f"exists(array({target}), target -> exists(array({source}), source -> ({condition})))"
+
+
+def _in_load_order(entry: Column, load: str) -> Column:
+    """An aggregate: a key's entries, one for each of its loads, sorted by their field ``load``."""
+    return F.array_sort(
+        F.collect_list(entry),
+        lambda a, b: (a[load] > b[load]).cast("int") - (a[load] < b[load]).cast("int"),
+    )
+
+
 def _net_changes(records: DataFrame, spec: MergeSpec, feed: Feed) -> DataFrame:
     """Per key: its first and last record, its last change, and each kept column's last move."""
     load, state = col(feed.load), record(dict.fromkeys([feed.load, *_payload(records, spec, feed)]))
@@ -231,7 +309,7 @@ def _checked_target(
     target: DataFrame | None, records: DataFrame, spec: MergeSpec, feed: Feed
 ) -> DataFrame:
     """The table with all columns that ``spec`` maintains; an empty one in place of None."""
-    if not spec.is_standard or spec.condition is not None or spec.overwritten or spec.close_missing:
+    if not spec.is_standard or spec.overwritten or spec.close_missing:
         raise ValueError("A one-pass backfill follows the plain standard rules; use apply_loads.")
     batch = records.drop(*without(feed.columns, [*spec.compared, *spec.sequence]))
     time = type_of(records.schema, feed.load)

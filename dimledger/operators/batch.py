@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, none_null, record
+from dimledger.functions.columns import col, cols, none_null, record, type_of, without
 from dimledger.functions.sizes import row_bytes
+from dimledger.functions.times import collected, moment
 from dimledger.operators.records import greatest_per_key
-from dimledger.session import materialize_and_measure
+from dimledger.session import materialize_and_measure, new_folder
 from dimledger.spec import MergeSpec
 
+_LOAD = "dimledger_load"
+
 
 class Batch:
     """A batch, reduced and stored in one pass.
@@ -19,46 +24,94 @@ class Batch:
     source gives other rows when it is read again.
 
     Attributes:
+        source: The rows as delivered, or at least those that a merge may have to reject.
         rows: The number of rows in the batch.
         unusable_rows: Of those, the ones that lack a key or, where one is asked for, a sequence.
         bytes: The size of one row for each key.
         repeated_bytes: The size of one row for each key that has several and no way to choose.
     """
 
-    def __init__(self, source: DataFrame, spec: MergeSpec) -> None:
-        self._source, self._keys = source, cols(spec.keys)
-        self._usable = none_null([*spec.keys, *spec.sequence])
-        self._repeated = F.lit(False) if spec.sequence else col("__usable_rows") > 1
-        per_key = greatest_per_key(
-            source,
-            spec.keys,
-            F.when(self._usable, record(spec.sequence)),
-            F.count("*").alias("__rows"),
-            F.count_if(self._usable).alias("__usable_rows"),
-        )
-        size = row_bytes(source.schema)
-        self._per_key, total = materialize_and_measure(
-            per_key,
-            all_rows=F.sum("__rows"),
-            usable_rows=F.sum("__usable_rows"),
-            bytes=F.sum(size),
-            repeated_bytes=F.sum(F.when(self._repeated, size)),
-        )
-        self.rows: int = total["all_rows"]
-        self.unusable_rows: int = total["all_rows"] - total["usable_rows"]
-        self.bytes: int = total["bytes"]
-        self.repeated_bytes: int = total["repeated_bytes"]
+    def __init__(
+        self, source: DataFrame, per_key: DataFrame, spec: MergeSpec, total: dict[str, int]
+    ) -> None:
+        self.source, self._per_key, self._spec = source, per_key, spec
+        self.rows = total["all_rows"]
+        self.unusable_rows = total["all_rows"] - total["usable_rows"]
+        self.bytes = total["bytes"]
+        self.repeated_bytes = total["repeated_bytes"]
+
+    @classmethod
+    def of(cls, source: DataFrame, spec: MergeSpec) -> Batch:
+        per_key, total = materialize_and_measure(_reduced(source, spec), **_totals(source, spec))
+        return cls(source, per_key, spec, total)
+
+    @classmethod
+    def of_each_load(
+        cls, records: DataFrame, spec: MergeSpec, load: str, columns: list[str]
+    ) -> dict[datetime, Batch]:
+        """A batch with these ``columns`` for each time in column ``load``.
+
+        All of them are reduced in one shuffle and laid out in a folder each, so that the records
+        are not scanned again for every load.
+        """
+        spark, delivered = records.sparkSession, records.select(cols(columns))
+        records = records.select(*cols(columns), col(load).alias(_LOAD))
+
+        def by_load(rows: DataFrame) -> DataFrame:
+            folder = new_folder(spark)
+            rows.write.parquet(folder, partitionBy=_LOAD)
+            return spark.read.schema(rows.schema).parquet(folder)
+
+        def of_load(rows: DataFrame, at: datetime) -> DataFrame:
+            return rows.where(col(_LOAD) == moment(at)).select(cols(without(rows.columns, [_LOAD])))
+
+        per_key = by_load(_reduced(records, spec, _LOAD))
+        doubtful = by_load(records.where(~_is_usable(spec)) if spec.sequence else records)
+        totals = [value.alias(name) for name, value in _totals(delivered, spec).items()]
+        batches = {}
+        for total in per_key.groupBy(_LOAD).agg(*totals).collect():
+            at = collected(total[_LOAD], type_of(records.schema, _LOAD))
+            batches[at] = cls(of_load(doubtful, at), of_load(per_key, at), spec, total.asDict())
+        return batches
 
     def unique(self) -> DataFrame:
         """The row that counts for each key: its only one, or the greatest in sequence."""
-        decided = self._per_key.where((col("__usable_rows") > 0) & ~self._repeated)
+        decided = self._per_key.where((col("__usable_rows") > 0) & ~_is_repeated(self._spec))
         return decided.drop("__rows", "__usable_rows")
 
     def unusable(self) -> DataFrame:
-        return self._source.where(~self._usable)
+        return self.source.where(~_is_usable(self._spec))
 
     def all_keys(self) -> DataFrame:
-        return self._per_key.select(self._keys)
+        return self._per_key.select(cols(self._spec.keys))
 
     def repeated_keys(self) -> DataFrame:
-        return self._per_key.where(self._repeated).select(self._keys)
+        return self._per_key.where(_is_repeated(self._spec)).select(cols(self._spec.keys))
+
+
+def _is_usable(spec: MergeSpec) -> Column:
+    return none_null([*spec.keys, *spec.sequence])
+
+
+def _is_repeated(spec: MergeSpec) -> Column:
+    return F.lit(False) if spec.sequence else col("__usable_rows") > 1
+
+
+def _reduced(source: DataFrame, spec: MergeSpec, *within: str) -> DataFrame:
+    return greatest_per_key(
+        source,
+        [*within, *spec.keys],
+        F.when(_is_usable(spec), record(spec.sequence)),
+        F.count("*").alias("__rows"),
+        F.count_if(_is_usable(spec)).alias("__usable_rows"),
+    )
+
+
+def _totals(source: DataFrame, spec: MergeSpec) -> dict[str, Column]:
+    size = row_bytes(source.schema)
+    return {
+        "all_rows": F.sum("__rows"),
+        "usable_rows": F.sum("__usable_rows"),
+        "bytes": F.sum(size),
+        "repeated_bytes": F.sum(F.when(_is_repeated(spec), size).otherwise(0)),
+    }

@@ -16,6 +16,9 @@ UPDATED_BY, UPDATED_AT = "updated_by", "updated_at"
 AUDIT_COLUMNS = (CREATED_BY, CREATED_AT, UPDATED_BY, UPDATED_AT)
 # Marks a placeholder for a key that only facts have mentioned so far.
 INFERRED = "is_inferred"
+# How many rows a compaction has joined into a version, and the prefix of the key that it had before
+# it was folded into another. Like the mark above, they describe one version and not its successors.
+SOURCE_ROWS, FOLDED_PREFIX = "source_rows", "folded_from_"
 
 
 def generated_columns(data: StructType, spec: MergeSpec, time: DataType) -> dict[str, DataType]:
@@ -54,7 +57,8 @@ def carried_columns(table: StructType, supplied: Iterable[str], spec: MergeSpec)
     """What a new Type 2 version inherits from those it closes: all data not ``supplied``."""
     if not spec.keeps_history:
         return []
-    return without(table.names, [*supplied, *spec.validity, *AUDIT_COLUMNS, INFERRED])
+    origin = [INFERRED, SOURCE_ROWS, *[FOLDED_PREFIX + key for key in spec.keys]]
+    return without(table.names, [*supplied, *spec.validity, *AUDIT_COLUMNS, *origin])
 
 
 def only_current_rows(table: StructType, spec: MergeSpec) -> bool:
@@ -108,15 +112,19 @@ def assign(rows: DataFrame, condition: Column, values: Mapping[str, Column]) ->
 
 def conform(rows: DataFrame, table: StructType, stamps: Mapping[str, Column]) -> DataFrame:
     """``rows`` in the table's shape: stamped, with wider types, and null in columns they lack."""
-    lacking = {name: F.lit(None) for name in without(table.names, [*rows.columns, *stamps])}
+    return rows.select(as_stored(rows.schema, table, stamps))
+
+
+def as_stored(given: StructType, table: StructType, stamps: Mapping[str, Column]) -> list[Column]:
+    """The columns that ``conform`` makes of rows with the ``given`` schema."""
+    lacking = {name: F.lit(None) for name in without(table.names, [*given.names, *stamps])}
     narrower = {
         field.name: col(field.name)
-        for field in rows.schema
+        for field in given
         if type_of(table, field.name) not in (None, field.dataType)
     }
     values = typed(table, lacking | narrower | dict(stamps))
-    row = [values[name] if name in values else col(name) for name in table.names]
-    return rows.select(row).toDF(*table.names)
+    return [(values[name] if name in values else col(name)).alias(name) for name in table.names]
 
 
 def _touch(spec: MergeSpec, now: Column, by: str, at: str) -> dict[str, Column]:

@@ -44,7 +44,7 @@ def point_in_time_join(
         raise ValueError(f"The facts have columns named like the attributes {', '.join(taken)}.")
     added = {name: col(VERSION, name) for name in attributes}
     return (
-        VersionIndex(history, dimension)
+        VersionIndex(history, dimension, single_use=True)
         .attach(rows, facts.keys, facts.time)
         .withColumns(added | {"has_version": col(VERSION).isNotNull()})
         .drop(VERSION, KEY_KNOWN)
@@ -140,7 +140,7 @@ def restatements(
     booked, corrected = col(VERSION, attribute), col("__record", attribute)
     start = col(VERSION, dimension.start)
     return (
-        VersionIndex(history, dimension)
+        VersionIndex(history, dimension, single_use=True)
         .attach(materialize(preceded.where(col("__record").isNotNull())), facts.keys, facts.time)
         .where(col(VERSION).isNotNull() & (start.isNull() | (start <= col("__record", feed.time))))
         .where(~booked.eqNullSafe(corrected))

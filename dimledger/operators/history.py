@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import among, col, cols, record, without
 from dimledger.functions.compare import comparable_record
+from dimledger.operators.neighbours import with_neighbour
 from dimledger.operators.records import Outcome, greatest_per_key, is_placeable, unplaceable
 from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.operators.timeline import Timeline, following, previous, row_number
@@ -16,6 +17,8 @@ from dimledger.session import materialize
 from dimledger.spec import Dimension, Feed
 
 KNOWN_FROM, KNOWN_TO = "known_from", "known_to"
+# Marks a record that removes its key, and says whether an "update" or a "delete" ended a version.
+DELETES, ENDED_BY = "_deletes", "ended_by"
 
 
 def event_time_history(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> Outcome:
@@ -37,6 +40,27 @@ def event_time_history(records: DataFrame, dimension: Dimension, feed: Feed = Fe
     return Outcome(versions, unplaceable(records, dimension, feed))
 
 
+def history_with_deletes(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> DataFrame:
+    """The event-time history of records of which some, marked in ``DELETES``, remove their key.
+
+    A delete ends the open version, if any, and the next other record opens one whatever its values.
+    It beats all other records for the same moment. ``ended_by`` tells how each version ended.
+    """
+    keys, start, deletes = dimension.keys, dimension.start, col(DELETES)
+    counted = partial(greatest_per_key, keys=[*keys, start], order=record([DELETES, feed.sequence]))
+    values = comparable_record(records.schema, dimension.tracked)
+    timeline = Timeline.of(_points(records, dimension, feed, DELETES), keys, [start], counted)
+    cause = F.when(deletes, "delete").otherwise("update")
+    return (
+        _changes_of(timeline, F.struct(F.when(~deletes, values).alias("values")))
+        .add({dimension.end: following(col(start)), ENDED_BY: following(cause)})
+        .rows()
+        .where(~deletes)
+        .withColumn(dimension.flag, col(dimension.end).isNull())
+        .select(cols([*dimension.history_columns, ENDED_BY]))
+    )
+
+
 def splice_late_changes(
     history: DataFrame, records: DataFrame, dimension: Dimension, feed: Feed = Feed()
 ) -> Outcome:
@@ -76,46 +100,35 @@ def bitemporal_history(records: DataFrame, dimension: Dimension, feed: Feed = Fe
     """Every version that the event-time history has ever had, and the loads during which it did.
 
     A version is known from the load ``known_from`` up to but excluding ``known_to``, which is null
-    while it still holds. What is known of a key changes only with the loads that mention it, so a
-    record is evaluated once for each such load from its own onwards.
+    while it still holds.
+
+    No history is rebuilt for any load. A record stands for its moment during one period of loads.
+    That period is cut only where another record becomes the one before it, which decides whether it
+    opens a version, or where another opening becomes the next, which ends that version. So the work
+    grows with the records, and not with the number of loads.
     """
     keys, start, load = dimension.keys, dimension.start, col(feed.load)
-    points = _points(records, dimension, feed, feed.load)
-    # The array, like the window over one moment below, has at most one entry per load.
-    loads = (
-        points.select(*cols(keys), load)
-        .distinct()
-        .groupBy(cols(keys))
-        .agg(F.sort_array(F.collect_list(load)).alias("__loads"))
-    )
+    period, values = (KNOWN_FROM, KNOWN_TO), comparable_record(records.schema, dimension.tracked)
 
     def beliefs(rows: DataFrame) -> DataFrame:
-        """Each record once for every load after which it is the one that stands for its moment."""
+        # The window over one moment has at most one row per load.
         sent_later = (
             Window.partitionBy(cols([*keys, start]))
             .orderBy(col(feed.sequence).desc())
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        replaced = F.array_position("__loads", F.min(load).over(sent_later))
         return (
             greatest_per_key(rows, [*keys, start, feed.load], col(feed.sequence))
-            .withColumn("__first", F.array_position("__loads", load).cast("int"))
-            .withColumn("__last", F.coalesce(replaced.cast("int") - 1, F.size("__loads")))
-            .where(col("__first") <= col("__last"))
-            .withColumn("__position", F.explode(F.sequence("__first", "__last")))
-            .select(
-                *cols([*keys, start, *dimension.tracked]),
-                F.get("__loads", col("__position") - 1).alias(KNOWN_FROM),
-                F.get("__loads", "__position").alias(KNOWN_TO),
-            )
+            .withColumns({KNOWN_FROM: load, KNOWN_TO: F.min(load).over(sent_later)})
+            .where(col(KNOWN_TO).isNull() | (col(KNOWN_FROM) < col(KNOWN_TO)))
+            .select(cols([*keys, start, *dimension.tracked, *period]))
         )
 
-    points = materialize(Lookup(loads, keys).join(points, "inner"))
-    history = (
-        _changes(Timeline.of(points, keys, [start], beliefs, within=[KNOWN_FROM]), dimension)
-        .add({dimension.end: following(col(start))})
-        .rows(partial(_fuse_beliefs, dimension=dimension))
-    )
+    believed = Timeline.of(_points(records, dimension, feed, feed.load), keys, [start], beliefs)
+    compared = with_neighbour(believed, period, "__before", values)
+    openings = compared.where(~values.eqNullSafe(col("__before")))
+    versions = with_neighbour(openings, period, dimension.end, col(start), following=True)
+    history = versions.rows(partial(_fuse_beliefs, dimension=dimension))
     return Outcome(history, unplaceable(records, dimension, feed))
 
 
@@ -129,7 +142,10 @@ def _points(records: DataFrame, dimension: Dimension, feed: Feed, *more: str) ->
 
 def _changes(timeline: Timeline, dimension: Dimension) -> Timeline:
     """Keep each group's first point, and those that differ from the one before."""
-    values = comparable_record(timeline.whole.schema, dimension.tracked)
+    return _changes_of(timeline, comparable_record(timeline.whole.schema, dimension.tracked))
+
+
+def _changes_of(timeline: Timeline, values: Column) -> Timeline:
     return timeline.add({"__before": previous(values)}).where(~values.eqNullSafe(col("__before")))
 
 

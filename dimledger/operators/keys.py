@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols
+from dimledger.functions.columns import col, cols, record, type_of, without
 from dimledger.functions.sizes import row_bytes
+from dimledger.operators.bookkeeping import FOLDED_PREFIX
 from dimledger.operators.skew import Lookup, sized_join
+from dimledger.operators.temporal import VERSION, flatten
 from dimledger.operators.timeline import Timeline, previous, row_number
 from dimledger.session import materialize, materialize_and_measure
 from dimledger.spec import Dimension
@@ -115,3 +117,45 @@ def with_durable_key(rows: DataFrame, key: str, resolved: DataFrame, old: str) -
     survivors = resolved.where(col("hops") > 0).select(col(old), "final_id").toDF(key, "durable_id")
     joined = Lookup(survivors, [key]).join(rows, "left")
     return joined.withColumn("durable_id", F.coalesce(col("durable_id"), col(key)))
+
+
+def families(history: DataFrame, key: str, resolved: DataFrame, old: str) -> DataFrame:
+    """The retired keys that ``history`` has, and their survivors: ``key``, ``final_id``, ``hops``.
+
+    ``resolved`` comes from ``resolve_durable_keys``, with the retired key in column ``old``.
+    """
+    retired = resolved.where(col("hops") > 0).select(col(old).alias(key), "final_id", "hops")
+    stored = materialize(retired.join(history.select(col(key)).distinct(), key, "left_semi"))
+    survivors = stored.select("final_id").distinct()
+    return stored.union(survivors.select(col("final_id").alias("__key"), "final_id", F.lit(0)))
+
+
+def fold_histories(versions: DataFrame, dimension: Dimension, members: Lookup) -> DataFrame:
+    """One history without overlaps for each survivor, from the ``versions`` of its ``families``.
+
+    At each instant the covering version fewest links from the survivor wins, and then the greatest
+    by start, key and tracked values. Stretches whose winners agree in key and tracked values become
+    one version, with the other columns of its first winner and that key in ``folded_from_<key>``.
+    """
+    (key,) = dimension.keys
+    origin = FOLDED_PREFIX + key
+    first_key = F.coalesce(col(origin), col(key)) if type_of(versions.schema, origin) else col(key)
+    untracked = without(versions.columns, [*dimension.history_columns, origin])
+    candidate = F.struct(
+        -col("__hops"),
+        record([dimension.start, key, *dimension.tracked]),
+        F.struct(first_key.alias(origin), *cols(dimension.tracked)).alias("values"),
+        record(untracked).alias("untracked"),
+    )
+    named = Lookup(members.rows.toDF(key, "__survivor", "__hops"), [key], members.bytes)
+    ranked = named.join(versions, "inner").select(
+        col("__survivor").cast(type_of(versions.schema, key)).alias(key),
+        *cols([dimension.start, dimension.end]),
+        candidate.alias("__candidate"),
+    )
+    return (
+        flatten(ranked, dimension, col("__candidate"), same="values")
+        .select("*", f"{VERSION}.values.*", f"{VERSION}.untracked.*")
+        .withColumn(dimension.flag, col(dimension.end).isNull())
+        .select(cols([*without(versions.columns, [origin]), origin]))
+    )

@@ -4,7 +4,8 @@ It works in three steps. ``Batch`` first reduces the batch to one row per key an
 ``Merge.classify`` decides what becomes of each batch row, reading only the key and the compared
 columns of the table. ``Merge.apply`` then joins the table to just the rows that change something.
 A side that was measured as small is broadcast, so that a routine load does not shuffle the table
-at all; beyond that, the joins shuffle and spread their hot keys.
+at all. Beyond that, each step shuffles the batch once, and the table's hot keys, which are sought
+once, are spread out.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StringType
 
-from dimledger.functions.columns import col, cols, type_of, without
+from dimledger.functions.columns import col, cols, record, type_of, without
 from dimledger.functions.compare import least
 from dimledger.functions.times import moment, time_type
 from dimledger.operators import bookkeeping, schemas
@@ -30,7 +31,7 @@ from dimledger.operators.records import (
     reject,
 )
 from dimledger.operators.rules import SOURCE, TARGET, UpdateRule
-from dimledger.operators.skew import KeyJoin, sized_join
+from dimledger.operators.skew import HotKeys, KeyJoin, may_broadcast, sized_join
 from dimledger.spec import MergeSpec
 
 # The columns that a merge adds to the rows it reports on, beside ``REASON``.
@@ -39,6 +40,8 @@ ROWS_UPDATED = "_rows_updated"
 CHANGE_TYPE = "_change_type"
 
 INSERT, UPDATE, UNCHANGED, CLOSE, REJECT = "insert", "update", "unchanged", "close", "reject"
+# The action of a batch row that opens no version, but overwrites a column in the stored ones.
+CORRECT = "correct"
 
 _TOO_NEW = "__too_new"
 
@@ -50,11 +53,19 @@ class Merge:
         target: The stored rows, or None if the batch is to create the table.
         source: The batch.
         as_of: The moment at which the changes take effect.
+        archive: Closed versions that are kept apart, and that only overwritten columns reach.
     """
 
     def __init__(
-        self, target: DataFrame | None, source: DataFrame, spec: MergeSpec, as_of: datetime
+        self,
+        target: DataFrame | None,
+        source: DataFrame | Batch,
+        spec: MergeSpec,
+        as_of: datetime,
+        archive: DataFrame | None = None,
     ) -> None:
+        if isinstance(source, Batch):
+            self.batch, source = source, source.source
         names = [*source.columns, *([] if target is None else target.columns)]
         if taken := {name.lower() for name in names} & {ACTION, ROWS_UPDATED, REASON}:
             raise ValueError(f"The column name(s) {', '.join(sorted(taken))} are reserved.")
@@ -66,12 +77,12 @@ class Merge:
             schemas.check_merge(target.schema, source.schema, spec)
             target = bookkeeping.ensure_columns(target, spec, time_type(as_of))
             self.schema = target.schema
-        self.target, self.source, self.spec = target, source, spec
+        self.target, self.source, self.spec, self.archive = target, source, spec, archive
         self.rule = UpdateRule(self.schema, spec, moment(as_of))
 
     @cached_property
     def batch(self) -> Batch:
-        return Batch(self.source, self.spec)
+        return Batch.of(self.source, self.spec)
 
     def classify(self) -> DataFrame:
         """The batch rows with their ``ACTION`` and, if that is to reject them, the ``REASON``.
@@ -97,21 +108,43 @@ class Merge:
 
     def takes_effect(self) -> Column:
         """Whether ``apply`` needs a classified row."""
-        idle = [REJECT] if self.spec.overwritten else [REJECT, UNCHANGED]
-        return ~col(ACTION).isin(idle)
+        return ~col(ACTION).isin(REJECT, UNCHANGED)
+
+    def counts(self) -> list[Column]:
+        """Aggregates of the classified rows that say what the merge does; see ``load_log``."""
+        action = col(ACTION)
+        return [
+            F.count_if(action == INSERT).alias("inserted"),
+            F.count_if(action.isin(UPDATE, CORRECT)).alias("updated"),
+            F.count_if(action == UNCHANGED).alias("unchanged"),
+            F.count_if(action == CLOSE).alias("closed"),
+            F.count_if(action == REJECT).alias("rejected_rows"),
+            F.count_if(col(REASON) == STALE).alias("stale"),
+            F.zeroifnull(F.sum(F.when(action != REJECT, col(ROWS_UPDATED)))).alias("rows_updated"),
+        ]
+
+    def join(self, lookup_bytes: int) -> KeyJoin:
+        """The way to join stored rows to a side of that size."""
+        if may_broadcast(self.source.sparkSession, lookup_bytes):
+            return KeyJoin(self.spec.keys, broadcast=True)
+        return KeyJoin(self.spec.keys, hot=self._hot_keys)
+
+    def update(self, stored: DataFrame, accepted: DataFrame, accepted_bytes: int) -> DataFrame:
+        """Some stored rows as the merge leaves them."""
+        pairs = self._pair(self._conformed(stored), accepted, self.join(accepted_bytes), "left")
+        return pairs.select(self._row_after())
 
     def apply(self, accepted: DataFrame, accepted_bytes: int) -> DataFrame:
         """The whole table after the classified rows that ``takes_effect`` selects."""
         if self.target is None:
             return self.first_rows(accepted)
-        join = KeyJoin.choose(self.target, self.spec.keys, accepted_bytes)
+        join = self.join(accepted_bytes)
         reachable, parts = self.target, [self.inserts(accepted)]
         if self.spec.scd_type == 2 and not self.spec.overwritten and not join.broadcast:
             # Closed versions cannot change, so they bypass the shuffle.
             reachable = self.target.where(self.spec.is_current())
             parts.append(self.target.where(~self.spec.is_current()))
-        updated = self._pair(reachable, accepted, join, "left").select(self._row_after())
-        return reduce(DataFrame.union, parts, updated)
+        return reduce(DataFrame.union, parts, self.update(reachable, accepted, accepted_bytes))
 
     def change_rows(self, accepted: DataFrame, accepted_bytes: int) -> DataFrame:
         """The effects of ``apply``, as rows of the table with a ``CHANGE_TYPE``.
@@ -127,8 +160,7 @@ class Merge:
             F.struct(F.lit("update_before").alias(CHANGE_TYPE), *before),
             F.struct(F.lit("update_after").alias(CHANGE_TYPE), *self._row_after()),
         )
-        join = KeyJoin.choose(self.target, self.spec.keys, accepted_bytes)
-        changed = self._pair(self.target, accepted, join, "inner").where(
+        changed = self._pair(self._stored(), accepted, self.join(accepted_bytes), "inner").where(
             self._is_updated() | self._is_corrected()
         )
         return changed.select(F.inline(images)).union(inserts)
@@ -146,10 +178,24 @@ class Merge:
         stamps = bookkeeping.opening_stamps(self.spec, self.rule.now)
         return bookkeeping.conform(rows, self.schema, stamps | blank)
 
+    @cached_property
+    def _hot_keys(self) -> HotKeys | None:
+        return HotKeys.find(self._stored(), self.spec.keys)
+
+    def _conformed(self, stored: DataFrame) -> DataFrame:
+        fits = stored.columns == self.schema.names
+        return stored if fits else bookkeeping.conform(stored, self.schema, {})
+
+    def _stored(self) -> DataFrame:
+        if self.archive is None:
+            return self.target
+        return self.target.union(self._conformed(self.archive))
+
     def _candidates(self) -> DataFrame:
-        """The stored rows that a batch row can match."""
-        keyed = self.target.where(self.spec.has_key())
-        return keyed.where(self.spec.is_current()) if self.spec.keeps_history else keyed
+        """The stored rows that a batch row can change."""
+        keyed = self._stored().where(self.spec.has_key())
+        current_only = self.spec.keeps_history and not self.spec.overwritten
+        return keyed.where(self.spec.is_current()) if current_only else keyed
 
     def _classify_unusable(self) -> DataFrame:
         """Reject rows that lack a key or a sequence. The classic modes insert the keyless ones."""
@@ -164,7 +210,7 @@ class Merge:
             rows = sized_join(self.source, repeated, keys, "left_semi", size)
             return _rejected_or_new(rows, F.lit(DUPLICATE_KEY if self.spec.is_standard else None))
         stored_keys = self._candidates().select(cols(keys))
-        clashing = sized_join(stored_keys, repeated, keys, "left_semi", size).distinct()
+        clashing = self.join(size)(stored_keys, repeated, "left_semi").distinct()
         reasons = repeated.join(reject(clashing, DUPLICATE_KEY), list(keys), "left")
         return _rejected_or_new(sized_join(self.source, reasons, keys, "inner", size), col(REASON))
 
@@ -173,44 +219,90 @@ class Merge:
         unique = self.batch.unique()
         if self.target is None:
             return _decided(unique, INSERT).withColumn(ROWS_UPDATED, F.lit(None).cast("bigint"))
-        stored = self._candidates().alias(TARGET)
-        matches = (
-            sized_join(stored, unique.alias(SOURCE), self.spec.keys, "inner", self.batch.bytes)
-            .groupBy([col(TARGET, key) for key in self.spec.keys])
-            .agg(F.count_if(self.rule.fires).alias(ROWS_UPDATED), self._too_new(), *self._carried())
+        stored = self._candidates()
+        join = self.join(self.batch.bytes)
+        if join.broadcast:
+            return self._decide(self._findings_by_broadcast(unique, stored))
+        if join.hot is None:
+            return self._decide(self._findings_by_shuffle(unique, stored))
+        # There are only a few hot keys for each partition, and the batch has one row for each.
+        hot = self._findings_by_broadcast(join.hot.only(unique), stored)
+        others = self._findings_by_shuffle(join.hot.others(unique), join.hot.others(stored))
+        return self._decide(others).union(self._decide(hot))
+
+    def _findings_by_broadcast(self, unique: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each batch row, and a finding for each stored row of its key. The table stays put."""
+        keys = self.spec.keys
+        pairs = F.broadcast(unique).alias(SOURCE).join(stored.alias(TARGET), list(keys))
+        rows = unique.select(*cols(keys), record(unique.columns).alias("__row"))
+        findings = pairs.select(*cols(keys), self._finding().alias("__finding"))
+        return rows.unionByName(findings, allowMissingColumns=True)
+
+    def _findings_by_shuffle(self, unique: DataFrame, stored: DataFrame) -> DataFrame:
+        """The same from one join, whose partitioning ``_decide`` uses as it is."""
+        keys, marked = self.spec.keys, stored.withColumn("__stored", F.lit(True))
+        pairs = unique.alias(SOURCE).join(marked.alias(TARGET), list(keys), "left")
+        return pairs.select(
+            *cols(keys),
+            F.struct(*[col(SOURCE, name) for name in unique.columns]).alias("__row"),
+            F.when(col("__stored"), self._finding()).alias("__finding"),
         )
-        updates = col(ROWS_UPDATED) > 0
-        stale = updates & col(_TOO_NEW)
-        action = (
-            F.when(col(ROWS_UPDATED).isNull(), INSERT)
-            .when(stale, REJECT)
-            .when(updates, UPDATE)
-            .otherwise(UNCHANGED)
+
+    def _finding(self) -> Column:
+        """What comparing one stored row with its batch row shows."""
+        is_open = col(TARGET, self.spec.flag) if self.spec.keeps_history else F.lit(True)
+        carried = F.struct(*[col(TARGET, name) for name in self._carried])
+        return F.struct(
+            is_open.alias("is_open"),
+            self.rule.fires.alias("fires"),
+            self.rule.corrects().alias("corrects"),
+            (is_open & self._is_too_new()).alias("too_new"),
+            F.when(is_open, carried).alias("carried"),
+        )
+
+    def _decide(self, findings: DataFrame) -> DataFrame:
+        # A changed key closes all its current rows, not only those that differ from the batch.
+        reached = "is_open" if self.spec.keeps_history else "fires"
+        updates, corrected = "bool_or(__finding.fires)", "count_if(__finding.corrects)"
+        action = f"""CASE
+            WHEN count_if(__finding.is_open) = 0 THEN '{INSERT}'
+            WHEN {updates} AND bool_or(__finding.too_new) THEN '{REJECT}'
+            WHEN {updates} THEN '{UPDATE}'
+            WHEN {corrected} > 0 THEN '{CORRECT}'
+            ELSE '{UNCHANGED}' END"""
+        changed = f"if({updates}, count_if(__finding.{reached} OR __finding.corrects), {corrected})"
+        carried = [
+            least(col("__finding", "carried", name), type_of(self.schema, name)).alias(name)
+            for name in self._carried
+        ]
+        decided = findings.groupBy(cols(self.spec.keys)).agg(
+            F.first("__row", ignorenulls=True).alias("__row"),
+            F.expr(changed).alias(ROWS_UPDATED),
+            F.expr(action).alias(ACTION),
+            *carried,
         )
-        compared = unique.join(matches, list(self.spec.keys), "left")
-        return _decided(compared, action, F.when(stale, STALE)).drop(_TOO_NEW)
+        reason = F.when(col(ACTION) == REJECT, STALE).alias(REASON)
+        return decided.select("__row.*", ROWS_UPDATED, *cols(self._carried), ACTION, reason)
 
     def _missing_keys(self) -> DataFrame:
         """The current keys that are not in the batch, not even among its rejected rows."""
-        keys, stored = self.spec.keys, self._candidates().alias(TARGET)
+        current = self.target.where(self.spec.has_key() & self.spec.is_current()).alias(TARGET)
         missing = (
-            sized_join(stored, self.batch.all_keys(), keys, "left_anti", self.batch.bytes)
-            .groupBy(cols(keys))
-            .agg(F.count("*").alias(ROWS_UPDATED), self._too_new())
+            self.join(self.batch.bytes)(current, self.batch.all_keys(), "left_anti")
+            .groupBy(cols(self.spec.keys))
+            .agg(F.count("*").alias(ROWS_UPDATED), F.count_if(self._is_too_new()).alias(_TOO_NEW))
         )
-        return _decided(missing.where(~col(_TOO_NEW)), CLOSE).drop(_TOO_NEW)
+        return _decided(missing.where(col(_TOO_NEW) == 0), CLOSE).drop(_TOO_NEW)
 
-    def _too_new(self) -> Column:
-        """Whether closing a key's versions now would end one of them at or before its start."""
+    def _is_too_new(self) -> Column:
+        """Whether closing a version now would end it at or before its start."""
         if not self.spec.keeps_history:
-            return F.lit(False).alias(_TOO_NEW)
-        return (F.count_if(col(TARGET, self.spec.start) >= self.rule.now) > 0).alias(_TOO_NEW)
+            return F.lit(False)
+        return col(TARGET, self.spec.start) >= self.rule.now
 
-    def _carried(self) -> list[Column]:
-        return [
-            least(col(TARGET, name), type_of(self.schema, name)).alias(name)
-            for name in bookkeeping.carried_columns(self.schema, self.source.columns, self.spec)
-        ]
+    @cached_property
+    def _carried(self) -> list[str]:
+        return bookkeeping.carried_columns(self.schema, self.source.columns, self.spec)
 
     def _pair(self, stored: DataFrame, accepted: DataFrame, join: KeyJoin, how: str) -> DataFrame:
         # A key that is inserted has no current row, but may have old versions to correct.
@@ -221,7 +313,6 @@ class Merge:
     def _is_updated(self) -> Column:
         if not self.spec.keeps_history:
             return (col(ACTION) == UPDATE) & self.rule.fires
-        # A changed key closes all its current rows, not only those that differ from the batch.
         return col(ACTION).isin(UPDATE, CLOSE) & col(TARGET, self.spec.flag)
 
     def _is_corrected(self) -> Column:

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import any_of, col, cols, require_columns, type_of
 from dimledger.functions.compare import comparable_record, differs, differs_ignoring_nulls
+from dimledger.operators.merge import Merge
 from dimledger.operators.records import single_rows
 from dimledger.operators.rules import SOURCE, TARGET
 from dimledger.operators.skew import KeyJoin
-from dimledger.spec import Dimension
+from dimledger.spec import Dimension, MergeSpec
 
 _ACTIONS = ("inserted", "updated", "unchanged", "not_in_batch", "rejected")
 
 
+def dry_run(target: DataFrame, source: DataFrame, spec: MergeSpec, as_of: datetime) -> DataFrame:
+    """The counts that the real merge would log, as one row; see ``load_log``.
+
+    It makes the same checks and classifies the batch by the same code, for any type, mode and
+    condition, but writes no table.
+    """
+    merge = Merge(target, source, spec, as_of)
+    batch_rows = F.lit(merge.batch.rows).cast("bigint").alias("batch_rows")
+    return merge.classify().agg(batch_rows, *merge.counts())
+
+
 def detect_changes(target: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per stored row that the batch changes, with ``<column>_changed`` for each column.
 

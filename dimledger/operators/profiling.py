@@ -76,7 +76,7 @@ def screen_loads(
     """
     load = col(feed.load)
     counted = materialize(_counted(records, dimension, feed))
-    undecided = col("abnormal") & ~any_of(load == moment(at) for at in approved)
+    undecided = col("abnormal") & ~load.isin([moment(at) for at in approved])
     verdicts, is_held = [], []
     while True:
         scores = materialize(_score(_profile(counted, dimension, feed), feed, tolerance))

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import col, cols, record, type_of, without
-from dimledger.functions.compare import is_orderable
+from dimledger.functions.columns import among, col, cols, record, type_of, without
+from dimledger.functions.compare import is_orderable, least
 from dimledger.functions.times import lower_bound, upper_bound
-from dimledger.operators.bookkeeping import INFERRED, conform
+from dimledger.operators.bookkeeping import INFERRED, SOURCE_ROWS, UPDATED_AT, conform
 from dimledger.operators.records import NULL_KEY, Outcome, greatest_per_key, keyless, reject
+from dimledger.operators.skew import Lookup
 from dimledger.operators.timeline import Timeline, following, highest_before, latest
 from dimledger.session import materialize
 from dimledger.spec import Dimension
@@ -55,24 +56,33 @@ def integrity_problems(history: DataFrame, dimension: Dimension) -> DataFrame:
 def compact_versions(history: DataFrame, dimension: Dimension) -> Outcome:
     """Join the versions of a key that hold the same tracked values and touch or overlap.
 
-    ``source_rows`` counts the rows behind each stretch. A gap is never bridged. Rows that have no
-    key or cover nothing are rejected.
+    ``source_rows`` counts the rows behind each stretch. It takes its untracked columns from its
+    first row, and ``updated_at`` from the one written last. A gap is never bridged. Rows that have
+    no key or cover nothing are rejected.
     """
-    group = [*dimension.keys, *dimension.tracked]
+    group, names = [*dimension.keys, *dimension.tracked], without(history.columns, [SOURCE_ROWS])
     start, reach = lower_bound(col(dimension.start)), col("__reach")
     end = _latest_end(col(dimension.end))
+    untracked = without(names, dimension.history_columns)
+    stamps = [F.max(col(name)).alias(name) for name in among(untracked, [UPDATED_AT])]
+    rows = history.withColumn("__first", record(without(untracked, [UPDATED_AT])))
+    first = least(col("__first"), type_of(rows.schema, "__first")).alias("__first")
 
     def join_up(starts: DataFrame) -> DataFrame:
         return starts.groupBy(*cols(group), col("__stretch", "time").alias(dimension.start)).agg(
             end.alias(dimension.end),
             end.isNull().alias(dimension.flag),
-            F.sum("__rows").alias("source_rows"),
+            F.sum("__rows").alias(SOURCE_ROWS),
+            F.min_by("__first", start).alias("__first"),
+            *stamps,
         )
 
     stretches = (
-        _sweep(history, dimension, within=dimension.tracked)
+        _sweep(rows, dimension, first, *stamps, within=dimension.tracked)
         .add({"__stretch": latest(F.when(reach.isNull() | (start > reach), start))})
         .rows(join_up)
+        .select("*", "__first.*")
+        .select(cols([*names, SOURCE_ROWS]))
     )
     unusable = history.where(~dimension.has_key() | dimension.covers_nothing())
     reason = F.when(dimension.has_key(), EMPTY_INTERVAL).otherwise(NULL_KEY)
@@ -104,8 +114,8 @@ def repair_intervals(history: DataFrame, dimension: Dimension) -> Outcome:
     return Outcome(repaired.select(columns), dropped.union(keyless(history, dimension)))
 
 
-def reopen_frozen_keys(history: DataFrame, dimension: Dimension) -> DataFrame:
-    """Give each key whose versions have all ended a current one, starting where the last ended.
+def reopened_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """A current version for each key whose versions have all ended, starting where the last ended.
 
     This is the way out for a table on which classic Type 2 has expired rows without successors.
     The new version repeats the data of the last.
@@ -115,40 +125,49 @@ def reopen_frozen_keys(history: DataFrame, dimension: Dimension) -> DataFrame:
     recency = record([dimension.end, dimension.start, *dimension.tracked])
     last = greatest_per_key(history.where(dimension.has_key()), dimension.keys, recency, alive)
     stamps = {dimension.start: end, dimension.end: F.lit(None), dimension.flag: F.lit(True)}
-    return history.union(conform(last.where(~col("__alive")), history.schema, stamps))
+    return conform(last.where(~col("__alive")), history.schema, stamps)
 
 
 def infer_members(
     history: DataFrame, dimension: Dimension, facts: DataFrame, fact_keys: Sequence[str]
 ) -> DataFrame:
-    """Add a placeholder, always valid and marked ``is_inferred``, for each key only facts know."""
+    """The history with ``is_inferred`` on every row, and with its missing ``placeholders``."""
+    return mark_inferred(history).union(placeholders(history, dimension, facts, fact_keys))
+
+
+def mark_inferred(history: DataFrame) -> DataFrame:
+    """Set ``is_inferred`` to false wherever it is not true. Only placeholders store a value."""
     marked = type_of(history.schema, INFERRED) is not None
-    inferred = col(INFERRED).eqNullSafe(True) if marked else F.lit(False)
-    history = history.withColumn(INFERRED, inferred)
-    mentioned = facts.select(cols(fact_keys)).toDF(*dimension.keys)
-    unknown = (
-        mentioned.withColumn("__known", F.lit(False))
-        .union(history.select(*cols(dimension.keys), F.lit(True)))
-        .where(dimension.has_key())
-        .groupBy(cols(dimension.keys))
-        .agg(F.bool_or("__known").alias("__known"))
-        .where(~col("__known"))
-    )
+    return history.withColumn(INFERRED, col(INFERRED).eqNullSafe(True) if marked else F.lit(False))
+
+
+def placeholders(
+    history: DataFrame, dimension: Dimension, facts: DataFrame, fact_keys: Sequence[str]
+) -> DataFrame:
+    """A row, always valid and marked ``is_inferred``, for each key that only the facts know."""
+    mentioned = facts.select(cols(fact_keys)).toDF(*dimension.keys).where(dimension.has_key())
+    mentioned = Lookup(mentioned.distinct(), dimension.keys)
+    known = history.select(cols(dimension.keys))
+    # A few facts do not shuffle the keys of a large history.
+    known = mentioned.join(known, "left_semi") if mentioned.is_small else known
+    unknown = mentioned.rows.join(known.distinct(), list(dimension.keys), "left_anti")
     stamps = {dimension.flag: F.lit(True), INFERRED: F.lit(True)}
-    return history.union(conform(unknown, history.schema, stamps))
+    return conform(unknown, mark_inferred(history).schema, stamps)
 
 
-def _sweep(history: DataFrame, dimension: Dimension, within: Sequence[str] = ()) -> Timeline:
+def _sweep(
+    history: DataFrame, dimension: Dimension, *more: Column, within: Sequence[str] = ()
+) -> Timeline:
     """Each key's distinct starts in order, for the rows that have a key and cover something.
 
-    Each start has the number of its ``__rows`` and the latest of their ends. ``__reach`` is the
-    latest end of all rows that start earlier and agree in the columns ``within``.
+    Each start has the number of its ``__rows``, the latest of their ends, and ``more`` aggregates.
+    ``__reach`` is the latest end of all rows that start earlier and agree in the columns ``within``.
     """
     keys, end = dimension.keys, col(dimension.end)
 
     def per_start(rows: DataFrame) -> DataFrame:
         return rows.groupBy(cols([*keys, *within, dimension.start])).agg(
-            F.count("*").alias("__rows"), _latest_end(end).alias(dimension.end)
+            F.count("*").alias("__rows"), _latest_end(end).alias(dimension.end), *more
         )
 
     usable = history.where(dimension.has_key() & ~dimension.covers_nothing())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, without
@@ -12,7 +12,10 @@ from dimledger.functions.times import moment
 from dimledger.operators.bookkeeping import CREATED_AT, CREATED_BY, UPDATED_AT, UPDATED_BY, assign
 from dimledger.spec import Dimension
 
-ARCHIVE_YEAR = "archive_year"
+
+def is_undone(dimension: Dimension, to: datetime) -> Column:
+    """Whether ``roll_back`` removes or reopens a row."""
+    return (F.greatest(col(dimension.start), col(dimension.end)) > moment(to)).eqNullSafe(True)
 
 
 def roll_back(history: DataFrame, dimension: Dimension, to: datetime) -> DataFrame:
@@ -29,10 +32,6 @@ def roll_back(history: DataFrame, dimension: Dimension, to: datetime) -> DataFra
     return assign(remaining, col(dimension.end) > limit, reopened)
 
 
-def split_archive(
-    history: DataFrame, dimension: Dimension, closed_by: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that stay live, and those closed by ``closed_by`` with their ``archive_year``."""
-    end = col(dimension.end)
-    old = col(dimension.flag).eqNullSafe(False) & end.isNotNull() & (end <= moment(closed_by))
-    return history.where(~old), history.where(old).withColumn(ARCHIVE_YEAR, F.year(end))
+def is_closed_by(dimension: Dimension, at: datetime) -> Column:
+    """Whether a row is surely not current, and ended at or before ``at``."""
+    return (~col(dimension.flag) & (col(dimension.end) <= moment(at))).eqNullSafe(True)

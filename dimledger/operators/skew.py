@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimledger import settings
@@ -31,6 +31,10 @@ _SAMPLE_HITS = 400
 _PIECES_PER_PARTITION = 4
 
 
+def may_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    return measured_bytes <= settings.BROADCAST_BYTES.get(spark)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that have too many rows for one task. Null counts as a key value.
@@ -120,7 +124,7 @@ class KeyJoin:
     @classmethod
     def choose(cls, rows: DataFrame, keys: Sequence[str], lookup_bytes: int) -> KeyJoin:
         """Broadcast a lookup that was measured as small; beyond that, shuffle with salt."""
-        if lookup_bytes <= settings.BROADCAST_BYTES.get(rows.sparkSession):
+        if may_broadcast(rows.sparkSession, lookup_bytes):
             return cls(keys, broadcast=True)
         return cls.salted(rows, keys)
 
@@ -141,17 +145,31 @@ def sized_join(
 
 
 class Lookup:
-    """The right side of a join, computed and measured once and then joined at will."""
+    """The right side of a join, computed and measured once and then joined at will.
+
+    Rows whose size is known already, as ``measured_bytes``, are used as they are.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], measured_bytes: int | None = None
+    ) -> None:
+        self.keys, self.rows, self.bytes = keys, rows, measured_bytes
+        if measured_bytes is None:
+            self.rows, total = materialize_and_measure(rows, bytes=F.sum(row_bytes(rows.schema)))
+            self.bytes = total["bytes"]
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.keys = keys
-        self.rows, total = materialize_and_measure(rows, bytes=F.sum(row_bytes(rows.schema)))
-        self.bytes = total["bytes"]
+    @property
+    def is_small(self) -> bool:
+        return may_broadcast(self.rows.sparkSession, self.bytes)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows``, as the left side, to this table."""
         return sized_join(rows, self.rows, self.keys, how, self.bytes)
 
+    def join_even(self, rows: DataFrame, how: str) -> DataFrame:
+        """``join`` for ``rows`` that are known to have no hot key, which saves looking for one."""
+        return KeyJoin(self.keys, broadcast=self.is_small)(rows, self.rows, how)
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ``rows`` whose key is in this table, stored for repeated use, and all the others."""
         join = KeyJoin.choose(rows, self.keys, self.bytes)

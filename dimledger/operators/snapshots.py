@@ -54,6 +54,27 @@ def snapshot_changes(snapshots: DataFrame, dimension: Dimension, taken_at: str)
     return net_changes(states, [taken_at, *dimension.keys], dimension, col("__old"), col("__new"))
 
 
+def departures(snapshots: DataFrame, dimension: Dimension, taken_at: str) -> DataFrame:
+    """Each time that a key has left: the key, and the first extract that no longer had it."""
+    seen = snapshots.where(dimension.has_key()).select(cols([*dimension.keys, taken_at])).distinct()
+    seen_next = F.lead(col(taken_at)).over(_in_order(dimension, taken_at))
+    return (
+        Lookup(_calendar(snapshots, taken_at), [taken_at])
+        .join(seen, "inner")
+        .withColumn("__stays", seen_next.eqNullSafe(col("__next_extract")))
+        .where(~col("__stays"))
+        .select(*cols(dimension.keys), col("__next_extract").alias(taken_at))
+    )
+
+
+def departed_keys(snapshots: DataFrame, dimension: Dimension, taken_at: str) -> DataFrame:
+    """The keys that some extract has, but not the newest."""
+    newest = snapshots.select(F.max(col(taken_at))).scalar()
+    keyed = snapshots.where(dimension.has_key())
+    last_seen = keyed.groupBy(cols(dimension.keys)).agg(F.max(col(taken_at)).alias("__last_seen"))
+    return last_seen.where(col("__last_seen") < newest).drop("__last_seen")
+
+
 def _sightings(snapshots: DataFrame, dimension: Dimension, taken_at: str) -> DataFrame:
     """One row per key and extract, with ``__old``: its values in the extract just before, if any.
 

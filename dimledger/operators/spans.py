@@ -34,9 +34,14 @@ _LEVEL = "__level"
 _LEVELS = 64
 
 
+def ends_of_time(intervals: DataFrame) -> list[Column]:
+    """The times that stand for a null start and for a null end."""
+    return [F.lit(day).cast(intervals.schema[START].dataType) for day in _ENDS_OF_TIME]
+
+
 def bounds(intervals: DataFrame) -> tuple[Column, Column]:
     """The start and the end, with the ends of time in place of null, to be joined on."""
-    earliest, latest = (F.lit(day).cast(intervals.schema[START].dataType) for day in _ENDS_OF_TIME)
+    earliest, latest = ends_of_time(intervals)
     return F.coalesce(col(START), earliest), F.coalesce(col(END), latest)
 
 

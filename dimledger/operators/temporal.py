@@ -9,18 +9,21 @@ whose work grows with rows plus versions instead of rows times versions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger import settings
-from dimledger.functions.columns import col, cols, none_null, record, without
+from dimledger.functions.columns import col, cols, none_null, record, type_of, without
+from dimledger.functions.compare import comparable
+from dimledger.functions.sizes import row_bytes
 from dimledger.operators import spans
 from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.operators.spans import BLOCK, END, END_TICK, START, START_TICK
-from dimledger.operators.timeline import Timeline, latest
-from dimledger.session import materialize
+from dimledger.operators.timeline import Timeline, following, latest, previous
+from dimledger.session import materialize, materialize_and_measure
 from dimledger.spec import Dimension
 
 # The columns that ``VersionIndex.attach`` adds.
@@ -29,19 +32,43 @@ KEY_KNOWN = "_key_known"
 
 
 class VersionIndex:
-    """A Type 2 history, prepared once for any number of point-in-time lookups."""
+    """A Type 2 history, prepared for point-in-time lookups.
 
-    def __init__(self, history: DataFrame, dimension: Dimension) -> None:
+    It is stored for any number of them, unless ``single_use`` says that there will be only one.
+    """
+
+    def __init__(self, history: DataFrame, dimension: Dimension, single_use: bool = False) -> None:
         self._keys = _join_keys(dimension.keys)
         intervals = _intervals(history, dimension, dimension.keys, dimension.version(), VERSION)
-        self._long = _long_histories(self._keys, intervals)
+        self._long, short_bytes = _long_histories(self._keys, intervals)
         short = intervals
         if self._long is not None:
             long, short = self._long.split(intervals)
             self._steps = materialize(_steps(long, self._keys))
         # No key that is left has more than LONG_HISTORY_VERSIONS rows, which bounds the array.
         versions = F.collect_list(record([START, END, VERSION])).alias("__versions")
-        self._short = Lookup(short.groupBy(self._keys).agg(versions), self._keys)
+        by_key = short.groupBy(self._keys).agg(versions)
+        self._short = Lookup(by_key, self._keys, short_bytes if single_use else None)
+
+    def narrowed_to(self, facts: DataFrame, keys: Sequence[str]) -> VersionIndex:
+        """The part of the index that some facts need, so that a few of them do not shuffle it all.
+
+        An index that can be broadcast stays as it is, and so does one for too many distinct keys.
+        """
+        if self._short.is_small and self._long is None:
+            return self
+        wanted = Lookup(facts.select(cols(keys)).toDF(*self._keys).distinct(), self._keys)
+        if not wanted.is_small:
+            return self
+
+        def cut_down(side: Lookup) -> Lookup:
+            return side if side.is_small else Lookup(wanted.join(side.rows, "left_semi"), side.keys)
+
+        part = copy(self)
+        part._short = cut_down(self._short)
+        if self._long is not None:
+            part._long, part._steps = cut_down(self._long), wanted.join(self._steps, "left_semi")
+        return part
 
     def attach(self, facts: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         """Each fact exactly once, with the ``VERSION`` of its key that covers its ``time``.
@@ -128,7 +155,7 @@ def overlap_join(
         parent_dimension.values(),
         "__parent",
     )
-    long, pairs = _long_histories(keys, right), []
+    long, pairs = _long_histories(keys, right.select(keys))[0], []
     if long is not None:
         (long_left, left), (long_right, right) = long.split(left), long.split(right)
         pairs = _pair_by_block(long_left, long_right, keys)
@@ -142,6 +169,33 @@ def overlap_join(
     return reduce(DataFrame.union, (part.select(columns) for part in pairs))
 
 
+def flatten(history: DataFrame, dimension: Dimension, candidate: Column, same: str) -> DataFrame:
+    """Each key's intervals without overlaps: at every instant the greatest ``candidate`` wins.
+
+    ``candidate`` is a struct. The result has the keys, the start and the end of each longest stretch
+    whose winners agree in its field ``same``, and as ``VERSION`` the first of those winners.
+    """
+    keys = _join_keys(dimension.keys)
+    intervals = _intervals(history, dimension, dimension.keys, candidate, VERSION)
+    dtype = type_of(intervals.schema, VERSION)[same].dataType
+    winner = F.struct(comparable(col(VERSION, same), dtype).alias(same))
+    earliest, latest_time = spans.ends_of_time(intervals)
+    return (
+        Timeline.of(materialize(_steps(intervals, keys)), keys, [START])
+        .add({"__before": previous(winner)})
+        .where(~winner.eqNullSafe(col("__before")))
+        .add({END: following(col(START))})
+        .rows()
+        .where(col(VERSION).isNotNull())
+        .select(
+            *[col(key).alias(name) for key, name in zip(keys, dimension.keys)],
+            F.when(col(START) != earliest, col(START)).alias(dimension.start),
+            F.when(col(END) != latest_time, col(END)).alias(dimension.end),
+            VERSION,
+        )
+    )
+
+
 def _pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overlapping pairs, where ``right`` has few rows for each key."""
     pairs = KeyJoin.salted(left, keys)(left.alias("l"), right.alias("r"), "inner")
@@ -170,22 +224,24 @@ def _pair_by_block(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> li
 
 def _steps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each bound of a key's intervals, the version that wins from then until the next bound."""
+    rank = comparable(col(VERSION), type_of(intervals.schema, VERSION))
+    best = F.max_by(VERSION, rank).alias(VERSION)
     intervals = materialize(
         intervals.where(_not_false(col(START) < col(END)))
         .groupBy(START, END, *keys)
-        .agg(F.max(VERSION).alias(VERSION))
+        .agg(best)
     )
     ticks = spans.number_bounds(keys, intervals)
     best_per_block = (
         spans.tiling_blocks(spans.with_ticks(intervals, ticks), col(START_TICK), col(END_TICK))
         .groupBy(BLOCK, *keys)
-        .agg(F.max(VERSION).alias(VERSION))
+        .agg(best)
     )
     return (
         Lookup(best_per_block, [BLOCK, *keys])
         .join(spans.enclosing_blocks(ticks.rows, col(spans.TICK)), "left")
         .groupBy(col(spans.BOUND).alias(START), *keys)
-        .agg(F.max(VERSION).alias(VERSION))
+        .agg(best)
     )
 
 
@@ -201,11 +257,19 @@ def _intervals(
     )
 
 
-def _long_histories(keys: Sequence[str], intervals: DataFrame) -> Lookup | None:
-    """The keys with a long history, by an exact count; None if there are none."""
-    most = settings.LONG_HISTORY_VERSIONS.get(intervals.sparkSession)
-    long = Lookup(intervals.groupBy(keys).count().where(col("count") > most).drop("count"), keys)
-    return long if long.bytes else None
+def _long_histories(keys: Sequence[str], intervals: DataFrame) -> tuple[Lookup | None, int]:
+    """The keys with a long history, by an exact count, if any; and the bytes of all other rows."""
+    is_long = col("__rows") > settings.LONG_HISTORY_VERSIONS.get(intervals.sparkSession)
+    sizes = intervals.groupBy(keys).agg(
+        F.count("*").alias("__rows"), F.sum(row_bytes(intervals.schema)).alias("__bytes")
+    )
+    long, total = materialize_and_measure(
+        sizes,
+        keep=is_long,
+        long=F.sum(F.when(is_long, row_bytes(sizes.select(keys).schema))),
+        short=F.sum(F.when(~is_long, col("__bytes"))),
+    )
+    return Lookup(long.select(keys), keys, total["long"]) if total["long"] else None, total["short"]
 
 
 def _join_keys(keys: Sequence[str]) -> list[str]:

@@ -17,7 +17,7 @@ from dimledger.functions.columns import col, cols, record
 from dimledger.operators.skew import HotKeys
 from dimledger.session import materialize
 
-_SLICE = "__slice"
+SLICE = "__slice"
 _CARRY = "__carry"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -132,9 +132,9 @@ class Timeline:
         number = F.spark_partition_id()
         sliced = (
             prepare(hot.only(rows))
-            .withColumn(_SLICE, number)
-            .repartitionByRange(hot.pieces, *cols([*group, *order, _SLICE]))
-            .withColumn(_SLICE, F.struct(number.alias("number"), record(group).alias("group")))
+            .withColumn(SLICE, number)
+            .repartitionByRange(hot.pieces, *cols([*group, *order, SLICE]))
+            .withColumn(SLICE, F.struct(number.alias("number"), record(group).alias("group")))
         )
         return cls(group, order, whole, materialize(sliced))
 
@@ -152,7 +152,7 @@ class Timeline:
         """All rows, after a last step that treats each key on its own; see ``prepare``."""
         if self.sliced is None:
             return finish(self.whole)
-        return finish(self.whole).unionByName(finish(self.sliced.drop(_SLICE)))
+        return finish(self.whole).unionByName(finish(self.sliced.drop(SLICE)))
 
     def _add_within(
         self, rows: DataFrame, group: Sequence[str], columns: dict[str, Running]
@@ -162,14 +162,14 @@ class Timeline:
 
     def _add_by_slice(self, columns: dict[str, Running]) -> DataFrame:
         position = record(self.order)
-        slices = Window.partitionBy(col(_SLICE, "group")).orderBy(col(_SLICE, "number"))
+        slices = Window.partitionBy(col(SLICE, "group")).orderBy(col(SLICE, "number"))
         totals = [running.total(position).alias(name) for name, running in columns.items()]
         carry = [running.carry(col(name), slices).alias(name) for name, running in columns.items()]
         carries = (
-            self.sliced.groupBy(_SLICE).agg(*totals).select(_SLICE, F.struct(*carry).alias(_CARRY))
+            self.sliced.groupBy(SLICE).agg(*totals).select(SLICE, F.struct(*carry).alias(_CARRY))
         )
         combined = {
             name: running.combine(col(name), col(_CARRY, name)) for name, running in columns.items()
         }
-        within = self._add_within(self.sliced, [_SLICE], columns)
-        return within.join(carries, _SLICE).withColumns(combined).drop(_CARRY)
+        within = self._add_within(self.sliced, [SLICE], columns)
+        return within.join(carries, SLICE).withColumns(combined).drop(_CARRY)

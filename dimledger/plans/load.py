@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import col
 from dimledger.functions.sizes import row_bytes
 from dimledger.functions.times import time_type
-from dimledger.operators import merge as merging
+from dimledger.operators.batch import Batch
 from dimledger.operators.bookkeeping import ensure_columns
-from dimledger.operators.merge import ACTION, ROWS_UPDATED, Merge
+from dimledger.operators.merge import ROWS_UPDATED, Merge
 from dimledger.operators.records import RejectedRowsError
 from dimledger.sources.table import (
     ACCEPTED,
+    ARCHIVE,
     CHANGE_ROWS,
     CLOSED,
     REJECTED,
@@ -32,7 +33,7 @@ logger = logging.getLogger(__name__)
 
 _LOG_FIELDS = (
     "operation string, scd_type int, mode string, actor string, as_of string, "
-    "batch_rows bigint, rejected_rows bigint, inserted bigint, updated bigint, "
+    "batch_rows bigint, rejected_rows bigint, stale bigint, inserted bigint, updated bigint, "
     "unchanged bigint, closed bigint, rows_updated bigint, table_rows bigint"
 )
 
@@ -120,7 +121,7 @@ def apply_scd(
 
 def create_or_merge(
     table: VersionedTable,
-    source: DataFrame,
+    source: DataFrame | Batch,
     spec: MergeSpec,
     as_of: datetime | None = None,
     *,
@@ -139,13 +140,12 @@ def create_or_merge(
         raise
     if draft is not None:
         draft.state.marks |= marks or {}
-        state = draft.commit()
-        logger.info("%s: committed version %d: %s", table.path, state.version, state.log)
+        draft.commit()
 
 
 def stage_batch(
     table: VersionedTable,
-    source: DataFrame,
+    source: DataFrame | Batch,
     spec: MergeSpec,
     as_of: datetime | None = None,
     *,
@@ -155,7 +155,8 @@ def stage_batch(
     """Write the table's next state but leave the commit to the caller. None for an empty batch."""
     as_of = as_of or datetime.now(timezone.utc)
     draft = table.begin()
-    merge = Merge(rows_to_rewrite(draft, spec), source, spec, as_of)
+    archive = draft.read(ARCHIVE) if spec.overwritten and draft.has(ARCHIVE) else None
+    merge = Merge(rows_to_rewrite(draft, spec), source, spec, as_of, archive)
     operation = "create" if merge.target is None else "merge"
     logger.info("%s: schemas fit; starting the %s as of %s", table.path, operation, as_of)
     draft.state.log |= {
@@ -168,8 +169,8 @@ def stage_batch(
 
     if merge.target is None and not spec.is_standard and not spec.sequence:
         # A classic first load checks no keys, so there is nothing to classify.
-        accepted, size = source, 0
-        write_rows(draft, merge.first_rows(source), spec)
+        accepted, size = merge.source, 0
+        write_rows(draft, merge.first_rows(accepted), spec)
         draft.state.log |= dict.fromkeys(["batch_rows", "inserted"], draft.row_count(ROWS))
     elif merge.batch.rows == 0 and merge.target is not None:
         logger.warning("%s: the batch is empty; skipping the merge", table.path)
@@ -182,10 +183,12 @@ def stage_batch(
             (folder,) = draft.state.datasets[REJECTED].folders
             raise RejectedRowsError(f"{rejected} row(s) were rejected; see {table.path}/{folder}.")
         accepted = draft.read(ACCEPTED)
-        if _can_append(draft, spec):
+        if _can_append(draft):
             draft.write(ROWS, merge.inserts(accepted), append=True)
         else:
             write_rows(draft, merge.apply(accepted, size), spec)
+            if archive is not None:
+                _correct_archive(draft, merge, accepted, size)
 
     if change_rows:
         draft.write(CHANGE_ROWS, merge.change_rows(accepted, size))
@@ -196,7 +199,8 @@ def load_log(table: VersionedTable) -> DataFrame:
     """One row per batch that the table has taken in.
 
     ``inserted``, ``updated`` and ``unchanged`` count batch rows, ``closed`` the keys that a full
-    extract lacked, and ``rows_updated`` the stored rows that were updated or closed.
+    extract lacked, and ``rows_updated`` the stored rows that were updated, corrected or closed.
+    ``stale`` is the part of ``rejected_rows`` that came too late for its key's current version.
     """
     return table.log(_LOG_FIELDS).where(F.col("operation").isin("create", "merge")).fillna(0)
 
@@ -225,23 +229,22 @@ def _spares_closed_versions(spec: MergeSpec) -> bool:
 def _write_classified(draft: Draft, merge: Merge) -> int:
     """Write rejected and accepted rows in one pass, log their counts, return the accepted bytes."""
     classified, counts = merge.classify(), Observation()
-    action, accepted, rejected = col(ACTION), merge.takes_effect(), merge.is_rejected()
-    observed = classified.observe(
-        counts,
-        F.count_if(action == merging.INSERT).alias("inserted"),
-        F.count_if(action == merging.UPDATE).alias("updated"),
-        F.count_if(action == merging.UNCHANGED).alias("unchanged"),
-        F.count_if(action == merging.CLOSE).alias("closed"),
-        F.sum(F.when(accepted, col(ROWS_UPDATED))).alias("rows_updated"),
-        F.sum(F.when(accepted, row_bytes(classified.schema))).alias("accepted_bytes"),
-    )
+    accepted, rejected = merge.takes_effect(), merge.is_rejected()
+    size = F.sum(F.when(accepted, row_bytes(classified.schema)))
+    observed = classified.observe(counts, *merge.counts(), size.alias("accepted_bytes"))
     draft.write_split(observed.where(rejected | accepted), rejected, REJECTED, ACCEPTED)
     draft.state.log["batch_rows"] = merge.batch.rows
     draft.state.log |= {name: count or 0 for name, count in counts.get.items()}
     return draft.state.log["accepted_bytes"]
 
 
-def _can_append(draft: Draft, spec: MergeSpec) -> bool:
+def _correct_archive(draft: Draft, merge: Merge, accepted: DataFrame, size: int) -> None:
+    changed = accepted.where(col(ROWS_UPDATED) > 0)
+    years = draft.take_out(ARCHIVE, lambda rows: merge.join(size)(rows, changed, "left_semi"))
+    draft.write(ARCHIVE, merge.update(years, accepted, size), append=True)
+
+
+def _can_append(draft: Draft) -> bool:
     """Whether the stored rows can stay in their files: none changes, and the table owns them."""
-    unchanged = draft.state.log["rows_updated"] == 0 and not spec.overwritten
+    unchanged = draft.state.log["rows_updated"] == 0
     return unchanged and draft.has(ROWS) and not draft.state.datasets[ROWS].is_adopted

@@ -8,21 +8,22 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from dimledger.functions.columns import col, cols, type_of, without
+from dimledger.functions.columns import any_of, col, type_of, without
 from dimledger.functions.times import collected, moment
 from dimledger.operators.backfill import backfill_history, backfill_overwrites
-from dimledger.operators.retention import roll_back
+from dimledger.operators.batch import Batch
+from dimledger.operators.retention import is_undone, roll_back
 from dimledger.plans.load import create_or_merge, rows_to_rewrite, stage_batch, write_rows
-from dimledger.session import new_folder
-from dimledger.sources.table import CLOSED, ROWS, ConcurrentWriteError, VersionedTable
+from dimledger.sources.table import ARCHIVE, CLOSED, ROWS, ConcurrentWriteError, VersionedTable
 from dimledger.spec import Dimension, Feed, MergeSpec
 
 logger = logging.getLogger(__name__)
 
-_APPLIED = "applied_loads"
+_APPLIED, _HELD = "applied_loads", "held_loads"
 
 
 def apply_loads(
@@ -45,28 +46,50 @@ def backfill_loads(
 ) -> None:
     """Reach the rows that ``apply_loads`` would, in one pass over the table and as one state.
 
-    ``held`` are records that the caller has rejected already; they are stored with the others.
+    ``held`` are the records of whole loads that the caller has rejected already. They are stored
+    with the other rejects, each load only by the first run that holds it.
     """
     draft, pending = table.begin(), pending_loads(table, records, feed)
-    if pending:
-        records = records.where(col(feed.load) >= moment(pending[0]))
-    elif table.exists():
-        return
-    one_pass = backfill_history if spec.scd_type == 2 else backfill_overwrites
-    rows, rejected = one_pass(rows_to_rewrite(draft, spec), records, spec, feed)
-    write_rows(draft, rows, spec)
-    draft.set_aside(rejected if held is None else rejected.unionByName(held))
-    draft.state.marks |= _as_marks([*applied_loads(table), *pending])
-    draft.commit(operation="backfill", loads=len(pending))
+    applied, held_before = applied_loads(table), held_loads(table)
+    offered = [] if held is None else load_times(held, feed)
+    newly_held = sorted(set(offered) - {*applied, *held_before})
+    rejects = []
+    if pending or not table.exists():
+        records = records.where(col(feed.load) >= moment(pending[0])) if pending else records
+        one_pass = backfill_history if spec.scd_type == 2 else backfill_overwrites
+        rows, rejected = one_pass(rows_to_rewrite(draft, spec), records, spec, feed)
+        write_rows(draft, rows, spec)
+        rejects.append(rejected)
+    if newly_held:
+        rejects.append(held.where(any_of(col(feed.load) == moment(at) for at in newly_held)))
+    if rejects:
+        draft.set_aside(reduce(DataFrame.unionByName, rejects))
+        draft.state.marks |= _as_marks([*applied, *pending])
+        draft.state.marks |= _as_marks([*held_before, *newly_held], _HELD)
+        draft.commit(operation="backfill", loads=len(pending), held_loads=len(newly_held))
 
 
 def undo_loads(table: VersionedTable, dimension: Dimension, after: datetime) -> DataFrame:
-    """Roll a Type 2 table back and return it. The loads after that time are then pending again."""
-    draft = table.begin()
+    """Roll a Type 2 table back and return it. The loads after that time are then pending again.
+
+    The archive is rolled back in the same commit, and the versions that reopen leave it. Folders of
+    closed and archived versions that the undone loads did not touch are not rewritten.
+    """
+    draft, undone = table.begin(), is_undone(dimension, after)
+    rows = draft.read(ROWS)
+    for name in filter(draft.has, (CLOSED, ARCHIVE)):
+        touched = draft.take_out(name, lambda stored: stored.where(undone))
+        if name == ARCHIVE:
+            draft.write(ARCHIVE, touched.where(~undone), append=True)
+            touched = touched.where(undone)
+        rows = rows.unionByName(touched, allowMissingColumns=True)
+    rows = roll_back(rows, dimension, after)
+    draft.write_split(rows, dimension.is_current(), ROWS, CLOSED, append=[CLOSED])
     draft.state.marks |= _as_marks([at for at in applied_loads(table) if at <= after])
-    draft.state.log["as_of"] = after.isoformat(" ")
-    rows = roll_back(draft.read(ROWS, CLOSED), dimension, after)
-    return draft.finish("rollback", rows, rejected=None)
+    state = draft.commit(
+        operation="rollback", as_of=after.isoformat(" "), archived_rows=draft.row_count(ARCHIVE)
+    )
+    return table.read(state.version)
 
 
 def abandon_midway(
@@ -95,6 +118,11 @@ def applied_loads(table: VersionedTable) -> list[datetime]:
     return [datetime.fromisoformat(text) for text in table.state().marks.get(_APPLIED, [])]
 
 
+def held_loads(table: VersionedTable) -> list[datetime]:
+    """The loads whose records a backfill has set aside as a whole."""
+    return [datetime.fromisoformat(text) for text in table.state().marks.get(_HELD, [])]
+
+
 def pending_loads(table: VersionedTable, records: DataFrame, feed: Feed = Feed()) -> list[datetime]:
     """The loads of ``records`` that the table has not had, oldest first."""
     applied = set(applied_loads(table))
@@ -117,28 +145,27 @@ def load_times(records: DataFrame, feed: Feed = Feed()) -> list[datetime]:
 
 def _pending_batches(
     table: VersionedTable, records: DataFrame, spec: MergeSpec, feed: Feed
-) -> list[tuple[datetime, DataFrame]]:
-    """Time and batch of each pending load.
-
-    Several loads are first laid out in a folder each, so that the feed is not scanned for each.
-    """
+) -> list[tuple[datetime, DataFrame | Batch]]:
+    """Time and batch of each pending load."""
     pending, load = pending_loads(table, records, feed), col(feed.load)
-    if len(pending) > 1:
-        folder, columns = new_folder(table.spark), cols(records.columns)
-        records.where(load >= moment(pending[0])).write.parquet(folder, partitionBy=feed.load)
-        records = table.spark.read.schema(records.schema).parquet(folder).select(columns)
-    return [(at, _batch(records.where(load == moment(at)), spec, feed)) for at in pending]
+    if len(pending) < 2:
+        return [(at, _batch(records.where(load == moment(at)), spec, feed)) for at in pending]
+    backlog, columns = records.where(load >= moment(pending[0])), _batch(records, spec, feed).columns
+    batches = Batch.of_each_load(backlog, spec, feed.load, columns)
+    return [(at, batches[at]) for at in pending]
 
 
-def _apply_load(table: VersionedTable, batch: DataFrame, spec: MergeSpec, at: datetime) -> None:
+def _apply_load(
+    table: VersionedTable, batch: DataFrame | Batch, spec: MergeSpec, at: datetime
+) -> None:
     applied = applied_loads(table)
     if at in applied:
         raise ConcurrentWriteError(f"Another run has applied the load of {at} to {table.path}.")
     create_or_merge(table, batch, spec, at, marks=_as_marks([*applied, at]))
 
 
-def _as_marks(applied: list[datetime]) -> dict[str, list[str]]:
-    return {_APPLIED: [at.isoformat(" ") for at in applied]}
+def _as_marks(loads: list[datetime], name: str = _APPLIED) -> dict[str, list[str]]:
+    return {name: [at.isoformat(" ") for at in loads]}
 
 
 def _batch(records: DataFrame, spec: MergeSpec, feed: Feed) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from dimledger.sources.files import Folder
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
@@ -22,6 +27,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_applications_with_library: set[str] = set()
+
 
 def build_session(app_name: str = "dimledger", conf: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for dimension loads. The library works with any other session too."""
@@ -50,6 +57,22 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/dimledger/{uuid.uuid4().hex}"
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the executors import this library, whether or not it is installed on their machines."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package that is no folder was itself imported from an archive that Spark hands out.
+    if context.applicationId in _applications_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for file in package.rglob("*.py"):
+            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+    folder, name = Folder(spark, new_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
+    _applications_with_library.add(context.applicationId)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -7,27 +7,34 @@ see the state before. Nothing is ever overwritten or deleted.
 
 A state consists of named datasets. The table's own rows are ``ROWS`` plus ``CLOSED``: a Type 2
 merge appends the versions it closes to the latter, and later merges neither read nor rewrite them.
+Versions that were closed long ago may have moved on to ``ARCHIVE``.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
+import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dimledger.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 ROWS = "rows"
 CLOSED = "closed"
+ARCHIVE = "archive"
+EVERY_VERSION = (ROWS, CLOSED, ARCHIVE)
 REJECTED = "rejected"
 ACCEPTED = "accepted"
 CHANGE_ROWS = "change_rows"
@@ -35,6 +42,9 @@ CHANGE_ROWS = "change_rows"
 # These datasets describe a single run. All others stay in the following states until replaced.
 _PER_RUN = (REJECTED, ACCEPTED, CHANGE_ROWS)
 
+# The rejects of all runs, with the number of their run: one appended dataset per set of columns.
+_SET_ASIDE, _RUN = "set_aside-", "_rejected_in"
+
 _COMMITS, _DATA, _STREAM = "commits", "data", "stream"
 _RUN_FOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{12}")
 
@@ -45,12 +55,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Parquet folders that are read as one. Those of the table itself are relative to it."""
+    """Parquet folders that are read as one. Those of the table itself are relative to it.
+
+    Attributes:
+        partition_by: SQL such as ``year(day) AS year``, for each value of which a write makes a
+            folder. It is derived from the stored columns and is not one of them.
+    """
 
     schema: dict[str, Any]
     folders: list[str]
     row_count: int | None
-    partitioned: bool = False
+    partition_by: str | None = None
 
     @property
     def is_adopted(self) -> bool:
@@ -114,31 +129,33 @@ class VersionedTable:
         return self.scan(self.state(version), name)
 
     def all_rejected(self) -> DataFrame | None:
-        """The rows that any run has set aside, with the ``_version`` of that run; None if none."""
-        states = map(self.state, range(1, self.newest_version() + 1))
-        parts = [
-            self.scan(state, REJECTED).withColumn("_version", F.lit(state.version))
-            for state in states
-            if state.log["rejected_rows"]
-        ]
+        """The rows that any run has set aside, ``_rejected_in`` which version; None if none."""
+        state = self.state()
+        parts = [self.scan(state, name) for name in state.datasets if name.startswith(_SET_ASIDE)]
         by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(by_name, parts) if parts else None
 
-    def scan(self, state: State, name: str, *more: str) -> DataFrame:
-        """Dataset ``name`` of ``state``, together with those of ``more`` that it has."""
+    def scan(
+        self, state: State, name: str, *more: str, **partitions: Callable[[int], bool]
+    ) -> DataFrame:
+        """Dataset ``name`` of ``state``, together with those of ``more`` that it has.
+
+        A keyword names a numeric partition value, and skips the folders for which its test fails.
+        """
         if name not in state.datasets:
             raise FileNotFoundError(f"Version {state.version} of {self.path} has no {name}.")
-        first = state.datasets[name]
-        folders = [
-            f"{self.path}/{folder}" if _is_own(folder) else folder
-            for part in (name, *more)
-            if part in state.datasets
-            for folder in state.datasets[part].folders
-        ]
-        reader = self.spark.read.schema(StructType.fromJson(first.schema))
-        if first.partitioned and folders:
-            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
-        return reader.parquet(*folders)
+
+        def is_wanted(folder: str) -> bool:
+            label, _, value = folder.rpartition("/")[2].partition("=")
+            return label not in partitions or partitions[label](int(value))
+
+        parts = [state.datasets[part] for part in (name, *more) if part in state.datasets]
+        folders = [folder for part in parts for folder in part.folders if is_wanted(folder)]
+        return self.read_folders(folders, StructType.fromJson(parts[0].schema))
+
+    def read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder}" if _is_own(folder) else folder for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def log(self, fields: str) -> DataFrame:
         """One row per state: its ``version`` and the given fields (as DDL) of its log entry."""
@@ -158,7 +175,7 @@ class VersionedTable:
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> None:
         """Make existing Parquet files the first state, without copying them.
 
-        They are only ever read, and the next state no longer needs them.
+        They are only ever read, and are no longer needed once a merge has rewritten the rows.
         """
         if self.exists():
             raise ValueError(f"There is a table at {self.path} already.")
@@ -170,7 +187,9 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
         """Make ``rows`` the whole of the next state, and return them as read back."""
-        return self.begin().finish("replace", rows, rejected)
+        draft = self.begin()
+        draft.drop(ARCHIVE)
+        return draft.finish("replace", rows, rejected)
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame | tuple[DataFrame, DataFrame]]
@@ -217,9 +236,9 @@ class Draft:
     def has(self, name: str) -> bool:
         return name in self.state.datasets
 
-    def read(self, name: str, *more: str) -> DataFrame:
+    def read(self, name: str, *more: str, **partitions: Callable[[int], bool]) -> DataFrame:
         """Datasets as they stand now: as this draft wrote them, or else as they were before."""
-        return self.table.scan(self.state, name, *more)
+        return self.table.scan(self.state, name, *more, **partitions)
 
     def row_count(self, *names: str) -> int | None:
         """The rows in the named datasets together; None if some were adopted, and not counted."""
@@ -229,12 +248,48 @@ class Draft:
     def write(
         self, name: str, rows: DataFrame, append: bool = False, partition_by: str | None = None
     ) -> DataFrame:
-        """Replace or extend dataset ``name``, and return the new rows as read back."""
+        """Replace or extend dataset ``name``, and return the new rows as read back.
+
+        Rows that are appended are partitioned like those before; see ``Dataset``.
+        """
+        if append and self.has(name):
+            partition_by = partition_by or self.state.datasets[name].partition_by
         folder, counted = f"{self._folder}/{name}", Observation()
-        observed = rows.observe(counted, F.count("*").alias(name))
-        observed.write.parquet(f"{self.table.path}/{folder}", partitionBy=partition_by)
-        self._record(name, rows.schema, folder, counted.get[name], append, bool(partition_by))
-        return self.table.spark.read.schema(rows.schema).parquet(f"{self.table.path}/{folder}")
+        written, labels = self._with_run(rows, name), []
+        if partition_by:
+            written = written.selectExpr("*", partition_by)
+            labels = written.columns[-1:]
+            written = written.hint("rebalance", *labels)
+        observed = written.observe(counted, F.count("*").alias("rows"))
+        observed.write.parquet(f"{self.table.path}/{folder}", partitionBy=labels)
+        folders = [folder]
+        if partition_by:
+            folders = [f"{folder}/{n}" for n in self.table.folder.names(folder) if "=" in n]
+        self._record(name, rows.schema, folders, counted.get["rows"], append, partition_by)
+        return self.table.read_folders(folders, rows.schema)
+
+    def take_out(
+        self,
+        name: str,
+        select: Callable[[DataFrame], DataFrame],
+        **partitions: Callable[[int], bool],
+    ) -> DataFrame:
+        """Remove the folders in which a filter or semi-join finds rows, and return all their rows.
+
+        The caller appends what is to remain of them. All other folders stay as they are.
+        """
+        data, rows = self.state.datasets[name], self.read(name, **partitions)
+        file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        own_folder = F.regexp_extract(file, rf".*/({_DATA}/\d{{8}}-\w{{12}}/.*)/", 1)
+        found = select(rows.withColumn("__folder", own_folder)).select("__folder").distinct()
+        hit = {folder for (folder,) in found.collect()}
+        taken = [f for f in data.folders if f in hit or (hit and not _is_own(f))]
+        rows = self.table.read_folders(taken, rows.schema)
+        if taken:
+            left = [folder for folder in data.folders if folder not in taken]
+            count = data.row_count and data.row_count - rows.count() if left else 0
+            self.state.datasets[name] = replace(data, folders=left, row_count=count)
+        return rows
 
     def set_aside(self, rejected: DataFrame) -> None:
         """Store the run's rejects, gathered so that not every task leaves a file of a few rows."""
@@ -251,14 +306,15 @@ class Draft:
         """Write two datasets in one pass: the rows that meet ``condition``, and all others."""
         folder, label = f"{self._folder}/{matching}+{others}", f"dimledger_{matching}"
         counted, meets = Observation(), F.col(label)
-        observed = rows.withColumn(label, condition.eqNullSafe(True)).observe(
+        written = self._with_run(rows, matching, others)
+        observed = written.withColumn(label, condition.eqNullSafe(True)).observe(
             counted, F.count_if(meets).alias("true"), F.count_if(~meets).alias("false")
         )
         observed.write.parquet(f"{self.table.path}/{folder}", partitionBy=label)
         counts = counted.get
         for name, side in ((matching, "true"), (others, "false")):
             part = f"{folder}/{label}={side}"
-            self._record(name, rows.schema, part, counts[side], name in append)
+            self._record(name, rows.schema, [part], counts[side], name in append)
 
     def drop(self, name: str) -> None:
         """Leave a dataset out of the new state. Its files stay, for the states before."""
@@ -288,23 +344,31 @@ class Draft:
             raise ConcurrentWriteError(
                 f"Another run has written version {self.state.version} of {self.table.path}."
             ) from error
+        logger.info("%s: version %d: %s", self.table.path, self.state.version, self.state.log)
         return self.state
 
+    def _with_run(self, rows: DataFrame, *names: str) -> DataFrame:
+        return rows.withColumn(_RUN, F.lit(self.state.version)) if REJECTED in names else rows
+
     def _record(
         self,
         name: str,
         schema: StructType,
-        folder: str,
+        folders: list[str],
         count: int,
         append: bool,
-        partitioned: bool = False,
+        partition_by: str | None = None,
     ) -> None:
-        folders, total = [folder] if count else [], count
+        if name == REJECTED and count:
+            with_run = StructType([*schema, StructField(_RUN, IntegerType())])
+            columns = f"{zlib.crc32(schema.simpleString().encode()):08x}"
+            self._record(_SET_ASIDE + columns, with_run, folders, count, append=True)
+        folders, total = folders if count else [], count
         if append and self.has(name):
             before = self.state.datasets[name]
             folders = before.folders + folders
             total = None if before.row_count is None else before.row_count + count
-        self.state.datasets[name] = Dataset(schema.jsonValue(), folders, total, partitioned)
+        self.state.datasets[name] = Dataset(schema.jsonValue(), folders, total, partition_by)
 
 
 def _commit_file(version: int) -> str:

@@ -5,19 +5,25 @@ They store a record's key and tracked columns, and leave out the rest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dimledger.functions.columns import cols
+from dimledger.functions.columns import col, cols
+from dimledger.functions.compare import comparable_record
+from dimledger.functions.sizes import row_bytes
+from dimledger.functions.times import month_number
 from dimledger.operators.backfill import backfill_overwrites
-from dimledger.operators.history import event_time_history
-from dimledger.operators.records import is_placeable, record_fault, reject
+from dimledger.operators.history import DELETES, ENDED_BY, history_with_deletes
+from dimledger.operators.records import is_placeable, single_rows, unplaceable
 from dimledger.operators.skew import Lookup
 from dimledger.plans.load import stage_batch
 from dimledger.plans.series import load_times
-from dimledger.session import materialize
-from dimledger.sources.table import CLOSED, REJECTED, ROWS, Draft, VersionedTable
+from dimledger.session import materialize, materialize_and_measure
+from dimledger.sources.table import CLOSED, EVERY_VERSION, ROWS, Draft, VersionedTable
 from dimledger.spec import Dimension, Feed, MergeSpec
 from dimledger.streaming.runner import Sink
 
@@ -25,6 +31,7 @@ from dimledger.streaming.runner import Sink
 RECORDS = "records"
 
 _LAST_LOAD = "last_load"
+_MONTH = "dimledger_month"
 
 
 def latest_values(dimension: Dimension, feed: Feed = Feed()) -> Sink:
@@ -43,32 +50,43 @@ def latest_values(dimension: Dimension, feed: Feed = Feed()) -> Sink:
     return sink
 
 
-def event_time_versions(dimension: Dimension, feed: Feed = Feed()) -> Sink:
-    """Type 2 by change time, in any arrival order. An increment rebuilds only the keys it touches.
+def event_time_versions(
+    dimension: Dimension, feed: Feed = Feed(), deletes_when: Column | str | None = None
+) -> Sink:
+    """Type 2 by change time, in any arrival order.
 
-    The records are kept beside the history, because one that changed nothing when it arrived opens
-    a version once a late record lands just before it.
+    An increment rebuilds each key that it touches only from its earliest new record on. Closed
+    versions are appended, in a folder for the month in which they end, and a folder is rewritten
+    only if a late record really alters a version in it.
+
+    The records are kept beside the history, by month too. One that changed nothing when it arrived,
+    such as the delete of a key not yet seen, matters once a late record lands just before it.
+
+    Args:
+        deletes_when: Marks the records that remove their key. The table then has ``ended_by``.
     """
-    keys = dimension.keys
+    columns = [*dimension.history_columns, *([] if deletes_when is None else [ENDED_BY])]
 
     def sink(table: VersionedTable, increment: DataFrame) -> Draft:
         draft = table.begin()
         if draft.has(ROWS) and not draft.has(RECORDS):
             raise ValueError(f"The history at {table.path} has no records to be rebuilt from.")
-        usable = is_placeable(dimension, feed)
-        narrow = increment.select(cols([feed.sequence, feed.time, *keys, *dimension.tracked]))
-        screened = reject(narrow, record_fault(dimension, feed))
-        draft.write_split(screened, usable, RECORDS, REJECTED, append=[RECORDS])
+        deletes = F.expr(deletes_when) if isinstance(deletes_when, str) else F.lit(deletes_when)
+        narrow = increment.select(
+            *cols([feed.sequence, feed.time, *dimension.keys, *dimension.tracked]),
+            deletes.eqNullSafe(True).alias(DELETES),
+        )
+        draft.set_aside(unplaceable(narrow, dimension, feed))
+        usable, month = narrow.where(is_placeable(dimension, feed)), _by_month(narrow, feed.time)
+        fresh = draft.write(RECORDS, usable, append=True, partition_by=month)
         if draft.has(ROWS):
-            touched = Lookup(narrow.where(usable).select(cols(keys)).distinct(), keys)
-            records = materialize(touched.join(draft.read(RECORDS), "left_semi"))
-            rebuilt = event_time_history(records, dimension, feed)
-            kept = touched.join(draft.read(ROWS, CLOSED), "left_anti")
-            rows = kept.unionByName(rebuilt.rows.select(cols(dimension.history_columns)))
+            parts = _revise(draft, fresh, dimension, feed, columns)
         else:
-            rows = event_time_history(draft.read(RECORDS), dimension, feed).rows
-        draft.write(ROWS, rows.select(cols(dimension.history_columns)))
-        draft.drop(CLOSED)
+            built = history_with_deletes(fresh, dimension, feed).select(cols(columns))
+            parts = _by_dataset(materialize(built), dimension)
+        for name, rows in parts.items():
+            month = _by_month(rows, dimension.end) if name == CLOSED else None
+            draft.write(name, rows, append=True, partition_by=month)
         return draft
 
     return sink
@@ -94,6 +112,61 @@ def load_by_load(spec: MergeSpec, feed: Feed = Feed(), moved_at: str | None = No
     return sink
 
 
+def _revise(
+    draft: Draft, fresh: DataFrame, dimension: Dimension, feed: Feed, columns: list[str]
+) -> dict[str, DataFrame]:
+    """Take out the folders that the ``fresh`` records outdate, and return what to append where."""
+    keys, start, end = dimension.keys, col(dimension.start), col(dimension.end)
+    earliest = fresh.groupBy(cols(keys)).agg(F.min(col(feed.time)).alias("__since"))
+    earliest, total = materialize_and_measure(
+        earliest,
+        bytes=F.sum(row_bytes(earliest.schema)),
+        month=F.min(F.expr(month_number(earliest.schema, "__since"))),
+    )
+    touched, since = Lookup(earliest, keys, total["bytes"]), col("__since")
+
+    def recent(*names: str) -> DataFrame:
+        return touched.join(draft.read(*names, **_from_month(total["month"])), "inner")
+
+    stored = materialize(recent(*EVERY_VERSION).where(end.isNull() | (end >= since)))
+    # The version in force just before a key's earliest new record stands for all older records.
+    anchors = stored.where(start < since).withColumns({feed.time: start, DELETES: F.lit(False)})
+    records = recent(RECORDS).where(col(feed.time) >= since)
+    points = records.unionByName(anchors, allowMissingColumns=True).select(cols(fresh.columns))
+    rebuilt = history_with_deletes(materialize(points), dimension, feed)
+
+    content = comparable_record(rebuilt.schema, columns).alias("__content")
+    both = rebuilt.select(*cols(columns), content, F.lit(True).alias("__new")).union(
+        stored.select(*cols(columns), content, F.lit(False))
+    )
+    identity, new = [*keys, dimension.start], col("__new")
+    differences, outdated = materialize_and_measure(
+        single_rows(both, ["__content"]).drop("__content"),
+        bytes=F.sum(F.when(~new, row_bytes(both.select(cols(identity)).schema))),
+    )
+    obsolete = Lookup(differences.where(~new).select(cols(identity)), identity, outdated["bytes"])
+    holds_obsolete = partial(obsolete.join_even, how="left_semi")
+    parts = _by_dataset(differences.where(new).drop("__new"), dimension)
+    for name in filter(draft.has, EVERY_VERSION):
+        taken = draft.take_out(name, holds_obsolete, **_from_month(total["month"]))
+        still_valid = obsolete.join_even(taken, "left_anti").select(cols(columns))
+        parts[name] = still_valid.union(parts[name]) if name in parts else still_valid
+    return parts
+
+
+def _by_dataset(versions: DataFrame, dimension: Dimension) -> dict[str, DataFrame]:
+    is_current = dimension.is_current()
+    return {ROWS: versions.where(is_current), CLOSED: versions.where(~is_current)}
+
+
+def _by_month(rows: DataFrame, time: str) -> str:
+    return f"{month_number(rows.schema, time)} AS {_MONTH}"
+
+
+def _from_month(first: int) -> dict[str, Callable[[int], bool]]:
+    return {_MONTH: lambda month: month >= first}
+
+
 def _advance(draft: Draft, loads: list[datetime]) -> None:
     """Check that ``loads`` follow those that the table has had, and note the last of them."""
     if not loads:

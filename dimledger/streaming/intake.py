@@ -10,33 +10,37 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols
 from dimledger.functions.sizes import row_bytes
+from dimledger.functions.times import day_number, month_number
 from dimledger.operators.facts import MATCHED, OUTCOME, Facts, tag_facts
 from dimledger.operators.records import is_placeable, record_fault
-from dimledger.operators.skew import KeyJoin
+from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.operators.temporal import VersionIndex
-from dimledger.session import materialize_and_measure
+from dimledger.session import materialize, materialize_and_measure
 from dimledger.sources.table import ROWS, Draft, VersionedTable
 from dimledger.spec import Dimension, Feed
 from dimledger.streaming.runner import Sink
 
-# Datasets that grow with every increment: the rows not let through, and the records counted so far.
+# Datasets that grow with every increment: the rows not let through, and what identifies each record
+# that has come. The latter has a folder per period of a time in which a record and its copies agree.
 QUARANTINE = "quarantine"
-COUNTED = "counted"
+SEEN = "seen"
+
+_PERIOD = "dimledger_period"
 
 
 def screened_records(dimension: Dimension, feed: Feed = Feed()) -> Sink:
     """Route each distinct record once: to the table if it has a key and a time, else to quarantine.
 
     Records gain an ``outcome``: "accepted", "null_key" or "null_time". A copy is recognised however
-    late it arrives.
+    late it arrives, by looking only at the records that were loaded on the same day.
     """
     outcome = F.coalesce(record_fault(dimension, feed), F.lit("accepted"))
 
     def sink(table: VersionedTable, increment: DataFrame) -> Draft:
         draft = table.begin()
-        fresh = increment.dropDuplicates([feed.sequence])
-        if draft.has(ROWS):
-            fresh = _unseen(fresh, draft.read(ROWS, QUARANTINE), [feed.sequence])
+        day = day_number(increment.schema, feed.load)
+        fresh = _unseen(table, increment.dropDuplicates([feed.sequence]), [feed.sequence], day)
+        _remember(draft, fresh.select(cols([feed.sequence, feed.load])), day)
         routed = fresh.select(*cols(increment.columns), outcome.alias(OUTCOME))
         usable = is_placeable(dimension, feed)
         draft.write_split(routed, usable, ROWS, QUARANTINE, append=[ROWS, QUARANTINE])
@@ -49,7 +53,8 @@ def daily_counts(dimension: Dimension, late_after: timedelta, feed: Feed = Feed(
     """Keep exact counts per ``change_day``: distinct ``changes``, their ``keys``, ``late_changes``.
 
     A change is late if it was loaded more than ``late_after`` after it happened. An increment adds
-    only the records, and the pairs of day and key, that have not been counted before.
+    only the records, and the pairs of day and key, that have not been counted before, and looks
+    only at the months in which its own changes happened.
     """
     visit = ["change_day", *dimension.keys]
     measures = ["changes", "keys", "late_changes"]
@@ -65,14 +70,10 @@ def daily_counts(dimension: Dimension, late_after: timedelta, feed: Feed = Feed(
             )
             .distinct()
         )
-        counted = draft.read(COUNTED) if draft.has(COUNTED) else None
-        if counted is not None:
-            fresh = _unseen(fresh, counted, [feed.sequence])
-        fresh = draft.write(COUNTED, fresh, append=True)
-
-        visits = fresh.select(cols(visit)).distinct()
-        if counted is not None:
-            visits = _unseen(visits, counted, visit)
+        month = month_number(fresh.schema, "change_day")
+        fresh = _unseen(table, fresh, [feed.sequence], month)
+        visits = _unseen(table, fresh.select(cols(visit)).distinct(), visit, month)
+        _remember(draft, fresh.drop("is_late"), month)
         additions = fresh.select("change_day", F.lit(1), F.lit(0), col("is_late").cast("int"))
         additions = additions.union(visits.select("change_day", F.lit(0), F.lit(1), F.lit(0)))
         if draft.has(ROWS):
@@ -89,37 +90,45 @@ def tagged_facts(facts: Facts, index: VersionIndex) -> Sink:
 
     def sink(table: VersionedTable, increment: DataFrame) -> Draft:
         draft = table.begin()
-        tagged = tag_facts(increment, facts, index)
+        tagged = tag_facts(increment, facts, index.narrowed_to(increment, facts.keys))
         draft.write_split(tagged, col(OUTCOME) == MATCHED, ROWS, QUARANTINE, [ROWS, QUARANTINE])
         return draft
 
     return sink
 
 
-def release_held_facts(table: VersionedTable, facts: Facts, index: VersionIndex) -> None:
+def release_held_facts(
+    table: VersionedTable, facts: Facts, history: DataFrame, dimension: Dimension
+) -> None:
     """Look the quarantined facts up again in a newer history, and move those that now match."""
     draft = table.begin()
     held = draft.read(QUARANTINE)
     as_delivered = held.select(cols(held.columns[: held.columns.index(OUTCOME)]))
-    tagged = tag_facts(as_delivered, facts, index)
+    wanted = Lookup(held.select(cols(facts.keys)).toDF(*dimension.keys).distinct(), dimension.keys)
+    history = wanted.join(history, "left_semi") if wanted.is_small else history
+    tagged = tag_facts(as_delivered, facts, VersionIndex(history, dimension, single_use=True))
     draft.write_split(tagged, col(OUTCOME) == MATCHED, ROWS, QUARANTINE, append=[ROWS])
     draft.commit(operation="release")
 
 
-def _unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows``, one per key, whose key is not in ``seen``.
+def _remember(draft: Draft, rows: DataFrame, period: str) -> None:
+    draft.write(SEEN, rows, append=True, partition_by=f"{period} AS {_PERIOD}")
+
+
+def _unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """The ``rows``, one per key, whose key the table has not seen.
 
-    ``seen`` is all the stream's past. Its files are skipped where they lie outside the increment's
-    range in the first key column, and the rest is cut down to the increment's keys. A small
-    increment thus never shuffles the past.
+    Of the stream's past only the folders of the increment's own periods are read, and these are cut
+    down to the increment's keys. A small increment thus neither scans nor shuffles the past.
     """
-    first, key_bytes = col(keys[0]), row_bytes(rows.select(cols(keys)).schema)
+    key_bytes = row_bytes(rows.select(cols(keys)).schema)
     fresh, total = materialize_and_measure(
-        rows, bytes=F.sum(key_bytes), lowest=F.min(first), highest=F.max(first)
+        rows, bytes=F.sum(key_bytes), periods=F.collect_set(F.expr(period))
     )
-    if not total["bytes"]:
+    if not table.exists():
         return fresh
-    past = seen.select(cols(keys)).where(first.between(total["lowest"], total["highest"]))
+    named = set(total["periods"])
+    past = table.scan(table.state(), SEEN, **{_PERIOD: named.__contains__}).select(cols(keys))
     join = KeyJoin.choose(past, keys, total["bytes"])
     repeats = join(past, fresh.select(cols(keys)), "left_semi").distinct()
-    return join(fresh, repeats, "left_anti")
+    return materialize(join(fresh, repeats, "left_anti"))

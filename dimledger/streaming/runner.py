@@ -43,5 +43,4 @@ def deliver(table: VersionedTable, sink: Sink, increment: DataFrame, number: int
     draft = sink(table, increment)
     if draft is not None:
         draft.state.marks[_LAST_INCREMENT] = number
-        state = draft.commit(increment=number)
-        logger.info("%s: increment %d is version %d", table.path, number, state.version)
+        draft.commit(increment=number)

@@ -12,6 +12,7 @@ from dimledger import session
 from dimledger.__main__ import main
 from dimledger.jobs import all_jobs, maintenance, merges, reading
 from dimledger.sources.catalog import read_table
+from dimledger.sources.table import ARCHIVE
 from tests.helpers import assert_same_rows
 
 
@@ -41,7 +42,7 @@ def test_archiving_twice_loses_no_row(spark, awkward_dir, table):
         at = datetime(year, 1, 1)
         both = maintenance.scd2_archive_closed_versions(spark, awkward_dir, table.path, at)
         assert_same_rows(both.select(history.columns), history)
-    assert all("/archive_year=" in name for name in table.dataset(maintenance.ARCHIVE).inputFiles())
+    assert all("/archive_year=" in name for name in table.dataset(ARCHIVE).inputFiles())
 
 
 def stand_in_session(master: str, conf: dict[str, str]) -> Mock:
