@@ -45,8 +45,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def join_by_id(rows: DataFrame, per_document: DataFrame | Lookup, how: str) -> DataFrame:
     """Join to a table with one row per ``doc_id``, which is broadcast if it measures small."""
     side = per_document if isinstance(per_document, Lookup) else Lookup(per_document, ["doc_id"])
-    small = side.bytes <= settings.BROADCAST_BYTES.get(rows.sparkSession)
-    return rows.join(F.broadcast(side.rows) if small else side.rows, "doc_id", how)
+    return side.join_even(rows, how)
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dimledger.llm.arrays import run_starts
-from dimledger.session import new_folder
-from dimledger.sources.files import Folder
+from dimledger.session import share_library
 
 # Columns by name, each a list, a numpy array or an Arrow array.
 Columns = Mapping[str, Any]
@@ -27,15 +23,13 @@ Batches = Iterable[pa.RecordBatch]
 # Working arrays take some twenty times the bytes of the text that they are made from.
 BATCH_BYTES = 2 << 20
 
-_applications_with_package: set[str] = set()
-
 
 def map_stream(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of batches with the given ``schema``."""
     spark = rows.sparkSession
-    _send_package(spark)
+    share_library(spark)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
     fields = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 
@@ -122,21 +116,3 @@ def _whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
 
 def _as_arrow(values: Any, dtype: pa.DataType) -> pa.Array:
     return values.cast(dtype) if isinstance(values, pa.Array) else pa.array(values, dtype)
-
-
-def _send_package(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on their machines."""
-    context = spark.sparkContext
-    package = Path(__file__).parents[1]
-    # A package that is no folder was itself imported from an archive that Spark hands out.
-    if context.applicationId in _applications_with_package or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for file in package.rglob("*.py"):
-            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    folder = Folder(spark, new_folder(spark))
-    name = f"{package.name}-{folder.uri.rpartition('/')[2]}.zip"
-    folder.write_bytes(name, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{name}")
-    _applications_with_package.add(context.applicationId)
