@@ -6,9 +6,10 @@ Either is a hashed embedding that is trained with the network, beside one fixed
 often toxic documents use that word or n-gram than clean ones. The fixed value lets a few dozen
 labelled examples suffice.
 
-A document is as toxic as its worst window, so one insult is not diluted by a long text. Labels name
-documents and not windows, so each pass of the training takes a document's worst window under the
-model so far as the example for its label.
+Every window is scored. A document's few worst windows are then read once more as one sequence, which
+gives its score: several weak signs add up, and none is diluted by a long text. Labels name documents
+and not windows, so each pass of the training takes a document's worst windows under the model so far
+as the example for its label.
 
 The model is fitted in numpy on a bounded sample, has a fixed size, and is broadcast for scoring.
 """
@@ -30,14 +31,17 @@ from dimledger.llm.tasks import Columns, map_texts, text_slices
 from dimledger.llm.words import ALPHANUMERIC, Words, bytes_of, load_bytes, mix
 from dimledger.session import materialize
 
-WINDOW_WORDS, WINDOW_STRIDE = 24, 18
+WINDOW_WORDS, WINDOW_STRIDE = 16, 12
+_WORST_WINDOWS = 3
 
-_GRAM_BYTES = 5
+# A word is read as overlapping n-grams of so many bytes, and as its beginnings of every greater length
+# up to the second number, which stand in for its stem.
+_GRAM_BYTES, _STEM_BYTES = 5, 8
 _BUCKETS = 1 << 20
 _EMBEDDING, _HIDDEN = 3, 8
 
-_PASSES, _STEPS_PER_PASS, _WINDOWS_PER_STEP = 3, 120, 96
-_NETWORK_RATE, _EMBEDDING_RATE = 0.01, 0.5
+_PASSES, _STEPS_PER_PASS, _TEXTS_PER_STEP = 3, 70, 96
+_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
 _WINDOWS_AT_ONCE = 1024
 
 
@@ -66,6 +70,27 @@ class _Passages:
         entries = np.where(inside, codes[np.where(inside, places, 0)], np.int32(-1))
         return cls(_features(dictionary), entries, offsets_of(windows))
 
+    def worst(self, badness: np.ndarray) -> np.ndarray:
+        """For each text with words, its worst windows in their order and with no word twice."""
+        counts = np.diff(self.offsets)
+        ranked = np.lexsort((-badness, owners_of(counts)))
+        taken = np.minimum(counts, _WORST_WINDOWS)
+        chosen = np.sort(ranked[ranges(self.offsets[:-1], taken)])
+        text, place = owners_of(taken[taken > 0]), ranges(0, taken)
+        entries = self.windows[chosen]
+        follows = (np.diff(chosen, prepend=0) == 1) & (place > 0)
+        entries[follows, : WINDOW_WORDS - WINDOW_STRIDE] = -1
+        joined = np.full((np.count_nonzero(counts), _WORST_WINDOWS, WINDOW_WORDS), -1)
+        joined[text, place] = entries
+        joined = joined.reshape(-1, _WORST_WINDOWS * WINDOW_WORDS)
+        return np.take_along_axis(joined, np.argsort(joined < 0, axis=1, kind="stable"), axis=1)
+
+    def only(self, sequences: np.ndarray) -> _Passages:
+        """Some sequences of entries, each as a text, with a dictionary of just their words."""
+        entries, codes = np.unique(np.append(sequences, -1), return_inverse=True)
+        renumbered = codes[:-1].reshape(sequences.shape) - 1
+        return _Passages(self.features.take(entries[1:]), renumbered, np.arange(len(sequences) + 1))
+
 
 def _split(texts: pa.Array) -> Words:
     return Words.split(texts, lower=True, alphabet=ALPHANUMERIC)
@@ -75,11 +100,16 @@ def _features(dictionary: pa.Array) -> Ragged:
     lower = pc.utf8_lower(dictionary.cast(pa.string()))
     marked = pc.binary_join_element_wise("<", lower, ">", "")
     data, bounds = bytes_of(marked)
-    grams = np.maximum(np.diff(bounds) - _GRAM_BYTES + 1, 1)
-    lengths = np.repeat(np.minimum(np.diff(bounds), _GRAM_BYTES), grams)
-    hashes = mix(load_bytes(data, ranges(bounds[:-1], grams), lengths))
-    hashes = np.insert(hashes, offsets_of(grams)[:-1], Words.split(marked).hashes)
-    return Ragged((hashes & (_BUCKETS - 1)).astype(np.int32), offsets_of(grams + 1))
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    stems = np.clip(lengths - 1, _GRAM_BYTES, _STEM_BYTES) - _GRAM_BYTES
+    counts = 1 + stems + np.maximum(lengths - _GRAM_BYTES + 1, 1)
+    # Stems have negative places. The first place is then given to the word as a whole.
+    word, place = owners_of(counts), ranges(-1 - stems, counts)
+    sizes = np.minimum(_GRAM_BYTES - np.minimum(place, 0), lengths[word])
+    hashes = mix(load_bytes(data, starts[word] + np.maximum(place, 0), sizes))
+    offsets = offsets_of(counts)
+    hashes[offsets[:-1]] = Words.split(marked).hashes
+    return Ragged((hashes & (_BUCKETS - 1)).astype(np.int32), offsets)
 
 
 @dataclass(frozen=True)
@@ -91,13 +121,12 @@ class ToxicityModel:
     embeddings: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """For each text the probability of its worst window; 0 for a text without words."""
+        """For each text the probability that it is toxic; 0 for a text without words."""
         words = _split(texts)
         passages = _Passages.of(words, *words.encode())
-        logits, worded = self.window_logits(passages), words.counts > 0
+        worst = passages.only(passages.worst(self.window_logits(passages)))
         scores = np.zeros(len(texts))
-        worst = np.maximum.reduceat(logits, passages.offsets[:-1][worded])
-        scores[worded] = sigmoid(worst.astype(np.float64))
+        scores[words.counts > 0] = sigmoid(self.window_logits(worst).astype(np.float64))
         return scores
 
     def window_logits(self, passages: _Passages) -> np.ndarray:
@@ -232,7 +261,7 @@ class _Examples:
             self.total += len(used.lengths)
 
     def worst_windows(self, model: ToxicityModel, trained: bool) -> _Passages:
-        """One window per text: the worst by the network, or at first by the evidence."""
+        """One sequence per text: its worst windows by the network, or at first by the evidence."""
         features, lengths, windows, entries = [], [], [], 0
         for passages in self.passages:
             if trained:
@@ -240,9 +269,7 @@ class _Examples:
             else:
                 evidence = model.word_vectors(passages.features)[:, :2].sum(axis=1)
                 badness = evidence[passages.windows].max(axis=1)
-            counts = np.diff(passages.offsets)
-            order = np.lexsort((badness, owners_of(counts)))
-            chosen = _subset(passages, order[passages.offsets[1:][counts > 0] - 1])
+            chosen = passages.only(passages.worst(badness))
             features.append(chosen.features.values)
             lengths.append(chosen.features.lengths)
             windows.append(np.where(chosen.windows < 0, -1, chosen.windows + entries))
@@ -252,22 +279,15 @@ class _Examples:
         return _Passages(dictionary, joined, np.arange(len(joined) + 1))
 
 
-def _subset(passages: _Passages, windows: np.ndarray) -> _Passages:
-    """Some windows, each as a text of its own, with a dictionary of just their words."""
-    entries, codes = np.unique(np.append(passages.windows[windows], -1), return_inverse=True)
-    renumbered = codes[:-1].reshape(-1, WINDOW_WORDS) - 1
-    return _Passages(passages.features.take(entries[1:]), renumbered, np.arange(len(windows) + 1))
-
-
 def _draw(passages: _Passages, random: np.random.Generator) -> _Passages:
-    return _subset(passages, random.integers(len(passages.windows), size=_WINDOWS_PER_STEP // 2))
+    return passages.only(random.choice(passages.windows, _TEXTS_PER_STEP // 2))
 
 
 def _step(views: list[ToxicityModel], drawn: list[_Passages], optimiser: Adam) -> None:
-    """One gradient step on as many clean as toxic windows. The views share their weights."""
+    """One gradient step on as many clean as toxic texts. The views share their weights."""
     inputs = [view.word_vectors(own.features)[own.windows] for view, own in zip(views, drawn)]
     present = np.concatenate([own.windows for own in drawn]).T >= 0
-    labels = np.repeat([0, 1], _WINDOWS_PER_STEP // 2)
+    labels = np.repeat([0, 1], _TEXTS_PER_STEP // 2)
     gradients, d_inputs = views[0].network.gradients(
         np.concatenate(inputs).transpose(1, 2, 0).copy(), present, labels
     )
