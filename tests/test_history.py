@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
+from itertools import groupby, zip_longest
 
 from dimledger import Dimension, scd2
 from dimledger.operators import backfill, history, keys, repair
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, configured, frame
 
 CITY = Dimension(["id"], ["city"])
 FEED = "change_id int, load_at timestamp_ntz, changed_at timestamp_ntz, id int"
@@ -32,6 +34,43 @@ def test_a_belief_that_is_given_up_and_regained_is_known_twice(spark):
     )
 
 
+def test_both_times_are_right_over_many_loads_in_any_order(spark, either_route):
+    rng, days = random.Random(0), [T1 + timedelta(days=n) for n in range(60)]
+    rows = [
+        (n, rng.choice(days), rng.choice(days), rng.choice([0] * 9 + [*range(9)]), rng.choice("aab"))
+        for n in range(400)
+    ]
+    expected, believed = [], {}
+    for load in days:
+        cities, versions = {(key, at): city for _, came, at, key, city in rows if came <= load}, set()
+        for key, points in groupby(sorted(cities), key=lambda point: point[0]):
+            opened = [(city, next(run)[1]) for city, run in groupby(points, key=cities.get)]
+            ends = [start for _, start in opened[1:]]
+            versions |= {(key, *version, end) for version, end in zip_longest(opened, ends)}
+        expected += [(*old, since, load) for old, since in believed.items() if old not in versions]
+        believed = {version: believed.get(version, load) for version in versions}
+    expected += [(*version, since, None) for version, since in believed.items()]
+
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = history.bitemporal_history(frame(spark, rows, f"{FEED}, city string"), CITY).rows
+        assert_same_rows(found, expected)
+
+
+def test_a_bitemporal_history_does_not_grow_with_the_number_of_loads(spark, monkeypatch):
+    sizes = []
+
+    def counting(*arguments, step=history.with_neighbour, **options):
+        timeline = step(*arguments, **options)
+        sizes.append(timeline.rows().count())
+        return timeline
+
+    monkeypatch.setattr(history, "with_neighbour", counting)
+    days = [T1 + timedelta(days=n) for n in range(100)]
+    rows = [(n, days[n // 20], days[n // 20], n % 20, str(n)) for n in range(2000)]
+    found = history.bitemporal_history(frame(spark, rows, f"{FEED}, city string"), CITY).rows
+    assert found.count() == max(sizes) == 2 * len(rows) - 20
+
+
 def test_small_drifts_add_up_under_a_condition(spark):
     rows = [(1, T1, T1, 1, 30), (2, T2, T2, 1, 33), (3, T3, T3, 1, 36), (4, T4, T4, 1, 39)]
     records, ages = frame(spark, rows, f"{FEED}, age int"), Dimension(["id"], ["age"])

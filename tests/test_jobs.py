@@ -6,17 +6,50 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from dimledger import VersionedTable
 from dimledger.jobs import all_jobs, expected_sql
 from tests import awkward
-from tests.helpers import AS_IF_HUGE, assert_matches_sql
+from tests.helpers import AS_IF_HUGE, assert_matches_sql, assert_same_rows, run_sql
 
 JOBS = all_jobs()
 
+KEYLESS = "SELECT change_id, id, city, 'null_key' AS _reject_reason FROM person_feed WHERE id IS NULL"
+UNPLACEABLE = f"""
+    {KEYLESS} UNION ALL
+    SELECT change_id, id, city, 'null_time' FROM person_feed
+    WHERE id IS NOT NULL AND changed_at IS NULL
+"""
+
+# The rows that a job must set aside, over all its runs or increments.
+SET_ASIDE = {
+    "scd2_event_time_history": UNPLACEABLE,
+    "scd2_late_changes": UNPLACEABLE,
+    "scd2_bitemporal": UNPLACEABLE,
+    "stream_scd2_history": UNPLACEABLE,
+    "stream_apply_deletes": UNPLACEABLE,
+    "feed_one_row_per_key": KEYLESS,
+    "stream_scd3_previous_city": KEYLESS,
+    "scd_apply_end_to_end": KEYLESS,
+    "scd2_compact_versions": """
+        SELECT *, if(id IS NULL, 'null_key', 'empty_interval') AS _reject_reason
+        FROM person_type2 WHERE id IS NULL OR end_date <= effective_date
+    """,
+    "scd2_repair_intervals": """
+        SELECT id, name, age, city, effective_date, end_date,
+               if(id IS NULL, 'null_key', 'same_start') AS _reject_reason
+        FROM person_type2
+        QUALIFY id IS NULL OR row_number() OVER (
+            PARTITION BY id, effective_date
+            ORDER BY end_date DESC NULLS FIRST, name DESC, age DESC, city DESC
+        ) > 1
+    """,
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory):
     """The selected comparisons, run a few at a time: on tables this small a job mostly waits."""
-    as_if_huge = spark.newSession()
+    as_if_huge, tables = spark.newSession(), tmp_path_factory.mktemp("tables")
     for key, value in AS_IF_HUGE.items():
         as_if_huge.conf.set(key, value)
     warehouses = {
@@ -27,7 +60,13 @@ def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory):
 
     def compare(warehouse: str, name: str) -> None:
         session, folder = warehouses[warehouse]
-        result, sql = JOBS[name](session, str(folder)), expected_sql(name)
+        table = VersionedTable(session, str(tables / warehouse / name))
+        options = {"out_dir": table.path} if name in SET_ASIDE else {}
+        result, sql = JOBS[name](session, str(folder), **options), expected_sql(name)
+        if name in SET_ASIDE:
+            expected, stored = run_sql(folder, SET_ASIDE[name]), table.all_rejected()
+            found = [] if stored is None else stored.select(expected.column_names)
+            assert_same_rows(found, expected.to_pylist())
         if sql is None:
             # These jobs have tests of their own; here they only have to cope with the tables.
             result.collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from dimledger import MergeSpec, merge, settings
 from dimledger.functions.sizes import row_bytes
 from dimledger.jobs import payments, reading
-from dimledger.jobs.warehouse import PERSON, person_batch
+from dimledger.jobs.warehouse import BATCH_DUE, PERSON, person_batch
 from dimledger.operators import timeline
+from dimledger.operators.merge import Merge
 from dimledger.operators.skew import STORED, HotKeys, KeyJoin, Lookup, outer_join
 from dimledger.sources.catalog import read_table
 from tests.helpers import AS_IF_HUGE, assert_same_rows, configured, frame, plan_of
@@ -112,6 +114,17 @@ def test_a_small_batch_does_not_shuffle_the_table(spark, awkward_dir, scd_type):
     assert "hashpartitioning" not in plan
 
 
+def test_a_large_batch_is_classified_by_one_join_and_hot_keys_are_sought_once(spark, monkeypatch):
+    stored, batch = (spark.range(0, 99, n).selectExpr("id", f"id % {n} AS city") for n in (2, 3))
+    spec, find = MergeSpec(["id"], ["city"], scd_type=1), Mock(wraps=HotKeys.find)
+    monkeypatch.setattr(HotKeys, "find", find)
+    with configured(spark, AS_IF_HUGE):
+        assert merge(stored, batch, spec).rows.count() == 66
+        assert find.call_count == 1
+        plan = plan_of(Merge(stored, batch, spec, BATCH_DUE).classify())
+    assert plan.count("Arguments: hashpartitioning") == 2
+
+
 @pytest.mark.parametrize("job", [payments.fact_point_in_time_join, payments.scd2_temporal_join])
 def test_joins_on_time_need_no_nested_loop_and_no_python(spark, awkward_dir, job, either_route):
     plan = plan_of(job(spark, awkward_dir))

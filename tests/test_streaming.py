@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dimledger import Dimension, MergeSpec, apply_scd
-from dimledger.sources.table import REJECTED, Draft
+from dimledger import Dimension, MergeSpec, VersionedTable, apply_scd, settings
+from dimledger.operators.facts import Facts
+from dimledger.operators.temporal import VersionIndex
+from dimledger.sources.table import CLOSED, REJECTED, Draft
 from dimledger.streaming import dimensions, intake, runner
 from dimledger.streaming.replay import replay
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, configured, frame, plan_of
 
 CITY = Dimension(["id"], ["city"])
 FEED = "change_id int, load_at timestamp_ntz, changed_at timestamp_ntz, id int, city string"
@@ -23,12 +26,25 @@ def send(spark, table):
     """Hand made-up increments to a sink, as a stream would."""
 
     def run(sink, *increments):
-        for number, rows in enumerate(increments):
+        for number, rows in enumerate(increments, table.newest_version()):
             runner.deliver(table, sink, frame(spark, rows, FEED), number)
 
     return run
 
 
+@pytest.fixture
+def folders_read(monkeypatch) -> list[str]:
+    """Every folder of a table that is opened for reading."""
+    opened = []
+
+    def spy(table, folders, schema, read=VersionedTable.read_folders):
+        opened.extend(folders)
+        return read(table, folders, schema)
+
+    monkeypatch.setattr(VersionedTable, "read_folders", spy)
+    return opened
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_stream_that_dies_around_a_commit_takes_each_increment_once(
     spark, table, tmp_path, monkeypatch, after_commit
@@ -114,3 +130,83 @@ def test_counts_ignore_redeliveries_and_draw_the_line_exactly(send, table):
     on_time, late = (1, T2, T1, 1, "a"), (2, T2 + timedelta(microseconds=1), T1, 1, "b")
     send(intake.daily_counts(CITY, timedelta(days=31)), [on_time, on_time], [late, on_time])
     assert_same_rows(table.read(), [(date(2024, 1, 1), 2, 1, 1)])
+
+
+def test_closed_versions_are_rewritten_only_where_a_late_record_alters_them(
+    send, table, folders_read
+):
+    def move(month: int, day: int = 1) -> tuple:
+        return 100 * month + day, T3, datetime(2024, month, day), 1, f"stop {month}.{day}"
+
+    def closed_months() -> set[str]:
+        return set(table.state().datasets[CLOSED].folders)
+
+    sink = dimensions.event_time_versions(CITY)
+    send(sink, [move(month) for month in range(1, 7)])
+    before = closed_months()
+    folders_read.clear()
+    send(sink, [move(7)])
+    assert before < closed_months()
+    assert {folder.rpartition("=")[2] for folder in folders_read if "=" in folder} == {"202407"}
+
+    send(sink, [move(2, 15)])
+    assert [folder[-6:] for folder in before - closed_months()] == ["202403"]
+    assert table.read().count() == 8
+
+
+def test_deletes_and_returns_give_one_history_in_any_order_of_arrival(send, table):
+    rng, times = random.Random(0), [datetime(2024, 1 + n // 2, 1 + n % 2) for n in range(10)]
+    rows = [
+        (n, T3, rng.choice(times), rng.randrange(25), rng.choice(["a", "a", None, "gone"]))
+        for n in range(200)
+    ]
+    arrivals = rng.sample(rows + rows[:30], 230)
+    sink = dimensions.event_time_versions(CITY, deletes_when="city = 'gone'")
+    send(sink, arrivals[:90], arrivals[90:93], [], arrivals[93:200], arrivals[200:])
+
+    by_rank = sorted(rows, key=lambda row: (row[4] == "gone", row[0]))
+    expected, current = [], {}
+    for (key, at), city in sorted({(row[3], row[2]): row[4] for row in by_rank}.items()):
+        if key in current and current[key][1] != city:
+            current.pop(key)[3:] = at, False, "delete" if city == "gone" else "update"
+        if key not in current and city != "gone":
+            current[key] = [key, city, at, None, True, None]
+            expected.append(current[key])
+    assert_same_rows(table.read(), expected)
+
+
+@pytest.mark.parametrize(
+    ("sink", "period"),
+    [
+        (lambda: intake.screened_records(CITY), "20240201"),
+        (lambda: intake.daily_counts(CITY, timedelta(days=1)), "202402"),
+    ],
+)
+def test_an_increment_reads_only_its_own_periods_of_the_past(send, folders_read, sink, period):
+    past = [(n, at, at, 1, "a") for n, at in enumerate([T1, T2, T3])]
+    send(sink(), past)
+    folders_read.clear()
+    send(sink(), [past[1], (9, T2, T2, 2, "b")])
+    assert {folder.split("=")[1] for folder in folders_read if "/seen/" in folder} == {period}
+
+
+def test_a_few_facts_do_not_shuffle_a_large_index(spark, table, monkeypatch):
+    history = spark.range(5000).selectExpr(
+        "id", "'a' AS city", "timestamp_ntz '2020-01-01' AS effective_date"
+    )
+    history = history.selectExpr("*", "cast(null AS timestamp_ntz) AS end_date")
+    plans = []
+
+    def spy(draft, rows, *arguments, write=Draft.write_split):
+        plans.append(plan_of(rows))
+        write(draft, rows, *arguments)
+
+    monkeypatch.setattr(Draft, "write_split", spy)
+    limits = {settings.BROADCAST_BYTES.key: "9000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, limits):
+        sink = intake.tagged_facts(Facts(["payer"], "at"), VersionIndex(history, CITY))
+        for number, payers in enumerate([range(3), range(3000)]):
+            facts = frame(spark, [(n, T1) for n in payers], "payer bigint, at timestamp_ntz")
+            runner.deliver(table, sink, facts, number)
+    assert ["hashpartitioning" in plan for plan in plans] == [False, True]
+    assert table.read().count() == 3003
