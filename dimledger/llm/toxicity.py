@@ -16,7 +16,8 @@ The model is fitted in numpy on a bounded sample, has a fixed size, and is broad
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ _EMBEDDING, _HIDDEN = 3, 8
 _PASSES, _STEPS_PER_PASS, _TEXTS_PER_STEP = 3, 70, 96
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
 _WINDOWS_AT_ONCE = 1024
+# Clean texts stay clean when joined, and then show how bad a very long one can look by chance.
+_CLEAN_TEXTS_JOINED = (1,) * 6 + (16, 256)
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,10 @@ class _Passages:
         joined = joined.reshape(-1, _WORST_WINDOWS * WINDOW_WORDS)
         return np.take_along_axis(joined, np.argsort(joined < 0, axis=1, kind="stable"), axis=1)
 
+    def joined(self, texts: int) -> _Passages:
+        """The same windows, with every so many consecutive texts taken as one."""
+        return replace(self, offsets=np.append(self.offsets[:-1:texts], self.offsets[-1]))
+
     def only(self, sequences: np.ndarray) -> _Passages:
         """Some sequences of entries, each as a text, with a dictionary of just their words."""
         entries, codes = np.unique(np.append(sequences, -1), return_inverse=True)
@@ -226,7 +233,10 @@ def fit(clean: pa.Table, toxic: pa.Table, seed: int = 0) -> ToxicityModel | None
     # In training, a word's own use is left out of its evidence, as it will be for unseen texts.
     views, optimiser = [model(1, 0), model(0, 1)], Adam(network.weights, _NETWORK_RATE)
     for done in range(_PASSES):
-        worst = [own.worst_windows(view, done > 0) for own, view in zip(examples, views)]
+        worst = [
+            examples[0].worst_windows(views[0], done > 0, _CLEAN_TEXTS_JOINED),
+            examples[1].worst_windows(views[1], done > 0, [1]),
+        ]
         for _ in range(_STEPS_PER_PASS):
             _step(views, [_draw(windows, random) for windows in worst], optimiser)
         optimiser.rate /= 2
@@ -260,8 +270,11 @@ class _Examples:
             self.uses += np.bincount(used.values, minlength=_BUCKETS)
             self.total += len(used.lengths)
 
-    def worst_windows(self, model: ToxicityModel, trained: bool) -> _Passages:
-        """One sequence per text: its worst windows by the network, or at first by the evidence."""
+    def worst_windows(self, model: ToxicityModel, trained: bool, runs: Sequence[int]) -> _Passages:
+        """The worst windows by the network, or at first by the evidence.
+
+        For each length in ``runs``, a text gives one sequence: that of the run of texts it is in.
+        """
         features, lengths, windows, entries = [], [], [], 0
         for passages in self.passages:
             if trained:
@@ -269,7 +282,8 @@ class _Examples:
             else:
                 evidence = model.word_vectors(passages.features)[:, :2].sum(axis=1)
                 badness = evidence[passages.windows].max(axis=1)
-            chosen = passages.only(passages.worst(badness))
+            sequences = [passages.joined(run).worst(badness).repeat(run, axis=0) for run in runs]
+            chosen = passages.only(np.concatenate([own[: len(sequences[0])] for own in sequences]))
             features.append(chosen.features.values)
             lengths.append(chosen.features.lengths)
             windows.append(np.where(chosen.windows < 0, -1, chosen.windows + entries))
