@@ -94,12 +94,13 @@ def scd2_merge_dry_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         "in_place": replace(history, mode=Mode.CLASSIC_AUDITED),
         "condition": replace(history, condition=AGE_JUMP),
     }
+    inserted, updated = F.col("inserted"), F.col("updated")
     reports = {
         name: preview.dry_run(stored, batch, spec, BATCH_DUE).select(
             (F.col("rejected_rows") - F.col("stale")).alias("rejected_rows"),
             F.col("stale").alias("stale_rows"),
             F.col("rows_updated").alias("closed_rows"),
-            F.expr("inserted + updated" if spec.keeps_history else "inserted").alias("inserted_rows"),
+            (inserted + updated if spec.keeps_history else inserted).alias("inserted_rows"),
             F.col("unchanged").alias("unchanged_rows"),
         )
         for name, spec in rules.items()

@@ -46,7 +46,8 @@ def stream_apply_deletes(
 ) -> DataFrame:
     """Keep a history from a stream that also deletes persons, whom a later record may bring back.
 
-    The feed has no deletes, so one is added wherever a person is missing from the next full extract.
+    The feed has no deletes, so one is added wherever a person is missing from the next full
+    extract.
     """
     gone = departures(read_table(spark, data_dir, "person_snapshots"), PERSON, "snapshot_at")
     deletes = gone.toDF("id", "changed_at").withColumn("operation", F.lit("delete"))

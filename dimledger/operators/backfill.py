@@ -98,7 +98,8 @@ def backfill_history(
     opened = changes.where(~col("__early"))
 
     closings = opened.groupBy(cols(spec.keys)).agg(F.min(load).alias("__next_load"))
-    stored = sized_join(target.where(spec.is_current()), closings, spec.keys, "left", total["bytes"])
+    current = target.where(spec.is_current())
+    stored = sized_join(current, closings, spec.keys, "left", total["bytes"])
     versions = conform(opened, stored.schema, bookkeeping.opening_stamps(spec, load))
     ends = col("__next_load")
     rows = assign(stored.union(versions), ends.isNotNull(), bookkeeping.closing_stamps(spec, ends))
@@ -184,7 +185,7 @@ def replay_conditionally(
 def _differing_records(
     target: DataFrame, records: DataFrame, spec: MergeSpec, feed: Feed
 ) -> DataFrame:
-    """The records that differ from their key's state, with carried columns and whether too early."""
+    """The records that differ from their key's state, with carried columns and ``__early``."""
     values = comparable_record(target.schema, spec.tracked)
     # A record is no change only if all current rows agree with it, and so with each other.
     agreed = F.when(F.min(values) == F.max(values), F.min(values)).alias("__stored_values")

@@ -40,7 +40,9 @@ def event_time_history(records: DataFrame, dimension: Dimension, feed: Feed = Fe
     return Outcome(versions, unplaceable(records, dimension, feed))
 
 
-def history_with_deletes(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> DataFrame:
+def history_with_deletes(
+    records: DataFrame, dimension: Dimension, feed: Feed = Feed()
+) -> DataFrame:
     """The event-time history of records of which some, marked in ``DELETES``, remove their key.
 
     A delete ends the open version, if any, and the next other record opens one whatever its values.

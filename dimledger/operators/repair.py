@@ -161,7 +161,8 @@ def _sweep(
     """Each key's distinct starts in order, for the rows that have a key and cover something.
 
     Each start has the number of its ``__rows``, the latest of their ends, and ``more`` aggregates.
-    ``__reach`` is the latest end of all rows that start earlier and agree in the columns ``within``.
+    ``__reach`` is the latest end of all rows that start earlier and agree in the columns
+    ``within``.
     """
     keys, end = dimension.keys, col(dimension.end)
 

@@ -172,8 +172,9 @@ def overlap_join(
 def flatten(history: DataFrame, dimension: Dimension, candidate: Column, same: str) -> DataFrame:
     """Each key's intervals without overlaps: at every instant the greatest ``candidate`` wins.
 
-    ``candidate`` is a struct. The result has the keys, the start and the end of each longest stretch
-    whose winners agree in its field ``same``, and as ``VERSION`` the first of those winners.
+    ``candidate`` is a struct. The result has the keys, the start and the end of each longest
+    stretch whose winners agree in its field ``same``, and as ``VERSION`` the first of those
+    winners.
     """
     keys = _join_keys(dimension.keys)
     intervals = _intervals(history, dimension, dimension.keys, candidate, VERSION)

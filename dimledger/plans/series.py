@@ -150,8 +150,8 @@ def _pending_batches(
     pending, load = pending_loads(table, records, feed), col(feed.load)
     if len(pending) < 2:
         return [(at, _batch(records.where(load == moment(at)), spec, feed)) for at in pending]
-    backlog, columns = records.where(load >= moment(pending[0])), _batch(records, spec, feed).columns
-    batches = Batch.of_each_load(backlog, spec, feed.load, columns)
+    backlog = records.where(load >= moment(pending[0]))
+    batches = Batch.of_each_load(backlog, spec, feed.load, _batch(records, spec, feed).columns)
     return [(at, batches[at]) for at in pending]
 
 

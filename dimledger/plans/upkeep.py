@@ -49,7 +49,7 @@ def archive_versions(table: VersionedTable, dimension: Dimension, closed_by: dat
 
 
 def with_archive(table: VersionedTable) -> DataFrame:
-    """Every version of the table, and whether it is ``kept_in`` the "live" rows or the "archive"."""
+    """Every version, and whether it is ``kept_in`` the "live" rows or the "archive"."""
     state = table.state()
     live = table.scan(state, ROWS, CLOSED).withColumn(KEPT_IN, F.lit("live"))
     if ARCHIVE not in state.datasets:
@@ -101,8 +101,9 @@ def fold_retired_keys(
 ) -> DataFrame:
     """Fold the histories of retired keys into those of their survivors, and return the table.
 
-    ``links`` leads from each retired key ``old`` to its replacement ``new``; keys that end in a loop
-    stay as they are. The versions that are replaced are set aside; see ``keys.fold_histories``.
+    ``links`` leads from each retired key ``old`` to its replacement ``new``; keys that end in a
+    loop stay as they are. The versions that are replaced are set aside; see
+    ``keys.fold_histories``.
     """
     draft, (key,) = table.begin(), dimension.keys
     resolved = keys.resolve_durable_keys(links, old, new)
@@ -121,8 +122,9 @@ def erase_keys(
 ) -> Erasure:
     """Remove the rows of some keys from the table and from every dataset that is kept beside it.
 
-    Nothing is committed unless the new state, read back, is free of them. Earlier states and adopted
-    files still hold the rows; ``table.expired_folders(keep=1)`` names the folders to remove.
+    Nothing is committed unless the new state, read back, is free of them. Earlier states and
+    adopted files still hold the rows; ``table.expired_folders(keep=1)`` names the folders to
+    remove.
 
     Args:
         key: The table's column that holds the key.

@@ -21,7 +21,8 @@ from dimledger.spec import Dimension, Feed
 from dimledger.streaming.runner import Sink
 
 # Datasets that grow with every increment: the rows not let through, and what identifies each record
-# that has come. The latter has a folder per period of a time in which a record and its copies agree.
+# that has come. The latter has a folder per period of a time in which a record and its copies
+# agree.
 QUARANTINE = "quarantine"
 SEEN = "seen"
 

@@ -36,13 +36,12 @@ def test_a_belief_that_is_given_up_and_regained_is_known_twice(spark):
 
 def test_both_times_are_right_over_many_loads_in_any_order(spark, either_route):
     rng, days = random.Random(0), [T1 + timedelta(days=n) for n in range(60)]
-    rows = [
-        (n, rng.choice(days), rng.choice(days), rng.choice([0] * 9 + [*range(9)]), rng.choice("aab"))
-        for n in range(400)
-    ]
+    choices = days, days, [0] * 9 + [*range(9)], "aab"
+    rows = [(n, *map(rng.choice, choices)) for n in range(400)]
     expected, believed = [], {}
     for load in days:
-        cities, versions = {(key, at): city for _, came, at, key, city in rows if came <= load}, set()
+        cities = {(key, at): city for _, came, at, key, city in rows if came <= load}
+        versions = set()
         for key, points in groupby(sorted(cities), key=lambda point: point[0]):
             opened = [(city, next(run)[1]) for city, run in groupby(points, key=cities.get)]
             ends = [start for _, start in opened[1:]]

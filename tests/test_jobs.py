@@ -13,7 +13,9 @@ from tests.helpers import AS_IF_HUGE, assert_matches_sql, assert_same_rows, run_
 
 JOBS = all_jobs()
 
-KEYLESS = "SELECT change_id, id, city, 'null_key' AS _reject_reason FROM person_feed WHERE id IS NULL"
+KEYLESS = """
+    SELECT change_id, id, city, 'null_key' AS _reject_reason FROM person_feed WHERE id IS NULL
+"""
 UNPLACEABLE = f"""
     {KEYLESS} UNION ALL
     SELECT change_id, id, city, 'null_time' FROM person_feed

@@ -126,7 +126,8 @@ def test_a_held_load_is_applied_once_it_is_approved(spark, table, tmp_path):
     "options", [{}, {"condition": AGE_JUMP}, {"mode": "classic"}, {"close_missing": True}]
 )
 def test_a_dry_run_gives_the_log_of_the_real_merge(spark, awkward_dir, table, options):
-    spec, batch = MergeSpec(PERSON.keys, PERSON.tracked, **options), person_batch(spark, awkward_dir)
+    spec = MergeSpec(PERSON.keys, PERSON.tracked, **options)
+    batch = person_batch(spark, awkward_dir)
     before = adopted_table(spark, awkward_dir, "person_type2", table.path).read()
     predicted = dry_run(before, batch, spec, BATCH_DUE).first().asDict()
     assert table.newest_version() == 1
