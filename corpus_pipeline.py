@@ -1,8 +1,8 @@
 """Turn raw documents into packed training sequences.
 
-Toxic documents go first, so that they are neither counted as pages nor kept for a group. Boilerplate
-goes before near copies are sought, because it makes different pages look alike and copies look
-different. Benchmark items are sought in the texts as they will be trained on.
+Toxic documents go first, so that they are neither counted as pages nor kept for a group.
+Boilerplate goes before near copies are sought, because it makes different pages look alike and
+copies look different. Benchmark items are sought in the texts as they will be trained on.
 
 Every stage takes a session, the documents that its predecessor kept, and the folder of the input
 tables. All but the last return the columns that they were given. They treat odd rows as

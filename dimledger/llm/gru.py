@@ -34,7 +34,8 @@ class AttentiveGru:
         shapes = {"key": (hidden, 2 * hidden), "query": (1, hidden), "output": (1, 2 * hidden)}
         weights = {"output_bias": np.zeros((1, 1))}
         for name in _DIRECTIONS:
-            shapes |= {f"{name}_input": (3 * hidden, features), f"{name}_state": (3 * hidden, hidden)}
+            shapes[f"{name}_input"] = (3 * hidden, features)
+            shapes[f"{name}_state"] = (3 * hidden, hidden)
             weights[f"{name}_bias"] = np.zeros((3 * hidden, 1))
         weights |= {name: random.normal(0, size[1] ** -0.5, size) for name, size in shapes.items()}
         return cls({name: values.astype(np.float32) for name, values in weights.items()})

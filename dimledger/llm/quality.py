@@ -207,8 +207,8 @@ def train_quality(
 ) -> QualityModel:
     """Fit the label model to all documents that have words, and the scorer to a sample of them.
 
-    The sample is repeatable and has at most ``max_documents`` whole texts of together ``max_bytes``.
-    Without any document the scorer is undecided and gives every text with words 0.5.
+    The sample is repeatable and has at most ``max_documents`` whole texts of together
+    ``max_bytes``. Without any document the scorer is undecided and gives every text with words 0.5.
     """
     texts = texts_of(docs)
 

@@ -6,10 +6,10 @@ Either is a hashed embedding that is trained with the network, beside one fixed
 often toxic documents use that word or n-gram than clean ones. The fixed value lets a few dozen
 labelled examples suffice.
 
-Every window is scored. A document's few worst windows are then read once more as one sequence, which
-gives its score: several weak signs add up, and none is diluted by a long text. Labels name documents
-and not windows, so each pass of the training takes a document's worst windows under the model so far
-as the example for its label.
+Every window is scored. A document's few worst windows are then read once more as one sequence,
+which gives its score: several weak signs add up, and none is diluted by a long text. Labels name
+documents and not windows, so each pass of the training takes a document's worst windows under the
+model so far as the example for its label.
 
 The model is fitted in numpy on a bounded sample, has a fixed size, and is broadcast for scoring.
 """
@@ -35,8 +35,8 @@ from dimledger.session import materialize
 WINDOW_WORDS, WINDOW_STRIDE = 16, 12
 _WORST_WINDOWS = 3
 
-# A word is read as overlapping n-grams of so many bytes, and as its beginnings of every greater length
-# up to the second number, which stand in for its stem.
+# A word is read as overlapping n-grams of so many bytes, and as its beginnings of every greater
+# length up to the second number, which stand in for its stem.
 _GRAM_BYTES, _STEM_BYTES = 5, 8
 _BUCKETS = 1 << 20
 _EMBEDDING, _HIDDEN = 3, 8

@@ -75,7 +75,8 @@ def test_the_gradients_of_the_network_match_finite_differences():
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
     by_weight, by_input = network.gradients(inputs, present, labels)
-    for values, gradient in [(inputs, by_input), *[(network.weights[n], by_weight[n]) for n in start]]:
+    of_weights = [(network.weights[name], by_weight[name]) for name in start]
+    for values, gradient in [(inputs, by_input), *of_weights]:
         for place in np.ndindex(values.shape):
             before = loss()
             values[place] += 1e-6

@@ -66,14 +66,17 @@ def test_the_label_model_recovers_the_accuracies_of_simulated_labellers():
 
 def test_the_scorer_tells_unseen_prose_from_junk(spark):
     # The junk is made up for the test, by spoiling prose in four ways.
-    spoilers = [lambda w: f"{w.upper()}!!", lambda w: f"{w}###", lambda w: f"{w} |", lambda w: f"{w} " * 6]
-    rng = random.Random(3)
+    rng, spoilers = random.Random(3), ["{loud}!!", "{word}###", "{word} |", "{word} " * 6]
+
+    def text(form: str) -> str:
+        plain = prose(rng, rng.randrange(20, 200))
+        return " ".join(form.format(word=word, loud=word.upper()) for word in plain)
 
     def corpus(ids: range) -> dict[int, str]:
-        ways = {n: str if n % 5 else rng.choice(spoilers) for n in ids}
-        return {n: " ".join(map(way, prose(rng, rng.randrange(20, 200)))) for n, way in ways.items()}
+        return {n: text("{word}" if n % 5 else rng.choice(spoilers)) for n in ids}
 
-    model = quality.train_quality(documents(spark, corpus(range(600)) | ODD_TEXTS), max_documents=400)
+    seen = documents(spark, corpus(range(600)) | ODD_TEXTS)
+    model = quality.train_quality(seen, max_documents=400)
     unseen = corpus(range(200))
     scores = dict(quality.score_quality(documents(spark, unseen | ODD_TEXTS), model).collect())
     assert np.mean([(scores[n] >= 0.5) == bool(n % 5) for n in unseen]) >= 0.99
