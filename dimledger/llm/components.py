@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.llm.tasks import Batches, Columns, gathered, map_stream
-from dimledger.operators.skew import sized_join
-from dimledger.session import materialize_and_measure
+from dimledger.operators.skew import Lookup, sized_join
+from dimledger.session import materialize, materialize_and_measure
 
-# What a pair of ids takes in a broadcast table.
+# What a pair of ids takes in a broadcast table. No step below has more pairs than there are links.
 _LINK_BYTES = 56
 
 
-def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 500_000) -> Lookup:
     """``doc_id`` and ``component_id`` of the documents that are linked to a smaller ``doc_id``.
 
     ``links`` has two columns of ids. A component is named for its smallest id, which has no row.
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFra
     """
     stored, total = materialize_and_measure(links.toDF("node", "parent"), links=F.count("*"))
     if not total["links"]:
-        return stored.toDF("doc_id", "component_id")
+        return Lookup(stored.toDF("doc_id", "component_id"), ["doc_id"], measured_bytes=0)
 
     def contract(batches: Batches) -> Iterator[Columns]:
         for batch in gathered(batches, task_links):
@@ -37,12 +37,13 @@ def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFra
 
     tasks, size = math.ceil(total["links"] / task_links), total["links"] * _LINK_BYTES
     stars = map_stream(stored.repartition(tasks), contract, "node bigint, parent bigint")
-    edges, total = materialize_and_measure(stars, moved=F.count("*"))
-    while total["moved"]:
-        moves = _small_star(_large_star(edges.select("node", "parent"), size), size)
+    edges, settled = materialize(stars), tasks == 1
+    while not settled:
+        moves = _small_star(_large_star(edges, size), size)
         distinct = moves.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
         edges, total = materialize_and_measure(distinct, moved=F.count_if("moved"))
-    return edges.select(F.col("node").alias("doc_id"), F.col("parent").alias("component_id"))
+        edges, settled = edges.drop("moved"), not total["moved"]
+    return Lookup(edges.toDF("doc_id", "component_id"), ["doc_id"], size)
 
 
 def _stars(left: np.ndarray, right: np.ndarray) -> Columns:

@@ -83,4 +83,5 @@ class CountTree:
 
 def suffices(overlap, sum_of_sizes, threshold: Fraction):
     """Whether two sets with this overlap reach the Jaccard ``threshold``; for arrays or columns."""
-    return overlap * threshold.denominator >= (sum_of_sizes - overlap) * threshold.numerator
+    part, whole = threshold.as_integer_ratio()
+    return overlap * (part + whole) >= sum_of_sizes * part

@@ -1,7 +1,8 @@
 """Group the documents whose sets of word shingles are similar, by an exact Jaccard self-join.
 
 The join searches R-trees of count vectors (see ``count_tree``) and verifies the pairs that survive
-their bound against the whole sets. One tree cannot hold a corpus, so the work is dealt out in tiles:
+their bound against the whole sets. One tree cannot hold a corpus, so the work is dealt out in
+tiles:
 
 1. Documents with the same set are represented by one of them.
 2. All shingles are put in one order, common ones last. Two similar sets must share one of their
@@ -27,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimledger import settings
 from dimledger.llm.arrays import HashIndex, Ragged, ranges, run_lengths, run_starts
 from dimledger.llm.components import connected_components
 from dimledger.llm.corpus import drop_documents, join_by_id, most_frequent, slice_count, texts_of
@@ -36,8 +38,9 @@ from dimledger.llm.words import Words
 from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.session import materialize, materialize_and_measure
 
-# How many partners a document names in a tile, until the last search, which names them all.
-_PARTNERS = 4
+# How many partners a document names in a tile in the first and in the second search. If the second
+# had to leave any out, a third names them all.
+_PARTNERS, _MORE_PARTNERS = 4, 48
 
 # A shingle's place in the order: the bit length of its frequency, and below that its hash.
 _HASH_BITS = 57
@@ -149,12 +152,9 @@ class _SelfJoin:
         """``doc_id`` and ``component_id`` of the documents that are linked to a smaller one."""
         proposed = materialize(self._search(self._first_tiles(), _PARTNERS))
         crowded = self.blocks.where("crowded")
-        involved = proposed.select(F.explode(F.array("low", "high")).alias("doc_id"))
-        sets = self._whole_sets(involved.union(crowded.select("doc_id")).distinct())
-
-        tried = materialize(_most_promising(proposed))
-        labels = Lookup(connected_components(self._verify(tried, sets)), ["doc_id"])
-        for partners in (_PARTNERS, None):
+        tried, total = materialize_and_measure(_most_promising(proposed), pairs=F.count("*"))
+        labels = connected_components(self._verify(tried, total["pairs"]))
+        for partners in (min(_MORE_PARTNERS, self.tile_size // 4), None):
             found, total = materialize_and_measure(
                 self._search(self._tiles_across(crowded, labels), partners),
                 withheld=F.count_if(~F.col("complete")),
@@ -162,7 +162,8 @@ class _SelfJoin:
             pairs = found.union(proposed).select("low", "high").subtract(tried)
             pairs, left = materialize_and_measure(_across(pairs, labels), pairs=F.count("*"))
             if left["pairs"]:
-                labels = _merged(labels, self._verify(pairs, sets, "low_label", "high_label"))
+                links = self._verify(pairs, left["pairs"]).select("low_label", "high_label")
+                labels = _merged(labels, connected_components(links))
                 tried = tried.union(pairs.select("low", "high"))
             if not total["withheld"]:
                 break
@@ -304,24 +305,23 @@ class _SelfJoin:
         search = partial(_search_tiles, threshold=self.threshold, partners=partners)
         return map_groups(tiles.join(self.vectors, "doc_id"), "tile", "vector", search, _PAIRS)
 
-    def _whole_sets(self, ids: DataFrame) -> DataFrame:
+    def _verify(self, pairs: DataFrame, count: int) -> DataFrame:
+        """Those of the ``count`` pairs whose whole sets are truly similar."""
         width = self.width
 
         def shingle(batch: pa.RecordBatch) -> Columns:
             return {"doc_id": batch["doc_id"], "set": _shingle_sets(batch, width).to_arrow()}
 
+        ids = pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
         wanted = join_by_id(self.texts, ids, "left_semi")
-        return materialize(map_texts(wanted, shingle, "doc_id bigint, set array<bigint>"))
-
-    def _verify(self, pairs: DataFrame, sets: DataFrame, *ends: str) -> DataFrame:
-        """The ``ends``, by default the two ids, of the pairs that are truly similar."""
-        joined = pairs
+        sets, joined = map_texts(wanted, shingle, "doc_id bigint, set array<bigint>"), pairs
+        may_be_hot = count > settings.HOT_KEY_ROWS.get(pairs.sparkSession)
         for end in ("high", "low"):
-            joined = KeyJoin.salted(pairs, [end])(joined, sets.toDF(end, f"{end}_set"), "inner")
+            join = KeyJoin.salted(pairs, [end]) if may_be_hot else KeyJoin([end])
+            joined = join(joined, sets.toDF(end, f"{end}_set").hint("merge"), "inner")
         overlap = F.size(F.array_intersect("low_set", "high_set")).cast("bigint")
         sizes = F.size("low_set").cast("bigint") + F.size("high_set")
-        similar = joined.where(suffices(overlap, sizes, self.threshold))
-        return similar.select(*(ends or ("low", "high")))
+        return joined.where(suffices(overlap, sizes, self.threshold)).select(pairs.columns)
 
 
 def _within_reach() -> Column:
@@ -385,9 +385,9 @@ def _across(pairs: DataFrame, labels: Lookup) -> DataFrame:
     return labelled.where("low_label != high_label")
 
 
-def _merged(labels: Lookup, links: DataFrame) -> Lookup:
-    """The labels after joining the components that ``links`` connect."""
-    joined = Lookup(connected_components(links).toDF("component_id", "into"), ["component_id"])
-    renamed = joined.join(labels.rows, "left")
+def _merged(labels: Lookup, joined: Lookup) -> Lookup:
+    """The labels after some of the components have been ``joined`` into larger ones."""
+    into = Lookup(joined.rows.toDF("component_id", "into"), ["component_id"], joined.bytes)
+    renamed = into.join(labels.rows, "left")
     renamed = renamed.select("doc_id", F.coalesce("into", "component_id").alias("component_id"))
     return Lookup(renamed.union(joined.rows), ["doc_id"])

@@ -79,7 +79,7 @@ def test_components_span_tasks_along_chains_and_around_hubs(spark):
     links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)] + [(7, 7)]
     labels = components(range(1000), links)
     found = connected_components(frame(spark, links * 2, "a bigint, b bigint"), task_links=150)
-    assert_same_rows(found, [(n, label) for n, label in labels.items() if n != label])
+    assert_same_rows(found.rows, [(n, label) for n, label in labels.items() if n != label])
 
 
 def without_repeats(texts, window: int) -> dict[int, tuple[list[str], set[int]]]:
