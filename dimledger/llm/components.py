@@ -22,10 +22,10 @@ def connected_components(links: DataFrame, task_links: int = 500_000) -> Lookup:
 
     ``links`` has two columns of ids. A component is named for its smallest id, which has no row.
 
-    Each task first contracts its own links, about ``task_links`` at a time, into stars. Rounds of
+    Each task first contracts its own links, about ``task_links`` at a time, into stars. Passes of
     the large-star and small-star steps (Kiveris et al., SoCC 2014) then join the stars. They need
     only minima, which Spark aggregates before the shuffle, and joins that spread their hot keys, so
-    a component of any size and shape takes a logarithmic number of even rounds.
+    a component of any size and shape takes few passes, all of them evenly spread.
     """
     stored, total = materialize_and_measure(links.toDF("node", "parent"), links=F.count("*"))
     if not total["links"]:

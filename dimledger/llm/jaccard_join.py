@@ -62,22 +62,30 @@ def similar_groups(
     Args:
         tile_size: About how many documents one tree holds. It does not change the result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = texts_of(docs)
-    sets, common = _census(texts, width)
-    copies = Lookup(_equal_sets(sets), ["doc_id"])
-    share = Fraction(threshold).limit_denominator(10_000)
-    components = _SelfJoin(texts, copies, common, share, width, tile_size).components()
-
-    leaders = Lookup(components.rows.toDF("leader", "component_id"), ["leader"])
-    followers = leaders.join(copies.rows, "left")
+    join = _SelfJoin(docs, threshold, width, tile_size)
+    components = join.components()
+    leaders = Lookup(components.rows.toDF("leader", "component_id"), ["leader"], components.bytes)
+    followers = leaders.join(join.copies.rows, "left")
     followers = followers.select("doc_id", F.coalesce("component_id", "leader"))
-    return join_by_id(sets, components.rows.union(followers), "left").select(
+    size = components.bytes + join.copies.bytes
+    labels = Lookup(components.rows.union(followers), ["doc_id"], size)
+    return join_by_id(join.sizes, labels, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, tile_size: int = 256
+) -> DataFrame:
+    """The links behind ``similar_groups``: the ids ``low`` and ``high``, and their ``jaccard``.
+
+    Documents with the same set are paired only with the smallest id among them, which stands for
+    them in all other pairs. Even so, a group of near copies may have a pair for every two members.
+    """
+    join = _SelfJoin(docs, threshold, width, tile_size)
+    return join.links().union(join.copies.rows.select("leader", "doc_id", F.lit(1.0)))
+
+
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """Of each of the ``similar_groups`` the document with the smallest id, with all its columns."""
     return drop_documents(docs, similar_groups(docs, **options).where("doc_id != component_id"))
@@ -94,7 +102,7 @@ def _census(texts: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
     the shingles and spread the work: the join is exact under any order.
     """
 
-    def survey(batch: pa.RecordBatch) -> Columns:
+    def describe(batch: pa.RecordBatch) -> Columns:
         sets = _shingle_sets(batch, width)
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
         different = np.array(list({digest: row for row, digest in enumerate(digests)}.values()))
@@ -111,7 +119,7 @@ def _census(texts: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
         "doc_id array<bigint>, n_shingles array<bigint>, digest array<binary>, "
         "shingle array<bigint>, uses array<bigint>"
     )
-    batches = materialize(map_texts(texts, survey, schema))
+    batches = materialize(map_texts(texts, describe, schema))
     uses = batches.select(F.inline(F.arrays_zip("shingle", "uses"))).groupBy("shingle")
     common = most_frequent(materialize(uses.agg(F.sum("uses").alias("uses"))), "uses")
     sets = batches.select(F.inline(F.arrays_zip("doc_id", "n_shingles", "digest")))
@@ -132,28 +140,38 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 
 
 class _SelfJoin:
-    """The search for links between documents with different sets."""
-
-    def __init__(
-        self,
-        texts: DataFrame,
-        copies: Lookup,
-        common: pa.Table,
-        threshold: Fraction,
-        width: int,
-        tile_size: int,
-    ) -> None:
-        self.texts, self.threshold, self.width, self.tile_size = texts, threshold, width, tile_size
-        signatures = materialize(join_by_id(self._signatures(common), copies, "left_anti"))
+    """The search for links between documents with different sets.
+
+    Attributes:
+        sizes: ``doc_id`` and ``n_shingles`` of every document.
+        copies: The documents that take no part, because their ``leader`` has the same set.
+    """
+
+    def __init__(self, docs: DataFrame, threshold: float, width: int, tile_size: int) -> None:
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1.")
+        self.texts, self.width, self.tile_size = texts_of(docs), width, tile_size
+        self.threshold = Fraction(threshold).limit_denominator(10_000)
+        self.sizes, common = _census(self.texts, width)
+        self.copies = Lookup(_equal_sets(self.sizes), ["doc_id"])
+        signatures = materialize(join_by_id(self._signatures(common), self.copies, "left_anti"))
         self.vectors = signatures.select("doc_id", "vector")
         self.blocks = materialize(self._blocks(signatures))
 
+    def links(self) -> DataFrame:
+        """Every similar pair, found as if each document were a component of its own."""
+        unlinked = Lookup(self.copies.rows.toDF("doc_id", "component_id").limit(0), ["doc_id"], 0)
+        found = self._search(self._tiles_across(self.blocks, unlinked), partners=None)
+        pairs = found.select("low", "high").distinct()
+        pairs, total = materialize_and_measure(pairs, pairs=F.count("*"))
+        return self._verify(pairs, total["pairs"])
+
     def components(self) -> Lookup:
         """``doc_id`` and ``component_id`` of the documents that are linked to a smaller one."""
         proposed = materialize(self._search(self._first_tiles(), _PARTNERS))
         crowded = self.blocks.where("crowded")
         tried, total = materialize_and_measure(_most_promising(proposed), pairs=F.count("*"))
-        labels = connected_components(self._verify(tried, total["pairs"]))
+        labels = connected_components(self._verify(tried, total["pairs"]).drop("jaccard"))
         for partners in (min(_MORE_PARTNERS, self.tile_size // 4), None):
             found, total = materialize_and_measure(
                 self._search(self._tiles_across(crowded, labels), partners),
@@ -306,7 +324,7 @@ class _SelfJoin:
         return map_groups(tiles.join(self.vectors, "doc_id"), "tile", "vector", search, _PAIRS)
 
     def _verify(self, pairs: DataFrame, count: int) -> DataFrame:
-        """Those of the ``count`` pairs whose whole sets are truly similar."""
+        """Those of the ``count`` pairs whose whole sets are truly similar, with ``jaccard``."""
         width = self.width
 
         def shingle(batch: pa.RecordBatch) -> Columns:
@@ -321,7 +339,8 @@ class _SelfJoin:
             joined = join(joined, sets.toDF(end, f"{end}_set").hint("merge"), "inner")
         overlap = F.size(F.array_intersect("low_set", "high_set")).cast("bigint")
         sizes = F.size("low_set").cast("bigint") + F.size("high_set")
-        return joined.where(suffices(overlap, sizes, self.threshold)).select(pairs.columns)
+        similar = joined.where(suffices(overlap, sizes, self.threshold))
+        return similar.select(*pairs.columns, (overlap / (sizes - overlap)).alias("jaccard"))
 
 
 def _within_reach() -> Column:

@@ -46,7 +46,7 @@ _KIND_OF_BYTE = bytes(
 )
 
 _BUCKETS = 1 << 18
-_EM_ROUNDS, _TRAINING_STEPS, _RATE, _PENALTY = 100, 80, 0.3, 1e-5
+_EM_STEPS, _TRAINING_STEPS, _RATE, _PENALTY = 100, 80, 0.3, 1e-5
 
 
 @dataclass(frozen=True)
@@ -163,7 +163,7 @@ class LabelModel:
         cast = np.eye(3)[patterns]
         made_up = np.array([[1.0, 0.1], [0.1, 1.0], [0.5, 0.5]])
         good = sigmoid(cast[:, :, GOOD].sum(axis=1) - 2 * cast[:, :, BAD].sum(axis=1))
-        for _ in range(_EM_ROUNDS):
+        for _ in range(_EM_STEPS):
             members = counts[:, None] * np.column_stack([1 - good, good])
             votes = np.einsum("plv,pc->lvc", cast, members) + made_up
             prior = members.sum(axis=0) + 1

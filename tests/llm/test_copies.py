@@ -73,6 +73,18 @@ def test_the_join_takes_other_thresholds_and_widths(spark):
     assert_same_rows(found, similar_groups(texts, 93, 2))
 
 
+def test_the_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    texts, leaders = near_copies(seed=4), {}
+    sets = {n: frozenset(shingles(texts[n])) for n in sorted(texts) if split(texts[n])}
+    expected = [(low, n, 1.0) for n in sets if (low := leaders.setdefault(sets[n], n)) != n]
+    expected += [
+        (leaders[a], leaders[b], len(a & b) / len(a | b))
+        for a, b in combinations(leaders, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    assert_same_rows(jaccard_join.similar_pairs(documents(spark, texts), tile_size=16), expected)
+
+
 def test_components_span_tasks_along_chains_and_around_hubs(spark):
     rng = random.Random(4)
     links = list(pairwise(rng.sample(range(150), 150))) + [(999, n) for n in range(200, 260)]
