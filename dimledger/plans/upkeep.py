@@ -132,13 +132,17 @@ def erase_keys(
         clear: Keep the rows and set these columns, the key among them, to null. This is for facts,
             whose totals must not change.
     """
-    marked = erased.rows.toDF(key).withColumn("__erased", F.lit(True))
-    marked, hit = Lookup(marked, [key], erased.bytes), col("__erased")
-    draft = table.begin()
+    draft, hit = table.begin(), col("__erased")
+    marks = erased.rows.toDF("__key").withColumn("__erased", F.lit(True))
+    marked = Lookup(marks, ["__key"], erased.bytes)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        # Rejected rows may hold their key as unparsed text.
+        return rows.withColumn("__key", col(key).try_cast(marks.schema[0].dataType))
 
     def census(*names: str) -> tuple[int, int, int, int]:
         by_key = draft.read(*names).groupBy(col(key)).agg(F.count("*").alias("__rows"))
-        counts = marked.join_even(by_key, "left").agg(
+        counts = marked.join_even(keyed(by_key), "left").agg(
             F.sum("__rows"), F.sum(F.when(hit, col("__rows"))), F.count(hit), F.count(col(key))
         )
         return tuple(count or 0 for count in counts.first())
@@ -146,8 +150,8 @@ def erase_keys(
     before = census(*EVERY_VERSION)
     names = [name for name in draft.state.datasets if type_of(draft.read(name).schema, key)]
     for name in names:
-        rows = draft.take_out(name, partial(marked.join, how="left_semi"))
-        kept = marked.join(rows, "left" if clear else "left_anti")
+        rows = draft.take_out(name, lambda stored: marked.join(keyed(stored), "left_semi"))
+        kept = marked.join(keyed(rows), "left" if clear else "left_anti")
         kept = assign(kept, hit, dict.fromkeys(clear, F.lit(None))) if clear else kept
         draft.write(name, kept.select(cols(rows.columns)), append=True)
 

@@ -152,7 +152,8 @@ def test_erasure_reaches_the_archive_and_the_rejects_and_keeps_all_amounts(
     spark, awkward_dir, tmp_path
 ):
     persons = VersionedTable(spark, f"{tmp_path}/person_type2")
-    runs.scd2_recover_and_reload(spark, awkward_dir, persons.path)
+    merges.scd2_history(spark, awkward_dir, persons.path)
+    upkeep.archive_versions(persons, PERSON, BATCH_DUE)
     departed = run_sql(
         awkward_dir,
         """
