@@ -114,6 +114,11 @@ def repair_intervals(history: DataFrame, dimension: Dimension) -> Outcome:
     return Outcome(repaired.select(columns), dropped.union(keyless(history, dimension)))
 
 
+def reopen_frozen_keys(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """The history with its ``reopened_versions``."""
+    return history.union(reopened_versions(history, dimension))
+
+
 def reopened_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
     """A current version for each key whose versions have all ended, starting where the last ended.
 
