@@ -15,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 
 # With one or two tokens per group, the bound tells a similarity of 0.7 from one of 0.8.
-_FEWEST_GROUPS, _MOST_GROUPS = 64, 1024
+_FEWEST_GROUPS, _MOST_GROUPS = 64, 4096
 _LEAF_POINTS, _FAN_OUT = 16, 4
 
 
@@ -27,12 +27,30 @@ def count_vector(hashes: np.ndarray) -> bytes:
     return bytes([counts.itemsize]) + counts.tobytes()
 
 
-def as_points(vectors: Sequence[bytes]) -> np.ndarray:
-    """Count vectors as the rows of a matrix. Finer vectors are folded to the coarsest one."""
+def candidate_pairs(
+    vectors: Sequence[bytes], probes: np.ndarray, indexed: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, ...]:
+    """``CountTree.search`` for the ``vectors`` that are marked as ``probes`` and as ``indexed``.
+
+    Larger sets have finer vectors. There is a tree for each number of groups, which also takes in
+    the slightly larger sets, folded to that number. No set is paired with itself.
+    """
     counts = [np.frombuffer(vector, f"u{vector[0]}", offset=1) for vector in vectors]
-    groups = min(map(len, counts))
-    folded = [own if len(own) == groups else own.reshape(-1, groups).sum(0) for own in counts]
-    return np.array(folded, np.int32)
+    groups, sizes = np.array([(len(own), own.sum()) for own in counts], np.int64).T
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for coarsest in np.unique(groups):
+        own = groups == coarsest
+        fits = sizes * threshold.numerator <= sizes[own].max() * threshold.denominator
+        near = np.flatnonzero((groups >= coarsest) & fits)
+        if len(near) < 2 or not probes[near].any() or not indexed[near].any():
+            continue
+        points = np.array([counts[n].reshape(-1, coarsest).sum(axis=0) for n in near], np.int32)
+        tree = CountTree(points[indexed[near]])
+        probe, point, bound = tree.search(points[probes[near]], threshold)
+        probe, point = near[probes[near]][probe], near[indexed[near]][point]
+        here = (own[probe] | own[point]) & (probe != point)
+        found.append((probe[here], point[here], bound[here]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 @dataclass(frozen=True)

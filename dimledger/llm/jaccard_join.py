@@ -5,9 +5,9 @@ their bound against the whole sets. One tree cannot hold a corpus, so the work i
 tiles:
 
 1. Documents with the same set are represented by one of them.
-2. All shingles are put in one order, common ones last. Two similar sets must share one of their
-   first few shingles, so the documents that share such a shingle form a block, and no link lies
-   outside the blocks.
+2. All shingles are put in one order, common ones last. Two similar sets must share several of their
+   first shingles, so the documents that share such a shingle form a block, and no link lies outside
+   the blocks. A document that shares only a few chance phrases enters none.
 3. Blocks are cut into tiles of bounded size with one tree each. Only each document's most promising
    pairs are verified at first, which already connects nearly all of any large group.
 4. What is still open are the pairs of a block that lie in different components. Those are searched
@@ -17,7 +17,7 @@ tiles:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -32,21 +32,29 @@ from dimledger import settings
 from dimledger.llm.arrays import HashIndex, Ragged, ranges, run_lengths, run_starts
 from dimledger.llm.components import connected_components
 from dimledger.llm.corpus import drop_documents, join_by_id, most_frequent, slice_count, texts_of
-from dimledger.llm.count_tree import CountTree, as_points, count_vector, suffices
+from dimledger.llm.count_tree import candidate_pairs, count_vector, suffices
 from dimledger.llm.tasks import Columns, map_groups, map_texts
 from dimledger.llm.words import Words
 from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.session import materialize, materialize_and_measure
 
-# How many partners a document names in a tile in the first and in the second search. If the second
-# had to leave any out, a third names them all.
-_PARTNERS, _MORE_PARTNERS = 4, 48
+# How many pairs a tile names at first for each document, and then for each two components. If those
+# leave two components apart although there were more, a last search names them all.
+_PARTNERS, _BRIDGES = 4, 32
+
+# A prefix has one more shingle than a partner may lack, and a further one for every so many that
+# the partner must have. Each further one raises by one what the two prefixes must have in common.
+_SHARED_PER_WITNESS = 16
 
 # A shingle's place in the order: the bit length of its frequency, and below that its hash.
 _HASH_BITS = 57
 
 _PAIRS = "low bigint, high bigint, bound double, complete boolean"
 
+# Given the labels at both ends of a tile's pairs and their bounds: which pairs to name, and whether
+# all pairs of the same kind are named along with each.
+_Choice = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def similar_groups(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, tile_size: int = 256
@@ -161,21 +169,21 @@ class _SelfJoin:
     def links(self) -> DataFrame:
         """Every similar pair, found as if each document were a component of its own."""
         unlinked = Lookup(self.copies.rows.toDF("doc_id", "component_id").limit(0), ["doc_id"], 0)
-        found = self._search(self._tiles_across(self.blocks, unlinked), partners=None)
+        found = self._search(self._tiles_across(self.blocks, unlinked), _every_pair)
         pairs = found.select("low", "high").distinct()
         pairs, total = materialize_and_measure(pairs, pairs=F.count("*"))
         return self._verify(pairs, total["pairs"])
 
     def components(self) -> Lookup:
         """``doc_id`` and ``component_id`` of the documents that are linked to a smaller one."""
-        proposed = materialize(self._search(self._first_tiles(), _PARTNERS))
-        crowded = self.blocks.where("crowded")
+        proposed = materialize(self._search(self._first_tiles(), _best_partners))
         tried, total = materialize_and_measure(_most_promising(proposed), pairs=F.count("*"))
         labels = connected_components(self._verify(tried, total["pairs"]).drop("jaccard"))
-        for partners in (min(_MORE_PARTNERS, self.tile_size // 4), None):
+        bridges = partial(_best_bridges, count=min(_BRIDGES, self.tile_size // 8 + 1))
+        for choice in (bridges, _every_pair):
             found, total = materialize_and_measure(
-                self._search(self._tiles_across(crowded, labels), partners),
-                withheld=F.count_if(~F.col("complete")),
+                self._search(self._tiles_across(self.blocks.where("crowded"), labels), choice),
+                incomplete=F.count_if(~F.col("complete")),
             )
             pairs = found.union(proposed).select("low", "high").subtract(tried)
             pairs, left = materialize_and_measure(_across(pairs, labels), pairs=F.count("*"))
@@ -183,12 +191,12 @@ class _SelfJoin:
                 links = self._verify(pairs, left["pairs"]).select("low_label", "high_label")
                 labels = _merged(labels, connected_components(links))
                 tried = tried.union(pairs.select("low", "high"))
-            if not total["withheld"]:
+            if not total["incomplete"] or not _across(found.where("NOT complete"), labels).count():
                 break
         return labels
 
     def _signatures(self, common: pa.Table) -> DataFrame:
-        """Each set's size, count vector, and the first shingles, of which a partner has one."""
+        """Each set's size, count vector, and the first shingles, of which a partner has some."""
         width, (part, whole) = self.width, self.threshold.as_integer_ratio()
         levels = np.frexp(common["uses"].to_numpy())[1].astype(np.int64)
         order = self.texts.sparkSession.sparkContext.broadcast(
@@ -200,7 +208,8 @@ class _SelfJoin:
             tokens, sizes = sets.values & ((1 << _HASH_BITS) - 1), sets.lengths
             known, places = index.find(sets.values)
             tokens[known] |= level[places]
-            lengths = np.minimum(sizes, sizes * (whole - part) // whole + 1)
+            may_lack, surely_shared = sizes * (whole - part) // whole, sizes * part // whole
+            lengths = np.minimum(sizes, may_lack + 1 + surely_shared // _SHARED_PER_WITNESS)
             return {
                 "doc_id": batch["doc_id"],
                 "size": sizes,
@@ -215,8 +224,9 @@ class _SelfJoin:
         """One row for each member of each block, with its tile.
 
         Every link is charged to the first token that its two sets share. They then share nothing
-        before it, which limits the size of a partner to the member's ``reach``. A block is
-        ``crowded`` if the first search may not name all its pairs.
+        before it, which limits the size of a partner to the member's ``reach``, and they share
+        further tokens after it, the witnesses. A block is ``crowded`` if the first search may not
+        name all its pairs.
         """
         part, whole = self.threshold.as_integer_ratio()
         uses = F.pow(F.lit(2), F.shiftright("token", _HASH_BITS))
@@ -224,12 +234,17 @@ class _SelfJoin:
         block = Window.partitionBy("token", "slice")
         members, sliced = F.count("*").over(block), slices > 1
         position = F.row_number().over(block.orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
+        later = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("place"))) - 1
+        smallest_partner = f"(size * {part} div {whole})"
+        witnesses = F.expr(f"{smallest_partner} * {part} div {whole} div {_SHARED_PER_WITNESS}")
         return (
             signatures.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
             .withColumn("slice", F.pmod(F.hash("doc_id", "token"), slices))
             .withColumn("shared", sliced | (members > 1))
             .where("shared")
+            .withColumn("later", later)
             .withColumn("reach", F.expr(f"(size - place) * {part + whole} div {part} - size"))
+            .where((F.col("later") >= witnesses) & F.expr(f"reach >= {smallest_partner}"))
             .withColumn("least_size", F.min("size").over(block))
             .withColumn("most_reach", F.max("reach").over(block))
             .where(sliced | _within_reach())
@@ -310,7 +325,7 @@ class _SelfJoin:
         yield F.when(probes & (columns > 0), along_row).otherwise(F.array())
         yield F.when(indexed, along_column).otherwise(F.array())
 
-    def _search(self, seats: DataFrame, partners: int | None) -> DataFrame:
+    def _search(self, seats: DataFrame, choice: _Choice) -> DataFrame:
         """The pairs that survive the trees. Tiles with the same members are searched once."""
         member = F.struct("doc_id", "label", "probes", "indexed")
         tiles = (
@@ -320,7 +335,7 @@ class _SelfJoin:
             .distinct()
             .select(F.xxhash64("members").alias("tile"), F.inline("members"))
         )
-        search = partial(_search_tiles, threshold=self.threshold, partners=partners)
+        search = partial(_search_tiles, threshold=self.threshold, choice=choice)
         return map_groups(tiles.join(self.vectors, "doc_id"), "tile", "vector", search, _PAIRS)
 
     def _verify(self, pairs: DataFrame, count: int) -> DataFrame:
@@ -347,43 +362,51 @@ def _within_reach() -> Column:
     return F.expr("reach >= least_size AND size <= most_reach")
 
 
-def _search_tiles(batch: pa.RecordBatch, threshold: Fraction, partners: int | None) -> Columns:
+def _search_tiles(batch: pa.RecordBatch, threshold: Fraction, choice: _Choice) -> Columns:
     tile, ids, labels, probes, indexed = (
         batch[name].to_numpy(zero_copy_only=False)
         for name in ("tile", "doc_id", "label", "probes", "indexed")
     )
-    vectors, complete = batch["vector"].to_pylist(), True
-    pairs, bounds = [np.empty((2, 0), np.int64)], [np.empty(0)]
+    vectors = batch["vector"].to_pylist()
+    found = [(np.empty((2, 0), np.int64), np.empty(0), np.empty(0, bool))]
     for start, end in pairwise([*run_starts(tile).tolist(), len(tile)]):
-        asking, stored = np.flatnonzero(probes[start:end]), np.flatnonzero(indexed[start:end])
-        if not len(asking) or not len(stored):
-            continue
-        points = as_points(vectors[start:end])
-        probe, point, bound = CountTree(points[stored]).search(points[asking], threshold)
-        probe, point = start + asking[probe], start + stored[point]
+        own = slice(start, end)
+        probe, point, bound = candidate_pairs(vectors[own], probes[own], indexed[own], threshold)
+        probe, point = start + probe, start + point
         # Where both are probe and point at once, a pair is found from either end.
         mirrored = indexed[probe] & (ids[probe] < ids[point])
         new = (labels[probe] != labels[point]) & ~mirrored
-        ends, bound = ids[np.array([probe[new], point[new]])], bound[new]
-        if partners is not None and len(bound) > partners:
-            best = _is_among_best(*ends, bound, partners) | _is_among_best(*ends[::-1], bound, 1)
-            ends, bound, complete = ends[:, best], bound[best], complete and bool(best.all())
-        pairs.append(np.sort(ends, axis=0))
-        bounds.append(bound)
-    low, high = np.concatenate(pairs, axis=1)
-    return {
-        "low": low,
-        "high": high,
-        "bound": np.concatenate(bounds),
-        "complete": np.full(len(low), complete),
-    }
-
-
-def _is_among_best(own: np.ndarray, other: np.ndarray, bound: np.ndarray, count: int) -> np.ndarray:
-    order = np.lexsort((other, -bound, own))
-    best = np.empty(len(order), bool)
-    best[order] = ranges(0, run_lengths(run_starts(own[order]), len(order))) < count
-    return best
+        if new.any():
+            ends, bound = np.array([probe[new], point[new]]), bound[new]
+            named, complete = choice(labels[ends], bound)
+            found.append((np.sort(ids[ends[:, named]], axis=0), bound[named], complete[named]))
+    (low, high), bound, complete = (np.concatenate(parts, axis=-1) for parts in zip(*found))
+    return {"low": low, "high": high, "bound": bound, "complete": complete}
+
+
+def _every_pair(labels: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.ones(len(bound), bool), np.ones(len(bound), bool)
+
+
+def _best_partners(labels: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if len(bound) <= _PARTNERS:
+        return _every_pair(labels, bound)
+    (rank, rivals), (reverse_rank, _) = _ranks(bound, labels[0]), _ranks(bound, labels[1])
+    return (rank < _PARTNERS) | (reverse_rank == 0), rivals <= _PARTNERS
+
+
+def _best_bridges(labels: np.ndarray, bound: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    rank, rivals = _ranks(bound, *labels)
+    return rank < count, rivals <= count
+
+
+def _ranks(bound: np.ndarray, *group: np.ndarray) -> np.ndarray:
+    """Each pair's place in its group by falling ``bound``, and the size of that group."""
+    order = np.lexsort((-bound, *group))
+    sizes = run_lengths(run_starts(*(column[order] for column in group)), len(order))
+    result = np.empty((2, len(order)), np.int64)
+    result[:, order] = ranges(0, sizes), np.repeat(sizes, sizes)
+    return result
 
 
 def _most_promising(pairs: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from fractions import Fraction
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dimledger.llm.count_tree import CountTree, as_points, count_vector
+from dimledger.llm.count_tree import CountTree, candidate_pairs, count_vector
 from dimledger.llm.gru import AttentiveGru
 from dimledger.llm.quotient_filter import CountingQuotientFilter
 from dimledger.llm.words import Words
@@ -54,7 +54,7 @@ def test_the_tree_returns_exactly_the_points_that_the_bound_allows():
     random = np.random.default_rng(0)
     families = [random.integers(1 << 62, size=size) for size in (3, 40, 130, 130, 600, 40_000)]
     sets = [f[random.random(len(f)) < 0.9] for f in families for _ in range(20)]
-    points = as_points([count_vector(own) for own in sets if len(own)])
+    points = np.array([np.bincount(own % 64, minlength=64) for own in sets if len(own)])
     probe, point, _ = CountTree(points).search(points, Fraction(4, 5))
 
     overlap = np.minimum(points[:, None], points).sum(axis=2)
@@ -63,6 +63,20 @@ def test_the_tree_returns_exactly_the_points_that_the_bound_allows():
     assert len(probe) < len(points) ** 2 / 5
 
 
+def test_sets_with_different_numbers_of_groups_meet_without_blunting_the_bound():
+    random = np.random.default_rng(0)
+    tokens = random.integers(1 << 62, size=30_000)
+    sets = [tokens[:size] for size in (4, 5, 110, 127, 128, 137, 250, 260, 5000, 5500)]
+    sets += [tokens[10_000:15_000], tokens[20_000:25_000]]
+    everyone = np.ones(len(sets), bool)
+    found = candidate_pairs(list(map(count_vector, sets)), everyone, everyone, Fraction(4, 5))
+    assert sorted(zip(*found[:2])) == [
+        (a, b)
+        for a, b in permutations(range(len(sets)), 2)
+        if 5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b]))
+    ]
+
+
 def test_the_gradients_of_the_network_match_finite_differences():
     random = np.random.default_rng(0)
     start = AttentiveGru.initial(3, 4, random).weights

@@ -32,7 +32,7 @@ def test_dropping_copies_keeps_all_columns(spark):
 
 
 def near_copies(seed: int) -> dict[int, str | None]:
-    """Families around the threshold, a chain, two clusters that touch, and a filled-in template."""
+    """Families, a chain, two clusters that touch, a template, and pairs just at the threshold."""
     rng, found = random.Random(seed), []
     for size, members in [(8, 12), (30, 12), (120, 70), (900, 6)]:
         original = words(rng, size)
@@ -45,6 +45,9 @@ def near_copies(seed: int) -> dict[int, str | None]:
         found += [trunk + branch + words(rng, rng.choice([1, 2, 2, 2, 3])) for _ in range(20)]
     template = words(rng, 44)
     found += [template + words(rng, rng.randrange(6, 13)) for _ in range(30)] + [template]
+    for size in (5, 20, 25, 130, 400):
+        whole = words(rng, size + 4)
+        found += [whole, whole[: size * 4 // 5 + 4], whole[size // 5 + 1 :]]
     found += [words(rng, rng.randrange(1, 8), vocabulary=2) for _ in range(40)]
     rng.shuffle(found)
     texts = [rng.choice([" ", "\n\t"]).join(text) for text in found]
