@@ -79,7 +79,9 @@ def most_frequent(counts: DataFrame, count: str) -> pa.Table:
 
 def sample_ids(sizes: DataFrame, max_rows: int, max_bytes: int) -> list[int]:
     """A repeatable random choice of ``doc_id`` values whose ``n_bytes`` fit in ``max_bytes``."""
-    drawn = sizes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # About twice as many rows as needed enter the sort, however many partitions there are.
+    lot, share = F.xxhash64("doc_id"), (2 * max_rows + 100) / max(sizes.count(), 1)
+    drawn = sizes.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "doc_id").limit(max_rows)
     chosen = []
     for doc_id, n_bytes in drawn.select("doc_id", "n_bytes").collect():
         if n_bytes <= max_bytes:
