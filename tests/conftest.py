@@ -21,12 +21,13 @@ def spark() -> SparkSession:
         "dimledger tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             # A zone with daylight saving shows up any step that lets it touch a local time.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            # The history of thousands of queries would otherwise fill the default heap.
+            # The history of thousands of queries would otherwise fill the heap.
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.retainedJobs": "10",
             "spark.ui.retainedStages": "10",
