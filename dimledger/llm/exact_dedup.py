@@ -22,6 +22,7 @@ from dimledger.llm.corpus import drop_documents, slice_count, texts_of
 from dimledger.llm.quotient_filter import CountingQuotientFilter
 from dimledger.llm.tasks import Batches, Columns, gathered, map_groups, map_stream
 from dimledger.operators.skew import Lookup
+from dimledger.session import materialize
 
 # About how many fingerprints a task holds at once, when building filters or merging them.
 _FILTER_ENTRIES = 2_000_000
@@ -76,18 +77,24 @@ def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
-    """Group by the bytes of the text: first in slices of a large group, then over its slices."""
-    slices = slice_count(suspects.sparkSession, F.col("suspects"))
+    """Group by the bytes of the text: first in slices of a large group, then over its slices.
+
+    The ids stay with their slice, so that not even these meet in one task.
+    """
+    count = slice_count(suspects.sparkSession, F.col("suspects"))
     content = F.col("text").cast("binary").alias("content")
-    same_text = Window.partitionBy("fingerprint", "content")
-    return (
-        suspects.groupBy("fingerprint", F.pmod(F.xxhash64("doc_id"), slices), content)
-        .agg(F.collect_list("doc_id").alias("ids"))
-        .select(
-            "ids",
-            F.max(F.array_max("ids")).over(same_text).alias("keep_id"),
-            F.sum(F.size("ids")).over(same_text).alias("group_size"),
+    slices = materialize(
+        suspects.groupBy("fingerprint", F.pmod(F.xxhash64("doc_id"), count), content).agg(
+            F.collect_list("doc_id").alias("ids"),
+            F.max("doc_id").alias("last"),
+            F.count("*").alias("copies"),
         )
-        .where("group_size > 1")
-        .select(F.explode("ids").alias("doc_id"), "keep_id", "group_size")
     )
+    same_text = Window.partitionBy("fingerprint", "content")
+    groups = slices.select(
+        "last",
+        F.max("last").over(same_text).alias("keep_id"),
+        F.sum("copies").over(same_text).alias("group_size"),
+    )
+    members = slices.select("last", "ids").join(groups.where("group_size > 1"), "last")
+    return members.select(F.explode("ids").alias("doc_id"), "keep_id", "group_size")
