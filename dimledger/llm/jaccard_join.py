@@ -17,10 +17,9 @@ tiles:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +28,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimledger import settings
-from dimledger.llm.arrays import HashIndex, Ragged, ranges, run_lengths, run_starts
+from dimledger.llm import tile_search
+from dimledger.llm.arrays import HashIndex, Ragged
 from dimledger.llm.components import connected_components
 from dimledger.llm.corpus import drop_documents, join_by_id, most_frequent, slice_count, texts_of
-from dimledger.llm.count_tree import candidate_pairs, count_vector, suffices
+from dimledger.llm.count_tree import count_vector, suffices
 from dimledger.llm.tasks import Columns, map_groups, map_texts
 from dimledger.llm.words import Words
 from dimledger.operators.skew import KeyJoin, Lookup
 from dimledger.session import materialize, materialize_and_measure
 
-# How many pairs a tile names at first for each document, and then for each two components. If those
-# leave two components apart although there were more, a last search names them all.
-_PARTNERS, _BRIDGES = 4, 32
+# How many pairs a tile names at first for any two components. If those leave the two apart although
+# there were more, a last search names them all.
+_BRIDGES = 32
 
 # A prefix has one more shingle than a partner may lack, and a further one for every so many that
 # the partner must have. Each further one raises by one what the two prefixes must have in common.
@@ -49,12 +49,6 @@ _SHARED_PER_WITNESS = 16
 # A shingle's place in the order: the bit length of its frequency, and below that its hash.
 _HASH_BITS = 57
 
-_PAIRS = "low bigint, high bigint, bound double, complete boolean"
-
-# Given the labels at both ends of a tile's pairs and their bounds: which pairs to name, and whether
-# all pairs of the same kind are named along with each.
-_Choice = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
 def similar_groups(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, tile_size: int = 256
@@ -164,37 +158,49 @@ class _SelfJoin:
         self.copies = Lookup(_equal_sets(self.sizes), ["doc_id"])
         signatures = materialize(join_by_id(self._signatures(common), self.copies, "left_anti"))
         self.vectors = signatures.select("doc_id", "vector")
-        self.blocks = materialize(self._blocks(signatures))
+        blocks = _in_reach_across_slices(materialize(self._blocks(signatures)))
+        self.blocks, total = materialize_and_measure(blocks, divided=F.count_if("divided"))
+        self.has_huge_blocks = total["divided"] > settings.HOT_KEY_ROWS.get(docs.sparkSession)
 
     def links(self) -> DataFrame:
         """Every similar pair, found as if each document were a component of its own."""
         unlinked = Lookup(self.copies.rows.toDF("doc_id", "component_id").limit(0), ["doc_id"], 0)
-        found = self._search(self._tiles_across(self.blocks, unlinked), _every_pair)
+        found = self._search(self._tiles_across(self.blocks, unlinked), tile_search.every_pair)
         pairs = found.select("low", "high").distinct()
         pairs, total = materialize_and_measure(pairs, pairs=F.count("*"))
-        return self._verify(pairs, total["pairs"])
+        return self._verify(pairs, total["pairs"], _ends(pairs))
 
     def components(self) -> Lookup:
         """``doc_id`` and ``component_id`` of the documents that are linked to a smaller one."""
-        proposed = materialize(self._search(self._first_tiles(), _best_partners))
+        proposed = materialize(self._search(self._first_tiles(), tile_search.best_partners))
         tried, total = materialize_and_measure(_most_promising(proposed), pairs=F.count("*"))
-        labels = connected_components(self._verify(tried, total["pairs"]).drop("jaccard"))
-        bridges = partial(_best_bridges, count=min(_BRIDGES, self.tile_size // 8 + 1))
-        for choice in (bridges, _every_pair):
+        paired = _ends(tried)
+        labels = connected_components(self._verify(tried, total["pairs"], paired).drop("jaccard"))
+        # A document that is in no pair so far can have one only in a block of several tiles.
+        unfinished = join_by_id(self.blocks, paired, "left").where("divided OR crowded AND paired")
+        bridges = partial(tile_search.best_bridges, count=min(_BRIDGES, self.tile_size // 8 + 1))
+        if self.has_huge_blocks:
+            # Every document that is still apart below has to probe its whole block.
+            labels, tried = self._link(proposed, labels, tried)
+        for choice in (bridges, tile_search.every_pair):
             found, total = materialize_and_measure(
-                self._search(self._tiles_across(self.blocks.where("crowded"), labels), choice),
+                self._search(self._tiles_across(unfinished, labels), choice),
                 incomplete=F.count_if(~F.col("complete")),
             )
-            pairs = found.union(proposed).select("low", "high").subtract(tried)
-            pairs, left = materialize_and_measure(_across(pairs, labels), pairs=F.count("*"))
-            if left["pairs"]:
-                links = self._verify(pairs, left["pairs"]).select("low_label", "high_label")
-                labels = _merged(labels, connected_components(links))
-                tried = tried.union(pairs.select("low", "high"))
+            labels, tried = self._link(found.union(proposed), labels, tried)
             if not total["incomplete"] or not _across(found.where("NOT complete"), labels).count():
                 break
         return labels
 
+    def _link(self, pairs: DataFrame, labels: Lookup, tried: DataFrame) -> tuple[Lookup, DataFrame]:
+        """Verify the new ``pairs`` between components; return the labels and all pairs tried."""
+        pairs = _across(pairs.select("low", "high"), labels).join(tried, tried.columns, "left_anti")
+        pairs, total = materialize_and_measure(pairs.distinct(), pairs=F.count("*"))
+        if not total["pairs"]:
+            return labels, tried
+        links = self._verify(pairs, total["pairs"], _ends(pairs)).select("low_label", "high_label")
+        return _merged(labels, connected_components(links)), tried.union(pairs[tried.columns])
+
     def _signatures(self, common: pa.Table) -> DataFrame:
         """Each set's size, count vector, and the first shingles, of which a partner has some."""
         width, (part, whole) = self.width, self.threshold.as_integer_ratio()
@@ -225,8 +231,8 @@ class _SelfJoin:
 
         Every link is charged to the first token that its two sets share. They then share nothing
         before it, which limits the size of a partner to the member's ``reach``, and they share
-        further tokens after it, the witnesses. A block is ``crowded`` if the first search may not
-        name all its pairs.
+        further tokens after it, the witnesses. The first search may miss a pair of a block that is
+        ``divided`` into several tiles, and may not name every pair of one that is ``crowded``.
         """
         part, whole = self.threshold.as_integer_ratio()
         uses = F.pow(F.lit(2), F.shiftright("token", _HASH_BITS))
@@ -256,14 +262,23 @@ class _SelfJoin:
                 "size",
                 "reach",
                 F.struct("slice", F.floor(position / self.tile_size)).alias("tile"),
-                (sliced | (F.col("members") > min(self.tile_size, _PARTNERS + 1))).alias("crowded"),
+                (sliced | (F.col("members") > self.tile_size)).alias("divided"),
+                (F.col("members") > tile_search.PARTNERS + 1).alias("crowded"),
             )
         )
 
     def _first_tiles(self) -> DataFrame:
-        """Each member once in its block, where it both probes and is indexed."""
+        """Each member once in its block, where it both probes and is indexed.
+
+        Near copies are often similar to their original but not to one another. So every tile of a
+        divided block also gets the member that has the fewest rare shingles.
+        """
+        centre = F.max(F.struct(F.expr("reach / size").alias("room"), "doc_id")).alias("centre")
+        tiles = self.blocks.where("divided").groupBy("token", "tile").agg(centre)
+        centres = tiles.groupBy("token").agg(F.max("centre")["doc_id"].alias("doc_id"))
+        guests = tiles.select("token", "tile").join(centres, "token")
         both = {"label": F.col("doc_id"), "probes": F.lit(True), "indexed": F.lit(True)}
-        return self.blocks.withColumns(both)
+        return self.blocks.select(guests.columns).union(guests).withColumns(both)
 
     def _tiles_across(self, blocks: DataFrame, labels: Lookup) -> DataFrame:
         """Tiles that cover every possible link between two components within a block.
@@ -276,31 +291,24 @@ class _SelfJoin:
             {"label": F.coalesce("component_id", "doc_id"), "small": F.expr("reach >= size")}
         )
         parts = members.groupBy("token", "label").agg(
-            F.count("*").alias("all"),
-            F.count_if("small").alias("small"),
-            F.min("size").alias("size"),
-            F.max("reach").alias("reach"),
+            F.count("*").alias("all"), F.count_if("small").alias("small")
         )
         mixed = (
             parts.groupBy("token")
             .agg(
                 F.max(F.struct("all", "small", "label")).alias("main"),
                 F.struct(F.sum("all").alias("all"), F.sum("small").alias("small")).alias("total"),
-                F.min("size").alias("least_size"),
-                F.max("reach").alias("most_reach"),
             )
             .where("total.all > main.all AND total.small > 0")
         )
-        members = Lookup(mixed, ["token"]).join(members, "inner").where(_within_reach())
+        members = Lookup(mixed, ["token"]).join(members, "inner")
 
         outside, small = F.col("label") != F.col("main.label"), F.col("small")
         grids = [
             (outside, "total.all - main.all", small, "total.small"),
             (~outside, "main.all", small & outside, "total.small - main.small"),
         ]
-        seats = [
-            seat for number, grid in enumerate(grids) for seat in self._seats(number, *grid)
-        ]
+        seats = [seat for number, grid in enumerate(grids) for seat in self._seats(number, *grid)]
         return members.select("token", "doc_id", "label", F.inline(F.concat(*seats)))
 
     def _seats(
@@ -325,28 +333,28 @@ class _SelfJoin:
         yield F.when(probes & (columns > 0), along_row).otherwise(F.array())
         yield F.when(indexed, along_column).otherwise(F.array())
 
-    def _search(self, seats: DataFrame, choice: _Choice) -> DataFrame:
+    def _search(self, seats: DataFrame, choice: tile_search.Choice) -> DataFrame:
         """The pairs that survive the trees. Tiles with the same members are searched once."""
         member = F.struct("doc_id", "label", "probes", "indexed")
         tiles = (
             seats.groupBy("token", "tile")
-            .agg(F.sort_array(F.collect_list(member)).alias("members"))
+            .agg(F.sort_array(F.collect_set(member)).alias("members"))
             .select("members")
             .distinct()
             .select(F.xxhash64("members").alias("tile"), F.inline("members"))
         )
-        search = partial(_search_tiles, threshold=self.threshold, choice=choice)
-        return map_groups(tiles.join(self.vectors, "doc_id"), "tile", "vector", search, _PAIRS)
+        search = partial(tile_search.search_tiles, threshold=self.threshold, choice=choice)
+        members = tiles.join(self.vectors, "doc_id")
+        return map_groups(members, "tile", "vector", search, tile_search.PAIRS)
 
-    def _verify(self, pairs: DataFrame, count: int) -> DataFrame:
+    def _verify(self, pairs: DataFrame, count: int, ends: Lookup) -> DataFrame:
         """Those of the ``count`` pairs whose whole sets are truly similar, with ``jaccard``."""
         width = self.width
 
         def shingle(batch: pa.RecordBatch) -> Columns:
             return {"doc_id": batch["doc_id"], "set": _shingle_sets(batch, width).to_arrow()}
 
-        ids = pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
-        wanted = join_by_id(self.texts, ids, "left_semi")
+        wanted = join_by_id(self.texts, ends, "left_semi")
         sets, joined = map_texts(wanted, shingle, "doc_id bigint, set array<bigint>"), pairs
         may_be_hot = count > settings.HOT_KEY_ROWS.get(pairs.sparkSession)
         for end in ("high", "low"):
@@ -358,55 +366,21 @@ class _SelfJoin:
         return similar.select(*pairs.columns, (overlap / (sizes - overlap)).alias("jaccard"))
 
 
-def _within_reach() -> Column:
-    return F.expr("reach >= least_size AND size <= most_reach")
+def _ends(pairs: DataFrame) -> Lookup:
+    ids = pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
+    return Lookup(ids.withColumn("paired", F.lit(True)), ["doc_id"])
 
 
-def _search_tiles(batch: pa.RecordBatch, threshold: Fraction, choice: _Choice) -> Columns:
-    tile, ids, labels, probes, indexed = (
-        batch[name].to_numpy(zero_copy_only=False)
-        for name in ("tile", "doc_id", "label", "probes", "indexed")
-    )
-    vectors = batch["vector"].to_pylist()
-    found = [(np.empty((2, 0), np.int64), np.empty(0), np.empty(0, bool))]
-    for start, end in pairwise([*run_starts(tile).tolist(), len(tile)]):
-        own = slice(start, end)
-        probe, point, bound = candidate_pairs(vectors[own], probes[own], indexed[own], threshold)
-        probe, point = start + probe, start + point
-        # Where both are probe and point at once, a pair is found from either end.
-        mirrored = indexed[probe] & (ids[probe] < ids[point])
-        new = (labels[probe] != labels[point]) & ~mirrored
-        if new.any():
-            ends, bound = np.array([probe[new], point[new]]), bound[new]
-            named, complete = choice(labels[ends], bound)
-            found.append((np.sort(ids[ends[:, named]], axis=0), bound[named], complete[named]))
-    (low, high), bound, complete = (np.concatenate(parts, axis=-1) for parts in zip(*found))
-    return {"low": low, "high": high, "bound": bound, "complete": complete}
-
-
-def _every_pair(labels: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.ones(len(bound), bool), np.ones(len(bound), bool)
-
-
-def _best_partners(labels: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if len(bound) <= _PARTNERS:
-        return _every_pair(labels, bound)
-    (rank, rivals), (reverse_rank, _) = _ranks(bound, labels[0]), _ranks(bound, labels[1])
-    return (rank < _PARTNERS) | (reverse_rank == 0), rivals <= _PARTNERS
-
-
-def _best_bridges(labels: np.ndarray, bound: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    rank, rivals = _ranks(bound, *labels)
-    return rank < count, rivals <= count
-
-
-def _ranks(bound: np.ndarray, *group: np.ndarray) -> np.ndarray:
-    """Each pair's place in its group by falling ``bound``, and the size of that group."""
-    order = np.lexsort((-bound, *group))
-    sizes = run_lengths(run_starts(*(column[order] for column in group)), len(order))
-    result = np.empty((2, len(order)), np.int64)
-    result[:, order] = ranges(0, sizes), np.repeat(sizes, sizes)
-    return result
+def _in_reach_across_slices(blocks: DataFrame) -> DataFrame:
+    """Drop the members of divided blocks that are out of reach of the whole block."""
+    divided = blocks.where("divided").groupBy("token")
+    limits = divided.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    judged = Lookup(limits, ["token"]).join(blocks, "left")
+    return judged.where(~F.col("divided") | _within_reach()).select(blocks.columns)
+
+
+def _within_reach() -> Column:
+    return F.expr("reach >= least_size AND size <= most_reach")
 
 
 def _most_promising(pairs: DataFrame) -> DataFrame:
