@@ -12,10 +12,8 @@ as if one machine had seen every piece, and does not depend on how the input is
 
 from __future__ import annotations
 
-from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,18 +24,13 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import record, without
 from dimledger.llm.arrays import offsets_of, owners_of, ranges
 from dimledger.llm.corpus import texts_of
-from dimledger.llm.tasks import BATCH_BYTES, Columns, map_texts
-from dimledger.llm.vocabulary import broadcast_tokenizer, encode_each, load_tokenizer
-from dimledger.llm.words import Words, bytes_of, cut_at
+from dimledger.llm.encoder import ID_BYTES, Encoder
+from dimledger.llm.tasks import Columns, map_texts
+from dimledger.llm.vocabulary import broadcast_tokenizer
+from dimledger.llm.words import cut_at
 from dimledger.operators.keys import number_rows
 from dimledger.session import materialize
 
-# A worker remembers the ids of so many words of up to so many bytes: about 100 MB.
-_CACHED_WORDS = 690_000
-_CACHED_WORD_BYTES = 32
-
-_ID_BYTES = 4
-
 
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
@@ -70,10 +63,10 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("The capacity must be at least one token.")
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = broadcast_tokenizer(docs.sparkSession, tokenizer_path, Encoder)
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = _encoder(definition.value).encode(batch["text"])
+        ids, offsets = encoder.value.built.encode(batch["text"])
         ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         pieces = -(-lengths // capacity)
         owner, piece = owners_of(pieces), ranges(0, pieces)
@@ -83,11 +76,11 @@ def cut_pieces(
             "piece": piece,
             "start": piece * capacity,
             "length": length,
-            "ids": cut_at(ids.astype("<u4").tobytes(), _ID_BYTES * offsets_of(length)),
+            "ids": cut_at(ids.astype("<u4").tobytes(), ID_BYTES * offsets_of(length)),
         }
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(texts_of(docs), cut, schema, 2 * BATCH_BYTES)
+    return map_texts(texts_of(docs), cut, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -199,45 +192,3 @@ class _Packer:
         self.next_piece[length] += pieces
         self.left[length] -= pieces
         return sequences._replace(gap=sequences.gap - each * length)
-
-
-class _Encoder:
-    """Tokenises texts. If white space only parts words, each distinct word is tokenised once."""
-
-    _PROBE = "It's  a test,\n\n 12 34\tof ! ? white\r\nspace "
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = load_tokenizer(definition)
-        whole, *words = encode_each(self.tokenizer, [self._PROBE, *self._PROBE.split()])
-        self.by_word = whole == [token for word in words for token in word]
-        self.cache: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, and the offsets at which each text's begin and end."""
-        if self.by_word:
-            words = Words.split(texts)
-            codes, dictionary = words.encode()
-            encoded = pa.array(self._cached(dictionary.to_pylist()), pa.large_binary())
-            data, bounds = bytes_of(encoded.take(codes))
-            bounds = bounds[words.offsets]
-        else:
-            data, bounds = bytes_of(pa.array(self._fresh(texts.cast(pa.binary()).to_pylist())))
-        return np.frombuffer(data, np.uint32), bounds // _ID_BYTES
-
-    def _cached(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self.cache.get, words))
-        unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(unknown, self._fresh([words[n] for n in unknown]), strict=True):
-            encoded[number] = ids
-            if len(self.cache) < _CACHED_WORDS and len(words[number]) <= _CACHED_WORD_BYTES:
-                self.cache[words[number]] = ids
-        return encoded
-
-    def _fresh(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [array("I", ids).tobytes() for ids in encode_each(self.tokenizer, decoded)]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)

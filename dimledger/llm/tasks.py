@@ -23,13 +23,21 @@ Batches = Iterable[pa.RecordBatch]
 # Working arrays take some twenty times the bytes of the text that they are made from.
 BATCH_BYTES = 2 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_stream(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Turn the batches of each partition into any number of batches with the given ``schema``."""
+    """Turn the batches of each partition into any number of batches with the given ``schema``.
+
+    Executor and worker hold several copies of each batch outside the heap. So unless the session
+    limits the bytes of an Arrow batch itself, this gives it a limit well below Spark's default.
+    """
     spark = rows.sparkSession
     share_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
     fields = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 
@@ -38,6 +46,7 @@ def map_stream(
             arrays = [_as_arrow(columns[field.name], field.type) for field in fields]
             if len(arrays[0]):
                 yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from dimledger.llm.arrays import Ragged, offsets_of, owners_of
 from dimledger.llm.corpus import most_frequent, texts_of
 from dimledger.llm.tasks import BATCH_BYTES, Columns, map_texts
-from dimledger.llm.vocabulary import broadcast_tokenizer, encode_each, load_tokenizer
+from dimledger.llm.vocabulary import Shared, broadcast_tokenizer, encode_each, load_tokenizer
 from dimledger.llm.words import bytes_of, cut_at
 from dimledger.session import materialize
 
@@ -45,14 +44,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     truncation or padding. The string of a special token inside a text counts as that one token.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    definition = broadcast_tokenizer(spark, tokenizer_path)
+    splitter = broadcast_tokenizer(spark, tokenizer_path, _splitter)
     # An unsuitable tokenizer is refused here, before any task starts.
-    _splitter(definition.value)
-    vocabulary = materialize(_pieces_by_pre_token(texts, definition))
+    _splitter(splitter.value.definition)
+    vocabulary = materialize(_pieces_by_pre_token(texts, splitter))
     common = spark.sparkContext.broadcast(most_frequent(vocabulary, "uses").drop_columns("uses"))
 
     def join_common(batch: pa.RecordBatch) -> Columns:
-        found = _splitter(definition.value).frequencies(batch["text"])
+        found = splitter.value.built.frequencies(batch["text"])
         places = pc.index_in(found.pre_tokens, common.value["pre_token"].combine_chunks())
         pieces = common.value["pieces"].take(places).fill_null(-1).to_numpy()[found.pre_token]
         rare = np.flatnonzero(pieces < 0)
@@ -88,15 +87,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
 
-def _pieces_by_pre_token(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
+def _pieces_by_pre_token(texts: DataFrame, splitter: Broadcast[Shared]) -> DataFrame:
     """Every distinct ``pre_token``, the number of documents that use it, and its ``pieces``."""
 
     def list_pre_tokens(batch: pa.RecordBatch) -> Columns:
-        found = _splitter(definition.value).frequencies(batch["text"])
+        found = splitter.value.built.frequencies(batch["text"])
         return {"text": found.pre_tokens, "uses": np.bincount(found.pre_token)}
 
     def split(batch: pa.RecordBatch) -> Columns:
-        pieces = _splitter(definition.value).count_pieces(batch["text"].to_pylist())
+        pieces = splitter.value.built.count_pieces(batch["text"].to_pylist())
         return {"pre_token": batch["text"], "uses": batch["uses"], "pieces": pieces}
 
     listed = map_texts(texts, list_pre_tokens, "text string, uses bigint", 2 * BATCH_BYTES)
@@ -195,7 +194,6 @@ class _ByteLevelSplitter(_Splitter):
         return [text[start:end] for _, (start, end) in found]
 
 
-@lru_cache(maxsize=1)
 def _splitter(definition: str) -> _Splitter:
     config = json.loads(definition)
     cutter = config.get("pre_tokenizer") or {}

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
+from typing import Any
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -19,14 +22,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """The content of a ``tokenizers`` JSON file, whose size does not depend on the corpus."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+@dataclass
+class Shared:
+    """The content of a tokenizer file, and how to ``build`` from it what the tasks need."""
+
+    definition: str
+    build: Callable[[str], Any]
+
+    @cached_property
+    def built(self) -> Any:
+        return self.build(self.definition)
+
+
+def broadcast_tokenizer(
+    spark: SparkSession, path: str, build: Callable[[str], Any]
+) -> Broadcast[Shared]:
+    """Broadcast a ``tokenizers`` JSON file, whose size does not depend on the corpus.
+
+    A worker keeps a broadcast value for as long as its tasks use it. So it builds once for all
+    tasks of a stage, and gives the memory back when other work comes.
+    """
+    return spark.sparkContext.broadcast(Shared(Path(path).read_text(encoding="utf-8"), build))
 
 
-@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer without truncation or padding. A worker parses it once for all its tasks."""
+    """The tokenizer without truncation or padding."""
     # Spark already runs one worker for each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 import corpus_pipeline
-from dimledger.llm import jobs
+from dimledger.llm import jobs, tasks
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import CLASHING, ODD_TEXTS
 from tests.llm.test_secrets import by_pattern
@@ -80,6 +80,15 @@ def test_a_job_gives_no_rows_for_empty_tables(spark, empty, name):
     assert getattr(jobs, name)(spark, str(empty)).collect() == []
 
 
+def test_tasks_get_long_texts_a_few_at_a_time(spark):
+    def count(batches):
+        return ({"texts": [batch.num_rows]} for batch in batches)
+
+    long = spark.range(40, numPartitions=1).selectExpr("repeat('x', 1000000 + int(id)) AS text")
+    sizes = [row.texts for row in tasks.map_stream(long, count, "texts int").collect()]
+    assert sum(sizes) == 40 and max(sizes) < 12
+
+
 def test_the_secret_report_lists_and_digests_the_spans(spark, sample, texts):
     rows = jobs.secret_report(spark, str(sample)).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from dimledger.llm import packing
+from dimledger.llm import encoder, packing
 from dimledger.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from dimledger.llm.token_counts import count_tokens
 from dimledger.llm.vocabulary import tokenizer_file
@@ -22,11 +24,12 @@ both_tokenizers = pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_T
 
 def tricky_texts() -> dict[int, str | None]:
     rng = random.Random(1)
-    parts = [" ", " ", " ", "\n", "\t", "\x85", "\xa0", " ", "\x1c", "'", "'s", "'LL", "it", "ΟΣ"]
-    parts += ["12", "½", "!", "é", "́", "中", "😀", "İ", "<", "<|endoftext|>", "<|startoftext|>"]
+    parts = [" ", " ", " ", "\n", "\t", "\x85", "\xa0", " ", "\x1c", "'", "'s", "'LL", "it"]
+    parts += ["ΟΣ", "12", "½", "!", "é", "́", "中", "😀", "İ", "<"]
+    parts += ["<|endoftext|>", "<|startoftext|>"]
     texts = {n: "".join(rng.choices(parts, k=n % 40)) for n in range(600)}
     latin = {1000 + n: "a{0}b 1{0}2 !{0}? {0}{0} x {0}".format(chr(n)) for n in range(0x260)}
-    return ODD_TEXTS | texts | latin | {700: " ".join(words(rng, 9000))}
+    return ODD_TEXTS | texts | latin | {700: " ".join(words(rng, 9000)), 701: "a ~ b~ ~~"}
 
 
 def encoded(name: str, texts) -> dict[int, list[int]]:
@@ -55,6 +58,15 @@ def test_pieces_put_together_are_the_tokens_of_their_document(spark, name):
     assert found == {n: [*ids, 7] for n, ids in encoded(name, texts).items()}
 
 
+def test_remembered_words_give_the_same_ids_before_and_after_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(encoder, "_CACHE_BYTES", 20_000)
+    rng, definition = random.Random(5), Path(tokenizer_file(PACKING_TOKENIZER)).read_text("utf-8")
+    texts = {n: " ".join(words(rng, 20 * n, vocabulary=3000)) for n in range(30)}
+    remembering = encoder.Encoder(definition)
+    found = {n: remembering.encode(pa.array([text]))[0].tolist() for n, text in texts.items()}
+    assert found == encoded(PACKING_TOKENIZER, texts)
+
+
 def test_sequences_hold_every_document_once_and_whole(spark):
     rng = random.Random(2)
     texts = {n: " ".join(words(rng, rng.randrange(24))) for n in range(200)}
