@@ -189,7 +189,12 @@ def train_toxicity(
     )
     sample = fetch_texts(texts, clean + toxic)
     is_toxic = np.isin(sample["doc_id"].to_numpy(), toxic)
-    return fit(sample.filter(~is_toxic), sample.filter(is_toxic), seed)
+    model = fit(sample.filter(~is_toxic), sample.filter(is_toxic), seed)
+    # Arrow would keep the memory of the sample and its copies for the rest of the session.
+    del sample
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
