@@ -139,8 +139,9 @@ def _judge(batch: pa.RecordBatch, window: int) -> Columns:
 
     codes = np.lib.stride_tricks.sliding_window_view(words.encode()[0], window)[first]
     order = np.argsort(codes.view(f"V{codes.itemsize * window}").ravel(), kind="stable")
-    codes = codes[order]
-    new = np.append(True, (codes[1:] != codes[:-1]).any(axis=1))
+    # Buckets stay apart, so that a task that runs again reports the same however it is batched.
+    codes, bucket = codes[order], batch["bucket"].to_numpy()[string[order]]
+    new = np.append(True, (codes[1:] != codes[:-1]).any(axis=1) | (bucket[1:] != bucket[:-1]))
     group = np.empty_like(order)
     group[order] = np.cumsum(new) - 1
     is_repeat = doc_id > np.minimum.reduceat(doc_id[order], np.flatnonzero(new))[group]
