@@ -14,6 +14,9 @@ words is found in a book.
 
 The documents are never shuffled. The benchmark is broadcast in blocks of measured size, with one
 pass over the documents for each block.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ Each partition counts the fingerprints of its texts in one filter per shard, and
 shard are merged. Only these few bytes per document are shuffled. A fingerprint counted once proves
 its text unique. The texts behind all others are compared in full, so a collision of fingerprints
 costs time but never merges different texts.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

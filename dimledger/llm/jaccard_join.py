@@ -13,6 +13,9 @@ tiles:
 4. What is still open are the pairs of a block that lie in different components. Those are searched
    and verified in full. Pairs within a component cannot change the result and are never formed, so
    a group of near copies costs in proportion to its size.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 A line is judged within its host, by the share of that host's pages on which it stands. So the
 footer of a small site goes although it is rare in the corpus, and a sentence that many sites
 quote once stays.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

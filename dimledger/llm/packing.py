@@ -8,6 +8,9 @@ Pieces of one length are interchangeable. So these decisions are made on the his
 which has at most ``capacity`` rows for any corpus, for whole batches of like sequences at a time.
 Spark then numbers the pieces of each length and joins them to their places. The packing is as good
 as if one machine had seen every piece, and does not depend on how the input is partitioned.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -6,6 +6,9 @@
    the power of the labellers such patterns, however large the corpus.
 3. The posterior probabilities are the labels on which a linear scorer over hashed words, endings
    and word shapes is trained. It also grades the documents on which the heuristics are silent.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -11,6 +11,9 @@ Two things keep this small and even:
 - Minimisers are counted first, and strings whose minimiser no other document has never leave.
 - The bucket of a very common passage is cut into slices. Only a slice's earliest copy of each
   window goes on, to meet those of the other slices under its own words as the key.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -53,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("A window must have at least one word.")
     texts = texts_of(docs)
     shared = _shared_super_kmers(texts, window)
-    # Both joins read this one shuffle of the texts.
+    # Both joins below read this one shuffle of the texts.
     by_id = texts.repartition("doc_id")
     routes = shared.groupBy("doc_id").agg(
         F.collect_list(F.struct("bucket", "sliced", "start", "windows")).alias("routes")

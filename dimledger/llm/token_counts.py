@@ -7,6 +7,9 @@ corpus.
 
 Word frequencies are very uneven, so the join of frequencies to pieces has two parts: the most
 frequent pre-tokens, up to a measured size, are broadcast, and only the rare ones are shuffled.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

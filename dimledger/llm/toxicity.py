@@ -12,6 +12,9 @@ documents and not windows, so each pass of the training takes a document's worst
 model so far as the example for its label.
 
 The model is fitted in numpy on a bounded sample, has a fixed size, and is broadcast for scoring.
+
+Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
+Texts are read whole, further columns never clash, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
