@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 import corpus_pipeline
 from dimledger.llm import jobs, tasks
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import CLASHING, ODD_TEXTS
+from tests.llm.corpora import CLASHING, ODD_TEXTS, documents
 from tests.llm.test_secrets import by_pattern
 from tests.llm.test_tokens import encoded
 
@@ -61,10 +61,10 @@ def texts_in(path: Path) -> dict[int, str | None]:
     return {row["doc_id"]: row["text"] for row in pq.read_table(path).to_pylist()}
 
 
-def by_sql(name: str, folder: Path, documents: Path | None = None) -> pa.Table:
+def by_sql(name: str, folder: Path, stage: Path | None = None) -> pa.Table:
     with duckdb.connect() as connection:
         connection.register("benchmark", pq.read_table(folder / "benchmark.parquet"))
-        connection.register("documents", pq.read_table(documents or folder / "documents.parquet"))
+        connection.register("documents", pq.read_table(stage or folder / "documents.parquet"))
         return connection.sql(jobs.expected_sql(name)).to_arrow_table()
 
 
@@ -144,5 +144,17 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample
     assert {row.doc_id for row in packed.collect()} == unseen.keys()
 
 
+def test_every_stage_takes_repeated_rows_nulls_and_clashing_columns(spark, sample):
+    docs = documents(spark, ODD_TEXTS).selectExpr("*", "cast(null AS string) AS source")
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for name, stage in filters:
+        kept = stage(spark, docs, str(sample))
+        # Only "ONE", which has the same shingle as "one", has a reason to go.
+        expected = [row for row in ODD_TEXTS.items() if (name, row[1]) != ("jaccard_join", "ONE")]
+        assert kept.columns == docs.columns
+        assert_same_rows(kept.select("doc_id", "text"), expected)
+    assert {row.doc_id for row in pack(spark, docs, str(sample)).collect()} == ODD_TEXTS.keys()
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, empty):
     assert corpus_pipeline.run(spark, str(empty)).collect() == []
