@@ -31,8 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and bring ``n_chars`` up to date. No document goes."""
-    cleaned = line_dedup.remove_boilerplate(docs, host="source")
+    """Remove each source's boilerplate lines and bring ``n_chars`` up to date. No document goes.
+
+    Exact copies count as one page, so that their text is still there for the next stage to keep.
+    """
+    cleaned = line_dedup.remove_boilerplate(docs, host="source", copies_once=True)
     if dtype := type_of(docs.schema, "n_chars"):
         return cleaned.withColumn("n_chars", F.length("text").cast(dtype))
     return cleaned

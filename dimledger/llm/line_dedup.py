@@ -25,7 +25,11 @@ def host_of(url: Column) -> Column:
 
 
 def find_boilerplate(
-    docs: DataFrame, host: str = "source", ratio: float = 0.01, min_pages: int = 5
+    docs: DataFrame,
+    host: str = "source",
+    ratio: float = 0.01,
+    min_pages: int = 5,
+    copies_once: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``line_numbers`` (from 0) of the documents that have boilerplate lines.
 
@@ -37,19 +41,25 @@ def find_boilerplate(
         host: The column that names a page's site; see ``host_of``.
         ratio: A line is boilerplate if it is on more than this share of its host's pages.
         min_pages: It must also be on this many, or a host of few pages would lose every line.
+        copies_once: Count a host's pages with the same text as one page. Use this where copies have
+            not been removed yet, or every copy of a much copied article loses all its lines.
     """
-    return _boilerplate(unique_documents(docs), host, ratio, min_pages)
+    return _boilerplate(unique_documents(docs), host, ratio, min_pages, copies_once)
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: str = "source", ratio: float = 0.01, min_pages: int = 5
+    docs: DataFrame,
+    host: str = "source",
+    ratio: float = 0.01,
+    min_pages: int = 5,
+    copies_once: bool = False,
 ) -> DataFrame:
     """All documents with all their columns, less the lines that ``find_boilerplate`` names.
 
     A text without boilerplate is returned as it is, null included. One with nothing else is empty.
     """
     pages = unique_documents(docs)
-    found = _boilerplate(pages, host, ratio, min_pages)
+    found = _boilerplate(pages, host, ratio, min_pages, copies_once)
     marked = join_by_id(pages.select("doc_id", record(docs.columns).alias("page")), found, "left")
     touched = F.col("line_numbers").isNotNull()
     marked = marked.withColumn("lines", F.when(touched, _lines(col("page", "text"))))
@@ -59,18 +69,24 @@ def remove_boilerplate(
     return marked.select(F.col("page").withField("text", cleaned).alias("page")).select("page.*")
 
 
-def _boilerplate(pages: DataFrame, host: str, ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(
+    pages: DataFrame, host: str, ratio: float, min_pages: int, copies_once: bool
+) -> DataFrame:
     hashes = F.transform(_lines(F.col("text")), lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r"))))
     pages = pages.select("doc_id", "text", F.xxhash64(col(host)).alias("site"))
     lines = pages.select("doc_id", "site", F.posexplode(hashes).alias("number", "line"))
+    counted = pages.select("site", F.xxhash64("text"), F.array_distinct(hashes).alias("lines"))
+    if copies_once:
+        counted = materialize(counted.distinct())
     frequent = materialize(
-        pages.select("site", F.explode(F.array_distinct(hashes)).alias("line"))
+        # Before a plain explode, Spark would hash the lines again to filter out empty arrays.
+        counted.select("site", F.explode_outer("lines").alias("line"))
         .where(F.col("line") != F.xxhash64(F.lit("")))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    totals = Lookup(pages.groupBy("site").agg(F.count("*").alias("total")), ["site"])
+    totals = Lookup(counted.groupBy("site").agg(F.count("*").alias("total")), ["site"])
     boilerplate = totals.join(frequent, "inner").where(F.col("pages") / F.col("total") > ratio)
     return (
         Lookup(boilerplate.select("site", "line"), ["site", "line"])

@@ -146,6 +146,18 @@ def test_a_line_is_boilerplate_only_on_the_host_that_repeats_it(spark, either_ro
     assert_same_rows(cleaned, [(n, host, rest, 1, 2, 3) for n, (host, _, rest) in enumerate(pages)])
 
 
+@pytest.mark.parametrize(("copies_once", "article"), [(False, ""), (True, "An article\nin full")])
+def test_copies_of_a_page_can_count_as_one(spark, either_route, copies_once, article):
+    pages = [("a", "Menu\nAn article\nin full", article)] * 6
+    pages += [("a", f"Menu\nstory {n}", f"story {n}") for n in range(3)] + [("a", None, None)] * 2
+    pages += [("b", f"Menu\nstory {n}", f"story {n}") for n in range(3)]
+    rows = [(n, host, text) for n, (host, text, _) in enumerate(pages)]
+    docs = frame(spark, rows, "doc_id bigint, source string, text string")
+
+    cleaned = line_dedup.remove_boilerplate(docs, ratio=0.5, min_pages=3, copies_once=copies_once)
+    assert_same_rows(cleaned, [(n, host, rest) for n, (host, _, rest) in enumerate(pages)])
+
+
 def test_the_host_of_a_url(spark):
     urls = ["https://WWW.Example.com:80/a?b", "http://m.example.com", "no url", None]
     hosts = frame(spark, [(url,) for url in urls], "url string")

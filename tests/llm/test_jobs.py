@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 import corpus_pipeline
 from dimledger.llm import jobs, tasks
+from dimledger.session import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents
 from tests.llm.test_secrets import by_pattern
@@ -68,6 +69,16 @@ def by_sql(name: str, folder: Path, stage: Path | None = None) -> pa.Table:
         return connection.sql(jobs.expected_sql(name)).to_arrow_table()
 
 
+def without_boilerplate(folder: Path, stage: Path, scratch: Path) -> dict[int, str | None]:
+    """Each text of ``stage`` as the SQL cleans it when given one copy of each page."""
+    rows = pq.read_table(stage).to_pylist()
+    pages = {(row["source"], row["text"]): row for row in rows}
+    pq.write_table(pa.Table.from_pylist(list(pages.values())), scratch)
+    cleaned = by_sql("texts_without_boilerplate", folder, scratch).to_pylist()
+    rest = {row["doc_id"]: row["text"] for row in cleaned}
+    return {row["doc_id"]: rest[pages[row["source"], row["text"]]["doc_id"]] for row in rows}
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_a_job_matches_its_sql(spark, sample, name):
     result, expected = getattr(jobs, name)(spark, str(sample)), by_sql(name, sample)
@@ -135,8 +146,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample
         assert pq.read_table(folder).schema.equals(pq.read_schema(sample / "documents.parquet"))
 
     assert civil.items() < texts.items() and len(civil) > 0.8 * len(texts)
-    cleaned = by_sql("texts_without_boilerplate", sample, folders[0]).to_pylist()
-    assert trimmed == {row["doc_id"]: row["text"] for row in cleaned} != civil
+    assert trimmed == without_boilerplate(sample, folders[0], tmp_path / "pages.parquet") != civil
     groups = by_sql("near_copy_groups", sample, folders[1])["component_id"].to_pylist()
     assert distinct == {n: trimmed[n] for n in groups} != trimmed
     leaks = by_sql("benchmark_leaks", sample, folders[2])["doc_id"].to_pylist()
@@ -156,5 +166,15 @@ def test_every_stage_takes_repeated_rows_nulls_and_clashing_columns(spark, sampl
     assert {row.doc_id for row in pack(spark, docs, str(sample)).collect()} == ODD_TEXTS.keys()
 
 
+def test_one_copy_of_a_much_copied_article_survives_whole(spark, sample):
+    article = "The first line of an article\nand its second line"
+    texts = {n: article if n < 20 else f"Story {n}" for n in range(30)}
+    docs = documents(spark, {n: f"Menu\n{text}" for n, text in texts.items()})
+    docs = docs.selectExpr("*", "'site' AS source")
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.drop_near_copies):
+        docs = materialize(stage(spark, docs, str(sample)))
+    assert_same_rows(docs.select("doc_id", "text"), [(n, texts[n]) for n in (0, *range(20, 30))])
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, empty):
     assert corpus_pipeline.run(spark, str(empty)).collect() == []
