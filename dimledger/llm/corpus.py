@@ -37,11 +37,15 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the ``unique_documents``, with a null text as the empty one."""
     return unique_documents(docs.select("doc_id", "text")).select(
-        col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce(col("text").cast("string"), F.lit("")).alias("text"),
+        col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text")
     )
 
 
+def text_or_empty() -> Column:
+    """Column ``text`` as a string that is never null."""
+    return F.coalesce(col("text").cast("string"), F.lit(""))
+
+
 def join_by_id(rows: DataFrame, per_document: DataFrame | Lookup, how: str) -> DataFrame:
     """Join to a table with one row per ``doc_id``, which is broadcast if it measures small."""
     side = per_document if isinstance(per_document, Lookup) else Lookup(per_document, ["doc_id"])

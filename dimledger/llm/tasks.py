@@ -9,7 +9,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,15 +30,9 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def map_stream(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Turn the batches of each partition into any number of batches with the given ``schema``.
-
-    Executor and worker hold several copies of each batch outside the heap. So unless the session
-    limits the bytes of an Arrow batch itself, this gives it a limit well below Spark's default.
-    """
+    """Turn the batches of each partition into any number of batches with the given ``schema``."""
     spark = rows.sparkSession
-    share_library(spark)
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
+    _prepare_workers(spark)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
     fields = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 
@@ -66,6 +61,25 @@ def map_texts(
     return map_stream(rows, run, schema)
 
 
+def filter_texts(
+    rows: DataFrame, text: Column, accepts: Callable[[pa.Array], np.ndarray]
+) -> DataFrame:
+    """The ``rows`` whose ``text``, which must not be null, ``accepts`` marks as true.
+
+    Only the texts go to the worker, about ``BATCH_BYTES`` at a time. The rows stay in their task,
+    so nothing is shuffled however many of them go.
+    """
+    _prepare_workers(rows.sparkSession)
+
+    def accepted(texts: pa.Array) -> pa.Array:
+        parts = text_slices(pa.record_batch({"text": texts}))
+        marks = np.concatenate([np.empty(0, bool), *(accepts(part["text"]) for part in parts)])
+        pa.default_memory_pool().release_unused()
+        return pa.array(marks)
+
+    return rows.where(F.arrow_udf(accepted, "boolean")(text))
+
+
 def map_groups(
     rows: DataFrame,
     key: str,
@@ -105,6 +119,16 @@ def gathered(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Give the workers this library, and small batches unless the session limits them itself.
+
+    Executor and worker hold several copies of each Arrow batch outside the heap.
+    """
+    share_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
+
+
 def _slices(rows: pa.RecordBatch | pa.Table, payload: str, cuts: np.ndarray, size: int) -> Iterator:
     lengths = np.asarray(pc.binary_length(rows[payload]), dtype=np.int64)
     before = np.cumsum(lengths) - lengths

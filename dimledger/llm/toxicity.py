@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.llm.arrays import Ragged, offsets_of, owners_of, ranges
-from dimledger.llm.corpus import drop_documents, fetch_texts, sample_ids, texts_of
+from dimledger.llm.corpus import fetch_texts, sample_ids, text_or_empty, texts_of, unique_documents
 from dimledger.llm.gru import Adam, AttentiveGru, sigmoid
-from dimledger.llm.tasks import Columns, map_texts, text_slices
+from dimledger.llm.tasks import Columns, filter_texts, map_texts, text_slices
 from dimledger.llm.words import ALPHANUMERIC, Words, bytes_of, load_bytes, mix
 from dimledger.session import materialize
 
@@ -213,8 +213,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.7) -> DataFrame:
-    """The documents, with all their columns, that score below ``threshold``."""
-    return drop_documents(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """The documents, with all their columns, that score below ``threshold``; all without a model.
+
+    Each is scored and kept or dropped in the task that reads it.
+    """
+    docs = unique_documents(docs)
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = F.make_valid_utf8(text_or_empty())
+    return filter_texts(docs, text, lambda texts: shared.value.score(texts) < threshold)
 
 
 def _valid_texts(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from dimledger.llm import quality, toxicity
-from tests.helpers import frame
+from tests.helpers import assert_same_rows, frame, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents
 
 LABELS = "doc_id bigint, toxic int"
@@ -44,6 +44,11 @@ def test_toxic_words_are_found_in_new_forms_and_anywhere_in_a_text(spark):
     assert scores[1000] >= 0.7 > scores[1001]
     assert scores[-7] == scores[-6] == scores[-5] == 0
 
+    civil = [(n, text) for n, text in texts.items() if scores[n] < 0.7]
+    assert_same_rows(toxicity.drop_toxic(docs, model).select("doc_id", "text"), civil)
+    plan = plan_of(toxicity.drop_toxic(frame(spark, civil, "doc_id bigint, text string"), model))
+    assert "Join" not in plan and "Exchange" not in plan
+
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (3, 0)]])
 def test_without_examples_of_both_labels_nothing_is_rejected(spark, labels):
