@@ -12,8 +12,8 @@ words is found in a book.
    threshold allows. With k chosen this way, no true match is lost.
 4. Candidates are verified against the item's whole shingle set.
 
-The documents are never shuffled. The benchmark is broadcast in blocks of measured size, with one
-pass over the documents for each block.
+The search never shuffles the documents. The benchmark is broadcast in blocks of measured size, with
+one pass over the documents for each block.
 
 Rows that share a ``doc_id`` count once and rows without one not at all (see ``unique_documents``).
 Texts are read whole, further columns never clash, and an empty table gives an empty result.
@@ -29,18 +29,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.llm.arrays import HashIndex, Ragged, run_starts
-from dimledger.llm.corpus import drop_documents, texts_of
-from dimledger.llm.tasks import Columns, map_texts
+from dimledger.llm.corpus import drop_documents, text_or_empty, texts_of, unique_documents
+from dimledger.llm.tasks import Columns, filter_texts, map_texts
 from dimledger.llm.words import Words
 from dimledger.session import materialize, materialize_and_measure
 
 # How many hashes of a sketch even the weakest true match hits. Chance phrases rarely reach that.
 _SURE_HITS = 3
 
+_BLOCK_SHINGLES = 2_000_000
+
 _MATCH = "doc_id bigint, item_id bigint, item_shingles bigint, shared_shingles bigint"
 
 
@@ -49,7 +52,7 @@ def find_contamination(
     benchmark: DataFrame,
     threshold: float = 0.8,
     width: int = 5,
-    block_shingles: int = 2_000_000,
+    block_shingles: int = _BLOCK_SHINGLES,
 ) -> DataFrame:
     """Every pair of a document and a benchmark item of which it contains ``threshold`` or more.
 
@@ -65,18 +68,51 @@ def find_contamination(
     Returns:
         ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    texts, share = texts_of(docs), Fraction(threshold).limit_denominator(10_000)
-    blocks = _item_blocks(benchmark, width, block_shingles)
-    matches = reduce(DataFrame.union, [_search(texts, block, share, width) for block in blocks])
+    texts, indexes = texts_of(docs), _indexes(benchmark, threshold, width, block_shingles)
+    matches = reduce(DataFrame.union, [_search(texts, index) for index in indexes])
     return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, in which ``find_contamination`` finds no item."""
-    matches = find_contamination(docs, benchmark, **options)
-    return drop_documents(docs, matches.select("doc_id").distinct())
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    block_shingles: int = _BLOCK_SHINGLES,
+) -> DataFrame:
+    """The documents, with all their columns, in which ``find_contamination`` finds no item.
+
+    The first block of the benchmark, usually the only one, filters the documents in the task that
+    reads them. Only the matches of further blocks have to be joined to the corpus.
+    """
+    first, *further = _indexes(benchmark, threshold, width, block_shingles)
+    if further:
+        texts = texts_of(docs)
+        matches = reduce(DataFrame.union, [_search(texts, index) for index in further])
+        docs = drop_documents(docs, matches.select("doc_id").distinct())
+    else:
+        docs = unique_documents(docs)
+    return filter_texts(docs, text_or_empty(), lambda batch: first.value.is_clean(batch))
+
+
+class _Index:
+    """A block of benchmark items, in partitions by size."""
+
+    def __init__(self, items: pa.Table, share: Fraction, width: int) -> None:
+        item_ids, sets = items["item_id"].to_numpy(), Ragged.from_arrow(items["shingles"])
+        size_class = np.log2(sets.lengths).astype(int)
+        members = [np.flatnonzero(size_class == power) for power in np.unique(size_class)]
+        self.partitions = [_SizePartition(item_ids[own], sets.take(own), share) for own in members]
+        self.width = width
+
+    def search(self, texts: pa.Array) -> np.ndarray:
+        """The verified matches as four arrays: text number, item id, item size and overlap."""
+        documents = Words.split(texts, lower=True).shingle_sets(self.width)
+        found = [match for partition in self.partitions for match in partition.search(documents)]
+        return np.array(found, np.int64).reshape(-1, 4).T
+
+    def is_clean(self, texts: pa.Array) -> np.ndarray:
+        return np.bincount(self.search(texts)[0], minlength=len(texts)) == 0
 
 
 class _SizePartition:
@@ -129,18 +165,20 @@ def _item_blocks(benchmark: DataFrame, width: int, block_shingles: int) -> Itera
         yield sets.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
 
 
-def _search(texts: DataFrame, items: pa.Table, share: Fraction, width: int) -> DataFrame:
-    item_ids, sets = items["item_id"].to_numpy(), Ragged.from_arrow(items["shingles"])
-    size_class = np.log2(sets.lengths).astype(int)
-    members = [np.flatnonzero(size_class == power) for power in np.unique(size_class)]
-    partitions = texts.sparkSession.sparkContext.broadcast(
-        [_SizePartition(item_ids[own], sets.take(own), share) for own in members]
-    )
+def _indexes(
+    benchmark: DataFrame, threshold: float, width: int, block_shingles: int
+) -> list[Broadcast[_Index]]:
+    """An index of each block. They are built one at a time, and Spark may spill them to disk."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    share = Fraction(threshold).limit_denominator(10_000)
+    blocks = _item_blocks(benchmark, width, block_shingles)
+    return [benchmark.sparkSession.sparkContext.broadcast(_Index(b, share, width)) for b in blocks]
+
 
+def _search(texts: DataFrame, index: Broadcast[_Index]) -> DataFrame:
     def search(batch: pa.RecordBatch) -> Columns:
-        documents = Words.split(batch["text"], lower=True).shingle_sets(width)
-        found = [match for partition in partitions.value for match in partition.search(documents)]
-        rows, item_id, size, shared = np.array(found, np.int64).reshape(-1, 4).T
+        rows, item_id, size, shared = index.value.search(batch["text"])
         return {
             "doc_id": batch["doc_id"].take(rows),
             "item_id": item_id,
@@ -149,5 +187,5 @@ def _search(texts: DataFrame, items: pa.Table, share: Fraction, width: int) -> D
         }
 
     matches = materialize(map_texts(texts, search, _MATCH))
-    partitions.unpersist()
+    index.unpersist()
     return matches

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from dimledger.llm.decontamination import drop_contaminated, find_contamination
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, shingles, words
 
 
@@ -32,14 +32,19 @@ def test_every_contained_item_is_found_and_no_other(spark, percent, block_shingl
         if item and 100 * len(item & document) >= percent * len(item)
     ]
     rows = [*benchmark.items(), (3, benchmark[3]), (None, benchmark[4])]
-    found = find_contamination(
-        documents(spark, texts),
-        frame(spark, rows, "item_id bigint, text string"),
-        threshold=percent / 100,
-        block_shingles=block_shingles,
-    )
+    tables = documents(spark, texts), frame(spark, rows, "item_id bigint, text string")
+    options = {"threshold": percent / 100, "block_shingles": block_shingles}
     assert len(expected) > 30
-    assert_same_rows(found, expected)
+    assert_same_rows(find_contamination(*tables, **options), expected)
+    clean = [(doc_id, texts[doc_id]) for doc_id in texts.keys() - {row[0] for row in expected}]
+    assert_same_rows(drop_contaminated(*tables, **options).select("doc_id", "text"), clean)
+
+
+def test_dropping_needs_no_join_and_no_shuffle(spark, either_route):
+    docs = frame(spark, [(1, "a b c d e f"), (2, "b c d e f")], "doc_id int, text string")
+    kept = drop_contaminated(docs, frame(spark, [(1, "a b c d e")], "item_id int, text string"))
+    assert "Join" not in plan_of(kept) and "Exchange" not in plan_of(kept)
+    assert_same_rows(kept, [(2, "b c d e f")])
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
