@@ -143,12 +143,17 @@ def _revise(
     differences, outdated = materialize_and_measure(
         single_rows(both, ["__content"]).drop("__content"),
         bytes=F.sum(F.when(~new, row_bytes(both.select(cols(identity)).schema))),
+        months=F.collect_set(F.when(~new, F.expr(month_number(both.schema, dimension.end)))),
     )
     obsolete = Lookup(differences.where(~new).select(cols(identity)), identity, outdated["bytes"])
     holds_obsolete = partial(obsolete.join_even, how="left_semi")
     parts = _by_dataset(differences.where(new).drop("__new"), dimension)
+    # The ends of the obsolete versions tell in which folders to look for them.
+    months = set(outdated["months"])
     for name in filter(draft.has, EVERY_VERSION):
-        taken = draft.take_out(name, holds_obsolete, **_from_month(total["month"]))
+        if name != ROWS and not months:
+            continue
+        taken = draft.take_out(name, holds_obsolete, **{_MONTH: months.__contains__})
         still_valid = obsolete.join_even(taken, "left_anti").select(cols(columns))
         parts[name] = still_valid.union(parts[name]) if name in parts else still_valid
     return parts

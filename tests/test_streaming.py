@@ -149,8 +149,10 @@ def test_closed_versions_are_rewritten_only_where_a_late_record_alters_them(
     assert before < closed_months()
     assert {folder.rpartition("=")[2] for folder in folders_read if "=" in folder} == {"202407"}
 
+    folders_read.clear()
     send(sink, [move(2, 15)])
     assert [folder[-6:] for folder in before - closed_months()] == ["202403"]
+    assert all(folders_read.count(folder) <= 1 for folder in before & closed_months())
     assert table.read().count() == 8
 
 
