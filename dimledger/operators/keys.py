@@ -125,7 +125,10 @@ def families(history: DataFrame, key: str, resolved: DataFrame, old: str) -> Dat
     ``resolved`` comes from ``resolve_durable_keys``, with the retired key in column ``old``.
     """
     retired = resolved.where(col("hops") > 0).select(col(old).alias(key), "final_id", "hops")
-    stored = materialize(retired.join(history.select(col(key)).distinct(), key, "left_semi"))
+    # ``resolved`` is a union with a part for each pass. Unless it is stored first, Spark may join
+    # every part to all keys of the history, and run these joins side by side in one task.
+    known = history.select(col(key)).distinct()
+    stored = materialize(Lookup(retired, [key]).join_even(known, "inner"))
     survivors = stored.select("final_id").distinct()
     return stored.union(survivors.select(col("final_id").alias("__key"), "final_id", F.lit(0)))
 

@@ -13,7 +13,7 @@ from dimledger import MergeSpec, merge, settings
 from dimledger.functions.sizes import row_bytes
 from dimledger.jobs import payments, reading
 from dimledger.jobs.warehouse import BATCH_DUE, PERSON, person_batch
-from dimledger.operators import timeline
+from dimledger.operators import keys, timeline
 from dimledger.operators.merge import Merge
 from dimledger.operators.skew import STORED, HotKeys, KeyJoin, Lookup, outer_join
 from dimledger.sources.catalog import read_table
@@ -135,3 +135,20 @@ def test_reads_push_filters_and_columns_to_the_scan(spark, awkward_dir):
     plan = plan_of(reading.scd2_as_of(spark, awkward_dir))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(effective_date", plan)
     assert "note" not in re.search("ReadSchema: .*", plan)[0]
+
+
+def test_the_stored_keys_are_joined_once_however_long_the_chains_of_retired_keys(
+    spark, either_route, monkeypatch
+):
+    links = spark.range(20).selectExpr("id AS old_id", "id + 1 AS new_id")
+    resolved = keys.resolve_durable_keys(links, "old_id", "new_id")
+    history, plans = frame(spark, [(0,), (0,), (17,), (99,), (None,)], "id bigint"), []
+
+    def spy(rows, materialize=keys.materialize):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(keys, "materialize", spy)
+    members = keys.families(history, "id", resolved, "old_id")
+    assert len(re.findall(r"\(\d+\) \w+Join", "".join(plans))) == 1
+    assert_same_rows(members, [(0, 20, 20), (17, 20, 3), (20, 20, 0)])
