@@ -11,7 +11,7 @@ from dimledger.functions.columns import among, col, cols, record, without
 from dimledger.functions.compare import comparable_record
 from dimledger.operators.neighbours import with_neighbour
 from dimledger.operators.records import Outcome, greatest_per_key, is_placeable, unplaceable
-from dimledger.operators.skew import KeyJoin, Lookup
+from dimledger.operators.skew import STORED, KeyJoin, Lookup
 from dimledger.operators.timeline import Timeline, following, previous, row_number
 from dimledger.session import materialize
 from dimledger.spec import Dimension, Feed
@@ -19,6 +19,8 @@ from dimledger.spec import Dimension, Feed
 KNOWN_FROM, KNOWN_TO = "known_from", "known_to"
 # Marks a record that removes its key, and says whether an "update" or a "delete" ended a version.
 DELETES, ENDED_BY = "_deletes", "ended_by"
+# The time from which a key is revised, and the mark of a stored version that no longer holds.
+SINCE, OBSOLETE = "__since", "__obsolete"
 
 
 def event_time_history(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> Outcome:
@@ -48,21 +50,75 @@ def history_with_deletes(
     A delete ends the open version, if any, and the next other record opens one whatever its values.
     It beats all other records for the same moment. ``ended_by`` tells how each version ended.
     """
-    keys, start, deletes = dimension.keys, dimension.start, col(DELETES)
+    keys, start = dimension.keys, dimension.start
     counted = partial(greatest_per_key, keys=[*keys, start], order=record([DELETES, feed.sequence]))
-    values = comparable_record(records.schema, dimension.tracked)
     timeline = Timeline.of(_points(records, dimension, feed, DELETES), keys, [start], counted)
-    cause = F.when(deletes, "delete").otherwise("update")
     return (
-        _changes_of(timeline, F.struct(F.when(~deletes, values).alias("values")))
-        .add({dimension.end: following(col(start)), ENDED_BY: following(cause)})
+        _openings(timeline, dimension)
         .rows()
-        .where(~deletes)
         .withColumn(dimension.flag, col(dimension.end).isNull())
         .select(cols([*dimension.history_columns, ENDED_BY]))
     )
 
 
+def revise_history(
+    versions: DataFrame,
+    records: DataFrame,
+    touched: Lookup,
+    dimension: Dimension,
+    feed: Feed = Feed(),
+) -> DataFrame:
+    """Bring ``versions`` of a ``history_with_deletes`` up to date, shuffling ordinary keys once.
+
+    Each key in ``touched`` is rebuilt from its ``SINCE`` on, and ``records`` must hold all its
+    records from then. The result has every given version, marked ``OBSOLETE`` if it no longer
+    holds, and the versions to be added, in which further columns of ``versions`` are null.
+    """
+    keys, start, since, is_stored = dimension.keys, dimension.start, col(SINCE), col(STORED)
+    ending = among(versions.columns, [dimension.end, dimension.flag, ENDED_BY])
+    further = without(versions.columns, [*dimension.history_columns, ENDED_BY])
+
+    def counted(rows: DataFrame) -> DataFrame:
+        # The version in force just before ``SINCE`` also stands for all older records of its key.
+        is_anchor = is_stored & col("__revisable") & (col(start) < since)
+        roles = F.when(is_anchor, F.lit([False, True])).otherwise(F.array(is_stored))
+        needed = (
+            rows.where(is_stored | (col(start) >= since))
+            .withColumns({"__revisable": is_revisable(dimension), "__ending": record(ending)})
+            .withColumn(STORED, F.explode(roles))
+            .drop(SINCE, dimension.flag, ENDED_BY)
+        )
+        moment = [*keys, STORED, start, dimension.end]
+        return greatest_per_key(needed, moment, record([DELETES, feed.sequence]))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        as_stored = {n: F.when(is_stored, col("__ending", n)).otherwise(col(n)) for n in ending}
+        content = comparable_record(versions.schema, [*dimension.tracked, *ending])
+        twins = Window.partitionBy(*cols([*keys, start]), content)
+        return (
+            rows.withColumn(dimension.flag, col(dimension.end).isNull())
+            .withColumns(as_stored | {name: F.when(is_stored, col(name)) for name in further})
+            .withColumn("__single", F.count("*").over(twins) == 1)
+            .where(is_stored | col("__single"))
+            .withColumn(OBSOLETE, is_stored & col("__revisable") & col("__single"))
+            .select(cols([*versions.columns, OBSOLETE]))
+        )
+
+    # Stored versions travel with their key's records, as a group of their own, so that they meet
+    # the rebuilt ones in the same task.
+    stored = versions.withColumns({DELETES: F.lit(False), STORED: F.lit(True)})
+    points = _points(records, dimension, feed, DELETES).withColumn(STORED, F.lit(False))
+    both = points.unionByName(stored, allowMissingColumns=True)
+    timeline = Timeline.of(both, keys, [start], counted, within=[STORED], lookup=touched)
+    return _openings(timeline, dimension, keep=is_stored).rows(compared)
+
+
+def is_revisable(dimension: Dimension) -> Column:
+    """Whether records from ``SINCE`` on can alter a version; false where ``SINCE`` is null."""
+    start, end, since = col(dimension.start), col(dimension.end), col(SINCE)
+    return since.isNotNull() & start.isNotNull() & (end.isNull() | (end >= since))
+
+
 def splice_late_changes(
     history: DataFrame, records: DataFrame, dimension: Dimension, feed: Feed = Feed()
 ) -> Outcome:
@@ -147,8 +203,20 @@ def _changes(timeline: Timeline, dimension: Dimension) -> Timeline:
     return _changes_of(timeline, comparable_record(timeline.whole.schema, dimension.tracked))
 
 
-def _changes_of(timeline: Timeline, values: Column) -> Timeline:
-    return timeline.add({"__before": previous(values)}).where(~values.eqNullSafe(col("__before")))
+def _changes_of(timeline: Timeline, values: Column, keep: Column | bool = False) -> Timeline:
+    differs = ~values.eqNullSafe(col("__before"))
+    return timeline.add({"__before": previous(values)}).where(differs | keep)
+
+
+def _openings(timeline: Timeline, dimension: Dimension, keep: Column | bool = False) -> Timeline:
+    """The points that open a version and those to ``keep``, each with its end and ``ENDED_BY``."""
+    deletes, values = col(DELETES), comparable_record(timeline.whole.schema, dimension.tracked)
+    cause = F.when(deletes, "delete").otherwise("update")
+    return (
+        _changes_of(timeline, F.struct(F.when(~deletes, values).alias("values")), keep)
+        .add({dimension.end: following(col(dimension.start)), ENDED_BY: following(cause)})
+        .where(~deletes)
+    )
 
 
 def _fuse_beliefs(versions: DataFrame, dimension: Dimension) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols, record
-from dimledger.operators.skew import HotKeys
+from dimledger.operators.skew import HotKeys, Lookup
 from dimledger.session import materialize
 
 SLICE = "__slice"
@@ -112,6 +112,7 @@ class Timeline:
         order: Sequence[str],
         prepare: Step = _unchanged,
         within: Sequence[str] = (),
+        lookup: Lookup | None = None,
     ) -> Timeline:
         """Arrange ``rows``. They are read more than once, so they should be cheap to read.
 
@@ -121,17 +122,22 @@ class Timeline:
             prepare: A step that treats each key on its own, such as removing its copies. Giving it
                 here saves the ordinary keys a shuffle; the hot keys go through it before slicing.
             within: Columns of the prepared rows that divide a key into several groups.
+            lookup: At most one row per key, to be left-joined to the rows before ``prepare``.
+                Whatever its size, this does not shuffle them a second time.
         """
         group, hot = [*keys, *within], HotKeys.find(rows, keys)
-        ordinary = rows if hot is None else hot.others(rows)
-        whole = prepare(ordinary.repartition(*cols(keys)))
+        ordinary = (rows if hot is None else hot.others(rows)).repartition(*cols(keys))
+        whole = prepare(ordinary if lookup is None else lookup.join_even(ordinary, "left"))
         if hot is None:
             return cls(group, order, whole)
+        busy = hot.only(rows)
+        if lookup is not None:
+            busy = busy.join(F.broadcast(hot.only(lookup.rows)), list(keys), "left")
         # The input partition comes last in the range, so that even a mass of tied rows is cut up.
         # Range bounds are drawn anew for each query, hence the slices are stored once.
         number = F.spark_partition_id()
         sliced = (
-            prepare(hot.only(rows))
+            prepare(busy)
             .withColumn(SLICE, number)
             .repartitionByRange(hot.pieces, *cols([*group, *order, SLICE]))
             .withColumn(SLICE, F.struct(number.alias("number"), record(group).alias("group")))

@@ -39,6 +39,9 @@ REJECTED = "rejected"
 ACCEPTED = "accepted"
 CHANGE_ROWS = "change_rows"
 
+# The column that ``Draft.read_with_folder`` adds.
+FOLDER = "__folder"
+
 # These datasets describe a single run. All others stay in the following states until replaced.
 _PER_RUN = (REJECTED, ACCEPTED, CHANGE_ROWS)
 
@@ -240,6 +243,14 @@ class Draft:
         """Datasets as they stand now: as this draft wrote them, or else as they were before."""
         return self.table.scan(self.state, name, *more, **partitions)
 
+    def read_with_folder(
+        self, name: str, *more: str, **partitions: Callable[[int], bool]
+    ) -> DataFrame:
+        """``read``, with the ``FOLDER`` that holds each row. It is empty for adopted files."""
+        file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        own_folder = F.regexp_extract(file, rf"^.*/({_DATA}/\d{{8}}-\w{{12}}/.*)/", 1)
+        return self.read(name, *more, **partitions).withColumn(FOLDER, own_folder)
+
     def row_count(self, *names: str) -> int | None:
         """The rows in the named datasets together; None if some were adopted, and not counted."""
         counts = [self.state.datasets[name].row_count for name in names if self.has(name)]
@@ -278,13 +289,14 @@ class Draft:
 
         The caller appends what is to remain of them. All other folders stay as they are.
         """
-        data, rows = self.state.datasets[name], self.read(name, **partitions)
-        file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        own_folder = F.regexp_extract(file, rf".*/({_DATA}/\d{{8}}-\w{{12}}/.*)/", 1)
-        found = select(rows.withColumn("__folder", own_folder)).select("__folder").distinct()
-        hit = {folder for (folder,) in found.collect()}
-        taken = [f for f in data.folders if f in hit or (hit and not _is_own(f))]
-        rows = self.table.read_folders(taken, rows.schema)
+        found = select(self.read_with_folder(name, **partitions)).select(FOLDER).distinct()
+        hit, folders = {folder for (folder,) in found.collect()}, self.state.datasets[name].folders
+        return self.take_folders(name, [f for f in folders if f in hit or (hit and not _is_own(f))])
+
+    def take_folders(self, name: str, taken: list[str]) -> DataFrame:
+        """Remove some folders from a dataset, and return their rows. Their files stay."""
+        data = self.state.datasets[name]
+        rows = self.table.read_folders(taken, StructType.fromJson(data.schema))
         if taken:
             left = [folder for folder in data.folders if folder not in taken]
             count = data.row_count and data.row_count - rows.count() if left else 0

@@ -7,23 +7,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import col, cols
-from dimledger.functions.compare import comparable_record
 from dimledger.functions.sizes import row_bytes
 from dimledger.functions.times import month_number
 from dimledger.operators.backfill import backfill_overwrites
-from dimledger.operators.history import DELETES, ENDED_BY, history_with_deletes
-from dimledger.operators.records import is_placeable, single_rows, unplaceable
+from dimledger.operators.history import (
+    DELETES,
+    ENDED_BY,
+    OBSOLETE,
+    SINCE,
+    history_with_deletes,
+    is_revisable,
+    revise_history,
+)
+from dimledger.operators.records import is_placeable, unplaceable
 from dimledger.operators.skew import Lookup
 from dimledger.plans.load import stage_batch
 from dimledger.plans.series import load_times
 from dimledger.session import materialize, materialize_and_measure
-from dimledger.sources.table import CLOSED, EVERY_VERSION, ROWS, Draft, VersionedTable
+from dimledger.sources.table import CLOSED, EVERY_VERSION, FOLDER, ROWS, Draft, VersionedTable
 from dimledger.spec import Dimension, Feed, MergeSpec
 from dimledger.streaming.runner import Sink
 
@@ -116,45 +122,40 @@ def _revise(
     draft: Draft, fresh: DataFrame, dimension: Dimension, feed: Feed, columns: list[str]
 ) -> dict[str, DataFrame]:
     """Take out the folders that the ``fresh`` records outdate, and return what to append where."""
-    keys, start, end = dimension.keys, col(dimension.start), col(dimension.end)
-    earliest = fresh.groupBy(cols(keys)).agg(F.min(col(feed.time)).alias("__since"))
+    keys, folder, obsolete = dimension.keys, col(FOLDER), col(OBSOLETE)
+    earliest = fresh.groupBy(cols(keys)).agg(F.min(col(feed.time)).alias(SINCE))
     earliest, total = materialize_and_measure(
         earliest,
         bytes=F.sum(row_bytes(earliest.schema)),
         month=F.min(F.expr(month_number(earliest.schema, "__since"))),
     )
-    touched, since = Lookup(earliest, keys, total["bytes"]), col("__since")
-
-    def recent(*names: str) -> DataFrame:
-        return touched.join(draft.read(*names, **_from_month(total["month"])), "inner")
-
-    stored = materialize(recent(*EVERY_VERSION).where(end.isNull() | (end >= since)))
-    # The version in force just before a key's earliest new record stands for all older records.
-    anchors = stored.where(start < since).withColumns({feed.time: start, DELETES: F.lit(False)})
-    records = recent(RECORDS).where(col(feed.time) >= since)
-    points = records.unionByName(anchors, allowMissingColumns=True).select(cols(fresh.columns))
-    rebuilt = history_with_deletes(materialize(points), dimension, feed)
-
-    content = comparable_record(rebuilt.schema, columns).alias("__content")
-    both = rebuilt.select(*cols(columns), content, F.lit(True).alias("__new")).union(
-        stored.select(*cols(columns), content, F.lit(False))
+    touched, recent = Lookup(earliest, keys, total["bytes"]), _from_month(total["month"])
+
+    def narrowed(rows: DataFrame, condition: Column) -> DataFrame:
+        return touched.join_even(rows, "left").where(condition).drop(SINCE)
+
+    stored = draft.read_with_folder(*EVERY_VERSION, **recent).select(cols([*columns, FOLDER]))
+    records = draft.read(RECORDS, **recent)
+    # Leaving out the rows that cannot change pays only if that takes no shuffle of its own.
+    if touched.is_small:
+        stored = narrowed(stored, is_revisable(dimension))
+        records = narrowed(records, col(feed.time) >= col(SINCE))
+    valid, found = materialize_and_measure(
+        revise_history(stored, records, touched, dimension, feed),
+        keep=~obsolete,
+        folders=F.collect_set(F.when(obsolete, folder)),
     )
-    identity, new = [*keys, dimension.start], col("__new")
-    differences, outdated = materialize_and_measure(
-        single_rows(both, ["__content"]).drop("__content"),
-        bytes=F.sum(F.when(~new, row_bytes(both.select(cols(identity)).schema))),
-        months=F.collect_set(F.when(~new, F.expr(month_number(both.schema, dimension.end)))),
-    )
-    obsolete = Lookup(differences.where(~new).select(cols(identity)), identity, outdated["bytes"])
-    holds_obsolete = partial(obsolete.join_even, how="left_semi")
-    parts = _by_dataset(differences.where(new).drop("__new"), dimension)
-    # The ends of the obsolete versions tell in which folders to look for them.
-    months = set(outdated["months"])
+
+    parts = _by_dataset(valid.where(folder.isNull()).select(cols(columns)), dimension)
     for name in filter(draft.has, EVERY_VERSION):
-        if name != ROWS and not months:
+        outdated = sorted(set(found["folders"]).intersection(draft.state.datasets[name].folders))
+        if not outdated:
             continue
-        taken = draft.take_out(name, holds_obsolete, **{_MONTH: months.__contains__})
-        still_valid = obsolete.join_even(taken, "left_anti").select(cols(columns))
+        taken = draft.take_folders(name, outdated)
+        still_valid = valid.where(folder.isin(outdated)).select(cols(columns))
+        if touched.is_small:
+            left_out = narrowed(taken, ~is_revisable(dimension))
+            still_valid = still_valid.union(left_out.select(cols(columns)))
         parts[name] = still_valid.union(parts[name]) if name in parts else still_valid
     return parts
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -19,6 +20,7 @@ from tests.helpers import assert_same_rows, configured, frame, plan_of
 CITY = Dimension(["id"], ["city"])
 FEED = "change_id int, load_at timestamp_ntz, changed_at timestamp_ntz, id int, city string"
 T1, T2, T3 = (datetime(2024, month, 1) for month in (1, 2, 3))
+NO_BROADCASTS = {settings.BROADCAST_BYTES.key: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -45,6 +47,23 @@ def folders_read(monkeypatch) -> list[str]:
     return opened
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch) -> list[str]:
+    """The columns of every shuffle that leads to rows which are materialized or written."""
+    found, frames = [], type(spark.range(0))
+
+    def noted(rows):
+        found.extend(re.findall(r"\(\d+\) Exchange\nInput (.*)", plan_of(rows)))
+        return rows
+
+    def spy(draft, name, rows, write=Draft.write, **options):
+        return write(draft, name, noted(rows), **options)
+
+    monkeypatch.setattr(Draft, "write", spy)
+    monkeypatch.setattr(frames, "checkpoint", lambda rows, run=frames.checkpoint: run(noted(rows)))
+    return found
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_stream_that_dies_around_a_commit_takes_each_increment_once(
     spark, table, tmp_path, monkeypatch, after_commit
@@ -177,6 +196,24 @@ def test_deletes_and_returns_give_one_history_in_any_order_of_arrival(send, tabl
     assert_same_rows(table.read(), expected)
 
 
+def test_a_large_increment_with_late_deletes_shuffles_the_values_once(spark, send, table, shuffles):
+    sink = dimensions.event_time_versions(CITY, deletes_when="city = 'gone'")
+    send(sink, [(1, T3, T1, 1, "a"), (2, T3, T3, 1, "b"), (3, T3, T1, 2, "a"), (4, T3, T3, 2, "b")])
+    shuffles.clear()
+    with configured(spark, NO_BROADCASTS):
+        send(sink, [(5, T3, T2, 1, "gone")])
+    assert sum("city" in columns for columns in shuffles) == 1
+    assert_same_rows(
+        table.read(),
+        [
+            (1, "a", T1, T2, False, "delete"),
+            (1, "b", T3, None, True, None),
+            (2, "a", T1, T3, False, "update"),
+            (2, "b", T3, None, True, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     ("sink", "period"),
     [
