@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from dimledger import Dimension, MergeSpec, VersionedTable, apply_scd, settings
 from dimledger.operators.facts import Facts
+from dimledger.operators.history import event_time_history
 from dimledger.operators.temporal import VersionIndex
 from dimledger.sources.table import CLOSED, REJECTED, Draft
 from dimledger.streaming import dimensions, intake, runner
 from dimledger.streaming.replay import replay
-from tests.helpers import assert_same_rows, configured, frame, plan_of
+from tests.helpers import AS_IF_HUGE, assert_same_rows, configured, frame, plan_of
 
 CITY = Dimension(["id"], ["city"])
 FEED = "change_id int, load_at timestamp_ntz, changed_at timestamp_ntz, id int, city string"
@@ -214,6 +215,30 @@ def test_a_large_increment_with_late_deletes_shuffles_the_values_once(spark, sen
     )
 
 
+def test_a_large_increment_with_a_hot_key_does_not_search_the_folders_again(
+    spark, send, table, folders_read
+):
+    def record(key: int, month: int, city: str) -> tuple:
+        return 100 * key + month, T3, datetime(2023, month, 1), key, city
+
+    early = [record(1, month, str(month // 3)) for month in (1, 3, 4, 6, 7, 9, 12)]
+    early += [record(2, 1, "a"), record(2, 9, "b"), record(3, 2, "a"), record(3, 9, "b")]
+    late = [record(1, 5, "away"), record(1, 8, "3"), record(3, 8, "b"), early[4]]
+    sink = dimensions.event_time_versions(CITY)
+    send(sink, early)
+    before = set(table.state().datasets[CLOSED].folders)
+    folders_read.clear()
+    with configured(spark, AS_IF_HUGE):
+        send(sink, late)
+
+    rewritten = before - set(table.state().datasets[CLOSED].folders)
+    assert sorted(folder[-6:] for folder in rewritten) == ["202306", "202309", "202312"]
+    # Once for their versions, and once to count the rows that leave the table with them.
+    assert {folders_read.count(folder) for folder in rewritten} == {2}
+    at_once = event_time_history(frame(spark, early + late, FEED), CITY).rows
+    assert_same_rows(table.read(), at_once.select(CITY.history_columns))
+
+
 @pytest.mark.parametrize(
     ("sink", "period"),
     [
