@@ -52,7 +52,8 @@ def history_with_deletes(
     """
     keys, start = dimension.keys, dimension.start
     counted = partial(greatest_per_key, keys=[*keys, start], order=record([DELETES, feed.sequence]))
-    timeline = Timeline.of(_points(records, dimension, feed, DELETES), keys, [start], counted)
+    points = _points(records, dimension, feed, DELETES)
+    timeline = Timeline.of(points, keys, [start], counted, sorts=2)
     return (
         _openings(timeline, dimension)
         .rows()
@@ -109,7 +110,8 @@ def revise_history(
     stored = versions.withColumns({DELETES: F.lit(False), STORED: F.lit(True)})
     points = _points(records, dimension, feed, DELETES).withColumn(STORED, F.lit(False))
     both = points.unionByName(stored, allowMissingColumns=True)
-    timeline = Timeline.of(both, keys, [start], counted, within=[STORED], lookup=touched)
+    # The join, the choice among a moment's records, the windows and the comparison each sort.
+    timeline = Timeline.of(both, keys, [start], counted, within=[STORED], lookup=touched, sorts=4)
     return _openings(timeline, dimension, keep=is_stored).rows(compared)
 
 

@@ -58,6 +58,11 @@ class HotKeys:
         The counts come from a sample of the key columns. They only steer the partitioning: a key
         that is miscounted either way is still processed whole and exactly.
         """
+        return cls.find_and_count(rows, keys)[0]
+
+    @classmethod
+    def find_and_count(cls, rows: DataFrame, keys: Sequence[str]) -> tuple[HotKeys | None, float]:
+        """``find`` the hot keys, and estimate the number of all rows from the same sample."""
         least = settings.HOT_KEY_ROWS.get(rows.sparkSession)
         most_pieces = _PIECES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(rows.sparkSession)
         fraction, count = min(1.0, _SAMPLE_HITS / least), col("__rows")
@@ -71,11 +76,12 @@ class HotKeys:
         )
         piece = max(least, total["everything"] / most_pieces)
         if total["largest"] <= piece:
-            return None
+            return None, total["everything"]
         table = candidates.where(count > piece).select(
             record(keys).alias(_HOT_KEY), F.ceil(count / piece).alias(_PIECES)
         )
-        return cls(keys, F.broadcast(table), math.ceil(total["candidates"] / piece))
+        hot = cls(keys, F.broadcast(table), math.ceil(total["candidates"] / piece))
+        return hot, total["everything"]
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""

@@ -7,12 +7,14 @@ it, a running count) is aggregated to one row per slice and joined back.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dimledger import settings
 from dimledger.functions.columns import col, cols, record
 from dimledger.operators.skew import HotKeys, Lookup
 from dimledger.session import materialize
@@ -95,6 +97,19 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _by_key(rows: DataFrame, keys: Sequence[str], rows_to_sort: float) -> DataFrame:
+    """Shuffle ``rows`` to so many tasks that each has about ``SORT_ROWS`` to sort at most.
+
+    Spark sizes tasks by their compressed input, however often they sort it, and makes no more of
+    them than there are shuffle partitions. Large tables would spill in every sort.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(rows_to_sort / settings.SORT_ROWS.get(spark))
+    if tasks <= 1:
+        return rows.repartition(*cols(keys))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *cols(keys))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ascending ``order``, nulls first, within each value of ``group``."""
@@ -113,6 +128,7 @@ class Timeline:
         prepare: Step = _unchanged,
         within: Sequence[str] = (),
         lookup: Lookup | None = None,
+        sorts: int = 0,
     ) -> Timeline:
         """Arrange ``rows``. They are read more than once, so they should be cheap to read.
 
@@ -124,9 +140,12 @@ class Timeline:
             within: Columns of the prepared rows that divide a key into several groups.
             lookup: At most one row per key, to be left-joined to the rows before ``prepare``.
                 Whatever its size, this does not shuffle them a second time.
+            sorts: How often the steps that follow sort each row. If given, the ordinary keys get
+                as many tasks as that takes, whatever the session's shuffle partitions.
         """
-        group, hot = [*keys, *within], HotKeys.find(rows, keys)
-        ordinary = (rows if hot is None else hot.others(rows)).repartition(*cols(keys))
+        group = [*keys, *within]
+        hot, count = HotKeys.find_and_count(rows, keys)
+        ordinary = _by_key(rows if hot is None else hot.others(rows), keys, count * sorts)
         whole = prepare(ordinary if lookup is None else lookup.join_even(ordinary, "left"))
         if hot is None:
             return cls(group, order, whole)

@@ -6,6 +6,8 @@ import io
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -14,13 +16,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from dimledger.sources.files import Folder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # A stream stores intermediate rows for every increment; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A merge fills two folders in one pass; with a writer open for each, no sort is needed.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    _OPEN_WRITERS: "8",
     # Spark renders the plan as text at every adaptive step; the long form is slow to make.
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression slows the building of plans.
@@ -36,6 +39,20 @@ def build_session(app_name: str = "dimledger", conf: dict[str, str] | None = Non
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let any session write a few partitions without sorting the rows, as a tuned one does."""
+    before = spark.conf.get(_OPEN_WRITERS)
+    if int(before) > 0:
+        yield
+        return
+    spark.conf.set(_OPEN_WRITERS, _SESSION_DEFAULTS[_OPEN_WRITERS])
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the session's ``spark.checkpoint.dir``.
 

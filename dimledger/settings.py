@@ -27,4 +27,7 @@ HOT_KEY_ROWS = Setting("spark.dimledger.hotKeyRows", 50_000)
 # A key with more versions than this is searched by time instead of version by version.
 LONG_HISTORY_VERSIONS = Setting("spark.dimledger.longHistoryVersions", 128)
 
+# How many rows one task of a streamed history should hold in all its sorts together.
+SORT_ROWS = Setting("spark.dimledger.sortRows", 1_000_000)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

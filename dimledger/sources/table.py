@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 import uuid
 import zlib
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from dimledger import settings
 from dimledger.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -51,6 +53,9 @@ _SET_ASIDE, _RUN = "set_aside-", "_rejected_in"
 _COMMITS, _DATA, _STREAM = "commits", "data", "stream"
 _RUN_FOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{12}")
 
+# With this share of a large write, a partition gets a file of fair size from every task.
+_DENSE_SHARE = 1 / 32
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run committed first. Nothing of this run took effect, so it can be repeated."""
@@ -257,11 +262,20 @@ class Draft:
         return None if None in counts else sum(counts)
 
     def write(
-        self, name: str, rows: DataFrame, append: bool = False, partition_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        append: bool = False,
+        partition_by: str | None = None,
+        rereadable: bool = False,
     ) -> DataFrame:
         """Replace or extend dataset ``name``, and return the new rows as read back.
 
         Rows that are appended are partitioned like those before; see ``Dataset``.
+
+        Args:
+            rereadable: The rows are cheap to read again, and the same each time. Their partitions
+                are then counted first, and only the sparse ones are shuffled.
         """
         if append and self.has(name):
             partition_by = partition_by or self.state.datasets[name].partition_by
@@ -270,7 +284,7 @@ class Draft:
         if partition_by:
             written = written.selectExpr("*", partition_by)
             labels = written.columns[-1:]
-            written = written.hint("rebalance", *labels)
+            written = (_gather_sparse if rereadable else _gather)(written, *labels)
         observed = written.observe(counted, F.count("*").alias("rows"))
         observed.write.parquet(f"{self.table.path}/{folder}", partitionBy=labels)
         folders = [folder]
@@ -383,6 +397,23 @@ class Draft:
         self.state.datasets[name] = Dataset(schema.jsonValue(), folders, total, partition_by)
 
 
+def _gather(rows: DataFrame, label: str) -> DataFrame:
+    """Bring each partition's rows together, so that not every task leaves a small file in it."""
+    return rows.hint("rebalance", label)
+
+
+def _gather_sparse(rows: DataFrame, label: str) -> DataFrame:
+    """``_gather`` all but the dense partitions of a large write, which need no shuffle."""
+    counts = dict(rows.groupBy(label).count().collect())
+    total, task_rows = sum(counts.values()), settings.SORT_ROWS.get(rows.sparkSession)
+    dense = {value: count for value, count in counts.items() if count >= total * _DENSE_SHARE}
+    tasks = math.ceil(sum(dense.values()) / task_rows)
+    if tasks <= 1:
+        return _gather(rows, label)
+    is_dense = F.col(label).isin(list(dense)).eqNullSafe(True)
+    return rows.where(is_dense).coalesce(tasks).union(_gather(rows.where(~is_dense), label))
+
+
 def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 

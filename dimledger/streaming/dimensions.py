@@ -84,7 +84,7 @@ def event_time_versions(
         )
         draft.set_aside(unplaceable(narrow, dimension, feed))
         usable, month = narrow.where(is_placeable(dimension, feed)), _by_month(narrow, feed.time)
-        fresh = draft.write(RECORDS, usable, append=True, partition_by=month)
+        fresh = draft.write(RECORDS, usable, append=True, partition_by=month, rereadable=True)
         if draft.has(ROWS):
             parts = _revise(draft, fresh, dimension, feed, columns)
         else:
@@ -92,7 +92,7 @@ def event_time_versions(
             parts = _by_dataset(materialize(built), dimension)
         for name, rows in parts.items():
             month = _by_month(rows, dimension.end) if name == CLOSED else None
-            draft.write(name, rows, append=True, partition_by=month)
+            draft.write(name, rows, append=True, partition_by=month, rereadable=True)
         return draft
 
     return sink

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import col
 from dimledger.functions.times import moment
 from dimledger.plans.series import load_times
+from dimledger.session import unsorted_writes
 from dimledger.sources.files import Folder
 from dimledger.sources.table import VersionedTable
 from dimledger.spec import Feed
@@ -51,7 +52,8 @@ def replay(rows: DataFrame, delivery: Column, table: VersionedTable, sink: runne
             raise ValueError(f"A replay starts from nothing, but there is a table at {table.path}.")
         attempt = f"{_OUTBOX}-{uuid.uuid4().hex}"
         dealt = rows.withColumn(_DELIVERY, delivery)
-        dealt.write.parquet(f"{zone.uri}/{attempt}", partitionBy=_DELIVERY)
+        with unsorted_writes(dealt.sparkSession):
+            dealt.write.parquet(f"{zone.uri}/{attempt}", partitionBy=_DELIVERY)
         zone.move(attempt, _OUTBOX)
     elif zone.names(_LANDING):
         work_off_arrivals()

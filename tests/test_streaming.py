@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from dimledger import Dimension, MergeSpec, VersionedTable, apply_scd, settings
 from dimledger.operators.facts import Facts
@@ -22,6 +24,18 @@ CITY = Dimension(["id"], ["city"])
 FEED = "change_id int, load_at timestamp_ntz, changed_at timestamp_ntz, id int, city string"
 T1, T2, T3 = (datetime(2024, month, 1) for month in (1, 2, 3))
 NO_BROADCASTS = {settings.BROADCAST_BYTES.key: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_TASKS = {settings.SORT_ROWS.key: "1000", settings.HOT_KEY_ROWS.key: "400"}
+
+
+def scattered_moves(spark, first: int, beyond: int) -> DataFrame:
+    """Made-up records of 499 keys, in January and February except for one in a hundred."""
+    month = "if(id % 100 = 0, 3, 1 + id % 2)"
+    return spark.range(first, beyond, numPartitions=4).selectExpr(
+        "id AS change_id",
+        f"make_timestamp_ntz(2024, {month}, 1 + id % 27, 0, 0, 0) AS changed_at",
+        "id % 499 AS id",
+        "string(id % 5) AS city",
+    )
 
 
 @pytest.fixture
@@ -239,6 +253,54 @@ def test_a_large_increment_with_a_hot_key_does_not_search_the_folders_again(
     assert_same_rows(table.read(), at_once.select(CITY.history_columns))
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_a_growing_history_gets_more_tasks_instead_of_larger_ones(spark, table, monkeypatch, joins):
+    largest_tasks = []
+
+    def spy(versions, dimension, split=dimensions._by_dataset):
+        tasks = versions.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        largest_tasks.append(max(count for _, count in tasks.collect()))
+        return split(versions, dimension)
+
+    monkeypatch.setattr(dimensions, "_by_dataset", spy)
+    sink = dimensions.event_time_versions(CITY)
+    with configured(spark, SMALL_TASKS | joins):
+        runner.deliver(table, sink, scattered_moves(spark, 0, 3000), 0)
+        runner.deliver(table, sink, scattered_moves(spark, 3000, 4500), 1)
+
+    assert [rows < 700 for rows in largest_tasks] == [True, True]
+    at_once = event_time_history(scattered_moves(spark, 0, 4500), CITY).rows
+    assert_same_rows(table.read(), at_once.select(CITY.history_columns))
+
+
+def test_a_large_increment_shuffles_only_its_sparse_months_to_store_them(spark, table):
+    def files_by_month(name: str) -> Counter:
+        return Counter(file.split("/")[-2][-6:] for file in table.dataset(name).inputFiles())
+
+    records = scattered_moves(spark, 0, 4000)
+    with configured(spark, SMALL_TASKS):
+        runner.deliver(table, dimensions.event_time_versions(CITY), records, 0)
+
+    assert files_by_month(dimensions.RECORDS) == {"202401": 4, "202402": 4, "202403": 1}
+    assert files_by_month(CLOSED) == {"202401": 4, "202402": 4, "202403": 1}
+    assert_same_rows(table.dataset(dimensions.RECORDS).select(records.columns), records)
+
+
+def test_a_replay_deals_without_sorting_and_leaves_the_session_as_it_was(spark, table, monkeypatch):
+    setting, open_writers = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def spy(writer, path, write=DataFrameWriter.parquet, **options):
+        open_writers.append(int(spark.conf.get(setting)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    rows = frame(spark, [(1, T3, T1, 1, "a")], FEED)
+    with configured(spark, {setting: "0"}):
+        replay(rows, rows.change_id, table, intake.screened_records(CITY))
+        assert spark.conf.get(setting) == "0"
+    assert open_writers[0] == 8
+
+
 @pytest.mark.parametrize(
     ("sink", "period"),
     [
